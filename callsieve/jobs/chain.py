@@ -2,15 +2,16 @@
 
 from pyspark.sql import SparkSession
 
-from callsieve.jobs.scoring import train, with_predictions
+from callsieve.jobs.scoring import train_and_report, with_predictions
 from callsieve.models.knn import KnnModel
 from callsieve.operators.enrich import enrich
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.schemas import ENRICHED_COLUMNS, PREDICTION_COLUMNS
+from callsieve.sources.landed import LandedMessages
 from callsieve.sources.scratch import scratch_scope
 from callsieve.sources.tables import Table
 from callsieve.sources.topics import Topic
-from callsieve.streaming.ingest import MessageLanding, ingest_messages
+from callsieve.streaming.ingest import ingest_messages
 
 
 class Chain:
@@ -26,7 +27,7 @@ class Chain:
         self.topic = topic
         self.home = home
         self.rules = rules
-        self.landing = MessageLanding(spark, f"{home}/landing")
+        self.landing = LandedMessages(spark, f"{home}/landing")
         self.calls = Table(spark, f"{home}/calls")
         self.model_path = f"{home}/model"
         self.report = Table(spark, f"{home}/report")
@@ -48,7 +49,7 @@ class Chain:
         self.calls.replace(enriched.select("message_id", *ENRICHED_COLUMNS), token)
 
     def train(self, token: str) -> None:
-        self.report.replace(train(self.calls, self.model_path, token=token), token)
+        self.report.replace(train_and_report(self.calls, self.model_path, token=token), token)
 
     def score(self, token: str) -> None:
         scored = with_predictions(self.calls.read(), KnnModel.load(self.spark, self.model_path))

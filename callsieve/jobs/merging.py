@@ -36,12 +36,13 @@ class FlaggedCalls(KeyedTable):
         """The rows to upsert, each with its ``action``, so that all flags hold once ``arrivals`` are in.
 
         Args:
-            arrivals: Stored calls that the table lacks, with all its columns except the judged ones.
+            arrivals: Calls that the table lacks, with all its columns except the judged ones. They are
+                read several times, so pass a stored table unless this is the first write.
             withdrawn: Rows of the table that are about to go, such as those that an arrival replaces.
         """
         arrivals = arrivals.withColumn("start_week", period(F.col("start_second"), WEEK))
         if not self.exists():
-            return materialize(flag_repeats(arrivals, rules=self.rules).withColumn("action", F.lit("insert")))
+            return flag_repeats(arrivals, rules=self.rules).withColumn("action", F.lit("insert"))
         moved = arrivals if withdrawn is None else arrivals.unionByName(withdrawn.select(*arrivals.columns))
         reach = 2 * (self.rules.repeat_seconds + 1)
         around = F.sequence(period(F.col("start_second") - reach, WEEK), period(F.col("start_second") + reach, WEEK))
@@ -50,14 +51,12 @@ class FlaggedCalls(KeyedTable):
         nearby = self.read(lambda versions: within_slots(versions.where(F.col("start_week").isin(weeks)), slots, self.rules))
         if withdrawn is not None:
             nearby = missing_from(nearby, withdrawn)
-        return materialize(revise_repeats(materialize(nearby), arrivals, self.rules))
+        return revise_repeats(materialize(nearby), arrivals, self.rules)
 
 
 def _unseen_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
-    calls = first_deliveries(deliveries)
-    if table.exists():
-        calls = missing_from(calls, table.read())
-    return materialize(describe_calls(with_start_second(calls), table.rules))
+    calls = describe_calls(with_start_second(first_deliveries(deliveries)), table.rules)
+    return materialize(missing_from(calls, table.read())) if table.exists() else calls
 
 
 def merge_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
@@ -66,6 +65,10 @@ def merge_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
     Returns the inserted and updated rows with their ``action``.
     """
     changes = table.changes(_unseen_calls(deliveries, table))
+    if not table.exists():
+        table.upsert(changes.drop("action"))
+        return table.read().withColumn("action", F.lit("insert"))
+    changes = materialize(changes)
     table.upsert(changes.drop("action"))
     return changes
 
@@ -76,6 +79,6 @@ def score_unscored(deliveries: DataFrame, model_path: str, predictions: FlaggedC
     The table serves as the callers' history, but its rows are left as they are.
     """
     added = predictions.changes(_unseen_calls(deliveries, predictions)).where("action = 'insert'").drop("action")
-    scored = with_predictions(added, KnnModel.load(predictions.spark, model_path))
+    scored = with_predictions(materialize(added), KnnModel.load(predictions.spark, model_path))
     predictions.upsert(scored)
     return scored

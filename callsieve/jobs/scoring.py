@@ -7,6 +7,7 @@ from callsieve.models.evaluation import evaluate
 from callsieve.models.knn import DEFAULT_K, KnnModel
 from callsieve.operators.features import complete, encode_flags
 from callsieve.operators.labels import draw_labels, with_labels
+from callsieve.operators.reports import dashboard_rows
 from callsieve.schemas import FEATURES, PREDICTION_COLUMNS
 from callsieve.sources.scratch import materialize
 from callsieve.sources.tables import ConnectorTable, KeyedTable, Table
@@ -18,16 +19,34 @@ def training_rows(labelled: DataFrame) -> DataFrame:
 
 
 def train(
-    calls: Table | ConnectorTable, model_path: str, labels: DataFrame | None = None, k: int = DEFAULT_K, token: str | None = None
+    calls: Table | ConnectorTable,
+    model_path: str,
+    labels: DataFrame | None = None,
+    k: int = DEFAULT_K,
+    token: str | None = None,
 ) -> DataFrame:
-    """Fit on an enriched calls table, save the model, and return its report on those same rows.
+    """Fit on an enriched calls table and save the model. Returns the rows it was fitted on.
 
-    Without ``labels``, synthetic ones are drawn. Every row can vote for itself, so the report flatters the model; ``evaluate_holdout`` does not.
-    The report is computed only if it is used.
+    Without ``labels``, synthetic ones are drawn.
     """
     labelled = draw_labels(calls.read()) if labels is None else with_labels(calls.read(), labels, "inner")
     usable = materialize(training_rows(labelled))
     KnnModel.fit_stored(usable, k=k).save(model_path, token)
+    return usable
+
+
+def train_and_report(
+    calls: Table | ConnectorTable,
+    model_path: str,
+    labels: DataFrame | None = None,
+    k: int = DEFAULT_K,
+    token: str | None = None,
+) -> DataFrame:
+    """``train``, and return the saved model's classification report on its own training rows.
+
+    Every row can vote for itself, so this report flatters the model; ``evaluate_holdout`` does not.
+    """
+    usable = train(calls, model_path, labels, k, token)
     return evaluate(KnnModel.load(calls.spark, model_path), usable)
 
 
@@ -52,3 +71,8 @@ def rescore(predictions: KeyedTable, model_path: str) -> DataFrame:
     changed = materialize(again.where(~F.col("scam_flag").eqNullSafe(F.col("old_flag"))))
     predictions.upsert(changed.select(*stored.columns))
     return changed.select("call_id", "old_flag", F.col("scam_flag").alias("new_flag"))
+
+
+def refresh_dashboard(predictions: Table | ConnectorTable, views: Table) -> None:
+    """Replace the table from which the dashboard draws all its views; readers see the old or the new, never a mix."""
+    views.replace(dashboard_rows(predictions.read()))

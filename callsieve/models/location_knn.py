@@ -56,6 +56,6 @@ class LocationKnnModel:
         pair = [*_TOWN_POINT, F.struct("neighbour.call_id", "neighbour.scam_flag").alias("neighbour"), "squared_distance"]
         elsewhere = points.select(*_TOWN_POINT, F.inline("overall")).where(F.col("neighbour.town_key") != F.col("town_key"))
         space = Space(self.anywhere.scaling)
-        at_home = near_pairs(points.drop("overall"), self.town_voters, space, k, ["town_key"], limit=F.col("farthest"))
+        at_home = near_pairs(points.drop("overall"), self.town_voters, space, k, ["town_key"], limit="farthest")
         ranked = rank_pairs(at_home.select(pair).unionByName(elsewhere.select(pair)), _TOWN_POINT, k)
         return lookup(calls, count_votes(ranked, _TOWN_POINT, k), _TOWN_POINT).drop("town_key")

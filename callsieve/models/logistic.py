@@ -5,19 +5,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.models.knn import TooFewCallsError
 from callsieve.models.scaling import Scaling
 from callsieve.models.store import load_model, save_model
-from callsieve.operators.features import assemble_features, has_all
+from callsieve.operators.features import has_all
 from callsieve.schemas import FEATURES
 from callsieve.sources.scratch import materialize
 
 # Sums over tasks differ in their last digits from run to run; weights are cut well above that.
-_WEIGHT_DIGITS = 9
+_WEIGHT_DIGITS = 10
+
+# Near the minimum each Newton step squares the error, so after one this small none is left.
+_LAST_STEP = 1e-7
+
+
+def _loss_and_derivatives(points: DataFrame, inputs: Sequence[str], weights: np.ndarray) -> tuple:
+    """The summed log loss of counted points, with its gradient and Hessian, from one aggregation."""
+    # Passed as one array, the weights leave the generated code the same from step to step.
+    log_odds = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(inputs))
+    slopes = ", ".join(f"sum(n_calls * (chance - scam_flag) * {name})" for name in inputs)
+    pairs = [f"{a} * {b}" for place, a in enumerate(inputs) for b in inputs[place:]]
+    curvatures = ", ".join(f"sum(n_calls * chance * (1 - chance) * {pair})" for pair in pairs)
+    loss, gradient, upper = (
+        points.withColumn("weights", F.lit(weights))
+        .selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS chance")
+        .selectExpr(
+            "sum(n_calls * (greatest(z, 0) + log1p(exp(-abs(z))) - scam_flag * z))",
+            f"array({slopes})",
+            f"array({curvatures})",
+        )
+        .first()
+    )
+    hessian = np.zeros((len(inputs), len(inputs)))
+    hessian[np.triu_indices(len(inputs))] = upper
+    return loss, np.array(gradient), hessian + np.triu(hessian, 1).T
+
+
+def _minimise(points: DataFrame, inputs: Sequence[str], ridge: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Newton's method, halving any step that raises the loss. It needs about six passes over the points."""
+    weights, step, lowest = start, np.zeros_like(start), np.inf
+    while True:
+        trial = weights - step
+        loss, gradient, hessian = _loss_and_derivatives(points, inputs, trial)
+        loss += ridge @ trial**2
+        if loss > lowest * (1 + 1e-12):
+            step = step / 2
+            continue
+        weights, lowest = trial, loss
+        step = np.linalg.solve(hessian + np.diag(2 * ridge), gradient + 2 * ridge * trial)
+        if np.abs(step).max() < _LAST_STEP:
+            return weights - step
 
 
 @dataclass(frozen=True)
@@ -31,18 +72,18 @@ class LogisticModel:
         """Minimise the mean log loss plus ``penalty`` times the squared weights; the intercept is free.
 
         ``usable`` is a stored table of labelled, complete calls. They are counted per feature point
-        and label first, so the optimiser's many passes read only those counts.
+        and label first, so the optimiser's passes read only those counts.
         """
-        scaling = Scaling.fit(usable, features)
-        points = materialize(usable.groupBy(*features, "scam_flag").agg(F.count("*").alias("n_calls")))
-        if points.select("scam_flag").distinct().count() < 2:
+        scaling = Scaling.fit(usable, [*features, "scam_flag"]).rounded(12)
+        if not scaling.deviations["scam_flag"]:
             raise TooFewCallsError("the training calls must include both a scam and an honest call")
-        regression = LogisticRegression(
-            labelCol="scam_flag", weightCol="n_calls", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
-        )
-        fitted = regression.fit(assemble_features(points.withColumns({f: scaling.scaled(f) for f in features}), features))
-        weights = {f: round(float(weight), _WEIGHT_DIGITS) for f, weight in zip(features, fitted.coefficients)}
-        return cls(scaling, round(fitted.intercept, _WEIGHT_DIGITS), weights)
+        counted = usable.groupBy(*features, "scam_flag").agg(F.count("*").alias("n_calls"))
+        points = materialize(counted.withColumns({"one": F.lit(1.0), **{f: scaling.scaled(f) for f in features}}))
+        ridge = np.array([0.0] + [penalty * scaling.n_calls] * len(features))
+        rate = scaling.means["scam_flag"]
+        start = np.array([np.log(rate / (1 - rate))] + [0.0] * len(features))
+        intercept, *weights = _minimise(points, ["one", *features], ridge, start).round(_WEIGHT_DIGITS).tolist()
+        return cls(scaling.only(features), intercept, dict(zip(features, weights)))
 
     def probability(self) -> Column:
         """The chance of a scam; null for a call that lacks a feature."""

@@ -13,14 +13,18 @@ from callsieve.models.store import load_model, save_model
 from callsieve.operators.features import FEATURE_NAMES, complete, has_all
 from callsieve.schemas import FEATURES
 
+# The aggregate behind each per-feature field of a ``Scaling``.
+_MEASURES = {"means": "avg({})", "deviations": "coalesce(stddev_samp({}), 0)", "lowest": "min({})", "highest": "max({})"}
 
-def _deviation(feature: str) -> Column:
-    return F.coalesce(F.stddev_samp(feature), F.lit(0.0))
+
+def _statistics(features: Sequence[str]) -> list[Column]:
+    fields = {name: ", ".join(f"{measure.format(f)} AS {f}" for f in features) for name, measure in _MEASURES.items()}
+    return [F.count("*").alias("n_calls"), *[F.expr(f"struct({sql}) AS {name}") for name, sql in fields.items()]]
 
 
 def feature_deviations(calls: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature with its deviation over the complete calls; 0 with fewer than two."""
-    deviations = complete(calls, features).agg(F.count("*").alias("n_calls"), *[_deviation(f).alias(f) for f in features])
+    deviations = complete(calls, features).agg(*_statistics(features)).select("n_calls", "deviations.*")
     return deviations.unpivot("n_calls", list(features), "feature", "stddev").select("feature", "n_calls", "stddev")
 
 
@@ -36,23 +40,17 @@ class Scaling:
 
     @classmethod
     def fit(cls, calls: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
-        return cls._of(complete(calls, features).agg(*cls._statistics(features)).first())
+        return cls._of(complete(calls, features).agg(*_statistics(features)).first())
 
     @classmethod
     def fit_each(cls, calls: DataFrame, by: str, features: Sequence[str] = FEATURES) -> dict[int, Scaling]:
         """One scaling per value of ``by``, a column with few values such as a fold or a week."""
-        rows = complete(calls, features).groupBy(by).agg(*cls._statistics(features)).collect()
+        rows = complete(calls, features).groupBy(by).agg(*_statistics(features)).collect()
         return {row[by]: cls._of(row) for row in rows}
 
-    @staticmethod
-    def _statistics(features: Sequence[str]) -> list[Column]:
-        measures = {"means": F.avg, "deviations": _deviation, "lowest": F.min, "highest": F.max}
-        per_feature = [F.struct(*[measure(f).alias(f) for f in features]).alias(name) for name, measure in measures.items()]
-        return [F.count("*").alias("n_calls"), *per_feature]
-
     @classmethod
     def _of(cls, row: Row) -> Scaling:
-        return cls(row.n_calls, row.means.asDict(), row.deviations.asDict(), row.lowest.asDict(), row.highest.asDict())
+        return cls(row.n_calls, **{name: row[name].asDict() for name in _MEASURES})
 
     @classmethod
     def pooled(cls, parts: Sequence[Scaling]) -> Scaling:
@@ -74,10 +72,13 @@ class Scaling:
         """With deviations cut to some significant digits, which hides the order in which tasks were summed."""
         return replace(self, deviations={f: float(f"{value:.{digits}g}") for f, value in self.deviations.items()})
 
+    def only(self, features: Sequence[str]) -> Scaling:
+        """The scaling of some of the features."""
+        return replace(self, **{name: {f: getattr(self, name)[f] for f in features} for name in _MEASURES})
+
     def without(self, feature: str) -> Scaling:
         """The scaling of the same calls with one feature set to 0 throughout."""
-        measures = ("means", "deviations", "lowest", "highest")
-        return replace(self, **{name: {**getattr(self, name), feature: 0} for name in measures})
+        return replace(self, **{name: {**getattr(self, name), feature: 0} for name in _MEASURES})
 
     @property
     def features(self) -> list[str]:

@@ -5,7 +5,7 @@ and each combination of them is a *lane*. Within a lane distance depends on the
 point's nearest rows there are the few on either side of it in sorted order. One window over the
 training rows and the points together finds those.
 
-1. Each point looks around in its own lane. The k-th distance found bounds the true one.
+1. Each point measures how far k rows reach in its own lane. That bounds its k-th distance.
 2. Each point visits every lane that lies within its bound and keeps the rows within it.
 
 With plenty of training data the second step visits only the point's own lane again. Where lanes
@@ -18,7 +18,7 @@ holds a few rows per distinct axis value, however many calls share them.
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.models.scaling import Scaling
@@ -30,73 +30,114 @@ _WIDENING_RADII = (0.1, 0.4)
 # Widens a radius by more than floating-point error, so that no lane on its very edge is missed.
 _EDGE = 1 + 1e-9
 
+_UNBOUNDED = "double('Infinity')"
+
 
 class Space:
-    """Scaled Euclidean distance under one scaling, or under one per value of the column ``by``."""
+    """Scaled Euclidean distance, as SQL, under one scaling or under one per value of the column ``by``."""
 
     def __init__(self, scalings: Scaling | Mapping[int, Scaling], by: str | None = None):
         each = scalings if by else {None: scalings}
 
-        def constant(value: Callable[[Scaling], float]) -> Column:
-            if by is None:
-                return F.lit(value(scalings))
-            return F.create_map(*[F.lit(item) for key in each for item in (key, value(each[key]))])[F.col(by)]
+        def constant(value: Callable[[Scaling], str]) -> str:
+            values = {key: value(scaling) for key, scaling in each.items()}
+            if len(set(values.values())) == 1:
+                return next(iter(values.values()))
+            return f"CASE {by} {' '.join(f'WHEN {key} THEN {sql}' for key, sql in values.items())} END"
 
         self.keys = [by] if by else []
         self.features = next(iter(each.values())).features
         self.axis, *self.lane_features = self.features
-        self.lowest = {f: constant(lambda s, f=f: s.lowest[f]) for f in self.features}
-        self.highest = {f: constant(lambda s, f=f: s.highest[f]) for f in self.features}
-        self.unit = {f: constant(lambda s, f=f: s.deviations[f] or 1.0) for f in self.features}
+        self.lowest = {f: constant(lambda s, f=f: f"{s.lowest[f]}L") for f in self.features}
+        self.highest = {f: constant(lambda s, f=f: f"{s.highest[f]}L") for f in self.features}
+        self.unit = {f: constant(lambda s, f=f: f"{s.deviations[f] or 1.0!r}D") for f in self.features}
         # A feature that was constant in training is dropped by moving every point onto the constant.
         self.position = {
-            f: F.when(self.lowest[f] == self.highest[f], self.lowest[f]).otherwise(F.col(f)) for f in self.features
+            f: constant(lambda s, f=f: f if s.lowest[f] < s.highest[f] else f"{s.lowest[f]}L") for f in self.features
         }
         lanes = max(math.prod(s.highest[f] - s.lowest[f] + 1 for f in self.lane_features) for s in each.values())
         self.radii = _WIDENING_RADII if lanes > _MANY_LANES else ()
-        self.lane_terms = [self._term(f, F.col(f"lane_{f}")) for f in self.lane_features]
 
-    def _term(self, feature: str, value: Column) -> Column:
-        # Subtracting before scaling gives equal differences exactly equal distances.
-        step = (value.cast("double") - self.position[feature]) / self.unit[feature]
-        return step * step
+    def term(self, feature: str, value: str) -> str:
+        """One feature's share of the squared distance. Subtracting first makes equal differences tie exactly."""
+        return f"pow((double({value}) - {self.position[feature]}) / {self.unit[feature]}, 2)"
 
-    def squared_distance(self, neighbour: Column) -> Column:
+    def squared_distance(self, neighbour: str) -> str:
         """From the row's point to a training row of the lane being visited."""
-        return sum(self.lane_terms, self._term(self.axis, neighbour[self.axis]))
-
-    def lanes_within(self, points: DataFrame, squared_radius: Column) -> DataFrame:
-        """One row per point and lane within the radius, and at least one per point."""
-        visits = points.withColumn("spare", squared_radius * _EDGE)
-        for feature, term in zip(self.lane_features, self.lane_terms):
-            position = self.position[feature]
-            reach = F.sqrt(F.greatest("spare", F.lit(0.0))) * self.unit[feature]
-            first = F.ceil(F.greatest(position - reach, self.lowest[feature]))
-            last = F.floor(F.least(position + reach, self.highest[feature]))
-            values = F.when(first <= last, F.sequence(first, last)).otherwise(F.array(position))
-            visits = visits.withColumn(f"lane_{feature}", F.explode(values)).withColumn("spare", F.col("spare") - term)
-        return visits.drop("spare")
+        lane_terms = [self.term(f, f"lane_{f}") for f in self.lane_features]
+        return " + ".join([self.term(self.axis, f"{neighbour}.{self.axis}"), *lane_terms])
 
     def own_lane(self, points: DataFrame) -> DataFrame:
-        return points.withColumns({f"lane_{f}": self.position[f] for f in self.lane_features})
-
+        return points.selectExpr("*", *[f"{self.position[f]} AS lane_{f}" for f in self.lane_features])
 
-def _look_around(visits: DataFrame, training: DataFrame, space: Space, keys: list[str], k: int) -> DataFrame:
-    """Add ``around``: the training rows next to the point in the visited lane.
+    def lanes_within(self, points: DataFrame, squared_radius: str) -> DataFrame:
+        """One row per point and lane within the radius, and at least one per point."""
+        spare = f"{squared_radius} * {_EDGE!r}D"
+        for f in self.lane_features:
+            position, reach = self.position[f], f"sqrt(greatest({spare}, 0)) * {self.unit[f]}"
+            first = f"ceil(greatest({position} - {reach}, {self.lowest[f]}))"
+            last = f"floor(least({position} + {reach}, {self.highest[f]}))"
+            values = f"if({first} <= {last}, sequence({first}, {last}), array({position}))"
+            points = points.selectExpr("*", f"explode({values}) AS lane_{f}")
+            spare = f"{spare} - {self.term(f, f'lane_{f}')}"
+        return points
+
+
+class _Lanes:
+    """The training rows, into whose sorted order points are inserted."""
+
+    def __init__(self, training: DataFrame, space: Space, same: Sequence[str], k: int):
+        keys = [*space.keys, *same]
+        further = [name for name in training.columns if name not in (*keys, *space.features)]
+        self.rows = training.selectExpr(
+            *keys,
+            *[f"{f} AS lane_{f}" for f in space.lane_features],
+            f"{space.axis} AS along",
+            f"struct({', '.join([space.axis, *further])}) AS neighbour",
+        )
+        self.lane = f"PARTITION BY {', '.join([*keys, *[f'lane_{f}' for f in space.lane_features]])}"
+        self.space = space
+        self.k = k
+
+    def _with(self, visits: DataFrame) -> DataFrame:
+        placed = visits.selectExpr("*", f"{self.space.position[self.space.axis]} AS along")
+        return placed.unionByName(self.rows, allowMissingColumns=True)
+
+    def bound_in_own_lane(self, points: DataFrame, limit: str) -> DataFrame:
+        """Add ``bound``: the squared distance to k rows below the point, above it or half each, at most ``limit``."""
+
+        def reach(direction: str, rows: int) -> str:
+            value = f"{direction}(neighbour.{self.space.axis}, {rows}) IGNORE NULLS OVER ({self.lane} ORDER BY along)"
+            return f"coalesce({self.space.term(self.space.axis, value)}, {_UNBOUNDED})" if rows else "0"
+
+        splits = {(self.k, 0), (self.k // 2, self.k - self.k // 2), (0, self.k)}
+        spans = [f"greatest({reach('lag', below)}, {reach('lead', above)})" for below, above in sorted(splits)]
+        bound = f"least({', '.join(spans)}, {limit}) AS bound"
+        bounded = self._with(self.space.own_lane(points)).selectExpr(*points.columns, "neighbour", bound)
+        return bounded.where("neighbour IS NULL").drop("neighbour")
+
+    def visit(self, points: DataFrame, squared_radius: str) -> DataFrame:
+        """One row per point and lane within the radius, with ``around``: the rows next to the point there.
+
+        Rows at one training point are ordered by their further columns, lowest first. So k rows are
+        enough above, and below k - 1 more are needed to reach the lowest ones at the farthest point.
+        """
+        before = f"count(neighbour) OVER ({self.lane} ORDER BY along, neighbour ROWS UNBOUNDED PRECEDING)"
+        beside = f"ORDER BY rows_before RANGE BETWEEN {2 * self.k - 2} PRECEDING AND {self.k} FOLLOWING"
+        return (
+            self._with(self.space.lanes_within(points, squared_radius))
+            .selectExpr("*", f"{before} AS rows_before")
+            .selectExpr("*", f"collect_list(neighbour) OVER ({self.lane} {beside}) AS around")
+            .where("neighbour IS NULL")
+            .drop("neighbour")
+        )
 
-    Rows at one point are ordered by their further columns, lowest first. So k rows are enough
-    above, and below k - 1 more are needed to reach the lowest ones at the farthest point.
-    """
-    lane = Window.partitionBy(*keys, *[f"lane_{f}" for f in space.lane_features])
-    along = lane.orderBy("along", "neighbour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    beside = lane.orderBy("rows_before").rangeBetween(-(2 * k - 2), k)
-    return (
-        visits.withColumn("along", space.position[space.axis])
-        .unionByName(training, allowMissingColumns=True)
-        .withColumn("rows_before", F.count("neighbour").over(along))
-        .withColumn("around", F.collect_list("neighbour").over(beside))
-        .where(F.col("neighbour").isNull())
-    )
+    def tighten(self, bounded: DataFrame, squared_radius: str) -> DataFrame:
+        """Lower ``bound`` to the k-th squared distance among the lanes within the radius."""
+        nearest = f"slice(sort_array(transform(around, r -> {self.space.squared_distance('r')})), 1, {self.k})"
+        kth = F.expr(f"get(sort_array(flatten(collect_list({nearest}))), {self.k - 1})")
+        found = self.visit(bounded, squared_radius).groupBy(*bounded.columns).agg(kth.alias("kth"))
+        return found.withColumn("bound", F.least("bound", "kth")).drop("kth")
 
 
 def near_pairs(
@@ -105,7 +146,7 @@ def near_pairs(
     space: Space,
     k: int,
     same: Sequence[str] = (),
-    limit: Column | None = None,
+    limit: str = _UNBOUNDED,
     slack: float = 1.0,
 ) -> DataFrame:
     """Pair each point with a few training rows, among them its k nearest.
@@ -116,44 +157,23 @@ def near_pairs(
         points: Distinct rows with all features. Other columns pass through.
         training: Features and further columns, the first of which breaks ties between equal points.
         same: Columns in which a point and its neighbours must agree.
-        limit: Squared distance beyond which no neighbour is wanted.
+        limit: Column of ``points`` with the squared distance beyond which no neighbour is wanted.
         slack: Above 1, lanes are skipped that could lower the k-th distance by less than this factor.
 
     Returns:
         The points' columns, ``neighbour`` (a struct of the axis and the further columns) and
         ``squared_distance``.
     """
-    keys = [*space.keys, *same]
-    further = [name for name in training.columns if name not in (*keys, *space.features)]
-    rows = training.select(
-        *keys,
-        *[F.col(f).alias(f"lane_{f}") for f in space.lane_features],
-        F.col(space.axis).alias("along"),
-        F.struct(space.axis, *further).alias("neighbour"),
-    )
-    bound = F.col("bound")
-    nearest = F.slice(F.sort_array(F.transform("around", lambda row: space.squared_distance(row))), 1, k)
-    tightened = [*points.columns, F.least(bound, F.get("nearest", k - 1)).alias("bound")]
-
-    bounded = points.withColumn("bound", F.lit(math.inf) if limit is None else limit)
-    bounded = _look_around(space.own_lane(bounded), rows, space, keys, k).withColumn("nearest", nearest).select(tightened)
-    searched = 0.0
+    lanes = _Lanes(training, space, same, k)
+    bounded, searched = lanes.bound_in_own_lane(points, limit), 0.0
     for radius in space.radii:
         # A point whose bound lies within what has been searched is settled and stays in its lane.
-        reach = F.when(bound > searched, F.least(bound, F.lit(radius**2))).otherwise(0.0)
-        bounded = (
-            _look_around(space.lanes_within(bounded, reach), rows, space, keys, k)
-            .groupBy(*points.columns, bound)
-            .agg(F.sort_array(F.flatten(F.collect_list(nearest))).alias("nearest"))
-            .select(tightened)
-        )
+        bounded = lanes.tighten(bounded, f"if(bound > {searched!r}D, least(bound, {radius**2!r}D), 0)")
         searched = radius**2
-
-    reach = F.greatest(bound / slack**2, F.least(bound, F.lit(searched)))
     return (
-        _look_around(space.lanes_within(bounded, reach), rows, space, keys, k)
-        .withColumn("neighbour", F.explode("around"))
-        .withColumn("squared_distance", space.squared_distance(F.col("neighbour")))
-        .where(F.col("squared_distance") <= bound)
-        .select(*points.columns, "neighbour", "squared_distance")
+        lanes.visit(bounded, f"greatest(bound / {slack**2!r}D, least(bound, {searched!r}D))")
+        .selectExpr("*", "explode(around) AS neighbour")
+        .selectExpr(*bounded.columns, "neighbour", f"{space.squared_distance('neighbour')} AS squared_distance")
+        .where("squared_distance <= bound")
+        .drop("bound")
     )

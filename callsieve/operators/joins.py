@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from callsieve.functions.ratios import total
 from callsieve.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -21,13 +20,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     joined by shuffle. Being read straight from storage, it then has the plain shape in which
     adaptive execution splits the partitions of hot keys.
     """
-    stored = materialize(rows)
-    row_bytes = F.lit(_VALUE_OVERHEAD * (len(stored.columns) + 1))
-    for name, kind in stored.dtypes:
-        if kind in ("string", "binary") or "<" in kind:
-            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    size = stored.agg(total(row_bytes)).first()[0]
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    variable = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
+    row_bytes = " + ".join([f"{_VALUE_OVERHEAD * (len(rows.columns) + 1)}L", *lengths])
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
+    return F.broadcast(stored) if measured.get["size"] <= BROADCAST_BYTES else stored
 
 
 def lookup(rows: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,6 +8,7 @@ from callsieve.operators import landing, messages
 from callsieve.plans.shared import replay_topic
 from callsieve.schemas import CALL_FIELDS, MESSAGE
 from callsieve.sources.inputs import Inputs
+from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.scratch import scratch_path
 from callsieve.sources.tables import DailyTable, KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
@@ -63,7 +64,7 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as JSON files by ingest day, across a restart, and return the landed records."""
     topic, home = replay_topic(Inputs(spark, data_dir)), scratch_path(spark)
-    landed = ingest.MessageLanding(spark, f"{home}/landing")
+    landed = LandedMessages(spark, f"{home}/landing")
     play(ingest.ingest_messages(topic.stream(), landed, f"{home}/checkpoint"), topic)
     return landed.records().drop("received_at")
 
@@ -105,6 +106,6 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up the landing files as they appear, in no particular order, and return the stored records."""
     home = scratch_path(spark)
     files = Replay(Inputs(spark, data_dir).landing_files(), F.hash("file_name"), f"{home}/inbox")
-    stored = ingest.FileRecords(spark, f"{home}/records")
+    stored = LandedFiles(spark, f"{home}/records")
     play(ingest.ingest_files(files.stream(), stored, f"{home}/checkpoint"), files)
     return stored.records().drop("ingest_date")

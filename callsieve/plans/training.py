@@ -73,4 +73,4 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw labels for the calls table, fit and save the classifier, and report on the training rows."""
-    return scoring.train(calls_table(Inputs(spark, data_dir)), scratch_path(spark))
+    return scoring.train_and_report(calls_table(Inputs(spark, data_dir)), scratch_path(spark))

@@ -16,6 +16,11 @@ LABEL = "call_id string, scam_flag int, labelled_at timestamp_ntz"
 MESSAGE = "message_id bigint, received_at timestamp_ntz, payload binary"
 LANDING_FILE = "file_name string, body string"
 
+# What can become of a message.
+ACCEPTED = "accepted"
+BLANK = "blank"
+REJECTED = "rejected"
+
 # The calls table: the call fields, with the start as UTC text, and five derived columns.
 ENRICHED_COLUMNS = (
     *CALL_FIELDS,

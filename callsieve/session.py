@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many steps; keeping their generated code spares compiling and warming it again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from callsieve.sources.folders import Folder
 
-_SCHEMA_FILE = "_schema.json"
+_DESCRIPTION_FILE = "_table.json"
 
 
 class Commits:
@@ -101,10 +101,16 @@ class Table:
                 rows.write.parquet(staged.path)
             for value in empty_partitions:
                 staged.child(f"{self.partition_by}={value}").create()
-            staged.write_text(_SCHEMA_FILE, rows.schema.json())
+            staged.write_text(_DESCRIPTION_FILE, json.dumps({**self._layout(), "schema": rows.schema.jsonValue()}))
+
+    def _layout(self) -> dict:
+        return {"kind": "plain", "partition_by": self.partition_by}
+
+    def _description(self, commit: str) -> dict:
+        return json.loads(self.commits.folder.read_text(f"{commit}/{_DESCRIPTION_FILE}"))
 
     def _scan(self, commits: list[str], folders: list[str] | None = None) -> DataFrame:
-        declared = StructType.fromJson(json.loads(self.commits.folder.read_text(f"{commits[-1]}/{_SCHEMA_FILE}")))
+        declared = StructType.fromJson(self._description(commits[-1])["schema"])
         schema = StructType([*declared, StructField("commit", StringType())])
         paths = [f"{self.path}/{folder}" for folder in folders or commits]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
@@ -143,6 +149,9 @@ class KeyedTable(Table):
             rows = rows.withColumn("withdrawn", F.lit(None).cast("boolean"))
         super()._write(rows, kind, token, empty_partitions)
 
+    def _layout(self) -> dict:
+        return {"kind": "keyed", "partition_by": self.partition_by, "key": self.key}
+
 
 class DailyTable(Table):
     """Rows by ``ingest_date``, in which each day is written as a whole and the newest write of it counts."""
@@ -162,11 +171,25 @@ class DailyTable(Table):
         commits = self._live()
         return self._scan(commits, list(self._day_folders(commits).values())).drop("commit")
 
+    def compact(self) -> None:
+        self._write(self.read(), "replace", None, self.days())
+
+    def _layout(self) -> dict:
+        return {"kind": "daily"}
+
     def _day_folders(self, commits: list[str]) -> dict[datetime.date, str]:
         folders = (folder for folder in self.commits.folder.find("commit=*/ingest_date=*") if folder >= commits[0])
         return {datetime.date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that has been written at ``path``, as the kind of table that wrote it."""
+    table = Table(spark, path)
+    layout = table._description(table._live()[-1])
+    del layout["schema"]
+    return {"plain": Table, "keyed": KeyedTable, "daily": DailyTable}[layout.pop("kind")](spark, path, **layout)
+
+
 class ConnectorTable:
     """A table behind any Spark data source, such as a warehouse connector.
 

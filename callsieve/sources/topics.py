@@ -70,3 +70,13 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or else the folder that ``address`` names."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected kafka://<servers>/<topic>, not {address}")
+    return KafkaTopic(spark, servers, name)

@@ -4,50 +4,25 @@ Good records and rejects go through one file sink into different ``outcome`` fol
 parsed once, and a batch's records and its quarantined rows become visible together or not at all.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve import schemas
 from callsieve.operators import landing, messages
-from callsieve.operators.messages import ACCEPTED, BLANK, REJECTED
-from callsieve.sources.folders import Folder
+from callsieve.schemas import ACCEPTED, BLANK, REJECTED
+from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.streaming.runner import StreamJob, to_files
 
 
-class MessageLanding:
-    """JSON Lines files under ``outcome=accepted/ingest_date=…``, and the quarantine under ``outcome=rejected``."""
+def _land(rows: DataFrame, target: LandedMessages | LandedFiles, checkpoint: str) -> StreamJob:
+    return to_files(rows, target.folder.path, checkpoint, target.format, target.partition_by, target.options)
 
-    SCHEMA = f"message_id bigint, received_at timestamp_ntz, {schemas.CALL}, reason string, payload binary, outcome string, ingest_date date"
-    OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.folder.create()
-
-    def _rows(self, outcome: str, streaming: bool = False) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
-        return reader.schema(self.SCHEMA).options(**self.OPTIONS).json(self.folder.path).where(F.col("outcome") == outcome)
-
-    def records(self, streaming: bool = False) -> DataFrame:
-        """The landed calls. A filter on ``ingest_date`` opens only that day's files."""
-        return self._rows(ACCEPTED, streaming).select("message_id", "received_at", "ingest_date", *schemas.CALL_FIELDS)
-
-    def rejects(self) -> DataFrame:
-        return self._rows(REJECTED).select("message_id", "received_at", "ingest_date", "reason", "payload")
-
-    def batches(self) -> int:
-        """How many batches have landed, by the sink's own log."""
-        entries = [name.split("/")[1].removesuffix(".compact") for name in self.folder.find("_spark_metadata/[0-9]*")]
-        return max((int(entry) + 1 for entry in entries if entry.isdigit()), default=0)
-
-
-def ingest_messages(topic_stream: DataFrame, target: MessageLanding, checkpoint: str, require_id: bool = False) -> StreamJob:
+def ingest_messages(topic: DataFrame, target: LandedMessages, checkpoint: str, require_id: bool = False) -> StreamJob:
     """Land a stream of messages by the day they arrived, skip blank ones and quarantine the rest.
 
     With ``require_id``, records without a call id are quarantined too.
     """
-    decoded = messages.decode_messages(topic_stream)
+    decoded = messages.decode_messages(topic)
     if require_id:
         decoded = messages.require_call_id(decoded)
     rows = (
@@ -55,30 +30,10 @@ def ingest_messages(topic_stream: DataFrame, target: MessageLanding, checkpoint:
         .where(F.col("outcome") != BLANK)
         .withColumn("payload", F.when(F.col("outcome") == REJECTED, F.col("payload")))
     )
-    return to_files(rows, target.folder.path, checkpoint, "json", partition_by=["outcome", "ingest_date"], **target.OPTIONS)
-
-
-class FileRecords:
-    """The records of landing files as Parquet under ``outcome=accepted``, and the quarantine under ``outcome=rejected``."""
-
-    SCHEMA = f"ingest_date date, file_name string, element_no int, {schemas.CALL}, reason string, text string, outcome string"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.folder.create()
-
-    def _rows(self, outcome: str) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.folder.path).where(F.col("outcome") == outcome)
-
-    def records(self) -> DataFrame:
-        return landing.good_records(self._rows(ACCEPTED))
-
-    def rejects(self) -> DataFrame:
-        return landing.bad_records(self._rows(REJECTED))
+    return _land(rows, target, checkpoint)
 
 
-def ingest_files(file_stream: DataFrame, target: FileRecords, checkpoint: str) -> StreamJob:
-    """Add the records of every landing file that appears to a table, once."""
-    rows = landing.parse_files(file_stream).withColumn("outcome", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
-    return to_files(rows, target.folder.path, checkpoint, partition_by=["outcome"])
+def ingest_files(files: DataFrame, target: LandedFiles, checkpoint: str) -> StreamJob:
+    """Add the records of every landing file that appears on the stream to a table, once."""
+    outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    return _land(landing.parse_files(files).withColumn("outcome", outcome), target, checkpoint)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -57,11 +57,17 @@ class StreamJob:
             running.awaitTermination()
 
 
-def to_files(stream: DataFrame, path: str, checkpoint: str, format: str = "parquet", **options) -> StreamJob:
+def to_files(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> StreamJob:
     """Append a stream to a folder with Spark's file sink, whose log hides unfinished batches from readers."""
-    writer = stream.writeStream.format(format).options(path=path, checkpointLocation=checkpoint)
-    partitions = options.pop("partition_by", ())
-    return StreamJob(stream.sparkSession, (writer.options(**options).partitionBy(*partitions),))
+    writer = stream.writeStream.format(format).options(**(options or {}), path=path, checkpointLocation=checkpoint)
+    return StreamJob(stream.sparkSession, (writer.partitionBy(*partition_by),))
 
 
 def to_table(stream: DataFrame, table: Table, checkpoint: str, write: Callable[[DataFrame, str], None]) -> StreamJob:

@@ -18,9 +18,10 @@ from callsieve.models.knn import KnnModel
 from callsieve.models.store import saved_versions
 from callsieve.operators.deliveries import with_start_second
 from callsieve.operators.enrich import with_local_hour
+from callsieve.sources.landed import LandedMessages
 from callsieve.sources.scratch import materialize
 from callsieve.streaming.deliveries import leading_deliveries
-from callsieve.streaming.ingest import MessageLanding, ingest_messages
+from callsieve.streaming.ingest import ingest_messages
 from callsieve.streaming.runner import StreamJob, to_table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -51,7 +52,7 @@ def _score(records: DataFrame, order: Sequence[str], table: FlaggedCalls, checkp
 
     def finish(changes: DataFrame) -> DataFrame:
         categorised = changes.withColumn("call_duration_category", duration_category(F.col("call_duration"), table.rules))
-        return predict(with_local_hour(categorised, table.rules))
+        return predict(materialize(with_local_hour(categorised, table.rules)))
 
     return _keep_current(calls, order, table, checkpoint, finish)
 
@@ -68,7 +69,7 @@ def score_topic(topic_stream: DataFrame, model_path: str, predictions: FlaggedCa
     Of each call id the record that was received first counts, even if the topic brings it later.
     """
     model = KnnModel.load(predictions.spark, model_path)
-    landing = MessageLanding(predictions.spark, f"{home}/landing")
+    landing = LandedMessages(predictions.spark, f"{home}/landing")
     land = ingest_messages(topic_stream, landing, f"{home}/landing_checkpoint", require_id=True)
     records, order = landing.records(streaming=True), ["received_at", "message_id"]
     return land.then(_score(records, order, predictions, f"{home}/checkpoint", lambda calls: with_predictions(calls, model)))
