@@ -95,7 +95,8 @@ class _Lanes:
             f"{space.axis} AS along",
             f"struct({', '.join([space.axis, *further])}) AS neighbour",
         )
-        self.lane = f"PARTITION BY {', '.join([*keys, *[f'lane_{f}' for f in space.lane_features]])}"
+        lane_columns = [*keys, *[f"lane_{f}" for f in space.lane_features]]
+        self.lane = f"PARTITION BY {', '.join(lane_columns)}" if lane_columns else ""
         self.space = space
         self.k = k
 

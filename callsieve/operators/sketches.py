@@ -62,8 +62,10 @@ def estimate_heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(source_no, {counters})").alias("sketch"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
+    # Under a constant key, tasks without a sketch send nothing; merging their empty state would fail.
     return (
-        partial.agg(F.sum("n_rows").alias("n_rows"), top.alias("top"))
+        partial.groupBy(F.lit(True))
+        .agg(F.sum("n_rows").alias("n_rows"), top.alias("top"))
         .select("n_rows", F.inline("top"))
         .where(F.col("count") >= F.col("n_rows") * share * 0.75)
         .select(F.col("item").alias("source_no"), F.col("count").alias("est_rows"))
