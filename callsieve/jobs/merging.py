@@ -48,7 +48,8 @@ class FlaggedCalls(KeyedTable):
         around = F.sequence(period(F.col("start_second") - reach, WEEK), period(F.col("start_second") + reach, WEEK))
         weeks = [week for (week,) in moved.select(F.explode(around)).distinct().collect()]
         slots = affected_slots(moved, self.rules)
-        nearby = self.read(lambda versions: within_slots(versions.where(F.col("start_week").isin(weeks)), slots, self.rules))
+        in_those_weeks = F.col("start_week").isin(weeks)
+        nearby = self.read(lambda versions: within_slots(versions.where(in_those_weeks), slots, self.rules))
         if withdrawn is not None:
             nearby = missing_from(nearby, withdrawn)
         return revise_repeats(materialize(nearby), arrivals, self.rules)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from callsieve.models.evaluation import evaluate
 from callsieve.models.knn import DEFAULT_K, KnnModel
 from callsieve.operators.features import complete, encode_flags
-from callsieve.operators.labels import draw_labels, with_labels
+from callsieve.operators.joins import salted_join
+from callsieve.operators.labels import draw_labels
 from callsieve.operators.reports import dashboard_rows
 from callsieve.schemas import FEATURES, PREDICTION_COLUMNS
 from callsieve.sources.scratch import materialize
@@ -29,7 +30,8 @@ def train(
 
     Without ``labels``, synthetic ones are drawn.
     """
-    labelled = draw_labels(calls.read()) if labels is None else with_labels(calls.read(), labels, "inner")
+    # The table may hold any number of copies of one call, so the join with the labels is salted.
+    labelled = draw_labels(calls.read()) if labels is None else salted_join(calls.read(), labels, ["call_id"], "inner")
     usable = materialize(training_rows(labelled))
     KnnModel.fit_stored(usable, k=k).save(model_path, token)
     return usable
@@ -66,8 +68,8 @@ def rescore(predictions: KeyedTable, model_path: str) -> DataFrame:
 
     Returns ``call_id``, ``old_flag`` and ``new_flag`` of the changed calls.
     """
-    stored = predictions.read()
-    again = with_predictions(stored.withColumnRenamed("scam_flag", "old_flag"), KnnModel.load(predictions.spark, model_path))
+    stored, model = predictions.read(), KnnModel.load(predictions.spark, model_path)
+    again = with_predictions(stored.withColumnRenamed("scam_flag", "old_flag"), model)
     changed = materialize(again.where(~F.col("scam_flag").eqNullSafe(F.col("old_flag"))))
     predictions.upsert(changed.select(*stored.columns))
     return changed.select("call_id", "old_flag", F.col("scam_flag").alias("new_flag"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +42,8 @@ def _mean(cluster: Row) -> Mean:
 
 
 def _variance(cluster: Row, feature: str) -> float:
-    return float(Fraction(int(cluster.squares[feature]), cluster.n_calls) - Fraction(int(cluster.sums[feature]), cluster.n_calls) ** 2)
+    n, summed, squared = cluster.n_calls, int(cluster.sums[feature]), int(cluster.squares[feature])
+    return (n * squared - summed**2) / n**2
 
 
 def _extra_mean(clusters: list[Row], scaling: Scaling) -> Mean | None:
@@ -82,7 +82,8 @@ class CallClusters:
             following = cls(scaling, [_mean(cluster) for cluster in clusters] + ([extra] if extra else []))
             reassigned = following.nearest()
             moved = F.sum(F.when(F.col("cluster") != assigned, F.col("n_calls")).otherwise(0)).alias("moved")
-            clusters = sorted(points.withColumn("cluster", reassigned).groupBy("cluster").agg(*measures, moved).collect())
+            regrouped = points.withColumn("cluster", reassigned).groupBy("cluster")
+            clusters = sorted(regrouped.agg(*measures, moved).collect())
             settled = sum(cluster.moved for cluster in clusters) <= tolerance * scaling.n_calls
             if settled and not extra and len(model.means) == len(following.means):
                 break
@@ -91,12 +92,15 @@ class CallClusters:
 
     def nearest(self) -> Column:
         """The number of the nearest mean; the lower number on a tie."""
+        if not self.means:
+            return F.lit(None).cast("int")
         units = {f: deviation for f, deviation in self.scaling.deviations.items() if deviation}
-        distances = [
-            " + ".join([f"pow(({f} - {mean[f]!r}D) / {unit!r}D, 2)" for f, unit in units.items()] or ["0D"]) for mean in self.means
-        ]
-        options = ", ".join(f"struct({distance} AS distance, {number} AS cluster)" for number, distance in enumerate(distances))
-        return F.expr(f"array_min(array({options})).cluster" if options else "CAST(NULL AS INT)")
+
+        def option(number: int, mean: Mean) -> str:
+            distance = " + ".join(f"pow(({f} - {mean[f]!r}D) / {unit!r}D, 2)" for f, unit in units.items())
+            return f"struct({distance or 0} AS distance, {number} AS cluster)"
+
+        return F.expr(f"array_min(array({', '.join(option(*pair) for pair in enumerate(self.means))})).cluster")
 
     def assign(self, calls: DataFrame) -> DataFrame:
         """The complete calls with their ``cluster``."""

@@ -18,7 +18,13 @@ from callsieve.models.knn import DEFAULT_K, KnnModel, TooFewCallsError, majority
 from callsieve.operators.features import FEATURE_NAMES
 from callsieve.operators.joins import lookup
 from callsieve.operators.labels import with_fold, with_split
-from callsieve.operators.metrics import classification_report, confusion, one_row_each, precision_and_recall, tally_labels
+from callsieve.operators.metrics import (
+    classification_report,
+    confusion,
+    one_row_each,
+    precision_and_recall,
+    tally_labels,
+)
 from callsieve.schemas import FEATURES
 from callsieve.sources.scratch import materialize
 
@@ -74,6 +80,17 @@ def threshold_curve(model: KnnModel, test: DataFrame) -> DataFrame:
     return one_row_each(_tested(model, test), "min_votes", thresholds).withColumns(precision_and_recall())
 
 
+def calibrate_votes(model: KnnModel, test: DataFrame) -> DataFrame:
+    """For each number of scam votes: the test calls that got it, and the share of them that really were scams."""
+
+    def outcome(votes: int) -> list[Column]:
+        scams, honest = (total(F.when(F.col("scam_votes") == votes, F.col(name))) for name in ("n_scam", "n_honest"))
+        calls = scams + honest
+        return [calls.alias("n_calls"), scams.alias("n_scam"), F.try_divide(scams, calls).alias("scam_rate")]
+
+    return one_row_each(_tested(model, test), "scam_votes", {votes: outcome(votes) for votes in range(model.k + 1)})
+
+
 def ablate_features(model: KnnModel, test: DataFrame) -> DataFrame:
     """Confusion counts with all features, and with each one left out of the distance."""
     model = replace(model, voters=materialize(model.voters))
@@ -112,7 +129,8 @@ def confusion_by_segment(model: KnnModel, test: DataFrame) -> DataFrame:
     segments = lookup(tallies, model.votes(model.points_of(tallies)), model.point).withColumns(
         {"hour": F.col("hour_of_day").cast("string"), "repeated": yes_no(F.col("is_repeated_numeric") == 1)}
     )
-    stacked = segments.unpivot(["scam_flag", "n_scam", "n_honest"], ["hour", "repeated", "area"], "dimension", "segment")
+    dimensions = ["hour", "repeated", "area"]
+    stacked = segments.unpivot(["scam_flag", "n_scam", "n_honest"], dimensions, "dimension", "segment")
     return stacked.groupBy("dimension", "segment").agg(*confusion(_flagged()))
 
 

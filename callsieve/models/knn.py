@@ -25,8 +25,6 @@ from callsieve.sources.scratch import materialize
 
 DEFAULT_K = 5
 
-_NEIGHBOUR_COLUMNS = ("neighbour_rank", "neighbour_id", "distance", "neighbour_flag")
-
 
 class TooFewCallsError(ValueError):
     """There are not enough usable calls to fit or to test a model."""
@@ -88,7 +86,12 @@ class KnnModel:
 
     @classmethod
     def fit_family(
-        cls, usable: DataFrame, by: str, members: Iterable[int], learns_from: Callable[[int, int], bool], k: int = DEFAULT_K
+        cls,
+        usable: DataFrame,
+        by: str,
+        members: Iterable[int],
+        learns_from: Callable[[int, int], bool],
+        k: int = DEFAULT_K,
     ) -> KnnModel:
         """Fit many models on overlapping training sets, reading the calls no more often than for one.
 
@@ -112,8 +115,10 @@ class KnnModel:
     @classmethod
     def family(cls, members: Mapping[int, KnnModel], by: str) -> KnnModel:
         """Combine models with the same features and k."""
-        voters = reduce(DataFrame.unionByName, [model.voters.withColumn(by, F.lit(key)) for key, model in members.items()])
-        return cls(voters, {key: model.scaling for key, model in members.items()}, next(iter(members.values())).k, by)
+        voters = [model.voters.withColumn(by, F.lit(key)) for key, model in members.items()]
+        scalings = {key: model.scaling for key, model in members.items()}
+        (k,) = {model.k for model in members.values()}
+        return cls(reduce(DataFrame.unionByName, voters), scalings, k, by)
 
     def without(self, feature: str) -> KnnModel:
         """The single model that the same training calls give when one feature is ignored."""
@@ -164,7 +169,12 @@ class KnnModel:
 
     def explain(self, calls: DataFrame, slack: float = 1.0) -> DataFrame:
         """k rows per complete call, with each neighbour's rank, id, distance and label."""
-        values = ("neighbour_rank", "neighbour.call_id", F.sqrt("squared_distance"), "neighbour.scam_flag")
-        ranked = self.nearest(self.points_of(calls), slack).select(*self.point, *values).toDF(*self.point, *_NEIGHBOUR_COLUMNS)
-        lists = ranked.groupBy(*self.point).agg(F.collect_list(F.struct(*_NEIGHBOUR_COLUMNS)).alias("neighbours"))
+        neighbour = F.struct(
+            "neighbour_rank",
+            F.col("neighbour.call_id").alias("neighbour_id"),
+            F.sqrt("squared_distance").alias("distance"),
+            F.col("neighbour.scam_flag").alias("neighbour_flag"),
+        )
+        ranked = self.nearest(self.points_of(calls), slack)
+        lists = ranked.groupBy(*self.point).agg(F.collect_list(neighbour).alias("neighbours"))
         return lookup(calls, lists, self.point, "inner").select(*calls.columns, F.inline("neighbours"))

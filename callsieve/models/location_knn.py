@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callsieve.models.knn import DEFAULT_K, KnnModel, count_votes, lowest_ids, rank_pairs
 from callsieve.models.search import Space, near_pairs
 from callsieve.operators.features import complete
-from callsieve.operators.joins import lookup
+from callsieve.operators.joins import lookup, never_null
 from callsieve.schemas import FEATURES
 from callsieve.sources.scratch import materialize
 
@@ -23,8 +23,7 @@ _TOWN_POINT = ("town_key", *FEATURES)
 
 
 def _with_town_key(calls: DataFrame) -> DataFrame:
-    """Add the exact location as a key that is never null, so that missing locations match each other."""
-    return calls.withColumn("town_key", F.coalesce(F.concat(F.lit("="), "source_location"), F.lit("")))
+    return calls.withColumn("town_key", never_null(F.col("source_location")))
 
 
 @dataclass(frozen=True)
@@ -45,17 +44,23 @@ class LocationKnnModel:
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_votes`` and ``scam_flag`` to every call of a stored table; null without a feature."""
-        k = self.anywhere.k
+        k, space = self.anywhere.k, Space(self.anywhere.scaling)
         calls = _with_town_key(calls)
-        penalised = F.struct("neighbour", (F.col("squared_distance") + self.penalty).alias("squared_distance"))
-        overall = self.anywhere.nearest(self.anywhere.points_of(calls)).groupBy(*FEATURES).agg(
-            F.collect_list(penalised).alias("overall"), (F.max("squared_distance") + self.penalty).alias("farthest")
-        )
-        points = lookup(complete(calls).select(*_TOWN_POINT).distinct(), overall, FEATURES, "inner")
+        town_points = complete(calls).select(*_TOWN_POINT).distinct()
+        points = lookup(town_points, self._nearest_anywhere(calls), FEATURES, "inner")
 
-        pair = [*_TOWN_POINT, F.struct("neighbour.call_id", "neighbour.scam_flag").alias("neighbour"), "squared_distance"]
-        elsewhere = points.select(*_TOWN_POINT, F.inline("overall")).where(F.col("neighbour.town_key") != F.col("town_key"))
-        space = Space(self.anywhere.scaling)
-        at_home = near_pairs(points.drop("overall"), self.town_voters, space, k, ["town_key"], limit="farthest")
+        at_home = near_pairs(points.drop("anywhere"), self.town_voters, space, k, same=["town_key"], limit="farthest")
+        elsewhere = points.select(*_TOWN_POINT, F.inline("anywhere")).where("neighbour.town_key != town_key")
+        voter = F.struct("neighbour.call_id", "neighbour.scam_flag").alias("neighbour")
+        pair = [*_TOWN_POINT, voter, "squared_distance"]
         ranked = rank_pairs(at_home.select(pair).unionByName(elsewhere.select(pair)), _TOWN_POINT, k)
         return lookup(calls, count_votes(ranked, _TOWN_POINT, k), _TOWN_POINT).drop("town_key")
+
+    def _nearest_anywhere(self, calls: DataFrame) -> DataFrame:
+        """Per feature point: its k nearest as if all were from other towns, and the distance of the last."""
+        nearest = self.anywhere.nearest(self.anywhere.points_of(calls))
+        penalised = nearest.withColumn("squared_distance", F.col("squared_distance") + self.penalty)
+        return penalised.groupBy(*FEATURES).agg(
+            F.collect_list(F.struct("neighbour", "squared_distance")).alias("anywhere"),
+            F.max("squared_distance").alias("farthest"),
+        )

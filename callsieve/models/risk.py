@@ -66,11 +66,12 @@ class RiskModel:
             raise TooFewCallsError("no call has a label")
         overall_rate = (scams + 0.5) / (judged + 1)
         if scams in (0, judged):
-            no_features = Scaling(judged, {}, {}, {}, {})
-            return cls(records, overall_rate, LogisticModel(no_features, math.log(overall_rate / (1 - overall_rate)), {}))
-        signals = _signals(overall_rate, F.col("scam_flag"))
-        training = lookup(past.where(F.col("scam_flag").isNotNull()), records, ["caller"]).withColumns(signals)
-        return cls(records, overall_rate, LogisticModel.fit(materialize(training.select(*signals, "scam_flag")), list(signals), _PENALTY))
+            constant = LogisticModel(Scaling(judged, {}, {}, {}, {}), math.log(overall_rate / (1 - overall_rate)), {})
+            return cls(records, overall_rate, constant)
+        signals = _signals(overall_rate, own_label=F.col("scam_flag"))
+        described = lookup(past.where(F.col("scam_flag").isNotNull()), records, ["caller"]).withColumns(signals)
+        training = materialize(described.select(*signals, "scam_flag"))
+        return cls(records, overall_rate, LogisticModel.fit(training, list(signals), _PENALTY))
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_probability``, which is never null, to calls that the model was not fitted on."""

@@ -14,7 +14,12 @@ from callsieve.operators.features import FEATURE_NAMES, complete, has_all
 from callsieve.schemas import FEATURES
 
 # The aggregate behind each per-feature field of a ``Scaling``.
-_MEASURES = {"means": "avg({})", "deviations": "coalesce(stddev_samp({}), 0)", "lowest": "min({})", "highest": "max({})"}
+_MEASURES = {
+    "means": "avg({})",
+    "deviations": "coalesce(stddev_samp({}), 0)",
+    "lowest": "min({})",
+    "highest": "max({})",
+}
 
 
 def _statistics(features: Sequence[str]) -> list[Column]:
@@ -92,7 +97,8 @@ class Scaling:
     def transform(self, calls: DataFrame) -> DataFrame:
         """Add a ``scaled_`` column per feature. All are null for a call that lacks any feature."""
         usable = has_all(self.features)
-        return calls.withColumns({f"scaled_{FEATURE_NAMES.get(f, f)}": F.when(usable, self.scaled(f)) for f in self.features})
+        scaled = {f"scaled_{FEATURE_NAMES.get(f, f)}": F.when(usable, self.scaled(f)) for f in self.features}
+        return calls.withColumns(scaled)
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_model(spark, path, asdict(self))

@@ -7,17 +7,16 @@ summaries whose number is bounded by the length of time they cover, never over a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.functions.calls import area_code, phone_number
+from callsieve.functions.calls import phone_number, town
 from callsieve.functions.ratios import total
 from callsieve.functions.times import DAY, HOUR, period
-from callsieve.operators.joins import lookup
+from callsieve.operators.enrich import with_area_code
+from callsieve.operators.joins import lookup, never_null, salted_join
 from callsieve.operators.labels import label_counts
 from callsieve.operators.ordered import with_running_total
-from callsieve.operators.repeats import slot_of
+from callsieve.operators.repeats import slot_of, with_previous_call
 from callsieve.rules import DEFAULT_RULES, Rules
-
-# Redials are looked for in bands of 2 ** _BAND_BITS durations.
-_BAND_BITS = 6
+from callsieve.sources.scratch import materialize
 
 
 def profile_callers(flagged: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def profile_callers(flagged: DataFrame) -> DataFrame:
 
 def rank_scam_callers(labelled: DataFrame, count: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``count`` numbers with the most scam calls in each area code."""
-    callers = labelled.groupBy("source_no").agg(*label_counts()).withColumn("source_area_code", area_code(F.col("source_no"), rules))
+    callers = with_area_code(labelled.groupBy("source_no").agg(*label_counts()), rules)
     worst_first = Window.partitionBy("source_area_code").orderBy(F.desc("n_scam"), "source_no")
     return (
         callers.where((F.col("source_area_code") != "") & (F.col("n_scam") > 0))
@@ -71,21 +70,21 @@ def chain_repeats(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A chain cannot break inside a slot, so chains are found over slots and the calls only counted.
     """
-    timed = calls.where(F.col("start_second").isNotNull()).withColumn("slot", slot_of(F.col("start_second"), rules))
-    in_time = Window.partitionBy("caller").orderBy("chain_slot")
+    slot_key = {"caller": never_null(F.col("source_no")), "slot": slot_of(F.col("start_second"), rules)}
+    timed = materialize(calls.where(F.col("start_second").isNotNull())).withColumns(slot_key)
+    in_time = Window.partitionBy("caller").orderBy("slot")
     continues = F.col("earliest") - F.lag("latest").over(in_time) <= rules.repeat_seconds
     chained_slots = (
-        timed.groupBy(F.col("source_no").alias("caller"), F.col("slot").alias("chain_slot"))
+        timed.groupBy(*slot_key)
         .agg(F.min("start_second").alias("earliest"), F.max("start_second").alias("latest"), F.count("*").alias("size"))
         .withColumn("breaks", F.when(continues, 0).otherwise(1))
         .withColumn("chain", F.sum("breaks").over(in_time))
         .withColumn("size", F.sum("size").over(Window.partitionBy("caller", "chain")))
         .where("size > 1")
-        .select("caller", "chain_slot", "chain")
+        .select(*slot_key, "chain")
     )
-    same_slot = F.col("source_no").eqNullSafe(F.col("caller")) & (F.col("slot") == F.col("chain_slot"))
-    return (
-        timed.join(chained_slots, same_slot)
+    chains = (
+        lookup(timed, chained_slots, list(slot_key), "inner")
         .groupBy("source_no", "chain")
         .agg(
             F.min_by("call_id", F.struct("start_second", "call_id")).alias("first_call_id"),
@@ -95,69 +94,30 @@ def chain_repeats(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.count_distinct("destination_number").alias("n_destinations"),
             total("call_duration").alias("total_duration"),
         )
-        .select("first_call_id", "source_no", "first_second", "last_second", "n_calls", "n_destinations", "total_duration")
     )
+    return chains.select("first_call_id", "source_no", *chains.columns[3:])
 
 
-def _both(first: Column, second: Column) -> Column:
-    """Generator: the one or two distinct values."""
-    return F.explode(F.array_distinct(F.array_compact(F.array(first, second))))
-
-
-def link_redials(calls: DataFrame, gap: tuple[int, int] = (30, 300), tolerance: int = 10) -> DataFrame:
-    """Link each redial to the latest call it repeats; ties go to the lower call id.
-
-    A redial has the same caller and destination, starts within ``gap`` seconds after the original
-    and differs in duration by at most ``tolerance``. Calls are never paired up. An original is
-    offered under each duration that would match it, and a call takes the last offer made under its
-    own. Equal calls are collapsed first, so a window holds one hour of one band of durations.
-    """
-    if not 0 < gap[0] <= gap[1] <= HOUR or 2 * tolerance > 2**_BAND_BITS:
-        raise ValueError(f"the gap must lie within an hour and the tolerance be at most {2**_BAND_BITS // 2}")
-    point = ["source_no", "destination_number", "start_second", "call_duration"]
-    second, duration = F.col("start_second"), F.col("call_duration")
-    known = calls.dropna(subset=point)
-
-    def band(shift: int) -> Column:
-        return F.shiftright(F.coalesce(F.try_add(duration, F.lit(shift)), duration), _BAND_BITS)
-
-    cell = Window.partitionBy("source_no", "destination_number", "band", "hour").orderBy("start_second")
-    crowded = F.least(second - F.lag(second).over(cell), F.lead(second).over(cell) - second) <= gap[1]
-    points = (
-        known.groupBy(*point)
-        .agg(F.min("call_id").alias("lowest_id"))
-        .withColumn("band", _both(band(-tolerance), band(tolerance)))
-        .withColumn("hour", _both(period(second, HOUR), period(second + gap[1], HOUR)))
-        .withColumn("crowded", crowded)
-        .where("crowded")
-    )
-
-    # A shift makes the row an offer; the row with a null shift is the point asking.
-    shift, asks = F.col("shift"), F.col("shift").isNull()
-    shifts = F.array_append(F.sequence(F.lit(-tolerance), F.lit(tolerance)), F.lit(None).cast("int"))
-    offers_first = (
-        Window.partitionBy("source_no", "destination_number", "band", "hour", "matches")
-        .orderBy("due", F.asc_nulls_last("offered.id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _stretches_in_view(timed: DataFrame, rules: Rules) -> DataFrame:
+    """From which second (``enters``) until which (``leaves``) each call and each destination counts as recent."""
+    second, in_view = F.col("start_second"), rules.repeat_seconds + 1
+    calls = timed.select(
+        "source_no",
+        second.alias("enters"),
+        (second + in_view).alias("leaves"),
+        F.lit(1).alias("n_calls"),
+        F.col("call_duration").alias("total_duration"),
     )
-    offer = F.struct(second.alias("second"), F.col("lowest_id").alias("id"))
-    best = F.min_by("offered", F.when(~asks, F.struct(-second, "lowest_id")))
-    links = (
-        points.withColumn("shift", F.explode(shifts))
-        .withColumns(
-            {
-                "matches": F.when(asks, duration).otherwise(F.try_add(duration, shift)),
-                "due": F.when(asks, second).otherwise(second + gap[0]),
-                "offered": F.when(~asks, offer),
-            }
-        )
-        .where(F.shiftright("matches", _BAND_BITS) == F.col("band"))
-        .withColumn("original", best.over(offers_first))
-        .withColumn("gap_seconds", second - F.col("original.second"))
-        .where(asks & (period(second, HOUR) == F.col("hour")) & (F.col("gap_seconds") <= gap[1]))
-        .select(*point, F.col("original.id").alias("original_call_id"), "gap_seconds")
+    # Calls in one slot keep a destination in view without a gap; its next stretch takes over where they overlap.
+    next_stretch = F.lead("enters").over(Window.partitionBy("source_no", "destination_number").orderBy("enters"))
+    destinations = (
+        timed.where(F.col("destination_number").isNotNull())
+        .groupBy("source_no", "destination_number", slot_of(second, rules))
+        .agg(F.min(second).alias("enters"), (F.max(second) + in_view).alias("leaves"))
+        .select("source_no", "enters", F.least("leaves", next_stretch).alias("leaves"))
+        .withColumn("n_destinations", F.lit(1))
     )
-    return lookup(known, links, point, "inner").select("call_id", "original_call_id", "gap_seconds")
+    return calls.unionByName(destinations, allowMissingColumns=True)
 
 
 def measure_velocity(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -165,38 +125,25 @@ def measure_velocity(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     The call's own second counts in full. Each call and each destination is in view for a stretch
     of time. Adding up, per second, what comes into view and goes out of it gives all three
-    measures as running sums over at most a day of seconds.
+    measures as running sums over little more than a day of seconds.
     """
-    timed = calls.dropna(subset=["source_no", "start_second"])
-    second, in_view = F.col("start_second"), rules.repeat_seconds + 1
+    timed = materialize(calls.dropna(subset=["source_no", "start_second"]))
     measures = ("n_calls", "n_destinations", "total_duration")
-    next_visit = F.lead("enters").over(Window.partitionBy("source_no", "destination_number").orderBy("enters"))
-    destinations = (
-        timed.where(F.col("destination_number").isNotNull())
-        .groupBy("source_no", "destination_number", slot_of(second, rules))
-        .agg(F.min(second).alias("enters"), (F.max(second) + in_view).alias("leaves"))
-        .select("source_no", "enters", F.least("leaves", next_visit).alias("leaves"), F.lit(1).alias("n_destinations"))
-    )
-    stretches = timed.select(
-        "source_no",
-        second.alias("enters"),
-        (second + in_view).alias("leaves"),
-        F.lit(1).alias("n_calls"),
-        F.col("call_duration").alias("total_duration"),
-    ).unionByName(destinations, allowMissingColumns=True)
-
-    sign = F.col("sign")
+    enters, leaves, sign = F.col("enters"), F.col("leaves"), F.col("sign")
     changes = (
-        stretches.withColumn("day", F.explode(F.sequence(period(F.col("enters"), DAY), period(F.col("leaves") - 1, DAY))))
+        _stretches_in_view(timed, rules)
+        .withColumn("day", F.explode(F.sequence(period(enters, DAY), period(leaves - 1, DAY))))
         .withColumn("sign", F.explode(F.lit([1, -1])))
-        .groupBy("source_no", "day", F.when(sign == 1, F.col("enters")).otherwise(F.col("leaves")).alias("start_second"))
-        .agg(*[total(F.col(name) * sign).alias(name) for name in measures], F.max(F.col("n_calls") * sign).alias("began"))
-    )
-    so_far = Window.partitionBy("source_no", "day").orderBy(second).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = changes.withColumns({name: F.sum(name).over(so_far) for name in measures}).where(
-        (F.col("began") == 1) & (period(second, DAY) == F.col("day"))
+        .groupBy("source_no", "day", F.when(sign == 1, enters).otherwise(leaves).alias("start_second"))
+        .agg(
+            *[total(F.col(name) * sign).alias(name) for name in measures],
+            F.bool_or(F.col("n_calls") * sign == 1).alias("call_began"),
+        )
     )
-    return timed.join(levels, ["source_no", "start_second"]).select("call_id", *measures)
+    so_far = Window.partitionBy("source_no", "day").orderBy("start_second")
+    levels = changes.withColumns({name: F.sum(name).over(so_far) for name in measures})
+    at_starts = levels.where(F.col("call_began") & (period(F.col("start_second"), DAY) == F.col("day")))
+    return salted_join(timed, at_starts, ["source_no", "start_second"], "inner").select("call_id", *measures)
 
 
 def count_overlaps(calls: DataFrame) -> DataFrame:
@@ -205,13 +152,31 @@ def count_overlaps(calls: DataFrame) -> DataFrame:
     Starts count +1 and ends -1, in order of caller and time. Every caller's steps add up to zero,
     so one running total over all callers serves each of them.
     """
-    second, starts = F.col("start_second"), F.col("step") == 1
-    end = F.coalesce(F.try_add(second, F.col("call_duration")), F.col("call_duration"))
+    second, duration, starts = F.col("start_second"), F.col("call_duration"), F.col("step") == 1
+    # An end too far off to add up is as good as never.
+    end = F.coalesce(F.try_add(second, duration), duration)
     steps = (
         calls.dropna(subset=["source_no", "start_second"])
-        .where(F.col("call_duration") > 0)
+        .where(duration > 0)
         .withColumn("step", F.explode(F.lit([1, -1])))
-        .select("source_no", F.when(starts, second).otherwise(end).alias("second"), "step", F.when(starts, F.col("call_id")).alias("call_id"))
+        .withColumns({"second": F.when(starts, second).otherwise(end), "call_id": F.when(starts, F.col("call_id"))})
+    )
+    order = ["source_no", "second", "step", "call_id"]
+    running = with_running_total(steps.select(order), order, F.col("step"), "running")
+    others = F.col("running") - 1
+    return running.where(starts & (others > 0)).select("call_id", "source_no", others.alias("n_running"))
+
+
+def find_town_hops(calls: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+    """The calls that come from another town than their number's previous call shortly before.
+
+    Calls without a number, start or town are passed over. Towns compare without case and outer spaces.
+    """
+    located = calls.select("call_id", "source_no", "start_second", town(F.col("source_location")).alias("town"))
+    known = located.where((F.col("source_no") != "") & (F.col("town") != "") & F.col("start_second").isNotNull())
+    hopped = (F.col("town") != F.col("previous.town")) & (F.col("time_diff") <= within_seconds)
+    return (
+        with_previous_call(known, ["town"])
+        .where(hopped)
+        .select("call_id", "source_no", "town", F.col("previous.town").alias("previous_town"), "time_diff")
     )
-    running = with_running_total(steps, ["source_no", "second", "step", "call_id"], F.col("step"), "running")
-    return running.where(starts & (F.col("running") > 1)).select("call_id", "source_no", (F.col("running") - 1).alias("n_running"))

@@ -1,39 +1,47 @@
-"""Groups of callers that work the same targets."""
+"""Scam campaigns: whom they target, which numbers work together, and what blocking them would do."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.operators.joins import lookup
+from callsieve.functions.ratios import share_or_zero
+from callsieve.functions.times import epoch_second
+from callsieve.operators.joins import Lookup, lookup
+from callsieve.operators.labels import label_counts
+from callsieve.operators.metrics import one_row_each
 from callsieve.sources.scratch import materialize
 
 
-def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Rename the nodes in ``column`` as ``merged`` says; nodes it does not list keep their names."""
-    renames = merged.select(F.col("node").alias(column), F.col("leader").alias("renamed"))
-    return rows.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+def _follow(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    """Rename the nodes in ``column`` to their leaders; nodes that ``merged`` does not list keep their names."""
+    found = merged.attach(rows.withColumnRenamed(column, "node"), ["node"])
+    return found.withColumn(column, F.coalesce("leader", "node")).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every node of the undirected edges ``a, b`` a ``leader`` that exactly its component shares.
+    """Give every ``member`` of the stored, undirected edges ``a, b`` a ``component`` that names its component.
 
     Each pass merges every node into the one with the lowest hash among itself and its neighbours.
     That removes a constant share of the nodes whatever the graph's shape, so passes are few and
-    get cheaper (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Every table is
-    written out, which cuts the lineage and lets adaptive execution split the joins on hub nodes.
+    get cheaper (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Every pass is
+    written out, which cuts the lineage.
     """
     merges = []
     while not merges or not edges.isEmpty():
         a, b = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-        merged = materialize(ends.groupBy("node").agg(F.min("lower")["name"].alias("leader")))
+        merged = Lookup(ends.groupBy("node").agg(F.min("lower")["name"].alias("leader")))
         contracted = _follow(_follow(edges, "a", merged), "b", merged).where("a != b")
         edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         merges.append(merged)
 
-    leaders = merges.pop()
+    # Going back from the last pass, each table learns where its leaders ended up.
+    members = merges.pop().table.toDF("member", "component")
     while merges:
-        leaders = _follow(merges.pop(), "leader", leaders)
-    return leaders.select("node", "leader")
+        final = Lookup(members.toDF("node", "leader"))
+        members = _follow(merges.pop().table.toDF("member", "component"), "component", final)
+    return members
 
 
 def group_by_shared_targets(calls: DataFrame) -> DataFrame:
@@ -44,8 +52,47 @@ def group_by_shared_targets(calls: DataFrame) -> DataFrame:
     """
     known = calls.where((F.col("source_no") != "") & (F.col("destination_number") != ""))
     dialled = materialize(known.select("source_no", "destination_number").distinct())
-    hubs = materialize(dialled.groupBy("destination_number").agg(F.min("source_no").alias("b")))
-    edges = materialize(dialled.join(hubs, "destination_number").select(F.col("source_no").alias("a"), "b").distinct())
-    members = materialize(connected_components(edges))
-    groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["leader"]).select(F.col("node").alias("source_no"), "group_id", "group_size")
+    hubs = dialled.groupBy("destination_number").agg(F.min("source_no").alias("hub"))
+    edges = lookup(dialled, hubs, ["destination_number"]).select("source_no", "hub").distinct()
+    members = materialize(connected_components(materialize(edges.toDF("a", "b"))))
+    groups = members.groupBy("component").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, ["component"]).select(F.col("member").alias("source_no"), "group_id", "group_size")
+
+
+def count_targets(labelled: DataFrame) -> DataFrame:
+    """Per called number that received a scam: its calls, its scam calls, and how many numbers placed those."""
+    scam_caller = F.when(F.col("scam_flag") == 1, F.col("source_no"))
+    return (
+        labelled.where(F.col("destination_number") != "")
+        .groupBy("destination_number")
+        .agg(*label_counts(), F.count_distinct(scam_caller).alias("n_scam_callers"))
+        .where("n_scam > 0")
+    )
+
+
+def backtest_blocking(labelled: DataFrame, strikes: Sequence[int] = (1, 2, 3, 5, 10)) -> DataFrame:
+    """What blocking a number from its n-th scam verdict on would have stopped, for each n in ``strikes``.
+
+    A call is stopped if it started in a later second than that verdict came. ``labelled`` is a
+    stored table of calls with their verdicts; calls without a number or start are never stopped.
+    """
+    in_order = Window.partitionBy("source_no").orderBy("labelled_at")
+    verdicts = (
+        labelled.where((F.col("scam_flag") == 1) & (F.col("source_no") != ""))
+        .withColumn("strike", F.row_number().over(in_order))
+        .where(F.col("strike") <= max(strikes))
+        .groupBy("source_no")
+        .agg(F.sort_array(F.collect_list(epoch_second(F.col("labelled_at")))).alias("verdict_seconds"))
+    )
+    is_scam = F.col("scam_flag") == 1
+
+    def stopped(strike: int) -> list[Column]:
+        blocked = F.col("start_second") > F.get("verdict_seconds", strike - 1)
+        return [
+            F.count_if(blocked).alias("n_stopped"),
+            F.count_if(blocked & is_scam).alias("n_scam_stopped"),
+            F.count_if(blocked & ~is_scam).alias("n_honest_stopped"),
+            share_or_zero(F.count_if(blocked & is_scam), F.count_if(is_scam)).alias("scam_share_stopped"),
+        ]
+
+    return one_row_each(lookup(labelled, verdicts, ["source_no"]), "strikes", {n: stopped(n) for n in strikes})

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.calls import yes_no
 from callsieve.functions.times import whole_second
 from callsieve.operators.joins import lookup
+from callsieve.schemas import CALL_FIELDS
 
 
 def first_deliveries(deliveries: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
@@ -53,6 +54,21 @@ def flag_duplicate_ids(deliveries: DataFrame) -> DataFrame:
     return flagged.select(*deliveries.columns, yes_no(F.col("n_rows").isNotNull()).alias("is_duplicate"))
 
 
-def missing_from(calls: DataFrame, stored: DataFrame) -> DataFrame:
-    """The calls whose id ``stored`` lacks."""
-    return calls.join(stored.select("call_id"), "call_id", "left_anti").select(*calls.columns)
+def conflicting_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per call and field on which its deliveries disagree, a null against a value included.
+
+    ``last_seen_at`` is the call's latest arrival. Comparing each field's lowest and highest value
+    finds the disagreements in one aggregation, without setting deliveries side by side.
+    """
+
+    def disagreement(name: str) -> Column:
+        return F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+
+    fields = F.array_compact(F.array(*[disagreement(name) for name in CALL_FIELDS if name != "call_id"]))
+    calls = deliveries.groupBy("call_id").agg(fields.alias("fields"), F.max("ingested_at").alias("last_seen_at"))
+    return calls.select("call_id", F.explode("fields").alias("field"), "last_seen_at")
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, key: str = "call_id") -> DataFrame:
+    """The rows whose ``key`` does not occur in ``stored``, which must hold each key once."""
+    return rows.join(stored.select(key), key, "left_anti").select(*rows.columns)

@@ -24,8 +24,8 @@ def with_area_code(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def with_local_hour(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``hour_of_day`` and ``is_odd_hour``. A call without a start has no hour and is not odd."""
-    hour = local_hour(F.col("start_second"), rules.zone)
-    return calls.withColumn("hour_of_day", hour).withColumn("is_odd_hour", yes_no(is_odd_hour(F.col("hour_of_day"), rules)))
+    timed = calls.withColumn("hour_of_day", local_hour(F.col("start_second"), rules.zone))
+    return timed.withColumn("is_odd_hour", yes_no(is_odd_hour(F.col("hour_of_day"), rules)))
 
 
 def with_start_text(calls: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def call_features(deliveries: DataFrame, *columns: str, rules: Rules = DEFAULT_R
     return encode_flags(flagged_calls(deliveries, "call_duration", *columns, rules=rules))
 
 
-def labelled_features(deliveries: DataFrame, labels: DataFrame, *columns: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def labelled_features(
+    deliveries: DataFrame, labels: DataFrame, *columns: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The calls to learn from: labelled and complete. Their flags are judged among all calls."""
     return complete(with_labels(call_features(deliveries, *columns, rules=rules), labels, "inner"))
 

@@ -1,33 +1,80 @@
-"""Attaching a computed table to many rows whose join keys may be hot."""
+"""Joining many rows, whose keys may be hot, with a table that has one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callsieve.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key with about this many rows is worth spreading. Only the busiest are: any key behind them
+# holds under a thousandth of the rows.
+HOT_KEY_ROWS = 100_000
+_HOT_KEYS = 1000
+_SAMPLE_SHARE = 0.01
+_SALTS = 1024
+
 # Allowance for the length word and padding of a value, and for a row's place in a hash table.
 _VALUE_OVERHEAD = 16
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, measure them, and mark them for broadcast if they fit ``BROADCAST_BYTES``.
+def never_null(text: Column) -> Column:
+    """A join key under which null matches null and nothing else."""
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
 
-    A broadcast spares the other side its shuffle, so its hot keys do not matter. A larger table is
-    joined by shuffle. Being read straight from storage, it then has the plain shape in which
-    adaptive execution splits the partitions of hot keys.
-    """
+
+def _materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored rows, and whether they fit ``BROADCAST_BYTES``. They are measured as they are written."""
     variable = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
     lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
     row_bytes = " + ".join([f"{_VALUE_OVERHEAD * (len(rows.columns) + 1)}L", *lengths])
     measured = Observation()
     stored = materialize(rows.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
-    return F.broadcast(stored) if measured.get["size"] <= BROADCAST_BYTES else stored
+    return stored, measured.get["size"] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and mark them for broadcast if they are small; else they will be joined by shuffle."""
+    stored, is_small = _materialize_and_measure(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A left or inner shuffle join in which no key of ``rows`` can overload a task.
+
+    A sample finds the hot keys. Their rows are salted with the partition they come from, which
+    parts even identical rows and is the same on a retry, and ``table`` repeats their row for every
+    salt. The sample affects only the balance, never the result.
+    """
+    key = F.xxhash64(*on)
+    sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
+    busiest = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hot_keys = [row.key for row in busiest.collect()]
+    if not hot_keys:
+        return rows.join(table, list(on), how)
+    is_hot = key.isin(hot_keys)
+    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+class Lookup:
+    """A computed table with one row per key, stored and measured once, to be joined to other rows.
+
+    A small table is broadcast, which spares the other side its shuffle. A large one is salted.
+    """
+
+    def __init__(self, answers: DataFrame):
+        self.table, self.is_small = _materialize_and_measure(answers)
+
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, how)
 
 
 def lookup(rows: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to each row the columns of the one row of ``answers`` with the same key."""
-    return rows.join(broadcast_if_small(answers), list(on), how)
+    """Add to each row the columns of the one row of ``answers`` with the same key, by a ``Lookup`` used once."""
+    return Lookup(answers).attach(rows, on, how)

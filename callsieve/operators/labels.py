@@ -25,9 +25,9 @@ def draw_scams(calls: DataFrame, chances: ScamChances = DEFAULT_CHANCES, seed: i
     repeated = F.col("is_repeated") == "yes"
     at_night = F.when(repeated, chances.both).otherwise(chances.odd_hour_only)
     by_day = F.when(repeated, chances.repeated_only).otherwise(chances.neither)
-    return calls.withColumn("scam_chance", F.when(F.col("is_odd_hour") == "yes", at_night).otherwise(by_day)).withColumn(
-        "is_scam", draw_fraction(F.col("call_id"), "label", seed) < F.col("scam_chance")
-    )
+    chance = F.when(F.col("is_odd_hour") == "yes", at_night).otherwise(by_day)
+    draw = draw_fraction(F.col("call_id"), "label", seed)
+    return calls.withColumns({"scam_chance": chance, "is_scam": draw < chance})
 
 
 def draw_labels(calls: DataFrame, chances: ScamChances = DEFAULT_CHANCES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,7 +36,7 @@ def draw_labels(calls: DataFrame, chances: ScamChances = DEFAULT_CHANCES, seed:
 
 
 def with_labels(calls: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
-    """Add the verdict's ``scam_flag`` and ``labelled_at``; ``how="inner"`` keeps labelled calls only."""
+    """Add ``scam_flag`` and ``labelled_at`` to calls with unique ids; ``how="inner"`` keeps labelled ones only."""
     return calls.join(labels, "call_id", how)
 
 

@@ -18,8 +18,13 @@ def tally_labels(calls: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def confusion(flagged: Column) -> list[Column]:
     """Aggregates over tallies: ``tp``, ``fp``, ``fn`` and ``tn``. Rows where ``flagged`` is null count nowhere."""
-    cells = {"tp": (flagged, "n_scam"), "fp": (flagged, "n_honest"), "fn": (~flagged, "n_scam"), "tn": (~flagged, "n_honest")}
-    return [total(F.when(condition, F.col(count))).alias(name) for name, (condition, count) in cells.items()]
+    scams, honest = F.col("n_scam"), F.col("n_honest")
+    return [
+        total(F.when(flagged, scams)).alias("tp"),
+        total(F.when(flagged, honest)).alias("fp"),
+        total(F.when(~flagged, scams)).alias("fn"),
+        total(F.when(~flagged, honest)).alias("tn"),
+    ]
 
 
 def precision_and_recall() -> dict[str, Column]:
@@ -47,7 +52,9 @@ def _class_row(label: str, hits: str, false_alarms: str, misses: str) -> Column:
 
 
 def _with_classes(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("classes", F.array_compact(F.array(_class_row("0", "tn", "fn", "fp"), _class_row("1", "tp", "fp", "fn"))))
+    honest = _class_row("0", hits="tn", false_alarms="fn", misses="fp")
+    scam = _class_row("1", hits="tp", false_alarms="fp", misses="fn")
+    return counts.withColumn("classes", F.array_compact(F.array(honest, scam)))
 
 
 def _summaries() -> Column:
@@ -58,7 +65,7 @@ def _summaries() -> Column:
         return F.struct(F.lit(label).alias("label"), *named, n_calls.alias("support"))
 
     def average(score: str, weighted: bool) -> Column:
-        summed = F.aggregate("classes", F.lit(0.0), lambda so_far, c: so_far + c[score] * (c["support"] if weighted else 1))
+        summed = F.expr(f"aggregate(classes, 0D, (so_far, c) -> so_far + c.{score} * {'c.support' if weighted else 1})")
         return share_or_zero(summed, n_calls if weighted else F.size("classes"))
 
     undefined = F.lit(None).cast("double")

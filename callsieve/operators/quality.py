@@ -36,7 +36,8 @@ def with_broken_rules(deliveries: DataFrame, max_lateness: int = MAX_LATENESS_SE
         "starts_after_ingest": lateness() < 0,
         "too_late": lateness() > max_lateness,
     }
-    return deliveries.withColumn("broken_rules", F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()])))
+    names = [F.when(is_broken, name) for name, is_broken in rules.items()]
+    return deliveries.withColumn("broken_rules", F.array_compact(F.array(*names)))
 
 
 def count_broken_rules(checked: DataFrame) -> DataFrame:
@@ -93,7 +94,12 @@ def summarise_lateness(calls: DataFrame, percents: Sequence[int] = (50, 95, 99))
         histogram.join(bins, ["ingest_date", "bin"])
         .withColumn("at_most", at_most)
         .groupBy("ingest_date")
-        .agg(F.sum("n").alias("n_calls"), F.sum("n_earlier").alias("n_earlier_day"), *percentiles, F.max("late").alias("max_seconds"))
+        .agg(
+            F.sum("n").alias("n_calls"),
+            F.sum("n_earlier").alias("n_earlier_day"),
+            *percentiles,
+            F.max("late").alias("max_seconds"),
+        )
     )
 
 
@@ -110,12 +116,12 @@ def repeats_missed_by_day(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def compare_features(old: DataFrame, new: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Complete calls per feature and bucket in two tables, with each feature's total variation distance as ``drift``."""
+    """Complete calls per feature and bucket in two tables; ``drift`` is the feature's total variation distance."""
     buckets = {name: F.col(feature).cast("string") for feature, name in FEATURE_NAMES.items()}
     buckets["duration"] = duration_category(F.col("call_duration"), rules)
 
     def counted(calls: DataFrame, count: str) -> DataFrame:
-        return complete(calls).groupBy(*[bucket.alias(name) for name, bucket in buckets.items()]).agg(F.count("*").alias(count))
+        return complete(calls).withColumns(buckets).groupBy(*buckets).agg(F.count("*").alias(count))
 
     feature = Window.partitionBy("feature")
     old_share, new_share = (F.try_divide(count, F.sum(count).over(feature)) for count in ("n_old", "n_new"))

@@ -85,8 +85,9 @@ def affected_slots(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def within_slots(stored: DataFrame, slots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stored calls in ``affected_slots``, with their slot's ``rejudged`` mark."""
-    same_slot = F.col("source_no").eqNullSafe(F.col("caller")) & (slot_of(F.col("start_second"), rules) == F.col("slot"))
-    return stored.join(slots, same_slot).drop("caller", "slot")
+    same_caller = F.col("source_no").eqNullSafe(F.col("caller"))
+    same_slot = slot_of(F.col("start_second"), rules) == F.col("slot")
+    return stored.join(slots, same_caller & same_slot).drop("caller", "slot")
 
 
 def revise_repeats(nearby: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -26,7 +26,8 @@ def _summed_label_counts() -> list[Column]:
 def scam_rate_subtotals(labelled: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The scam rate for every combination of some never-null text columns; ``all`` marks a subtotal."""
     cells = labelled.groupBy(*dimensions).agg(*label_counts())
-    return cells.cube(*dimensions).agg(*_summed_label_counts()).fillna("all", list(dimensions)).withColumn("scam_rate", _scam_rate())
+    subtotals = cells.cube(*dimensions).agg(*_summed_label_counts())
+    return subtotals.fillna("all", list(dimensions)).withColumn("scam_rate", _scam_rate())
 
 
 def scam_rate_by_week_hour(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +38,7 @@ def scam_rate_by_week_hour(labelled: DataFrame, rules: Rules = DEFAULT_RULES) ->
     every_hour = labelled.sparkSession.range(7 * 24, numPartitions=1)
     return (
         counted.unionByName(every_hour, allowMissingColumns=True)
-        .groupBy((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour_of_day"))
+        .groupBy(F.expr("int(id DIV 24 + 1) AS weekday"), F.expr("int(id % 24) AS hour_of_day"))
         .agg(*_summed_label_counts())
         .withColumn("scam_rate", _scam_rate())
     )
@@ -52,10 +53,13 @@ def scam_rate_by_day(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     # This window sees one row per day.
     last_week = Window.orderBy(F.unix_date("call_date")).rangeBetween(-6, 0)
-    return days.withColumn("scam_rate_7d", F.try_divide(F.sum("n_scam").over(last_week), F.sum("n_labelled").over(last_week)))
+    scams, judged = F.sum("n_scam").over(last_week), F.sum("n_labelled").over(last_week)
+    return days.withColumn("scam_rate_7d", F.try_divide(scams, judged))
 
 
-def sweep_repeat_limits(labelled: DataFrame, limits: Sequence[int] = (60, 300, 900, 3600, 7200, 21600, 86400)) -> DataFrame:
+def sweep_repeat_limits(
+    labelled: DataFrame, limits: Sequence[int] = (60, 300, 900, 3600, 7200, 21600, 86400)
+) -> DataFrame:
     """How well "repeated within this many seconds" picks out scams, from calls with their ``time_diff``."""
     is_scam = F.col("scam_flag") == 1
 
@@ -110,7 +114,7 @@ def dashboard_rows(predictions: DataFrame, top_callers: int = 100, rules: Rules
         F.avg(F.when(is_flagged, F.col("call_duration"))).alias("avg_flagged_duration"),
     ]
     breakdowns = (
-        predictions.select("scam_flag", "call_duration", *[F.coalesce(value, F.lit("")).alias(view) for view, value in segments.items()])
+        predictions.withColumns({view: F.coalesce(value, F.lit("")) for view, value in segments.items()})
         .unpivot(["scam_flag", "call_duration"], list(segments), "view", "segment")
         .groupBy("view", "segment")
         .agg(*measures)

@@ -34,18 +34,21 @@ def estimate_callers(daily_sketches: DataFrame) -> DataFrame:
     # These windows see one row per day.
     days = Window.orderBy(F.unix_date("ingest_date"))
     spans = {"callers_day": 0, "callers_7d": -6, "callers_to_date": Window.unboundedPreceding}
-    estimates = [F.theta_sketch_estimate(merged.over(days.rangeBetween(back, 0))).alias(name) for name, back in spans.items()]
-    return daily_sketches.select("ingest_date", "n_rows", *estimates)
+    estimates = {name: F.theta_sketch_estimate(merged.over(days.rangeBetween(back, 0))) for name, back in spans.items()}
+    return daily_sketches.withColumns(estimates).select("ingest_date", "n_rows", *estimates)
 
 
-def estimate_duration_quantiles(calls: DataFrame, percents: Sequence[int] = (50, 90, 99), rules: Rules = DEFAULT_RULES) -> DataFrame:
+def estimate_duration_quantiles(
+    calls: DataFrame, percents: Sequence[int] = (50, 90, 99), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per area code, empty for callers without one: the rows with a duration, and quantiles that are real durations."""
     quantiles = F.percentile_approx("call_duration", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         calls.where(F.col("call_duration").isNotNull())
         .groupBy(F.coalesce(area_code(F.col("source_no"), rules), F.lit("")).alias("source_area_code"))
         .agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
-        .select("source_area_code", "n_rows", *[F.col("quantiles")[i].alias(f"p{percent}") for i, percent in enumerate(percents)])
+        .withColumns({f"p{percent}": F.col("quantiles")[place] for place, percent in enumerate(percents)})
+        .drop("quantiles")
     )
 
 

@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsieve.operators import callers
-from callsieve.operators.campaigns import group_by_shared_targets
+from callsieve.operators import callers, campaigns, redials
 from callsieve.operators.deliveries import distinct_calls
 from callsieve.operators.enrich import flagged_calls
-from callsieve.operators.labels import with_labels
+from callsieve.plans.shared import labelled_calls
 from callsieve.sources.inputs import Inputs
+from callsieve.sources.scratch import materialize
 
 
 def _dialled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_calls(Inputs(spark, data_dir).raw_calls(), "source_no", "destination_number", "start_second", "call_duration")
+    columns = ("source_no", "destination_number", "start_second", "call_duration")
+    return distinct_calls(Inputs(spark, data_dir).raw_calls(), *columns)
 
 
 def top_callers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numbers with the most scam calls in each area code, as candidates for blocking."""
-    inputs = Inputs(spark, data_dir)
-    return callers.rank_scam_callers(with_labels(distinct_calls(inputs.raw_calls(), "source_no"), inputs.labels()))
+    return callers.rank_scam_callers(labelled_calls(Inputs(spark, data_dir), "source_no"))
 
 
 def caller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_redials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls placed again within minutes, each linked to the call it repeats."""
-    return callers.link_redials(_dialled(spark, data_dir))
+    return redials.link_redials(_dialled(spark, data_dir))
 
 
 def caller_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +48,28 @@ def caller_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls placed while their number was still on other calls: a dialling machine or a forged number."""
-    return callers.count_overlaps(distinct_calls(Inputs(spark, data_dir).raw_calls(), "source_no", "start_second", "call_duration"))
+    calls = distinct_calls(Inputs(spark, data_dir).raw_calls(), "source_no", "start_second", "call_duration")
+    return callers.count_overlaps(calls)
 
 
 def linked_scam_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scam callers grouped by the targets they share, to expose campaigns spread over many numbers."""
-    inputs = Inputs(spark, data_dir)
-    calls = distinct_calls(inputs.raw_calls(), "source_no", "destination_number")
-    return group_by_shared_targets(with_labels(calls, inputs.labels().where("scam_flag = 1"), "inner"))
+    calls = labelled_calls(Inputs(spark, data_dir), "source_no", "destination_number")
+    return campaigns.group_by_shared_targets(calls.where("scam_flag = 1"))
+
+
+def caller_town_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls from another town than their number called from within the hour: a sign of a forged number."""
+    calls = distinct_calls(Inputs(spark, data_dir).raw_calls(), "source_no", "start_second", "source_location")
+    return callers.find_town_hops(calls)
+
+
+def targeted_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that scam calls reach, and from how many callers, to decide whom to warn."""
+    return campaigns.count_targets(labelled_calls(Inputs(spark, data_dir), "source_no", "destination_number"))
+
+
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scam and honest calls that blocking a number after 1, 2, 3, 5 or 10 scam verdicts would have stopped."""
+    calls = labelled_calls(Inputs(spark, data_dir), "source_no", "start_second")
+    return campaigns.backtest_blocking(materialize(calls.drop("call_id")))

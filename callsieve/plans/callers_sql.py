@@ -1,6 +1,6 @@
 """What the queries of ``callers`` must return, in DuckDB SQL."""
 
-from callsieve.plans.shared_sql import LABEL_COUNTS, LABELLED_PAST_CALLS, PAST_CALLS
+from callsieve.plans.shared_sql import LABEL_COUNTS, LABELLED_PAST_CALLS, PAST_CALLS, share
 
 TOP_CALLERS_PER_AREA = f"""
 SELECT source_area_code, CAST(row_number() OVER (PARTITION BY source_area_code ORDER BY n_scam DESC, source_no) AS INTEGER) AS caller_rank,
@@ -66,3 +66,28 @@ reached(source_no, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING min(b) = a
     UNION SELECT b, origin FROM reached JOIN links ON a = source_no WHERE origin < b)
 SELECT source_no, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size FROM reached GROUP BY source_no"""
+
+CALLER_TOWN_HOPS = f"""
+SELECT call_id, source_no, town, lag(town) OVER by_caller AS previous_town,
+    start_second - lag(start_second) OVER by_caller AS time_diff
+FROM (SELECT call_id, source_no, start_second, lower(trim(source_location, ' ')) AS town FROM {PAST_CALLS})
+WHERE source_no <> '' AND town <> '' AND start_second IS NOT NULL
+WINDOW by_caller AS (PARTITION BY source_no ORDER BY start_second, call_id)
+QUALIFY town <> previous_town AND time_diff <= 3600"""
+
+TARGETED_DESTINATIONS = f"""
+SELECT destination_number, {LABEL_COUNTS}, count(DISTINCT source_no) FILTER (scam_flag = 1) AS n_scam_callers
+FROM {LABELLED_PAST_CALLS} WHERE destination_number <> '' GROUP BY ALL HAVING n_scam > 0"""
+
+BLOCKLIST_BACKTEST = f"""
+WITH calls AS MATERIALIZED (SELECT * FROM {LABELLED_PAST_CALLS}),
+struck AS (
+    SELECT calls.scam_flag, count(verdicts.call_id) AS known
+    FROM calls LEFT JOIN calls verdicts ON calls.source_no = verdicts.source_no AND verdicts.source_no <> ''
+        AND verdicts.scam_flag = 1 AND floor(epoch(verdicts.labelled_at)) < calls.start_second
+    GROUP BY calls.call_id, calls.scam_flag)
+SELECT strikes, count(*) FILTER (known >= strikes) AS n_stopped,
+    count(*) FILTER (known >= strikes AND scam_flag = 1) AS n_scam_stopped,
+    count(*) FILTER (known >= strikes AND scam_flag = 0) AS n_honest_stopped,
+    {share("n_scam_stopped", "count(*) FILTER (scam_flag = 1)")} AS scam_share_stopped
+FROM (VALUES (1), (2), (3), (5), (10)) choices(strikes) LEFT JOIN struck ON true GROUP BY strikes"""

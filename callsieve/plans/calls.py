@@ -49,7 +49,8 @@ def odd_hour_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw row follows another of its caller within two hours; a second copy does."""
-    return repeats.flag_repeats(_timed_rows(spark, data_dir), DELIVERY_ORDER).select("call_id", "ingested_at", "is_repeated")
+    flagged = repeats.flag_repeats(_timed_rows(spark, data_dir), DELIVERY_ORDER)
+    return flagged.select("call_id", "ingested_at", "is_repeated")
 
 
 def append_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def count_by_call_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_id_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, flagged if its call id occurs more than once."""
-    return deliveries.flag_duplicate_ids(Inputs(spark, data_dir).raw_calls().select("call_id", "source_no", "ingested_at"))
+    rows = Inputs(spark, data_dir).raw_calls().select("call_id", "source_no", "ingested_at")
+    return deliveries.flag_duplicate_ids(rows)
 
 
 def number_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,8 @@ def number_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty raw rows with the lowest call ids, their flags judged against the whole table."""
     rows = _timed_rows(spark, data_dir).select("call_id", "source_no", "call_duration", "start_second", *DELIVERY_ORDER)
-    return enrich.preview(rows, DELIVERY_ORDER).select("row_index", "call_id", "source_no", "call_duration", "is_repeated", "hour_of_day")
+    shown = enrich.preview(rows, DELIVERY_ORDER)
+    return shown.select("row_index", "call_id", "source_no", "call_duration", "is_repeated", "hour_of_day")
 
 
 def append_calls_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from callsieve.models.clusters import CallClusters
 from callsieve.models.logistic import LogisticModel
 from callsieve.models.risk import RiskModel
 from callsieve.operators import sketches
-from callsieve.operators.deliveries import missing_from
 from callsieve.operators.features import call_features
 from callsieve.operators.labels import with_labels
-from callsieve.plans.shared import stored_features, training_calls
+from callsieve.plans.shared import stored_features, training_calls, unseen_calls
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import scratch_path
 from callsieve.sources.tables import DailyTable
@@ -43,12 +42,12 @@ def logistic_scam_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new call's scam probability by a saved logistic model on the classifier's four features."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark)
     LogisticModel.fit(training_calls(inputs)).save(spark, path)
-    return LogisticModel.load(spark, path).predict(call_features(inputs.new_calls())).select("call_id", "scam_probability")
+    scored = LogisticModel.load(spark, path).predict(call_features(inputs.new_calls()))
+    return scored.select("call_id", "scam_probability")
 
 
 def learned_scam_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unseen new call's scam probability by a saved model that also knows its caller's record."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark)
     RiskModel.fit(with_labels(call_features(inputs.raw_calls()), inputs.labels())).save(path)
-    unseen = missing_from(call_features(inputs.new_calls()), inputs.raw_calls())
-    return RiskModel.load(spark, path).predict(unseen).select("call_id", "scam_probability")
+    return RiskModel.load(spark, path).predict(unseen_calls(inputs)).select("call_id", "scam_probability")

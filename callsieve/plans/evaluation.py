@@ -39,6 +39,12 @@ def vote_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(fitted_model(inputs), unseen_test_calls(inputs))
 
 
+def vote_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a labelled new call with 0 to 5 scam votes really is a scam, to read votes as a probability."""
+    inputs = Inputs(spark, data_dir)
+    return evaluation.calibrate_votes(fitted_model(inputs), unseen_test_calls(inputs))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts on the labelled new calls with each feature left out in turn."""
     inputs = Inputs(spark, data_dir)

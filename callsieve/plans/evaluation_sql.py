@@ -33,6 +33,10 @@ FROM (
     SELECT min_votes, {confusion("scam_votes >= min_votes")}
     FROM (VALUES (1), (2), (3), (4), (5)) choices(min_votes) LEFT JOIN {_TESTED} ON true GROUP BY ALL)"""
 
+VOTE_CALIBRATION = f"""
+SELECT scam_votes, count(label) AS n_calls, count(*) FILTER (label = 1) AS n_scam, avg(label) AS scam_rate
+FROM (VALUES (0), (1), (2), (3), (4), (5)) choices(scam_votes) LEFT JOIN {_TESTED} USING (scam_votes) GROUP BY ALL"""
+
 FEATURE_ABLATION = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS left_out, {confusion()}

@@ -1,6 +1,6 @@
 """Messages and landing files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.jobs import loading
@@ -17,9 +17,14 @@ from callsieve.streaming.replay import Replay, play
 from callsieve.streaming.runner import to_files
 
 
+def _payload_bytes() -> Column:
+    return F.octet_length("payload").cast("long").alias("payload_bytes")
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the message that each raw call would be sent as."""
-    return messages.encode_messages(Inputs(spark, data_dir).raw_calls()).select(F.col("payload").cast("string").alias("message"))
+    encoded = messages.encode_messages(Inputs(spark, data_dir).raw_calls())
+    return encoded.select(F.col("payload").cast("string").alias("message"))
 
 
 def publish_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +38,13 @@ def publish_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_blank_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that hold more than white space, with their size."""
     kept = messages.drop_blank_messages(Inputs(spark, data_dir).messages())
-    return kept.select("message_id", F.octet_length("payload").cast("long").alias("payload_bytes"))
+    return kept.select("message_id", _payload_bytes())
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's outcome and, if it is accepted, its call."""
-    return messages.decode_messages(Inputs(spark, data_dir).messages()).select("message_id", "outcome", "reason", *CALL_FIELDS)
+    decoded = messages.decode_messages(Inputs(spark, data_dir).messages())
+    return decoded.select("message_id", "outcome", "reason", *CALL_FIELDS)
 
 
 def ingest_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that cannot be landed, and list each with its reason and size."""
     quarantine = Table(spark, scratch_path(spark))
     loading.quarantine_rejects(Inputs(spark, data_dir).messages(), quarantine)
-    return quarantine.read().select("message_id", "reason", F.octet_length("payload").cast("long").alias("payload_bytes"))
+    return quarantine.read().select("message_id", "reason", _payload_bytes())
 
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.jobs.loading import divide_by_validity
 from callsieve.operators import quality
-from callsieve.operators.deliveries import distinct_calls
+from callsieve.operators.deliveries import conflicting_deliveries, distinct_calls
 from callsieve.operators.features import call_features
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import scratch_path
@@ -24,9 +24,15 @@ def profile_call_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_fields(Inputs(spark, data_dir).raw_calls())
 
 
+def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that change when a call is sent again, which keeping the first delivery would hide."""
+    return conflicting_deliveries(Inputs(spark, data_dir).raw_calls())
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late calls land on each ingest day."""
-    return quality.summarise_lateness(distinct_calls(Inputs(spark, data_dir).raw_calls(), "ingested_at", "start_second"))
+    calls = distinct_calls(Inputs(spark, data_dir).raw_calls(), "ingested_at", "start_second")
+    return quality.summarise_lateness(calls)
 
 
 def daily_scope_misses(spark: SparkSession, data_dir: str) -> DataFrame:

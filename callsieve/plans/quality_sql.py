@@ -26,6 +26,13 @@ GROUP BY ingest_date"""
     for field in CALL_FIELDS.split(", ")
 )
 
+REDELIVERY_CONFLICTS = " UNION ALL ".join(
+    f"""
+SELECT call_id, '{field}' AS field, max(ingested_at) AS last_seen_at FROM raw_calls
+GROUP BY call_id HAVING count(DISTINCT [{field}]) > 1"""
+    for field in CALL_FIELDS.split(", ")
+)
+
 ARRIVAL_LATENESS = f"""
 SELECT ingest_date, count(*) AS n_calls, count(*) FILTER (start_date < ingest_date) AS n_earlier_day,
     min(late) FILTER (place * 100 >= n * 50) AS p50_seconds, min(late) FILTER (place * 100 >= n * 95) AS p95_seconds,

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve.jobs.scoring import training_rows, with_predictions
 from callsieve.models.knn import KnnModel
 from callsieve.operators import reports
-from callsieve.operators.deliveries import distinct_calls
 from callsieve.operators.enrich import flagged_calls, with_duration_category
 from callsieve.operators.labels import with_labels
 from callsieve.operators.repeats import with_previous_call
+from callsieve.plans.shared import labelled_calls
 from callsieve.schemas import PREDICTION_COLUMNS
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import materialize, scratch_path
@@ -47,18 +47,15 @@ def scam_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and the labelled scam rate over the local hours of the week."""
-    inputs = Inputs(spark, data_dir)
-    return reports.scam_rate_by_week_hour(with_labels(distinct_calls(inputs.raw_calls(), "start_second"), inputs.labels()))
+    return reports.scam_rate_by_week_hour(labelled_calls(Inputs(spark, data_dir), "start_second"))
 
 
 def daily_scam_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and labelled scams by day of call, with a trailing seven-day rate."""
-    inputs = Inputs(spark, data_dir)
-    return reports.scam_rate_by_day(with_labels(distinct_calls(inputs.raw_calls(), "source_no", "start_second"), inputs.labels()))
+    return reports.scam_rate_by_day(labelled_calls(Inputs(spark, data_dir), "source_no", "start_second"))
 
 
 def repeat_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well limits from a minute to a day, in place of two hours, pick out scam calls."""
-    inputs = Inputs(spark, data_dir)
-    calls = with_labels(distinct_calls(inputs.raw_calls(), "source_no", "start_second"), inputs.labels())
+    calls = labelled_calls(Inputs(spark, data_dir), "source_no", "start_second")
     return reports.sweep_repeat_limits(with_previous_call(calls.drop("labelled_at")))

@@ -10,7 +10,14 @@ from callsieve.models.knn import KnnModel
 from callsieve.models.location_knn import LocationKnnModel
 from callsieve.operators.features import call_features, complete, labelled_features, with_area_number
 from callsieve.operators.labels import with_labels
-from callsieve.plans.shared import calls_table, fitted_model, model_of_table, saved_model, stored_features, training_calls
+from callsieve.plans.shared import (
+    calls_table,
+    fitted_model,
+    model_of_table,
+    saved_model,
+    stored_features,
+    training_calls,
+)
 from callsieve.schemas import FEATURES
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import materialize, scratch_path
@@ -18,6 +25,7 @@ from callsieve.sources.tables import KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
 
 _NEIGHBOUR_LIST = ("call_id", "neighbour_rank", "neighbour_id", "distance")
+_VOTES = ("call_id", "scam_votes", "scam_flag")
 
 
 def score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +51,12 @@ def score_unscored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model_path, predictions = saved_model(inputs), merging.FlaggedCalls(spark, scratch_path(spark))
     merging.score_unscored(inputs.raw_calls(), model_path, predictions)
-    return merging.score_unscored(inputs.new_calls(), model_path, predictions).select("call_id", "is_repeated", "scam_flag")
+    added = merging.score_unscored(inputs.new_calls(), model_path, predictions)
+    return added.select("call_id", "is_repeated", "scam_flag")
 
 
 def retrain_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score with the labels known a week before the last delivery, retrain on all, and list the predictions that change."""
+    """Score with the labels known a week before the last delivery, retrain on all, and list what changes."""
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
     model_path, predictions = f"{home}/model", KeyedTable(spark, f"{home}/predictions", ["call_id"])
     columns = ["call_id", "call_duration", "hour_of_day", "is_repeated", "is_odd_hour"]
@@ -72,7 +81,7 @@ def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new call with the votes and prediction of its feature point; null if it lacks a feature."""
     inputs = Inputs(spark, data_dir)
-    return fitted_model(inputs).predict(stored_features(inputs.new_calls())).select("call_id", "scam_votes", "scam_flag")
+    return fitted_model(inputs).predict(stored_features(inputs.new_calls())).select(*_VOTES)
 
 
 def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +101,14 @@ def knn_with_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, features = Inputs(spark, data_dir), [*FEATURES, "area_number"]
     model = KnnModel.fit(with_area_number(labelled_features(inputs.raw_calls(), inputs.labels())), features)
     calls = materialize(with_area_number(call_features(inputs.new_calls())).select("call_id", *features))
-    return model.predict(calls).select("call_id", "scam_votes", "scam_flag")
+    return model.predict(calls).select(*_VOTES)
 
 
 def knn_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new calls with a classifier that counts calls from another town as farther away."""
     inputs = Inputs(spark, data_dir)
     model = LocationKnnModel.fit(labelled_features(inputs.raw_calls(), inputs.labels(), "source_location"))
-    return model.predict(stored_features(inputs.new_calls(), "source_location")).select("call_id", "scam_votes", "scam_flag")
+    return model.predict(stored_features(inputs.new_calls(), "source_location")).select(*_VOTES)
 
 
 def neighbourhood_scam_rate(spark: SparkSession, data_dir: str) -> DataFrame:

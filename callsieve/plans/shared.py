@@ -7,8 +7,9 @@ from callsieve.functions.times import epoch_second
 from callsieve.jobs.loading import build_calls_table
 from callsieve.jobs.scoring import train
 from callsieve.models.knn import KnnModel
-from callsieve.operators.deliveries import missing_from
-from callsieve.operators.features import call_features, labelled_features
+from callsieve.operators.deliveries import distinct_calls, missing_from
+from callsieve.operators.features import call_features, complete, labelled_features
+from callsieve.operators.labels import with_labels
 from callsieve.schemas import FEATURES
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import materialize, scratch_path
@@ -16,6 +17,11 @@ from callsieve.sources.tables import Table
 from callsieve.streaming.replay import Replay
 
 
+def labelled_calls(inputs: Inputs, *columns: str) -> DataFrame:
+    """One row per past call: its id, ``columns`` and its verdict, if it has one."""
+    return with_labels(distinct_calls(inputs.raw_calls(), *columns), inputs.labels())
+
+
 def training_calls(inputs: Inputs, *columns: str) -> DataFrame:
     """The labelled, complete past calls, stored: id, features, label and ``columns``."""
     delivered = [name for name in columns if name != "labelled_at"]
@@ -40,9 +46,14 @@ def stored_features(deliveries: DataFrame, *columns: str) -> DataFrame:
     return materialize(call_features(deliveries, *columns).select("call_id", *FEATURES, *columns))
 
 
+def unseen_calls(inputs: Inputs) -> DataFrame:
+    """The features of the new calls that are no redelivery of a past call."""
+    return missing_from(call_features(inputs.new_calls()), inputs.raw_calls().select("call_id").distinct())
+
+
 def unseen_test_calls(inputs: Inputs) -> DataFrame:
-    """The labelled, complete new calls that are no redelivery of a past call."""
-    return missing_from(labelled_features(inputs.new_calls(), inputs.labels()), inputs.raw_calls())
+    """Those of the ``unseen_calls`` that are labelled and complete."""
+    return complete(with_labels(unseen_calls(inputs), inputs.labels(), "inner"))
 
 
 def calls_table(inputs: Inputs) -> Table:

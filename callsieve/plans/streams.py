@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.jobs.merging import FlaggedCalls
-from callsieve.plans.shared import calls_table, model_of_table, replay_by_time, replay_topic, saved_model, training_calls
+from callsieve.plans.shared import (
+    calls_table,
+    model_of_table,
+    replay_by_time,
+    replay_topic,
+    saved_model,
+    training_calls,
+)
 from callsieve.schemas import PREDICTION_COLUMNS
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import scratch_path

@@ -23,7 +23,8 @@ def scam_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_scam_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable synthetic label for each call, whose chance depends on its two flags."""
-    return labels.draw_labels(flagged_calls(Inputs(spark, data_dir).raw_calls())).select("call_id", "scam_chance", "scam_flag")
+    labelled = labels.draw_labels(flagged_calls(Inputs(spark, data_dir).raw_calls()))
+    return labelled.select("call_id", "scam_chance", "scam_flag")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

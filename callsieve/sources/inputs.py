@@ -1,6 +1,6 @@
 """The input tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
@@ -8,6 +8,20 @@ from callsieve import schemas
 # Orders the rows of one call and start second: by arrival, then copies by their place in storage.
 DELIVERY_ORDER = ("ingested_at", "position")
 
+# An input of at most this many files is small enough to be shuffled just to share out its rows.
+_FEW_FILES = 4
+
+
+def spread(rows: DataFrame, unique_key: Column | str, in_order: bool = False) -> DataFrame:
+    """Share out a batch of very few files among all cores, ahead of costly work such as parsing.
+
+    A Parquet file with one row group is read by one task. Larger inputs are left as they are.
+    """
+    if rows.isStreaming or not 0 < len(rows._jdf.inputFiles()) <= _FEW_FILES:
+        return rows
+    repartition = rows.repartitionByRange if in_order else rows.repartition
+    return repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+
 
 def with_position(parquet_scan: DataFrame) -> DataFrame:
     """Add ``position``, which tells identical rows apart and is the same on every scan and retry."""

@@ -37,4 +37,5 @@ def leading_deliveries(stream: DataFrame, order: Sequence[str] = ("ingested_at",
 
 def store_first_deliveries(stream: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Append one row per call id: the earliest ingested in the batch that first brings the id."""
-    return to_table(leading_deliveries(stream).where(~F.col("replaces")).drop("replaces"), table, checkpoint, table.append)
+    first_seen = leading_deliveries(stream).where(~F.col("replaces")).drop("replaces")
+    return to_table(first_seen, table, checkpoint, table.append)

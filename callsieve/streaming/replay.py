@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.sources.inputs import spread
 from callsieve.sources.tables import Table
 from callsieve.streaming.runner import StreamJob
 
@@ -12,6 +13,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, order: Column, inbox: str, waves: int = 2):
         self.rows = rows
+        self.order = order
         self.inbox = Table(rows.sparkSession, inbox)
         self.waves = waves
         first, last = rows.agg(F.min(order), F.max(order)).first()
@@ -22,7 +24,7 @@ class Replay:
 
     def deliver(self, wave: int) -> None:
         in_wave = F.least(F.coalesce(self._wave, F.lit(0)), F.lit(self.waves - 1)) == wave
-        self.inbox.append(self.rows.where(in_wave), f"wave.{wave}")
+        self.inbox.append(spread(self.rows.where(in_wave), self.order, in_order=True), f"wave.{wave}")
 
 
 def play(job: StreamJob, *replays: Replay) -> None:

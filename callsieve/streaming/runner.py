@@ -16,7 +16,9 @@ DEFAULT_INTERVAL = "10 seconds"
 
 # State that grows with the calls must live on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -7,17 +7,17 @@ the table always equals a batch run over the calls that have arrived.
 
 import datetime
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.functions.calls import duration_category
 from callsieve.jobs.merging import FlaggedCalls
 from callsieve.jobs.scoring import with_predictions
 from callsieve.models.knn import KnnModel
 from callsieve.models.store import saved_versions
 from callsieve.operators.deliveries import with_start_second
-from callsieve.operators.enrich import with_local_hour
+from callsieve.operators.enrich import with_duration_category, with_local_hour
 from callsieve.sources.landed import LandedMessages
 from callsieve.sources.scratch import materialize
 from callsieve.streaming.deliveries import leading_deliveries
@@ -27,7 +27,9 @@ from callsieve.streaming.runner import StreamJob, to_table
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _keep_current(calls: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, finish: Step) -> StreamJob:
+def _keep_current(
+    calls: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, finish: Step
+) -> StreamJob:
     """Upsert each batch's first deliveries and the stored calls whose flag they change, after ``finish``."""
 
     def merge(batch: DataFrame, token: str) -> None:
@@ -48,19 +50,19 @@ def flag_stream(deliveries: DataFrame, table: FlaggedCalls, checkpoint: str) ->
 
 
 def _score(records: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, predict: Step) -> StreamJob:
-    calls = with_start_second(records).select("call_id", "call_duration", "source_location", "source_no", "start_second", *order)
+    kept = ("call_id", "call_duration", "source_location", "source_no", "start_second")
+    calls = with_start_second(records).select(*kept, *order)
 
     def finish(changes: DataFrame) -> DataFrame:
-        categorised = changes.withColumn("call_duration_category", duration_category(F.col("call_duration"), table.rules))
-        return predict(materialize(with_local_hour(categorised, table.rules)))
+        return predict(materialize(with_local_hour(with_duration_category(changes, table.rules), table.rules)))
 
     return _keep_current(calls, order, table, checkpoint, finish)
 
 
 def score_stream(deliveries: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str) -> StreamJob:
     """Keep one prediction per call, by the model that is newest when the job is set up."""
-    model = KnnModel.load(predictions.spark, model_path)
-    return _score(deliveries, ["ingested_at"], predictions, checkpoint, lambda calls: with_predictions(calls, model))
+    predict = partial(with_predictions, model=KnnModel.load(predictions.spark, model_path))
+    return _score(deliveries, ["ingested_at"], predictions, checkpoint, predict)
 
 
 def score_topic(topic_stream: DataFrame, model_path: str, predictions: FlaggedCalls, home: str) -> StreamJob:
@@ -68,11 +70,11 @@ def score_topic(topic_stream: DataFrame, model_path: str, predictions: FlaggedCa
 
     Of each call id the record that was received first counts, even if the topic brings it later.
     """
-    model = KnnModel.load(predictions.spark, model_path)
+    predict = partial(with_predictions, model=KnnModel.load(predictions.spark, model_path))
     landing = LandedMessages(predictions.spark, f"{home}/landing")
     land = ingest_messages(topic_stream, landing, f"{home}/landing_checkpoint", require_id=True)
     records, order = landing.records(streaming=True), ["received_at", "message_id"]
-    return land.then(_score(records, order, predictions, f"{home}/checkpoint", lambda calls: with_predictions(calls, model)))
+    return land.then(_score(records, order, predictions, f"{home}/checkpoint", predict))
 
 
 class DailyModels:
@@ -94,7 +96,8 @@ class DailyModels:
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``model_date``, the day on which a call was ingested, and that day's ``scam_flag``."""
-        dated = calls.withColumn("model_date", F.col("ingested_at").cast("date")).withColumn("day", F.unix_date("model_date"))
+        ingested_on = F.col("ingested_at").cast("date")
+        dated = calls.withColumns({"model_date": ingested_on, "day": F.unix_date(ingested_on)})
         days = dated.select("day", "model_date").distinct().collect()
         if not days:
             return dated.drop("day").withColumn("scam_flag", F.lit(None).cast("int"))
@@ -102,6 +105,8 @@ class DailyModels:
         return with_predictions(dated, family).drop("day")
 
 
-def score_stream_daily(deliveries: DataFrame, models: DailyModels, predictions: FlaggedCalls, checkpoint: str) -> StreamJob:
+def score_stream_daily(
+    deliveries: DataFrame, models: DailyModels, predictions: FlaggedCalls, checkpoint: str
+) -> StreamJob:
     """Keep one prediction per call, by the model of the day it was ingested, also when it is revised later."""
     return _score(deliveries, ["ingested_at"], predictions, checkpoint, models.predict)

@@ -100,8 +100,9 @@ def test_published_messages_hold_exactly_the_rows_values(spark, awkward_dir, que
 def test_strict_check_fails_after_storing_the_original_bytes(spark, tmp_path):
     quarantine = Table(spark, tmp_path)
     quarantine_rejects(frame(spark, [message(1, "{}"), message(2, " ")], schemas.MESSAGE), quarantine, strict=True)
-    with pytest.raises(RejectedMessageError, match="bad_utf8"):
-        quarantine_rejects(frame(spark, [message(3, b"\xff\x00")], schemas.MESSAGE), quarantine, strict=True)
+    for _ in range(2):
+        with pytest.raises(RejectedMessageError, match="bad_utf8"):
+            quarantine_rejects(frame(spark, [message(3, b"\xff\x00")], schemas.MESSAGE), quarantine, strict=True)
     assert_same_rows(quarantine.read().select("message_id", "payload").collect(), [(3, b"\xff\x00")])
 
 

@@ -9,7 +9,17 @@ from callsieve.operators import joins, ordered
 from callsieve.operators.campaigns import connected_components
 from callsieve.operators.landing import files_of_days
 from callsieve.operators.messages import accepted_records, decode_messages
-from callsieve.plans import callers, callers_sql, calls, calls_sql, evaluation, quality, quality_sql
+from callsieve.plans import (
+    callers,
+    callers_sql,
+    calls,
+    calls_sql,
+    evaluation,
+    quality,
+    quality_sql,
+    scoring,
+    scoring_sql,
+)
 from callsieve.sources.inputs import Inputs
 from tests.compare import assert_matches_sql
 from tests.rows import NOON, frame, utc
@@ -43,21 +53,47 @@ def test_identical_rows_are_spread_over_ranges_and_still_numbered(spark, many_pa
     assert [row.call_id for row in numbered] == sorted(row.call_id for row in numbered)
 
 
-def test_lookup_broadcasts_only_what_it_has_measured_and_else_splits_the_hot_key(spark, configure, monkeypatch):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "md5(string(id)) AS payload")
-    answers = rows.groupBy("key").agg(F.max("payload").alias("answer"))
-    assert "BroadcastHashJoin" in final_plan(joins.lookup(rows, answers, ["key"]))
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    assert "SortMergeJoin(skew=true)" in final_plan(joins.lookup(rows, answers, ["key"]))
-    assert joins.lookup(rows, answers.where("false"), ["key"]).where("answer IS NULL").count() == 30_000
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Make every lookup a salted shuffle join, as it would be for very large tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+
+
+def test_lookup_broadcasts_only_what_it_has_measured(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    rows = spark.range(100)
+    for width, is_broadcast in ((10, True), (1000, False)):
+        plan = final_plan(joins.lookup(rows, rows.withColumn("answer", F.lit("x" * width)), ["id"]))
+        assert ("Broadcast" in plan) == is_broadcast
+    assert joins.lookup(rows, rows.withColumn("answer", F.lit(1)).where("false"), ["id"]).count() == 100
+
+
+def test_salted_join_spreads_identical_rows_and_keeps_the_result(spark, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 900_000, 1, 64).selectExpr("if(id % 3 = 0, 0, nullif(id % 9000, 1)) AS key")
+    joined = joins.salted_join(rows, spark.range(8000).selectExpr("id AS key", "id + 1 AS answer"), ["key"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("answer")).collect()
+    assert max(row[1] for row in per_task) < 900_000 / 5
+    expected = rows.agg(F.count("*"), F.sum(F.when(F.col("key") < 8000, F.col("key") + 1))).first()
+    assert (sum(row[1] for row in per_task), sum(row[2] for row in per_task)) == expected
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (scoring.score_calls, scoring_sql.SCORE_CALLS),
+        (calls.merge_late_calls, calls_sql.MERGE_LATE_CALLS),
+        (callers.repeat_chains, callers_sql.REPEAT_CHAINS),
+        (callers.caller_velocity, callers_sql.CALLER_VELOCITY),
+        (callers.linked_scam_callers, callers_sql.LINKED_SCAM_CALLERS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_results_hold_when_nothing_can_be_broadcast(spark, nothing_is_small, awkward_dir, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
 def test_repeat_flag_needs_no_window_and_reads_only_its_columns(spark, awkward_dir):
