@@ -3,16 +3,18 @@
 from callsieve.plans.shared_sql import LABEL_COUNTS, LABELLED_PAST_CALLS, PAST_CALLS, share
 
 TOP_CALLERS_PER_AREA = f"""
-SELECT source_area_code, CAST(row_number() OVER (PARTITION BY source_area_code ORDER BY n_scam DESC, source_no) AS INTEGER) AS caller_rank,
+SELECT source_area_code,
+    CAST(row_number() OVER (PARTITION BY source_area_code ORDER BY n_scam DESC, source_no) AS INTEGER) AS caller_rank,
     source_no, n_calls, n_labelled, n_scam
-FROM (SELECT source_area_code, source_no, {LABEL_COUNTS} FROM {LABELLED_PAST_CALLS} WHERE source_area_code <> '' GROUP BY ALL)
+FROM (SELECT source_area_code, source_no, {LABEL_COUNTS} FROM {LABELLED_PAST_CALLS}
+    WHERE source_area_code <> '' GROUP BY ALL)
 WHERE n_scam > 0 QUALIFY caller_rank <= 10"""
 
 CALLER_PROFILES = f"""
 SELECT source_no, count(*) AS n_calls, count(DISTINCT destination_number) AS n_destinations,
-    count(DISTINCT source_location) AS n_locations, avg(call_duration) AS avg_duration, min(start_second) AS first_second,
-    max(start_second) AS last_second, count(*) FILTER (is_repeated = 'yes') AS n_repeated,
-    count(*) FILTER (is_odd_hour = 'yes') AS n_odd_hour
+    count(DISTINCT source_location) AS n_locations, avg(call_duration) AS avg_duration,
+    min(start_second) AS first_second, max(start_second) AS last_second,
+    count(*) FILTER (is_repeated = 'yes') AS n_repeated, count(*) FILTER (is_odd_hour = 'yes') AS n_odd_hour
 FROM {PAST_CALLS} WHERE source_no IS NOT NULL GROUP BY ALL"""
 
 CALLER_SPELLINGS = f"""
@@ -61,11 +63,13 @@ LINKED_SCAM_CALLERS = f"""
 WITH RECURSIVE dialled AS MATERIALIZED (
     SELECT DISTINCT source_no, destination_number FROM {LABELLED_PAST_CALLS}
     WHERE scam_flag = 1 AND source_no <> '' AND destination_number <> ''),
-links AS MATERIALIZED (SELECT DISTINCT a.source_no AS a, b.source_no AS b FROM dialled a JOIN dialled b USING (destination_number)),
+links AS MATERIALIZED (SELECT DISTINCT a.source_no AS a, b.source_no AS b
+    FROM dialled a JOIN dialled b USING (destination_number)),
 reached(source_no, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING min(b) = a
     UNION SELECT b, origin FROM reached JOIN links ON a = source_no WHERE origin < b)
-SELECT source_no, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size FROM reached GROUP BY source_no"""
+SELECT source_no, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY source_no"""
 
 CALLER_TOWN_HOPS = f"""
 SELECT call_id, source_no, town, lag(town) OVER by_caller AS previous_town,

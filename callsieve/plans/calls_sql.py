@@ -21,17 +21,21 @@ APPEND_CALLS = f"{ENRICH_CALLS} UNION ALL SELECT {ENRICHED} FROM {enriched('new_
 PREVIOUS_CALL_GAPS = f"""
 SELECT call_id, start_second,
     CASE WHEN time_diff IS NOT NULL
-        THEN lag(call_id) OVER (PARTITION BY source_no ORDER BY start_second NULLS FIRST, call_id) END AS previous_call_id,
+        THEN lag(call_id) OVER (PARTITION BY source_no ORDER BY start_second NULLS FIRST, call_id)
+    END AS previous_call_id,
     time_diff
 FROM {PAST_CALLS}"""
 
-COUNT_BY_CALL_ID = "SELECT call_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_deliveries FROM raw_calls GROUP BY ALL"
+COUNT_BY_CALL_ID = """
+SELECT call_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_deliveries FROM raw_calls GROUP BY ALL"""
 
 DUPLICATE_ID_FLAG = """
-SELECT call_id, source_no, ingested_at, CASE WHEN count(*) OVER (PARTITION BY call_id) > 1 THEN 'yes' ELSE 'no' END AS is_duplicate
+SELECT call_id, source_no, ingested_at,
+    CASE WHEN count(*) OVER (PARTITION BY call_id) > 1 THEN 'yes' ELSE 'no' END AS is_duplicate
 FROM raw_calls"""
 
-NUMBER_CALLS = "SELECT row_number() OVER (ORDER BY call_id, ingested_at) AS row_index, call_id, ingested_at FROM raw_calls"
+NUMBER_CALLS = """
+SELECT row_number() OVER (ORDER BY call_id, ingested_at) AS row_index, call_id, ingested_at FROM raw_calls"""
 
 PREVIEW_CALLS = f"""
 SELECT CAST(row_number() OVER (ORDER BY call_id, ingested_at, is_repeated) AS INTEGER) AS row_index,

@@ -1,6 +1,15 @@
 """What the queries of ``evaluation`` must return, in DuckDB SQL."""
 
-from callsieve.plans.shared_sql import FEATURES, TEST_CALLS, TRAINING_CALLS, classification_report, confusion, draw, share, with_neighbours
+from callsieve.plans.shared_sql import (
+    FEATURES,
+    TEST_CALLS,
+    TRAINING_CALLS,
+    classification_report,
+    confusion,
+    draw,
+    share,
+    with_neighbours,
+)
 
 _TESTED = with_neighbours(TEST_CALLS, TRAINING_CALLS)
 _AS_TEST = "* EXCLUDE (scam_flag), scam_flag AS label"
@@ -45,7 +54,8 @@ FROM {with_neighbours(TEST_CALLS, TRAINING_CALLS, [f for f in FEATURES if f != l
 )
 
 WEEKLY_BACKTEST = f"""
-WITH usable AS MATERIALIZED (SELECT *, CAST(date_trunc('week', ingested_at) AS DATE) AS week_start FROM {TRAINING_CALLS}),
+WITH usable AS MATERIALIZED (
+    SELECT *, CAST(date_trunc('week', ingested_at) AS DATE) AS week_start FROM {TRAINING_CALLS}),
 history AS MATERIALIZED (
     SELECT usable.* EXCLUDE (week_start), weeks.week_start FROM usable, (SELECT DISTINCT week_start FROM usable) weeks
     WHERE ingested_at < weeks.week_start AND labelled_at < weeks.week_start)
@@ -70,6 +80,7 @@ SELECT rule, count(*) FILTER (scam_flag = label AND guess = label) AS both_right
 FROM (
     SELECT rule, label, scam_flag,
         CASE rule WHEN 'never' THEN 0 WHEN 'odd' THEN is_odd_hour_numeric WHEN 'repeated' THEN is_repeated_numeric
-            WHEN 'both' THEN is_odd_hour_numeric & is_repeated_numeric ELSE is_odd_hour_numeric | is_repeated_numeric END AS guess
+            WHEN 'both' THEN is_odd_hour_numeric & is_repeated_numeric
+            ELSE is_odd_hour_numeric | is_repeated_numeric END AS guess
     FROM (VALUES ('never'), ('odd'), ('repeated'), ('both'), ('either')) rules(rule) LEFT JOIN {_TESTED} ON true)
 GROUP BY ALL"""

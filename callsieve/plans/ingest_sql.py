@@ -2,7 +2,8 @@
 
 from callsieve.plans.shared_sql import CALL_FIELDS, ELEMENTS, ENRICHED, FILE_RECORDS, FILES, MESSAGES, enriched
 
-DROP_BLANK_MESSAGES = f"SELECT message_id, octet_length(payload) AS payload_bytes FROM {MESSAGES} WHERE outcome <> 'blank'"
+DROP_BLANK_MESSAGES = f"""
+SELECT message_id, octet_length(payload) AS payload_bytes FROM {MESSAGES} WHERE outcome <> 'blank'"""
 
 DECODE_MESSAGES = f"SELECT message_id, outcome, reason, {CALL_FIELDS} FROM {MESSAGES}"
 
@@ -23,9 +24,11 @@ SELECT date_trunc('hour', received_at) AS hour_start, count(*) FILTER (outcome =
 FROM {MESSAGES} GROUP BY ALL"""
 
 AUDIT_LANDING_FILES = f"""
-SELECT file_name, CASE WHEN ingest_date IS NULL THEN 'foreign' WHEN elements IS NULL THEN 'broken' ELSE 'ok' END AS status,
+SELECT file_name,
+    CASE WHEN ingest_date IS NULL THEN 'foreign' WHEN elements IS NULL THEN 'broken' ELSE 'ok' END AS status,
     ingest_date, len(elements) AS n_elements, CASE WHEN elements IS NOT NULL THEN coalesce(bad, 0) END AS n_bad
-FROM {FILES} LEFT JOIN (SELECT file_name, count(*) AS bad FROM {ELEMENTS} WHERE is_bad GROUP BY ALL) USING (file_name)"""
+FROM {FILES}
+LEFT JOIN (SELECT file_name, count(*) AS bad FROM {ELEMENTS} WHERE is_bad GROUP BY ALL) USING (file_name)"""
 
 SCAN_LANDING_DAYS = f"SELECT ingest_date, file_name, element_no, {CALL_FIELDS} FROM {FILE_RECORDS}"
 

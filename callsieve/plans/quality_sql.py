@@ -1,6 +1,14 @@
 """What the queries of ``quality`` must return, in DuckDB SQL."""
 
-from callsieve.plans.shared_sql import CALL_FIELDS, COMPLETE, NEW_CALLS, PAST_CALLS, RAW_ROWS, enriched, first_deliveries
+from callsieve.plans.shared_sql import (
+    CALL_FIELDS,
+    COMPLETE,
+    NEW_CALLS,
+    PAST_CALLS,
+    RAW_ROWS,
+    enriched,
+    first_deliveries,
+)
 
 _LATENESS = "CAST(floor(epoch(ingested_at)) AS BIGINT) - start_second"
 
@@ -20,7 +28,9 @@ PROFILE_CALL_COLUMNS = " UNION ALL ".join(
     f"""
 SELECT ingest_date, '{field}' AS column_name, count(*) AS n_rows, count(*) - count({field}) AS n_null,
     count(DISTINCT {field}) AS n_distinct, max(uses) AS top_count
-FROM (SELECT *, CAST(ingested_at AS DATE) AS ingest_date, count({field}) OVER (PARTITION BY ingest_date, {field}) AS uses
+FROM (
+    SELECT *, CAST(ingested_at AS DATE) AS ingest_date,
+        count({field}) OVER (PARTITION BY ingest_date, {field}) AS uses
     FROM raw_calls)
 GROUP BY ingest_date"""
     for field in CALL_FIELDS.split(", ")
@@ -39,14 +49,16 @@ SELECT ingest_date, count(*) AS n_calls, count(*) FILTER (start_date < ingest_da
     min(late) FILTER (place * 100 >= n * 99) AS p99_seconds, max(late) AS max_seconds
 FROM (
     SELECT CAST(ingested_at AS DATE) AS ingest_date, CAST(start_text[:10] AS DATE) AS start_date, {_LATENESS} AS late,
-        row_number() OVER (PARTITION BY ingest_date ORDER BY late) AS place, count(*) OVER (PARTITION BY ingest_date) AS n
+        row_number() OVER (PARTITION BY ingest_date ORDER BY late) AS place,
+        count(*) OVER (PARTITION BY ingest_date) AS n
     FROM {PAST_CALLS} WHERE start_second IS NOT NULL)
 GROUP BY ALL"""
 
 DAILY_SCOPE_MISSES = f"""
 SELECT call_id, ingest_date, previous_call_id, previous_ingest_date
 FROM (
-    SELECT call_id, is_repeated, CAST(ingested_at AS DATE) AS ingest_date, lag(call_id) OVER by_caller AS previous_call_id,
+    SELECT call_id, is_repeated, CAST(ingested_at AS DATE) AS ingest_date,
+        lag(call_id) OVER by_caller AS previous_call_id,
         lag(CAST(ingested_at AS DATE)) OVER by_caller AS previous_ingest_date
     FROM {PAST_CALLS} WINDOW by_caller AS (PARTITION BY source_no ORDER BY start_second NULLS FIRST, call_id)) whole
 JOIN {enriched(first_deliveries("raw_calls"), scope="source_no, CAST(ingested_at AS DATE)")} daily USING (call_id)

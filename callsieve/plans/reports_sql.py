@@ -1,8 +1,16 @@
 """What the queries of ``reports`` must return, in DuckDB SQL."""
 
-from callsieve.plans.shared_sql import LABEL_COUNTS, LABELLED_PAST_CALLS, PAST_CALLS, TRAINING_CALLS, share, with_neighbours
-
-_SCORED = f"(SELECT *, coalesce(lower(trim(source_location, ' ')), '') AS town FROM {with_neighbours(PAST_CALLS, TRAINING_CALLS)})"
+from callsieve.plans.shared_sql import (
+    LABEL_COUNTS,
+    LABELLED_PAST_CALLS,
+    PAST_CALLS,
+    TRAINING_CALLS,
+    share,
+    with_neighbours,
+)
+
+_SCORED = f"""(SELECT *, coalesce(lower(trim(source_location, ' ')), '') AS town
+    FROM {with_neighbours(PAST_CALLS, TRAINING_CALLS)})"""
 _PREDICTION_COUNTS = "count(*) AS n_calls, count(scam_flag) AS n_scored, count(*) FILTER (scam_flag = 1) AS n_flagged"
 _SCAM_RATE = "n_scam / nullif(n_labelled, 0) AS scam_rate"
 
@@ -11,7 +19,8 @@ SELECT "view", segment, {_PREDICTION_COUNTS}, n_flagged / nullif(n_scored, 0) AS
     avg(call_duration) AS avg_duration, avg(call_duration) FILTER (scam_flag = 1) AS avg_flagged_duration
 FROM (
     SELECT scam_flag, call_duration,
-        unnest(['overall', 'duration_category', 'hour_of_day', 'is_repeated', 'is_odd_hour', 'area_code', 'town', 'top_caller']) AS "view",
+        unnest(['overall', 'duration_category', 'hour_of_day', 'is_repeated', 'is_odd_hour',
+            'area_code', 'town', 'top_caller']) AS "view",
         unnest(['all', call_duration_category, coalesce(CAST(hour_of_day AS VARCHAR), ''), is_repeated, is_odd_hour,
             coalesce(source_area_code, ''), town, source_no]) AS segment
     FROM {_SCORED})
@@ -24,11 +33,13 @@ PREDICTED_SCAMS_BY_LOCATION = f"SELECT town, {_PREDICTION_COUNTS} FROM {_SCORED}
 SCAM_RATE_CUBE = f"""
 SELECT coalesce(category, 'all') AS call_duration_category, coalesce(repeated, 'all') AS is_repeated,
     coalesce(odd, 'all') AS is_odd_hour, {LABEL_COUNTS}, {_SCAM_RATE}
-FROM (SELECT call_duration_category AS category, is_repeated AS repeated, is_odd_hour AS odd, scam_flag FROM {LABELLED_PAST_CALLS})
+FROM (SELECT call_duration_category AS category, is_repeated AS repeated, is_odd_hour AS odd, scam_flag
+    FROM {LABELLED_PAST_CALLS})
 GROUP BY CUBE (category, repeated, odd)"""
 
 WEEKDAY_HOUR_HEATMAP = f"""
-SELECT CAST(d AS INTEGER) AS weekday, CAST(h AS INTEGER) AS hour_of_day, count(call_id) AS n_calls, count(scam_flag) AS n_labelled,
+SELECT CAST(d AS INTEGER) AS weekday, CAST(h AS INTEGER) AS hour_of_day,
+    count(call_id) AS n_calls, count(scam_flag) AS n_labelled,
     count(*) FILTER (scam_flag = 1) AS n_scam, {_SCAM_RATE}
 FROM (SELECT * FROM range(1, 8) days(d), range(24) hours(h))
 LEFT JOIN {LABELLED_PAST_CALLS} ON isodow(local_time) = d AND hour(local_time) = h GROUP BY d, h"""

@@ -31,11 +31,13 @@ SCORE_UNSCORED_CALLS = "SELECT call_id, is_repeated, scam_flag FROM " + with_nei
     f"(SELECT * FROM {PAST_AND_UNSEEN_CALLS} WHERE is_new)", TRAINING_CALLS
 )
 
-_EARLY_LABELS = f"(SELECT * FROM {TRAINING_CALLS} WHERE labelled_at <= (SELECT max(ingested_at) - INTERVAL 7 DAY FROM raw_calls))"
+_EARLY_LABELS = f"""(SELECT * FROM {TRAINING_CALLS}
+    WHERE labelled_at <= (SELECT max(ingested_at) - INTERVAL 7 DAY FROM raw_calls))"""
 
 RETRAIN_PREDICTION_CHANGES = f"""
 SELECT call_id, early.scam_flag AS old_flag, late.scam_flag AS new_flag
-FROM {with_neighbours(PAST_CALLS, _EARLY_LABELS)} early JOIN {with_neighbours(PAST_CALLS, TRAINING_CALLS)} late USING (call_id)
+FROM {with_neighbours(PAST_CALLS, _EARLY_LABELS)} early
+JOIN {with_neighbours(PAST_CALLS, TRAINING_CALLS)} late USING (call_id)
 WHERE early.scam_flag <> late.scam_flag"""
 
 KNN_VOTE = f"SELECT DISTINCT {', '.join(FEATURES)}, scam_votes, scam_flag FROM {_SCORED_NEW_CALLS} WHERE {COMPLETE}"
@@ -43,7 +45,8 @@ KNN_VOTE = f"SELECT DISTINCT {', '.join(FEATURES)}, scam_votes, scam_flag FROM {
 KNN_PREDICT = f"SELECT call_id, scam_votes, scam_flag FROM {_SCORED_NEW_CALLS}"
 
 KNN_NEIGHBOURS = f"""
-SELECT call_id, CAST(place AS INTEGER) AS neighbour_rank, n.id AS neighbour_id, sqrt(n.d) AS distance, n.flag AS neighbour_flag
+SELECT call_id, CAST(place AS INTEGER) AS neighbour_rank, n.id AS neighbour_id,
+    sqrt(n.d) AS distance, n.flag AS neighbour_flag
 FROM (SELECT call_id, unnest(nearest) AS n, generate_subscripts(nearest, 1) AS place FROM {_SCORED_NEW_CALLS})"""
 
 KNN_WITH_AREA_CODE = "SELECT call_id, scam_votes, scam_flag FROM " + with_neighbours(
@@ -52,7 +55,8 @@ KNN_WITH_AREA_CODE = "SELECT call_id, scam_votes, scam_flag FROM " + with_neighb
     [*FEATURES, "area_number"],
 )
 
-KNN_WITH_LOCATION = f"SELECT call_id, scam_votes, scam_flag FROM {with_neighbours(NEW_CALLS, TRAINING_CALLS, by_town=True)}"
+KNN_WITH_LOCATION = f"""
+SELECT call_id, scam_votes, scam_flag FROM {with_neighbours(NEW_CALLS, TRAINING_CALLS, by_town=True)}"""
 
 NEIGHBOURHOOD_SCAM_RATE = f"""
 WITH training AS MATERIALIZED (SELECT * FROM {TRAINING_CALLS})
@@ -62,6 +66,7 @@ FROM (SELECT *, nearest[5].d AS radius FROM {with_neighbours(NEW_CALLS, "trainin
 WHERE {squared_distance()} <= radius GROUP BY ALL"""
 
 MOST_UNUSUAL_CALLS = f"""
-SELECT CAST(row_number() OVER (ORDER BY nearest[6].d DESC, call_id) AS INTEGER) AS outlier_rank, call_id, sqrt(nearest[6].d) AS distance
+SELECT CAST(row_number() OVER (ORDER BY nearest[6].d DESC, call_id) AS INTEGER) AS outlier_rank,
+    call_id, sqrt(nearest[6].d) AS distance
 FROM {with_neighbours(f"(SELECT * FROM {PAST_CALLS} WHERE {COMPLETE})", "(SELECT *, 0 AS scam_flag FROM asked)", k=6)}
 WHERE len(nearest) = 6 QUALIFY outlier_rank <= 100"""

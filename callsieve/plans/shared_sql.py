@@ -39,7 +39,8 @@ def enriched(rows: str, tie_breakers: str = "call_id", scope: str = "source_no")
             SELECT *, TRY_CAST(trunc(start_time) AS BIGINT) AS start_second,
                 timezone('Europe/Berlin', to_timestamp(start_second)) AS local_time
             FROM {rows})
-        WINDOW by_caller AS (PARTITION BY {scope} ORDER BY start_second NULLS FIRST, call_id NULLS FIRST, {tie_breakers})))"""
+        WINDOW by_caller AS (
+            PARTITION BY {scope} ORDER BY start_second NULLS FIRST, call_id NULLS FIRST, {tie_breakers})))"""
 
 
 def draw(purpose: str) -> str:
@@ -75,7 +76,12 @@ def deviations(features: Sequence[str] = FEATURES) -> str:
 
 
 def with_neighbours(
-    calls: str, training: str, features: Sequence[str] = FEATURES, k: int = 5, by: str | None = None, by_town: bool = False
+    calls: str,
+    training: str,
+    features: Sequence[str] = FEATURES,
+    k: int = 5,
+    by: str | None = None,
+    by_town: bool = False,
 ) -> str:
     """``calls`` with ``nearest``, their k nearest as structs of d, id and flag, and with the votes and prediction.
 
@@ -89,7 +95,8 @@ def with_neighbours(
     answers AS (
         SELECT {", ".join(f"q.{name}" for name in point)},
             min({{'d': {squared_distance(features)}{penalty}, 'id': t.call_id, 'flag': t.scam_flag}}, {k}) AS nearest
-        FROM (SELECT DISTINCT {", ".join(point)} FROM asked WHERE {" AND ".join(f"{f} IS NOT NULL" for f in features)}) q,
+        FROM (SELECT DISTINCT {", ".join(point)} FROM asked
+                WHERE {" AND ".join(f"{f} IS NOT NULL" for f in features)}) q,
             known t, (SELECT {f"{by}, " if by else ""}{deviations(features)} FROM known GROUP BY ALL) s
         {f"WHERE t.{by} = q.{by} AND s.{by} = q.{by}" if by else ""}
         GROUP BY ALL)
@@ -121,8 +128,8 @@ def classification_report(predicted: str) -> str:
     SELECT CAST(class AS VARCHAR) AS label, p AS "precision", r AS recall, f AS f1, n AS support FROM classes
     UNION ALL SELECT 'accuracy', NULL, NULL, avg(CAST(label = scam_flag AS INTEGER)), count(*) FROM predicted
     UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), CAST(sum(n) AS BIGINT) FROM classes
-    UNION ALL SELECT 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n), CAST(sum(n) AS BIGINT)
-    FROM classes)"""
+    UNION ALL SELECT 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
+        CAST(sum(n) AS BIGINT) FROM classes)"""
 
 
 _MISTYPED = """(coalesce(json_type(doc, '$.call_duration'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
@@ -136,7 +143,8 @@ _RECORD = """record ->> 'call_id' AS call_id, record ->> 'source_no' AS source_n
 
 MESSAGES = rf"""(
     SELECT message_id, received_at, payload, nullif(fault, 'blank') AS reason,
-        CASE WHEN fault IS NULL THEN 'accepted' WHEN fault = 'blank' THEN 'blank' ELSE 'rejected' END AS outcome, {_RECORD}
+        CASE WHEN fault IS NULL THEN 'accepted' WHEN fault = 'blank' THEN 'blank' ELSE 'rejected' END AS outcome,
+        {_RECORD}
     FROM (
         SELECT *, CASE WHEN payload IS NULL THEN 'null_payload' WHEN text IS NULL THEN 'bad_utf8'
                 WHEN regexp_full_match(text, '[\pZ\t-\r\x85]*') THEN 'blank' WHEN doc IS NULL THEN 'bad_json'
@@ -148,7 +156,8 @@ MESSAGES = rf"""(
 IDENTIFIED_RECORDS = f"(SELECT * FROM {MESSAGES} WHERE outcome = 'accepted' AND call_id IS NOT NULL)"
 
 FILES = """(
-    SELECT file_name, TRY_CAST(regexp_extract(file_name, '^calls_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS ingest_date,
+    SELECT file_name,
+        TRY_CAST(regexp_extract(file_name, '^calls_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS ingest_date,
         CASE WHEN ingest_date IS NOT NULL AND json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]') END AS elements
     FROM (SELECT file_name, CASE WHEN json_valid(body) THEN body END AS doc FROM landing_files))"""
 
@@ -156,6 +165,7 @@ ELEMENTS = f"""(
     SELECT ingest_date, file_name, CAST(element_no AS INTEGER) AS element_no, record IS NULL AS is_bad, {_RECORD}
     FROM (
         SELECT *, CASE WHEN json_type(doc) = 'OBJECT' AND NOT {_MISTYPED} THEN doc END AS record
-        FROM (SELECT ingest_date, file_name, unnest(elements) AS doc, generate_subscripts(elements, 1) AS element_no FROM {FILES})))"""
+        FROM (SELECT ingest_date, file_name, unnest(elements) AS doc, generate_subscripts(elements, 1) AS element_no
+            FROM {FILES})))"""
 
 FILE_RECORDS = f"(SELECT * EXCLUDE (is_bad) FROM {ELEMENTS} WHERE NOT is_bad)"

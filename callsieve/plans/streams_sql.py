@@ -42,7 +42,8 @@ GROUP BY ALL HAVING count(*) >= 5"""
 
 STREAM_CALLER_TOTALS = f"""
 SELECT source_no, count(*) AS n_calls, {_TOTAL_DURATION}, count(*) FILTER (is_odd_hour = 'yes') AS n_odd_hour,
-    last(call_id ORDER BY start_second, call_id) FILTER (start_second IS NOT NULL) AS last_call_id, max(start_second) AS last_second
+    last(call_id ORDER BY start_second, call_id) FILTER (start_second IS NOT NULL) AS last_call_id,
+    max(start_second) AS last_second
 FROM {PAST_CALLS} WHERE source_no IS NOT NULL GROUP BY ALL"""
 
 STREAM_LABEL_JOIN = f"""

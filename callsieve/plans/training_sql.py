@@ -26,7 +26,8 @@ SELECT call_id, is_repeated, is_odd_hour, {SCAM_CHANCE} AS scam_chance, {DRAWN_L
 DRAW_SCAM_LABELS = f"SELECT call_id, {SCAM_CHANCE} AS scam_chance, {DRAWN_LABEL} AS scam_flag FROM {PAST_CALLS}"
 
 TRAIN_TEST_SPLIT = f"""
-SELECT call_id, ingested_at, CASE WHEN {draw("split")} / 4294967296 < 0.8 THEN 'train' ELSE 'test' END AS split FROM raw_calls"""
+SELECT call_id, ingested_at, CASE WHEN {draw("split")} / 4294967296 < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM raw_calls"""
 
 ENCODE_FLAGS = f"SELECT call_id, is_repeated, is_odd_hour, is_repeated_numeric, is_odd_hour_numeric FROM {PAST_CALLS}"
 
@@ -35,15 +36,14 @@ SELECT call_id, {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FEATURES)} FRO
 
 FEATURE_STDDEV = f"SELECT {_PER_FEATURE}, n_calls, unnest([{_POINT}]) AS stddev FROM {_PAST_DEVIATIONS}"
 
-SCALE_FEATURES = "SELECT call_id, {} FROM {} q, {} s".format(
-    ", ".join(
-        f"CASE WHEN q.call_duration IS NOT NULL AND start_second IS NOT NULL THEN {share(f'q.{f}', f's.{f}')} END AS scaled_{name}"
-        for f, name in zip(FEATURES, ("duration", "hour", "repeated", "odd"))
-    ),
-    NEW_CALLS,
-    _PAST_DEVIATIONS,
+_SCALED = ", ".join(
+    f"CASE WHEN usable THEN {share(f'q.{feature}', f's.{feature}')} END AS scaled_{name}"
+    for feature, name in zip(FEATURES, ("duration", "hour", "repeated", "odd"))
 )
 
+SCALE_FEATURES = f"""
+SELECT call_id, {_SCALED} FROM (SELECT *, {COMPLETE} AS usable FROM {NEW_CALLS}) q, {_PAST_DEVIATIONS} s"""
+
 BUILD_KNN_MODEL = f"""
 SELECT call_id, {_POINT}, scam_flag FROM {TRAINING_CALLS}
 QUALIFY row_number() OVER (PARTITION BY {_POINT} ORDER BY call_id) <= 5"""

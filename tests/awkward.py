@@ -18,12 +18,14 @@ FIRST_DAY = 1_728_864_000
 END_OF_SUMMER_TIME = 1_729_990_800
 NEW_YORK_SKIPPED_HOUR = 1_710_037_800
 
-CALLERS = [None, "", "anonymous", "12-34", "０００-５５５", "(415)555-0100", "+1-415-555-0100", "001-415-555-0100x9", "999.555.0100"]
+CALLERS = [None, "", "anonymous", "12-34", "０００-５５５", "999.555.0100"]
+CALLERS += ["(415)555-0100", "+1-415-555-0100", "001-415-555-0100x9"]
 TOWNS = [None, "", "Northtown", " northtown ", "NORTHTOWN\t", 'Quay "Side"\n北区 🌉', "{brace}"]
 DURATIONS = [None, -1, 0, 1, 30, 40, 41, 50, 51, 53, 54, 63, 64, 74, 300, 301, 600, 601, 1200, 1201, 7200, 90_000]
 GAPS = [0, 0, 1, 29, 30, 40, 60, 300, 301, 1800, 7199, 7200, 7201]
 DELAYS = [-1, 0, 5, 5, 5, DAY, 1_000_000, 1_000_001]
-BAD_PAYLOADS = [None, b"", b" \t", "　".encode(), b"\xff{}", b"{} x", b"[]", b"null", b'"{}"', b"{}", b'{"call_duration": 1.0}']
+BAD_PAYLOADS = [None, b"", b" \t", "\u3000".encode(), b"\xff{}", b"{} x"]
+BAD_PAYLOADS += [b"[]", b"null", b'"{}"', b"{}", b'{"call_duration": 1.0}']
 BAD_ELEMENTS = [None, 7, "{}", [], {}, {"source_no": 1}, {"call_duration": "1"}, {"start_time": True}]
 
 
@@ -81,8 +83,10 @@ def _files(rng: random.Random) -> list[dict]:
     calls = _calls(rng, "f", 120)
     elements = [*calls, *calls[:20], *({**record, "call_id": None} for record in calls[:10]), *BAD_ELEMENTS]
     rng.shuffle(elements)
-    bodies = {f"calls_2024-10-2{part % 3}_part {part}": json.dumps(elements[part::8], indent=part % 2 or None) for part in range(8)}
-    bodies |= {"calls_2024-02-30_x": "[{}]", "Calls_2024-10-20_x": "[{}]", "calls_2024-10-20": "[{}]", "calls_2024-10-20_": "[{}]"}
+    texts = [json.dumps(elements[part::8], indent=part % 2 or None) for part in range(8)]
+    bodies = {f"calls_2024-10-2{part % 3}_part {part}": text for part, text in enumerate(texts)}
+    odd_names = ["calls_2024-02-30_x", "Calls_2024-10-20_x", "calls_2024-10-20", "calls_2024-10-20_"]
+    bodies |= dict.fromkeys(odd_names, "[{}]")
     bodies |= {f"calls_2024-12-0{day}_x": body for day, body in enumerate(["", "[]", "[{}", "[{}] x", "{}", "null"], 1)}
     return [{"file_name": name, "body": body} for name, body in bodies.items()]
 

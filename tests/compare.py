@@ -51,5 +51,6 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The same columns, types and rows."""
     expected = connect(data_dir).sql(sql)
-    assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(zip(expected.columns, map(str, expected.types)))
+    assert result.columns == expected.columns
+    assert [DUCKDB_TYPES[kind] for _, kind in result.dtypes] == [str(kind) for kind in expected.types]
     assert_same_rows(result.collect(), expected.fetchall())

@@ -94,8 +94,9 @@ def test_flags_equal_a_search_over_all_earlier_rows(spark, rows, limit):
         )
 
     calls = frame(spark, [call(call_id, start, caller) for call_id, caller, start in rows], schemas.CALL, partitions=3)
-    result = enrich(calls, rules=Rules(repeat_seconds=limit)).select("call_id", "source_no", "start_second", "is_repeated")
-    assert_same_rows(result.collect(), [(*row, "yes" if is_repeated(place) else "no") for place, row in enumerate(rows)])
+    result = enrich(calls, rules=Rules(repeat_seconds=limit))
+    expected = [(*row, "yes" if is_repeated(place) else "no") for place, row in enumerate(rows)]
+    assert_same_rows(result.select("call_id", "source_no", "start_second", "is_repeated").collect(), expected)
 
 
 def test_every_rule_is_a_parameter(spark):

@@ -39,7 +39,8 @@ def test_distinct_callers_of_small_tables_are_exact(spark, awkward_dir):
 
 def test_distinct_callers_beyond_the_sketch_size_are_close_and_ignore_repeats(spark):
     calls = spark.range(300_000).selectExpr(
-        "string(id % 200000) AS source_no", "timestampadd(DAY, id DIV 100000 * 4, TIMESTAMP_NTZ '2024-10-14') AS ingested_at"
+        "string(id % 200000) AS source_no",
+        "timestampadd(DAY, id DIV 100000 * 4, TIMESTAMP_NTZ '2024-10-14') AS ingested_at",
     )
 
     def estimate(rows):
@@ -52,7 +53,8 @@ def test_distinct_callers_beyond_the_sketch_size_are_close_and_ignore_repeats(sp
 
 def test_duration_quantiles_keep_their_rank_error(spark, data_root):
     durations = defaultdict(list)
-    for number, duration in connect(data_root / "sf0.1").sql("SELECT source_no, call_duration FROM raw_calls").fetchall():
+    calls = connect(data_root / "sf0.1").sql("SELECT source_no, call_duration FROM raw_calls")
+    for number, duration in calls.fetchall():
         if duration is not None:
             digits = re.search("[0-9]{3}", number or "")
             durations[digits[0] if digits else ""].append(duration)
@@ -69,7 +71,8 @@ def assert_heavy_callers(reported, calls):
     counts = dict(calls.where("source_no IS NOT NULL").groupBy("source_no").count().collect())
     n, found = sum(counts.values()), dict(reported.collect())
     assert {caller for caller, count in counts.items() if count >= 0.002 * n} <= found.keys()
-    assert all(counts[caller] >= 0.001 * n and abs(counts[caller] - rows) <= 0.001 * n for caller, rows in found.items())
+    for caller, estimate in found.items():
+        assert counts[caller] >= 0.001 * n and abs(counts[caller] - estimate) <= 0.001 * n
 
 
 def test_heavy_callers(spark, many_partitions, awkward_dir):
@@ -119,7 +122,8 @@ def test_logistic_probabilities_are_those_of_the_penalised_minimum(spark, awkwar
 
     weights = np.zeros(5)
     for _ in range(3000):
-        weights -= inputs(training).T @ (chance(training, weights) - labels) / len(labels) + 0.01 * weights * [0, 1, 1, 1, 1]
+        loss_gradient = inputs(training).T @ (chance(training, weights) - labels) / len(labels)
+        weights -= loss_gradient + 0.01 * weights * [0, 1, 1, 1, 1]
 
     ids, new = features_of(awkward_dir, shared_sql.NEW_CALLS)
     predicted = by_id(estimates.logistic_scam_model(spark, awkward_dir), "scam_probability")
@@ -140,12 +144,14 @@ def test_learned_risk_beats_the_two_flags_on_unseen_calls(spark, data_root):
     risks = by_id(estimates.learned_scam_risk(spark, data_dir), "scam_probability")
     unseen = connect(data_dir).sql(
         f"""SELECT call_id, scam_flag, baseline FROM {shared_sql.NEW_CALLS} LEFT JOIN call_labels USING (call_id)
-        JOIN (SELECT is_repeated, is_odd_hour, avg(scam_flag) AS baseline FROM {shared_sql.LABELLED_PAST_CALLS} GROUP BY ALL)
+        JOIN (SELECT is_repeated, is_odd_hour, avg(scam_flag) AS baseline
+            FROM {shared_sql.LABELLED_PAST_CALLS} GROUP BY ALL)
         USING (is_repeated, is_odd_hour) WHERE call_id NOT IN (SELECT call_id FROM raw_calls)"""
     )
     rows = unseen.fetchall()
     assert risks.keys() == {row[0] for row in rows} and all(0 <= risk <= 1 for risk in risks.values())
-    errors = np.array([[risks[call_id] - label, baseline - label] for call_id, label, baseline in rows if label is not None])
+    judged = [row for row in rows if row[1] is not None]
+    errors = np.array([[risks[call_id] - label, baseline - label] for call_id, label, baseline in judged])
     model_error, baseline_error = (errors**2).mean(axis=0)
     assert model_error < baseline_error
     assert by_id(estimates.learned_scam_risk(spark, data_dir), "scam_probability") == risks

@@ -16,8 +16,9 @@ from tests.rows import NOON, by_id, call, delivery, frame, message
 def test_appending_never_changes_or_doubles_a_stored_call(spark, tmp_path):
     table = Table(spark, tmp_path)
     loading.append_missing(frame(spark, [delivery("a", duration=1)] * 2), table)
+    batch = frame(spark, [delivery("a", ingested=NOON - 9, duration=2), delivery("A", duration=3)])
     for _ in range(2):
-        loading.append_missing(frame(spark, [delivery("a", ingested=NOON - 9, duration=2), delivery("A", duration=3)]), table)
+        loading.append_missing(batch, table)
     assert by_id(table.read(), "call_duration") == {"a": 1, "A": 3}
 
 
@@ -27,7 +28,8 @@ def test_merge_corrects_a_flag_across_the_edge_of_a_partition_and_only_once(spar
     stored = [delivery("next", week_start + 7199), delivery("later", week_start + 20_000), delivery("untimed", None)]
     merging.merge_calls(frame(spark, stored), table)
     late = frame(spark, [delivery("late", week_start - 1), delivery("later", week_start)])
-    assert by_id(merging.merge_calls(late, table), "action", "is_repeated") == {"late": ("insert", "no"), "next": ("update", "yes")}
+    changes = by_id(merging.merge_calls(late, table), "action", "is_repeated")
+    assert changes == {"late": ("insert", "no"), "next": ("update", "yes")}
     assert merging.merge_calls(late, table).isEmpty()
     assert by_id(table.read(), "is_repeated") == {"late": "no", "next": "yes", "later": "no", "untimed": "no"}
 
@@ -42,7 +44,8 @@ def test_scoring_the_unscored_leaves_stored_rows_and_is_done_after_one_run(spark
 
 
 def test_every_row_is_either_valid_or_quarantined(spark, awkward_dir, tmp_path):
-    raw, valid, quarantine = Inputs(spark, awkward_dir).raw_calls(), Table(spark, tmp_path / "v"), Table(spark, tmp_path / "q")
+    raw = Inputs(spark, awkward_dir).raw_calls()
+    valid, quarantine = Table(spark, tmp_path / "valid"), Table(spark, tmp_path / "quarantine")
     for _ in range(2):
         loading.divide_by_validity(raw, valid, quarantine)
     both = valid.read().unionByName(quarantine.read().drop("broken_rules"))
@@ -60,7 +63,8 @@ def test_chain_stopped_in_every_stage_ends_with_the_same_rows(spark, awkward_dir
     chain.run()
     chain.run()
     assert_matches_sql(chain.predictions.read(), scoring_sql.MESSAGES_TO_PREDICTIONS, awkward_dir)
-    assert [len(list((tmp_path / name).glob("commit=*"))) for name in ("calls", "model", "report", "predictions")] == [1] * 4
+    for output in ("calls", "model", "report", "predictions"):
+        assert len(list((tmp_path / output).glob("commit=*"))) == 1
 
 
 def test_chain_fails_without_enough_calls_and_recovers_when_they_come(spark, tmp_path):

@@ -76,13 +76,15 @@ def test_days_load_one_after_the_other_and_only_once(spark, folder, tmp_path):
     assert load_days(source.read(), calls, quarantine) == [SECOND]
     assert load_days(source.read(), calls, quarantine) == []
 
-    assert by_id(calls.read(), "ingest_date", "is_repeated") == {"a": (FIRST, "no"), "b": (FIRST, "yes"), "c": (SECOND, "no")}
+    loaded = by_id(calls.read(), "ingest_date", "is_repeated")
+    assert loaded == {"a": (FIRST, "no"), "b": (FIRST, "yes"), "c": (SECOND, "no")}
     rejected = quarantine.read().select("element_no", "reason").collect()
     assert_same_rows(rejected, [(2, "not_object"), (None, "broken_file")])
 
 
 def test_a_day_reads_only_its_own_files(spark, folder):
-    assert [row.file_name for row in LandingFolder(spark, folder).read([SECOND]).collect()] == ["calls_2024-10-16_10-00-00"]
+    files = LandingFolder(spark, folder).read([SECOND])
+    assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["calls_2024-10-16_10-00-00"]
 
 
 def test_a_load_stopped_between_its_writes_doubles_nothing(spark, folder, tmp_path, monkeypatch):

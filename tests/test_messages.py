@@ -23,7 +23,7 @@ PAYLOADS = {
         '{"call_id": 1, "call_id": "the last one counts"}',
         '{"\\u0063all_id": "escaped name", "_corrupt_record": "just a name"}',
     ],
-    "blank": ["", "  ", "\t\r\n", " 　\u0085 "],
+    "blank": ["", "  ", "\t\r\n", "\u00a0\u3000\u0085\u2028"],
     "null_payload": [None],
     "bad_utf8": [b"\xff", b'{"call_id": "\xe9"}', b"\xed\xa0\x80", b"\xc0\x80"],
     "bad_json": [
@@ -41,9 +41,9 @@ PAYLOADS = {
         '{"other": "raw\ttab"}',
         '{"other": "\\x"}',
         "{} // note",
-        "﻿{}",
-        " {}",
-        "​",
+        "\ufeff{}",
+        "\u00a0{}",
+        "\u200b",
         "\x00",
     ],
     "not_object": ["7", "null", "true", '"{}"', '""', "[]", '[{"call_id": "a"}]'],
@@ -76,7 +76,7 @@ def test_every_payload_gets_its_one_outcome(spark):
 def test_decoding_inverts_publishing(spark, tmp_path):
     calls = [
         call("plain", 1728986400.1234567),
-        call('"quoted"\\', 4102444799.9999995, " spaced ", -5, "line\nbreak\r ", "北区 🌉\x00"),
+        call('"quoted"\\', 4102444799.9999995, " spaced ", -5, "line\nbreak\r\u2028", "北区 🌉\x00"),
         dict.fromkeys(schemas.CALL_FIELDS),
     ]
     topic = FolderTopic(spark, tmp_path)
@@ -92,7 +92,8 @@ def test_published_messages_hold_exactly_the_rows_values(spark, awkward_dir, que
     rows = query(spark, awkward_dir).collect()
     records = [json.loads(row.message) for row in rows]
     assert all(list(record) == list(schemas.CALL_FIELDS) for record in records)
-    assert all(row.asDict().get("call_id", record["call_id"]) == record["call_id"] for row, record in zip(rows, records))
+    if query is ingest.publish_calls:
+        assert [row.call_id for row in rows] == [record["call_id"] for record in records]
     expected = Inputs(spark, awkward_dir).raw_calls().select(*schemas.CALL_FIELDS).collect()
     assert_same_rows([record.values() for record in records], expected)
 

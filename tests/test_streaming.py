@@ -48,7 +48,8 @@ def crash_after_next_write(table, monkeypatch):
 
 
 def test_flags_end_right_even_if_deliveries_come_in_reverse(spark, awkward_dir, tmp_path):
-    feed = Replay(Inputs(spark, awkward_dir).raw_calls(), -epoch_second(F.col("ingested_at")), tmp_path / "inbox", waves=4)
+    latest_first = -epoch_second(F.col("ingested_at"))
+    feed = Replay(Inputs(spark, awkward_dir).raw_calls(), latest_first, tmp_path / "inbox", waves=4)
     flagged = FlaggedCalls(spark, tmp_path / "flagged")
     play(scoring.flag_stream(feed.stream(), flagged, str(tmp_path / "checkpoint")), feed)
     result = flagged.read().select("call_id", "source_no", "is_repeated")
@@ -78,7 +79,8 @@ def test_late_and_displaced_calls_revise_flags_and_predictions(spark, tmp_path,
 
     # The record of "a" that was received first turns up last, and puts the call in another week.
     assert after(message(5, call("a", NOON - WEEK), received=NOON - 1)) == {"a": ("no", 0), "b": ("no", 0)}
-    assert after(message(6, call("c", NOON - 7201)), message(7, call("b", NOON - 7200), received=NOON + 1))["c"] == ("no", 0)
+    too_early, sent_again = message(6, call("c", NOON - 7201)), message(7, call("b", NOON - 7200), received=NOON + 1)
+    assert after(too_early, sent_again) == dict.fromkeys("abc", ("no", 0))
     rejects = LandedMessages(spark, tmp_path / "landing").rejects()
     assert dict(rejects.select("message_id", "reason").collect()) == {2: "no_call_id", 3: "bad_json"}
 
@@ -142,8 +144,8 @@ def test_a_running_ingest_lands_by_day_and_feeds_the_daily_load(spark, tmp_path)
         topic.table.append(frame(spark, [message(1, " ")], schemas.MESSAGE))
         running.processAllAvailable()
         assert not list((tmp_path / "landed").rglob("*.json"))
-        arrivals = [message(2, call("a")), message(3, call("a")), message(4, call("b"), NOON + DAY), message(5, b"\xff")]
-        topic.table.append(frame(spark, arrivals, schemas.MESSAGE))
+        arrivals = [message(2, call("a")), message(3, call("a")), message(4, call("b"), NOON + DAY)]
+        topic.table.append(frame(spark, [*arrivals, message(5, b"\xff")], schemas.MESSAGE))
         running.processAllAvailable()
     finally:
         running.stop()
@@ -157,5 +159,6 @@ def test_a_running_ingest_lands_by_day_and_feeds_the_daily_load(spark, tmp_path)
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
-    store_first_deliveries(Feed(spark, tmp_path / "inbox").stream(), Table(spark, tmp_path / "calls"), str(tmp_path / "c")).catch_up()
+    feed, calls = Feed(spark, tmp_path / "inbox"), Table(spark, tmp_path / "calls")
+    store_first_deliveries(feed.stream(), calls, str(tmp_path / "checkpoint")).catch_up()
     assert spark.conf.getAll == before

@@ -3,7 +3,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from callsieve.sources.scratch import materialize, scratch_scope, shared_folder
 from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, open_table
@@ -33,7 +32,7 @@ def test_a_token_is_written_once_and_replace_supersedes(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.append(spark.range(3))
-    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("id"))
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         table.append(failing, "second")
     assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == 3
