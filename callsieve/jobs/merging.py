@@ -1,8 +1,8 @@
 """Keeping a table of flagged calls right while new and late calls come in.
 
-A late call can turn a stored call into a repeat, and so change its prediction. Only the stored
-calls of the same callers around the same times are read again: the table is partitioned by the
-week of the start, and joined with the few slots that the new calls touch.
+A late call can turn a stored call into a repeat, and so change its prediction. The table is
+partitioned by the week of the start, so only the weeks that new calls fall in are scanned, and of
+those only two calls per affected slot leave the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from callsieve.jobs.scoring import with_predictions
 from callsieve.models.knn import KnnModel
 from callsieve.operators.deliveries import first_deliveries, missing_from, with_start_second
 from callsieve.operators.enrich import describe_calls
-from callsieve.operators.joins import broadcast_if_small
-from callsieve.operators.repeats import affected_slots, flag_repeats, revise_repeats, within_slots
+from callsieve.operators.joins import Lookup, lookup
+from callsieve.operators.repeats import affected_slots, flag_repeats, revise_repeats, slot_edges
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.sources.scratch import materialize
 from callsieve.sources.tables import KeyedTable
@@ -29,8 +29,7 @@ class FlaggedCalls(KeyedTable):
 
     def stored_rows(self, calls: DataFrame) -> DataFrame:
         """The stored rows with the ids of ``calls``."""
-        ids = broadcast_if_small(calls.select("call_id"))
-        return materialize(self.read(lambda versions: versions.join(ids, "call_id", "left_semi")))
+        return materialize(self.newest(lookup(self.versions(), calls.select("call_id"), ["call_id"], "left_semi")))
 
     def changes(self, arrivals: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
         """The rows to upsert, each with its ``action``, so that all flags hold once ``arrivals`` are in.
@@ -44,16 +43,26 @@ class FlaggedCalls(KeyedTable):
         if not self.exists():
             return flag_repeats(arrivals, rules=self.rules).withColumn("action", F.lit("insert"))
         moved = arrivals if withdrawn is None else arrivals.unionByName(withdrawn.select(*arrivals.columns))
-        reach = 2 * (self.rules.repeat_seconds + 1)
-        around = F.sequence(period(F.col("start_second") - reach, WEEK), period(F.col("start_second") + reach, WEEK))
-        weeks = [week for (week,) in moved.select(F.explode(around)).distinct().collect()]
-        slots = affected_slots(moved, self.rules)
-        in_those_weeks = F.col("start_week").isin(weeks)
-        nearby = self.read(lambda versions: within_slots(versions.where(in_those_weeks), slots, self.rules))
-        if withdrawn is not None:
-            nearby = missing_from(nearby, withdrawn)
+        history = self._history(self._weeks_around(moved), withdrawn)
+        nearby = slot_edges(history, Lookup(affected_slots(moved, self.rules)), self.rules)
         return revise_repeats(materialize(nearby), arrivals, self.rules)
 
+    def _weeks_around(self, calls: DataFrame) -> list[int]:
+        """The weeks that hold the calls' own slots and those on either side."""
+        second, reach = F.col("start_second"), 2 * (self.rules.repeat_seconds + 1)
+        weeks = F.sequence(period(second - reach, WEEK), period(second + reach, WEEK))
+        return [week for (week,) in calls.select(F.explode(weeks)).distinct().collect()]
+
+    def _history(self, weeks: list[int], withdrawn: DataFrame | None) -> DataFrame:
+        """The versions of the calls in some weeks, without those that were withdrawn or are about to be."""
+        versions = self.versions().where(F.col("start_week").isin(weeks))
+        if self.has_withdrawals():
+            retired = versions.where("withdrawn").groupBy("call_id").agg(F.max("version").alias("valid_from"))
+            versions = lookup(versions, retired, ["call_id"]).where("version >= coalesce(valid_from, 0)")
+        if withdrawn is not None:
+            versions = lookup(versions, withdrawn.select("call_id"), ["call_id"], "left_anti")
+        return versions.where("withdrawn IS NULL").drop("withdrawn", "valid_from")
+
 
 def _unseen_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
     calls = describe_calls(with_start_second(first_deliveries(deliveries)), table.rules)

@@ -11,10 +11,10 @@ from callsieve.functions.calls import phone_number, town
 from callsieve.functions.ratios import total
 from callsieve.functions.times import DAY, HOUR, period
 from callsieve.operators.enrich import with_area_code
-from callsieve.operators.joins import lookup, never_null, salted_join
+from callsieve.operators.joins import lookup, salted_join
 from callsieve.operators.labels import label_counts
 from callsieve.operators.ordered import with_running_total
-from callsieve.operators.repeats import slot_of, with_previous_call
+from callsieve.operators.repeats import SLOT_KEY, slot_of, with_previous_call, with_slot
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.sources.scratch import materialize
 
@@ -70,21 +70,20 @@ def chain_repeats(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A chain cannot break inside a slot, so chains are found over slots and the calls only counted.
     """
-    slot_key = {"caller": never_null(F.col("source_no")), "slot": slot_of(F.col("start_second"), rules)}
-    timed = materialize(calls.where(F.col("start_second").isNotNull())).withColumns(slot_key)
+    timed = with_slot(materialize(calls), rules)
     in_time = Window.partitionBy("caller").orderBy("slot")
     continues = F.col("earliest") - F.lag("latest").over(in_time) <= rules.repeat_seconds
     chained_slots = (
-        timed.groupBy(*slot_key)
+        timed.groupBy(*SLOT_KEY)
         .agg(F.min("start_second").alias("earliest"), F.max("start_second").alias("latest"), F.count("*").alias("size"))
         .withColumn("breaks", F.when(continues, 0).otherwise(1))
         .withColumn("chain", F.sum("breaks").over(in_time))
         .withColumn("size", F.sum("size").over(Window.partitionBy("caller", "chain")))
         .where("size > 1")
-        .select(*slot_key, "chain")
+        .select(*SLOT_KEY, "chain")
     )
     chains = (
-        lookup(timed, chained_slots, list(slot_key), "inner")
+        lookup(timed, chained_slots, SLOT_KEY, "inner")
         .groupBy("source_no", "chain")
         .agg(
             F.min_by("call_id", F.struct("start_second", "call_id")).alias("first_call_id"),

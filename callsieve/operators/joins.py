@@ -9,7 +9,7 @@ from callsieve.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
-# A key with about this many rows is worth spreading. Only the busiest are: any key behind them
+# A key with about this many rows is worth salting. Only the busiest are: any key behind them
 # holds under a thousandth of the rows.
 HOT_KEY_ROWS = 100_000
 _HOT_KEYS = 1000
@@ -25,24 +25,8 @@ def never_null(text: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
 
 
-def _materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The stored rows, and whether they fit ``BROADCAST_BYTES``. They are measured as they are written."""
-    variable = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
-    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
-    row_bytes = " + ".join([f"{_VALUE_OVERHEAD * (len(rows.columns) + 1)}L", *lengths])
-    measured = Observation()
-    stored = materialize(rows.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
-    return stored, measured.get["size"] <= BROADCAST_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and mark them for broadcast if they are small; else they will be joined by shuffle."""
-    stored, is_small = _materialize_and_measure(rows)
-    return F.broadcast(stored) if is_small else stored
-
-
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner shuffle join in which no key of ``rows`` can overload a task.
+    """A left, inner, semi or anti shuffle join in which no key of ``rows`` can overload a task.
 
     A sample finds the hot keys. Their rows are salted with the partition they come from, which
     parts even identical rows and is the same on a retry, and ``table`` repeats their row for every
@@ -61,13 +45,18 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 class Lookup:
-    """A computed table with one row per key, stored and measured once, to be joined to other rows.
+    """A computed table with one row per key, measured as it is stored, to be joined to other rows.
 
     A small table is broadcast, which spares the other side its shuffle. A large one is salted.
     """
 
     def __init__(self, answers: DataFrame):
-        self.table, self.is_small = _materialize_and_measure(answers)
+        variable = [name for name, kind in answers.dtypes if kind in ("string", "binary") or "<" in kind]
+        lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
+        row_bytes = " + ".join([f"{_VALUE_OVERHEAD * (len(answers.columns) + 1)}L", *lengths])
+        measured = Observation()
+        self.table = materialize(answers.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
+        self.is_small = measured.get["size"] <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         if self.is_small:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.calls import yes_no
 from callsieve.functions.times import period
-from callsieve.operators.joins import broadcast_if_small
+from callsieve.operators.joins import Lookup, never_null
 from callsieve.operators.ordered import with_previous
 from callsieve.rules import DEFAULT_RULES, Rules
 
+# One caller's calls in one slot.
+SLOT_KEY = ["caller", "slot"]
+
 
 def slot_of(second: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The slot of a start: calls in one slot are within the repeat limit, calls two slots apart are not."""
@@ -67,34 +70,53 @@ def with_previous_call(calls: DataFrame, columns: Sequence[str] = ()) -> DataFra
     return linked.withColumns({"previous": F.when(gap.isNotNull(), F.col("previous")), "time_diff": gap})
 
 
+def with_slot(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The calls that have a start, with the columns of ``SLOT_KEY``."""
+    key = {"caller": never_null(F.col("source_no")), "slot": slot_of(F.col("start_second"), rules)}
+    return calls.where(F.col("start_second").isNotNull()).withColumns(key)
+
+
 def affected_slots(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The callers' slots that must be looked at again when the calls ``changed`` come or go.
 
     Flags can change in a call's own slot and the next; these are marked ``rejudged``. The slot
     before is needed only as their history.
     """
-    step = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("step")
-    slots = (
-        changed.where(F.col("start_second").isNotNull())
-        .select(F.col("source_no").alias("caller"), "start_second", step)
-        .groupBy("caller", (slot_of(F.col("start_second"), rules) + F.col("step")).alias("slot"))
-        .agg(F.max(F.col("step") >= 0).alias("rejudged"))
+    return (
+        with_slot(changed, rules)
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("caller", (F.col("slot") + F.col("step")).alias("slot"))
+        .agg(F.bool_or(F.col("step") >= 0).alias("rejudged"))
     )
-    return broadcast_if_small(slots)
 
 
-def within_slots(stored: DataFrame, slots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The stored calls in ``affected_slots``, with their slot's ``rejudged`` mark."""
-    same_caller = F.col("source_no").eqNullSafe(F.col("caller"))
-    same_slot = slot_of(F.col("start_second"), rules) == F.col("slot")
-    return stored.join(slots, same_caller & same_slot).drop("caller", "slot")
+def slot_edges(versions: DataFrame, slots: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first and the last stored call of each of the ``affected_slots``, with a ``rejudged`` mark.
+
+    Nothing else about a slot matters: only its first call can change its flag, and only its last
+    can precede a call of the next slot. However busy the caller, two rows per slot come out.
+
+    Args:
+        versions: Stored calls, each possibly several times with a rising ``version``.
+    """
+    row = F.struct(*versions.drop("version").columns)
+    slotted = with_slot(versions, rules)
+    if slots.is_small:
+        slotted = slots.attach(slotted, SLOT_KEY, "left_semi")
+    edges = slotted.groupBy(*SLOT_KEY).agg(
+        F.min_by(row, F.struct("start_second", "call_id", -F.col("version"))).alias("first"),
+        F.max_by(row, F.struct("start_second", "call_id")).alias("last"),
+    )
+    first = F.col("first").withField("rejudged", F.col("rejudged"))
+    last = F.when(F.col("last.call_id") != F.col("first.call_id"), F.col("last").withField("rejudged", F.lit(False)))
+    return edges.join(slots.table, SLOT_KEY).select(F.inline(F.array_compact(F.array(first, last))))
 
 
 def revise_repeats(nearby: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flag ``arrivals`` among the stored calls around them, and correct the stored flags they upset.
 
     Args:
-        nearby: Flagged calls from ``within_slots``, none with an id in ``arrivals``.
+        nearby: Flagged calls from ``slot_edges``, none with an id in ``arrivals``.
         arrivals: Calls with unique ids and no flag yet.
 
     Returns:

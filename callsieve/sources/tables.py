@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,10 @@ from callsieve.sources.folders import Folder
 _DESCRIPTION_FILE = "_table.json"
 
 
+def _kind_of(commit: str) -> str:
+    return commit.split("-")[1]
+
+
 class Commits:
     """The writes to one folder, named ``commit=<number>-<kind>-<token>``.
 
@@ -87,7 +91,7 @@ class Table:
         names = self.commits.names()
         if not names:
             raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
-        replacements = [place for place, name in enumerate(names) if name.split("-")[1] == "replace"]
+        replacements = [place for place, name in enumerate(names) if _kind_of(name) == "replace"]
         return names[max(replacements, default=0) :]
 
     def _write(self, rows: DataFrame, kind: str, token: str | None, empty_partitions: Iterable = ()) -> None:
@@ -125,24 +129,34 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, token: str | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key, and retire the stored rows ``withdrawn``."""
-        if withdrawn is not None:
-            rows = rows.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
-        self.append(rows, token)
+        if withdrawn is None:
+            self.append(rows, token)
+        else:
+            retired = withdrawn.withColumn("withdrawn", F.lit(True))
+            self._write(rows.unionByName(retired, allowMissingColumns=True), "withdraw", token)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def versions(self) -> DataFrame:
+        """All rows written since the last compaction, with a rising ``version``.
 
-        ``narrow`` filters the stored versions before the newest is picked, which spares the shuffle
-        all other rows. It may only test columns that an update changes by withdrawing the old row.
+        ``withdrawn`` is true on a row that retires the lower versions of its key, and otherwise null.
         """
+        number = F.substring_index("commit", "-", 1).cast("long")
+        return self._scan(self._live()).withColumn("version", number).drop("commit")
+
+    def has_withdrawals(self) -> bool:
+        return any(_kind_of(commit) == "withdraw" for commit in self._live())
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The current rows among ``versions``, which must hold all versions of each key that it has."""
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"), F.asc_nulls_first("withdrawn"))
+        ranked = versions.withColumn("age", F.row_number().over(newest_first))
+        return ranked.where("age = 1 AND withdrawn IS NULL").drop("age", "version", "withdrawn")
+
+    def read(self) -> DataFrame:
         commits = self._live()
-        versions = self._scan(commits)
-        if narrow:
-            versions = narrow(versions)
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"), F.asc_nulls_first("withdrawn"))
-            versions = versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return versions.where(F.col("withdrawn").isNull()).drop("commit", "withdrawn", "age")
+        if len(commits) == 1:
+            return self._scan(commits).where("withdrawn IS NULL").drop("commit", "withdrawn")
+        return self.newest(self.versions())
 
     def _write(self, rows: DataFrame, kind: str, token: str | None, empty_partitions: Iterable = ()) -> None:
         if "withdrawn" not in rows.columns:

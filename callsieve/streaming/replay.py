@@ -7,6 +7,8 @@ from callsieve.sources.inputs import spread
 from callsieve.sources.tables import Table
 from callsieve.streaming.runner import StreamJob
 
+_ROWS_PER_STATE_PARTITION = 2_000_000
+
 
 class Replay:
     """Delivers rows unchanged to an inbox folder in ``waves`` equal stretches of the number ``order``."""
@@ -16,7 +18,7 @@ class Replay:
         self.order = order
         self.inbox = Table(rows.sparkSession, inbox)
         self.waves = waves
-        first, last = rows.agg(F.min(order), F.max(order)).first()
+        self.n_rows, first, last = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
         self._wave = F.lit(0) if first == last else F.floor((order.cast("double") - first) / (last - first) * waves)
 
     def stream(self) -> DataFrame:
@@ -28,8 +30,13 @@ class Replay:
 
 
 def play(job: StreamJob, *replays: Replay) -> None:
-    """Deliver wave after wave. The job starts from its checkpoint for each, and stops when it has caught up."""
+    """Deliver wave after wave. The job starts from its checkpoint for each, and stops when it has caught up.
+
+    Since the number of rows is known, the job's state gets as many partitions as they need.
+    """
+    needed = sum(replay.n_rows for replay in replays) // _ROWS_PER_STATE_PARTITION
+    state_partitions = max(needed, job.spark.sparkContext.defaultParallelism)
     for wave in range(max(replay.waves for replay in replays)):
         for replay in replays:
             replay.deliver(wave)
-        job.catch_up()
+        job.catch_up(state_partitions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,23 +23,35 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_session_settings = threading.Lock()
+
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the settings that the session leaves open; a query copies them when it starts."""
-    lent = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+def _lent_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Settings for a query to copy as it starts. A state store that the session names is respected."""
+    with _session_settings:
+        lent = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            lent["spark.sql.shuffle.partitions"] = str(state_partitions)
+        before = {name: spark.conf.get(name, None) for name in lent}
+        for name, value in lent.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """One or more streaming queries, of which a later one may read what an earlier one writes."""
+    """One or more streaming queries, of which a later one may read what an earlier one writes.
+
+    A job's first run fixes its ``state_partitions``, by default at the session's shuffle partitions.
+    """
 
     spark: SparkSession
     queries: tuple[DataStreamWriter, ...]
@@ -46,15 +59,15 @@ class StreamJob:
     def then(self, other: StreamJob) -> StreamJob:
         return StreamJob(self.spark, self.queries + other.queries)
 
-    def start(self, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def start(self, interval: str = DEFAULT_INTERVAL, state_partitions: int | None = None) -> list[StreamingQuery]:
         """Run until stopped, with a batch every ``interval``."""
-        with _state_on_disk(self.spark):
+        with _lent_settings(self.spark, state_partitions):
             return [query.trigger(processingTime=interval).start() for query in self.queries]
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process what has arrived so far and stop."""
         for query in self.queries:
-            with _state_on_disk(self.spark):
+            with _lent_settings(self.spark, state_partitions):
                 running = query.trigger(availableNow=True).start()
             running.awaitTermination()
 

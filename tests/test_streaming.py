@@ -160,5 +160,5 @@ def test_a_running_ingest_lands_by_day_and_feeds_the_daily_load(spark, tmp_path)
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     feed, calls = Feed(spark, tmp_path / "inbox"), Table(spark, tmp_path / "calls")
-    store_first_deliveries(feed.stream(), calls, str(tmp_path / "checkpoint")).catch_up()
+    store_first_deliveries(feed.stream(), calls, str(tmp_path / "checkpoint")).catch_up(state_partitions=3)
     assert spark.conf.getAll == before

@@ -50,8 +50,9 @@ def test_keyed_table_shows_the_newest_version_also_after_compaction(spark, tmp_p
     table.upsert(pairs(spark, a=1, b=1, c=1))
     table.upsert(pairs(spark, a=2), withdrawn=pairs(spark, a=1, c=1))
     assert contents(table) == [("a", 2), ("b", 1)]
-    assert table.read(lambda versions: versions.where("value = 1")).collect() == [("b", 1)]
+    assert table.has_withdrawals()
     open_table(spark, tmp_path).compact()
+    assert not table.has_withdrawals()
     table.upsert(pairs(spark, b=3))
     assert contents(open_table(spark, tmp_path)) == [("a", 2), ("b", 3)]
 
