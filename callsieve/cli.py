@@ -16,12 +16,19 @@ from callsieve.plans.catalog import all_queries
 from callsieve.session import build_session
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.landing import LandingFolder
-from callsieve.sources.tables import DailyTable, Table, open_table
+from callsieve.sources.tables import DailyTable, KeyedTable, Table, open_table
 from callsieve.sources.topics import open_topic
-from callsieve.streaming import ingest
+from callsieve.streaming import ingest, monitors
 from callsieve.streaming.runner import DEFAULT_INTERVAL, StreamJob
 from callsieve.streaming.scoring import score_topic
 
+# The jobs that follow a folder of deliveries, with the key of the table that each keeps.
+_MONITORS = {
+    "traffic": (monitors.count_traffic, monitors.TRAFFIC_KEY),
+    "bursts": (monitors.alert_on_bursts, monitors.ALERT_KEY),
+    "callers": (monitors.total_callers, monitors.CALLER_KEY),
+}
+
 # Every option that a command can take. A command takes those that its function has parameters for.
 _OPTIONS = {
     "name": {"help": "name of a ready-made query; see the queries command"},
@@ -38,7 +45,8 @@ _OPTIONS = {
     "model": {"help": "folder of saved model versions"},
     "predictions": {"help": "predictions table"},
     "views": {"help": "table that the dashboard reads"},
-    "table": {"help": "any table that a job has written"},
+    "table": {"help": "folder of the table"},
+    "measure": {"help": "what to keep track of", "choices": list(_MONITORS)},
     "home": {"help": "folder for the job's own tables and checkpoints"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "days": {"help": "ingest days, as yyyy-mm-dd", "nargs": "+", "type": datetime.date.fromisoformat},
@@ -158,6 +166,19 @@ def score_live(spark, topic, model, predictions, home, interval=DEFAULT_INTERVAL
     _run(score_topic(stream, model, merging.FlaggedCalls(spark, predictions), home), interval, once)
 
 
+def watch_topic(spark, topic, table, home, interval=DEFAULT_INTERVAL, once=False) -> None:
+    """Follow the topic and keep hourly counts of accepted, blank and rejected messages."""
+    hours = KeyedTable(spark, table, monitors.HEALTH_KEY)
+    _run(monitors.watch_topic(open_topic(spark, topic).read_stream(), hours, home), interval, once)
+
+
+def watch_calls(spark, deliveries, measure, table, home, interval=DEFAULT_INTERVAL, once=False) -> None:
+    """Follow a folder of deliveries and keep hourly traffic, burst alerts or totals per caller."""
+    job, key = _MONITORS[measure]
+    stream = spark.readStream.schema(schemas.DELIVERY).parquet(deliveries)
+    _run(job(stream, KeyedTable(spark, table, key), home), interval, once)
+
+
 def chain(spark, topic, home) -> None:
     """Ingest, enrich, train and score in one run that can be stopped and started again."""
     stages = Chain(spark, open_topic(spark, topic), home)
@@ -197,6 +218,8 @@ _COMMANDS: tuple[Callable, ...] = (
     score_new,
     rescore,
     score_live,
+    watch_topic,
+    watch_calls,
     chain,
     dashboard,
     show,

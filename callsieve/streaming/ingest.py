@@ -1,4 +1,4 @@
-"""Landing what arrives: topic messages and landing files.
+"""Publishing calls, and landing what arrives: topic messages and landing files.
 
 Good records and rejects go through one file sink into different ``outcome`` folders. Input is thus
 parsed once, and a batch's records and its quarantined rows become visible together or not at all.
@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from callsieve.operators import landing, messages
 from callsieve.schemas import ACCEPTED, BLANK, REJECTED
 from callsieve.sources.landed import LandedFiles, LandedMessages
+from callsieve.sources.topics import Topic
 from callsieve.streaming.runner import StreamJob, to_files
 
 
+def publish_stream(calls: DataFrame, topic: Topic, checkpoint: str) -> StreamJob:
+    """Publish a stream of calls. A batch that is interrupted is sent again, so a call may arrive twice."""
+    writer = messages.encode_messages(calls).writeStream.option("checkpointLocation", checkpoint)
+    return StreamJob(calls.sparkSession, (writer.foreachBatch(lambda batch, _: topic.publish(batch)),))
+
+
 def _land(rows: DataFrame, target: LandedMessages | LandedFiles, checkpoint: str) -> StreamJob:
     return to_files(rows, target.folder.path, checkpoint, target.format, target.partition_by, target.options)
 

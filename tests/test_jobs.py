@@ -100,6 +100,14 @@ def test_commands_take_calls_from_the_topic_to_the_dashboard(spark, data_root, t
     assert 0 < overall.n_flagged < overall.n_scored
 
 
+def test_watch_command_follows_a_folder_of_deliveries(spark, tmp_path):
+    frame(spark, [delivery(str(i), NOON + i) for i in range(5)]).write.parquet(str(tmp_path / "deliveries"))
+    paths = [f"--{name}={tmp_path / name}" for name in ("deliveries", "table", "home")]
+    cli.main(["watch-calls", "--measure=bursts", "--once", *paths], spark)
+    alerts = open_table(spark, tmp_path / "table").read().collect()
+    assert sorted(alerts) == [("415-555-0100", NOON - back, 5) for back in (5400, 3600, 1800, 0)]
+
+
 def test_query_commands(spark, data_root, tmp_path, capsys):
     cli.main(["queries"])
     assert "count_by_call_id: How many rows" in capsys.readouterr().out

@@ -4,12 +4,14 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.feature import StandardScaler
 
 from callsieve.models import evaluation
 from callsieve.models.density import most_isolated
 from callsieve.models.knn import KnnModel, TooFewCallsError
 from callsieve.models.location_knn import LocationKnnModel
 from callsieve.models.scaling import Scaling
+from callsieve.operators.features import assemble_features
 from callsieve.operators.metrics import classification_report
 from callsieve.plans import scoring, scoring_sql
 from callsieve.schemas import FEATURES
@@ -137,6 +139,14 @@ def test_scaling_divides_without_centring_and_zeroes_constants(spark):
     assert set(Scaling.fit(calls.where("call_id = 'a'")).deviations.values()) == {0.0}
 
 
+def test_scaling_agrees_with_the_standard_scaler_of_mllib(spark):
+    calls = frame(spark, random_points(random.Random(6), "t", 50, range(1, 900), range(10, 20)), TRAINING)
+    vectors = assemble_features(calls)
+    scaler = StandardScaler(inputCol="features", outputCol="by_mllib", withMean=False).fit(vectors)
+    for row in Scaling.fit(calls).transform(scaler.transform(vectors)).collect():
+        assert list(row[-4:]) == pytest.approx(row.by_mllib.toArray())
+
+
 def test_pooled_scaling_equals_that_of_all_calls(spark):
     calls = frame(spark, random_points(random.Random(3), "t", 60, range(1, 900), range(10, 20)), TRAINING)
     pooled, whole = Scaling.pooled(list(Scaling.fit_each(calls, "area_number").values())), Scaling.fit(calls)

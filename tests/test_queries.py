@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state returns exactly what its SQL does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,8 +22,21 @@ CHECKED_ELSEWHERE = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run a few at a time: on tables this small one query leaves most cores idle."""
+
+    def compare(name):
+        query = all_queries()[name]
+        sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+        assert_matches_sql(query(spark.newSession(), awkward_dir), sql, awkward_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in CHECKED_ELSEWHERE])
-def test_query_matches_its_sql(spark, awkward_dir, name):
-    query = all_queries()[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

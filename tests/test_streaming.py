@@ -9,6 +9,7 @@ from callsieve.functions.times import DAY, WEEK, epoch_second
 from callsieve.jobs.loading import load_landed_days
 from callsieve.jobs.merging import FlaggedCalls
 from callsieve.models.knn import KnnModel
+from callsieve.operators.messages import decode_messages
 from callsieve.plans import streams_sql
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.landed import LandedMessages
@@ -16,7 +17,7 @@ from callsieve.sources.tables import DailyTable, KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
 from callsieve.streaming import monitors, scoring
 from callsieve.streaming.deliveries import store_first_deliveries
-from callsieve.streaming.ingest import ingest_messages
+from callsieve.streaming.ingest import ingest_messages, publish_stream
 from callsieve.streaming.replay import Replay, play
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import NOON, by_id, call, delivery, frame, message, utc
@@ -157,6 +158,14 @@ def test_a_running_ingest_lands_by_day_and_feeds_the_daily_load(spark, tmp_path)
     assert_same_rows(calls.read().select("call_id", "is_repeated").collect(), [("a", "no"), ("a", "yes"), ("b", "no")])
 
 
+def test_a_stream_of_calls_is_published_across_a_restart(spark, tmp_path):
+    feed, topic = Feed(spark, tmp_path / "inbox"), FolderTopic(spark, tmp_path / "topic")
+    for duration, call_id in enumerate("ab"):
+        feed.send(delivery(call_id, duration=duration))
+        publish_stream(feed.stream(), topic, str(tmp_path / "checkpoint")).catch_up()
+    assert by_id(decode_messages(topic.read()), "call_duration") == {"a": 0, "b": 1}
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     feed, calls = Feed(spark, tmp_path / "inbox"), Table(spark, tmp_path / "calls")
