@@ -35,7 +35,7 @@ SELECT coalesce(category, 'all') AS call_duration_category, coalesce(repeated, '
     coalesce(odd, 'all') AS is_odd_hour, {LABEL_COUNTS}, {_SCAM_RATE}
 FROM (SELECT call_duration_category AS category, is_repeated AS repeated, is_odd_hour AS odd, scam_flag
     FROM {LABELLED_PAST_CALLS})
-GROUP BY CUBE (category, repeated, odd)"""
+GROUP BY CUBE (category, repeated, odd) HAVING n_calls > 0"""
 
 WEEKDAY_HOUR_HEATMAP = f"""
 SELECT CAST(d AS INTEGER) AS weekday, CAST(h AS INTEGER) AS hour_of_day,

@@ -117,6 +117,7 @@ def share(part: str, whole: str) -> str:
 def classification_report(predicted: str) -> str:
     """Over rows with ``label`` and the prediction ``scam_flag``."""
     hits = "count(*) FILTER (label = class AND scam_flag = class)"
+    support = "CAST(coalesce(sum(n), 0) AS BIGINT)"
     return f"""(
     WITH predicted AS MATERIALIZED (SELECT label, scam_flag FROM {predicted}),
     classes AS (
@@ -126,10 +127,12 @@ def classification_report(predicted: str) -> str:
         FROM predicted, (SELECT label AS class FROM predicted UNION SELECT scam_flag FROM predicted)
         GROUP BY class)
     SELECT CAST(class AS VARCHAR) AS label, p AS "precision", r AS recall, f AS f1, n AS support FROM classes
-    UNION ALL SELECT 'accuracy', NULL, NULL, avg(CAST(label = scam_flag AS INTEGER)), count(*) FROM predicted
-    UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), CAST(sum(n) AS BIGINT) FROM classes
-    UNION ALL SELECT 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
-        CAST(sum(n) AS BIGINT) FROM classes)"""
+    UNION ALL SELECT 'accuracy', NULL, NULL, {share("count(*) FILTER (label = scam_flag)", "count(*)")}, count(*)
+    FROM predicted
+    UNION ALL SELECT 'macro avg', {", ".join(share(f"sum({score})", "count(*)") for score in "prf")}, {support}
+    FROM classes
+    UNION ALL SELECT 'weighted avg', {", ".join(share(f"sum({score} * n)", "sum(n)") for score in "prf")}, {support}
+    FROM classes)"""
 
 
 _MISTYPED = """(coalesce(json_type(doc, '$.call_duration'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')

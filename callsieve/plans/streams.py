@@ -11,7 +11,7 @@ from callsieve.plans.shared import (
     saved_model,
     training_calls,
 )
-from callsieve.schemas import PREDICTION_COLUMNS
+from callsieve.schemas import PREDICTION, PREDICTION_COLUMNS
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import scratch_path
 from callsieve.sources.tables import KeyedTable, Table
@@ -49,6 +49,8 @@ def stream_topic_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
     topic, predictions = replay_topic(inputs), FlaggedCalls(spark, f"{home}/predictions")
     play(scoring.score_topic(topic.stream(), model_of_table(calls_table(inputs), inputs), predictions, home), topic)
+    if not predictions.exists():
+        return spark.createDataFrame([], PREDICTION)
     return predictions.read().select(*PREDICTION_COLUMNS)
 
 

@@ -32,17 +32,18 @@ ENRICHED_COLUMNS = (
 )
 
 # The predictions table.
-PREDICTION_COLUMNS = (
-    "call_id",
-    "call_duration",
-    "source_location",
-    "source_no",
-    "call_duration_category",
-    "is_repeated",
-    "hour_of_day",
-    "is_odd_hour",
-    "scam_flag",
-)
+PREDICTION_COLUMNS = {
+    "call_id": "string",
+    "call_duration": "bigint",
+    "source_location": "string",
+    "source_no": "string",
+    "call_duration_category": "string",
+    "is_repeated": "string",
+    "hour_of_day": "int",
+    "is_odd_hour": "string",
+    "scam_flag": "int",
+}
+PREDICTION = ", ".join(f"{name} {kind}" for name, kind in PREDICTION_COLUMNS.items())
 
 # What the classifier looks at.
 FEATURES = ("call_duration", "hour_of_day", "is_repeated_numeric", "is_odd_hour_numeric")

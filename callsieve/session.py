@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many steps; keeping their generated code spares compiling and warming it again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Collapsed feature points are few bytes but much work, so small shuffles stay spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
