@@ -50,7 +50,7 @@ _OPTIONS = {
     "home": {"help": "folder for the job's own tables and checkpoints"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "days": {"help": "ingest days, as yyyy-mm-dd", "nargs": "+", "type": datetime.date.fromisoformat},
-    "reload": {"help": "replace days that are loaded already", "action": "store_true"},
+    "reload": {"help": "replace loaded days even if they have no new files", "action": "store_true"},
     "strict": {"help": "fail if any message is rejected", "action": "store_true"},
     "k": {"help": "number of neighbours", "type": int},
     "rows": {"help": "number of rows to show", "type": int},

@@ -6,7 +6,6 @@ single calls. Experiments with several models search all of them in one pass. Ar
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +92,6 @@ def calibrate_votes(model: KnnModel, test: DataFrame) -> DataFrame:
 
 def ablate_features(model: KnnModel, test: DataFrame) -> DataFrame:
     """Confusion counts with all features, and with each one left out of the distance."""
-    model = replace(model, voters=materialize(model.voters))
     variants = {"none": model, **{FEATURE_NAMES.get(f, f): model.without(f) for f in model.point}}
     family = KnnModel.family(dict(enumerate(variants.values())), "variant")
     tallies = tally_labels(test, model.point).withColumn("variant", F.explode(F.lit(list(range(len(variants))))))

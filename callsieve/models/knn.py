@@ -82,7 +82,7 @@ class KnnModel:
         """Like ``fit``, for labelled, complete rows that are cheap to read twice."""
         scaling = Scaling.fit(usable, features)
         require_calls(scaling, k)
-        return cls(lowest_ids(usable.select("call_id", *features, "scam_flag"), features, k), scaling, k)
+        return cls(materialize(lowest_ids(usable.select("call_id", *features, "scam_flag"), features, k)), scaling, k)
 
     @classmethod
     def fit_family(
@@ -110,7 +110,7 @@ class KnnModel:
         pupils = [F.when(F.col(by).isin(taught[member]), member) for member in scalings]
         candidates = lowest_ids(usable.select("call_id", *FEATURES, "scam_flag", by), [by, *FEATURES], k)
         copies = candidates.withColumn(by, F.explode(F.array_compact(F.array(*pupils).cast("array<int>"))))
-        return cls(lowest_ids(copies, [by, *FEATURES], k), scalings, k, by)
+        return cls(materialize(lowest_ids(copies, [by, *FEATURES], k)), scalings, k, by)
 
     @classmethod
     def family(cls, members: Mapping[int, KnnModel], by: str) -> KnnModel:

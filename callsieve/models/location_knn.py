@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.models.knn import DEFAULT_K, KnnModel, count_votes, lowest_ids, rank_pairs
+from callsieve.models.knn import DEFAULT_K, KnnModel, count_votes, lowest_ids, rank_pairs, require_calls
+from callsieve.models.scaling import Scaling
 from callsieve.models.search import Space, near_pairs
 from callsieve.operators.features import complete
 from callsieve.operators.joins import lookup, never_null
@@ -38,9 +39,11 @@ class LocationKnnModel:
     def fit(cls, training: DataFrame, k: int = DEFAULT_K, penalty: float = 1.0) -> LocationKnnModel:
         usable = complete(_with_town_key(training), [*FEATURES, "scam_flag"])
         usable = materialize(usable.select("call_id", *FEATURES, "scam_flag", "town_key"))
-        scaling = KnnModel.fit_stored(usable, k=k).scaling
-        anywhere = KnnModel(lowest_ids(usable, FEATURES, k), scaling, k)
-        return cls(anywhere, lowest_ids(usable, _TOWN_POINT, k), penalty)
+        scaling = Scaling.fit(usable)
+        require_calls(scaling, k)
+        town_voters = materialize(lowest_ids(usable, _TOWN_POINT, k))
+        anywhere = KnnModel(materialize(lowest_ids(town_voters, FEATURES, k)), scaling, k)
+        return cls(anywhere, town_voters, penalty)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_votes`` and ``scam_flag`` to every call of a stored table; null without a feature."""

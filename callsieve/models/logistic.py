@@ -25,14 +25,12 @@ _LAST_STEP = 1e-7
 
 def _loss_and_derivatives(points: DataFrame, inputs: Sequence[str], weights: np.ndarray) -> tuple:
     """The summed log loss of counted points, with its gradient and Hessian, from one aggregation."""
-    # Passed as one array, the weights leave the generated code the same from step to step.
-    log_odds = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(inputs))
+    log_odds = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), inputs))
     slopes = ", ".join(f"sum(n_calls * (chance - scam_flag) * {name})" for name in inputs)
     pairs = [f"{a} * {b}" for place, a in enumerate(inputs) for b in inputs[place:]]
     curvatures = ", ".join(f"sum(n_calls * chance * (1 - chance) * {pair})" for pair in pairs)
     loss, gradient, upper = (
-        points.withColumn("weights", F.lit(weights))
-        .selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS chance")
+        points.selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS chance")
         .selectExpr(
             "sum(n_calls * (greatest(z, 0) + log1p(exp(-abs(z))) - scam_flag * z))",
             f"array({slopes})",

@@ -1,5 +1,6 @@
 """Scam campaigns: whom they target, which numbers work together, and what blocking them would do."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,34 +14,41 @@ from callsieve.operators.metrics import one_row_each
 from callsieve.sources.scratch import materialize
 
 
-def _follow(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
-    """Rename the nodes in ``column`` to their leaders; nodes that ``merged`` does not list keep their names."""
-    found = merged.attach(rows.withColumnRenamed(column, "node"), ["node"])
-    return found.withColumn(column, F.coalesce("leader", "node")).select(*rows.columns)
+def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
+    """Per ``node`` its ``leader``: its lowest neighbour or that one's lowest neighbour, whichever is lower.
+
+    Nodes are ordered by a hash, which no numbering of the graph can defeat. The second step lets a
+    hub and all its spokes agree on one leader at once.
+    """
+    both_ways = edges.selectExpr("inline(array(struct(a AS node, b AS name), struct(b AS node, a AS name)))")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "name").alias("hash"), "name")
+    lowest = Lookup(both_ways.groupBy("node").agg(F.min(ranked).alias("lowest")))
+    one_step = lowest.table.selectExpr("node AS start", "lowest AS near", "lowest.name AS node")
+    return Lookup(lowest.attach(one_step, ["node"]).selectExpr("start AS node", "least(near, lowest).name AS leader"))
+
+
+def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Rename the nodes in ``column`` to their leaders; nodes without one keep their names."""
+    found = leaders.attach(rows.withColumnRenamed(column, "node"), ["node"])
+    renamed = found.withColumn(column, F.coalesce("leader", "node")).select(*rows.columns)
+    return renamed if leaders.is_small else materialize(renamed)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``member`` of the stored, undirected edges ``a, b`` a ``component`` that names its component.
 
-    Each pass merges every node into the one with the lowest hash among itself and its neighbours.
-    That removes a constant share of the nodes whatever the graph's shape, so passes are few and
-    get cheaper (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Every pass is
-    written out, which cuts the lineage.
+    Each pass merges every node into a leader nearby. That removes a constant share of the nodes
+    whatever the graph's shape, so passes are few and get cheaper (randomised contraction; Bögeholz,
+    Brand and Todor, ICDE 2020). Every pass is written out, which cuts the lineage.
     """
-    merges = []
-    while not merges or not edges.isEmpty():
-        a, b = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-        merged = Lookup(ends.groupBy("node").agg(F.min("lower")["name"].alias("leader")))
-        contracted = _follow(_follow(edges, "a", merged), "b", merged).where("a != b")
-        edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        merges.append(merged)
-
-    # Going back from the last pass, each table learns where its leaders ended up.
-    members = merges.pop().table.toDF("member", "component")
-    while merges:
-        final = Lookup(members.toDF("node", "leader"))
-        members = _follow(merges.pop().table.toDF("member", "component"), "component", final)
+    members = edges.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+    members = members.withColumn("component", F.col("member"))
+    seeds = itertools.count()
+    while not edges.isEmpty():
+        leaders = _choose_leaders(edges, next(seeds))
+        members = _follow(members, "component", leaders)
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
+        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     return members
 
 

@@ -32,7 +32,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     parts even identical rows and is the same on a retry, and ``table`` repeats their row for every
     salt. The sample affects only the balance, never the result.
     """
-    key = F.xxhash64(*on)
+    # Equal values hash alike only if they have the same type on both sides.
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
     busiest = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
     hot_keys = [row.key for row in busiest.collect()]

@@ -59,7 +59,7 @@ def stream_score_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
     usable = training_calls(inputs, "labelled_at")
     feed, predictions = replay_by_time(inputs.new_calls()), FlaggedCalls(spark, f"{home}/predictions")
-    models = scoring.DailyModels(lambda: usable, f"{home}/models")
+    models = scoring.DailyModels(spark, lambda: usable, f"{home}/models")
     play(scoring.score_stream_daily(feed.stream(), models, predictions, f"{home}/checkpoint"), feed)
     return predictions.read().select("call_id", "model_date", "scam_flag")
 

@@ -1,6 +1,8 @@
 """What the ingest streams write: good records and quarantined ones, in ``outcome`` folders of one file sink."""
 
 import datetime
+import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +43,10 @@ class LandedMessages(_Landed):
     def rejects(self) -> DataFrame:
         return self._rows(REJECTED).select("message_id", "received_at", "ingest_date", "reason", "payload")
 
-    def days(self) -> set[datetime.date]:
-        """The days that have records, told from the folder names alone."""
-        folders = self.folder.find(f"outcome={ACCEPTED}/ingest_date=*")
-        return {datetime.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+    def files_per_day(self) -> dict[datetime.date, int]:
+        """How many files of records each day has, by the sink's own log."""
+        folders = (re.search(f"/outcome={ACCEPTED}/ingest_date=(.+)/", path) for path in self.records().inputFiles())
+        return Counter(datetime.date.fromisoformat(folder[1]) for folder in folders if folder)
 
     def batches(self) -> int:
         """How many batches have landed, by the sink's own log."""

@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
-from callsieve.sources.folders import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def day_prefix(day: datetime.date) -> str:
-    """How the names of one ingest day's files begin."""
-    return f"calls_{day.isoformat()}_"
-
-
 def _as_files(contents: DataFrame) -> DataFrame:
     return contents.select(
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -28,19 +22,26 @@ def _as_files(contents: DataFrame) -> DataFrame:
 
 
 class LandingFolder:
-    """Reads whole files. One that is not UTF-8 gets an empty body, which marks it as broken."""
+    """Reads whole files.
+
+    One that is not UTF-8 gets an empty body, which marks it as broken. Spark passes over files of
+    no length and names that begin with a dot or an underscore.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.path = str(path)
 
     def read(self, days: Iterable[datetime.date] | None = None) -> DataFrame:
         """The files of the given ingest days, or all files. Other days' files are never opened."""
-        pattern = "*" if days is None else "{" + ",".join(map(day_prefix, days)) + "}*"
-        if pattern == "{}*":
+        prefixes = [""] if days is None else [f"calls_{day.isoformat()}_" for day in days]
+        if not prefixes:
             return self.spark.createDataFrame([], schemas.LANDING_FILE)
-        return _as_files(self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.folder.path))
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(prefixes)}}}*")
+        return _as_files(reader.load(self.path))
 
     def read_stream(self) -> DataFrame:
         """Follow the folder. Files must appear whole, by rename or upload, and then not change."""
-        return _as_files(self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(self.folder.path))
+        # By default Spark would ignore a restored file that is a week older than the newest.
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "36500d")
+        return _as_files(reader.load(self.path))

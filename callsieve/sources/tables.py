@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,6 +47,8 @@ class Commits:
     @contextmanager
     def publish(self, kind: str, token: str | None = None) -> Iterator[Folder]:
         """Lend a hidden folder and, if the block succeeds, publish it as the next commit."""
+        if token is not None and not re.fullmatch(r"[\w.-]+", token):
+            raise ValueError(f"a token becomes part of a folder name, which {token!r} cannot")
         staged = self.folder.child(f"_staged-{uuid.uuid4().hex}")
         yield staged
         names = self.names()
@@ -79,9 +82,9 @@ class Table:
         return self._scan(self._live()).drop("commit")
 
     def read_stream(self, schema: StructType | str) -> DataFrame:
-        """Follow an unpartitioned table that is only appended to."""
+        """Follow the appends to an unpartitioned table. A compaction does not deliver them again."""
         self.commits.folder.create()
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/commit=*")
+        return self.spark.readStream.schema(schema).parquet(f"{self.path}/commit=*-append-*")
 
     def compact(self) -> None:
         """Fold all commits into one. Older commit folders may then be expired by the storage."""
@@ -94,7 +97,7 @@ class Table:
         replacements = [place for place, name in enumerate(names) if _kind_of(name) == "replace"]
         return names[max(replacements, default=0) :]
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, empty_partitions: Iterable = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, token: str | None, **notes) -> None:
         if self.commits.has(token):
             return
         with self.commits.publish(kind, token) as staged:
@@ -103,9 +106,8 @@ class Table:
                 rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(staged.path)
             else:
                 rows.write.parquet(staged.path)
-            for value in empty_partitions:
-                staged.child(f"{self.partition_by}={value}").create()
-            staged.write_text(_DESCRIPTION_FILE, json.dumps({**self._layout(), "schema": rows.schema.jsonValue()}))
+            description = {"layout": self._layout(), "schema": rows.schema.jsonValue(), **notes}
+            staged.write_text(_DESCRIPTION_FILE, json.dumps(description))
 
     def _layout(self) -> dict:
         return {"kind": "plain", "partition_by": self.partition_by}
@@ -113,10 +115,11 @@ class Table:
     def _description(self, commit: str) -> dict:
         return json.loads(self.commits.folder.read_text(f"{commit}/{_DESCRIPTION_FILE}"))
 
-    def _scan(self, commits: list[str], folders: list[str] | None = None) -> DataFrame:
-        declared = StructType.fromJson(self._description(commits[-1])["schema"])
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some commits, or partitions of commits, given oldest first, with the ``commit`` they are in."""
+        declared = StructType.fromJson(self._description(folders[-1].split("/")[0])["schema"])
         schema = StructType([*declared, StructField("commit", StringType())])
-        paths = [f"{self.path}/{folder}" for folder in folders or commits]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 
@@ -158,10 +161,10 @@ class KeyedTable(Table):
             return self._scan(commits).where("withdrawn IS NULL").drop("commit", "withdrawn")
         return self.newest(self.versions())
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, empty_partitions: Iterable = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, token: str | None, **notes) -> None:
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(None).cast("boolean"))
-        super()._write(rows, kind, token, empty_partitions)
+        super()._write(rows, kind, token, **notes)
 
     def _layout(self) -> dict:
         return {"kind": "keyed", "partition_by": self.partition_by, "key": self.key}
@@ -173,34 +176,46 @@ class DailyTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, partition_by="ingest_date")
 
-    def write_days(self, rows: DataFrame, days: Iterable[datetime.date] = ()) -> None:
-        """Add or replace every day that occurs in ``rows``, and ``days`` even if they have no row."""
-        self._write(rows, "append", None, days)
+    def write_days(self, rows: DataFrame, file_counts: Mapping[datetime.date, int] | None = None) -> None:
+        """Add or replace every day that occurs in ``rows`` or in ``file_counts``, which may thus empty a day.
 
-    def days(self) -> set[datetime.date]:
-        """The days written so far, told from the folder names alone."""
-        return set(self._day_folders(self._live())) if self.exists() else set()
+        ``file_counts`` notes from how many source files each day was built.
+        """
+        self._write_days(rows, "append", file_counts or {})
+
+    def file_counts(self) -> dict[datetime.date, int]:
+        """What ``write_days`` last noted for each day."""
+        commits = self._live() if self.exists() else []
+        return {day: count for commit in commits for day, count in self._file_counts_of(commit).items()}
 
     def read(self) -> DataFrame:
         commits = self._live()
-        return self._scan(commits, list(self._day_folders(commits).values())).drop("commit")
+        written = self.commits.folder.find("commit=*/ingest_date=*")
+        newest = {}
+        for commit in commits:
+            newest |= dict.fromkeys(map(str, self._file_counts_of(commit)))
+            newest |= {folder.rpartition("=")[2]: folder for folder in written if folder.startswith(f"{commit}/")}
+        # If no day has rows, neither has the last commit, which still supplies the schema.
+        return self._scan(sorted(filter(None, newest.values())) or commits[-1:]).drop("commit")
 
     def compact(self) -> None:
-        self._write(self.read(), "replace", None, self.days())
+        self._write_days(self.read(), "replace", self.file_counts())
+
+    def _write_days(self, rows: DataFrame, kind: str, file_counts: Mapping[datetime.date, int]) -> None:
+        self._write(rows, kind, None, file_counts={str(day): count for day, count in file_counts.items()})
+
+    def _file_counts_of(self, commit: str) -> dict[datetime.date, int]:
+        noted = self._description(commit).get("file_counts", {})
+        return {datetime.date.fromisoformat(day): count for day, count in noted.items()}
 
     def _layout(self) -> dict:
         return {"kind": "daily"}
 
-    def _day_folders(self, commits: list[str]) -> dict[datetime.date, str]:
-        folders = (folder for folder in self.commits.folder.find("commit=*/ingest_date=*") if folder >= commits[0])
-        return {datetime.date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
-
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table that has been written at ``path``, as the kind of table that wrote it."""
     table = Table(spark, path)
-    layout = table._description(table._live()[-1])
-    del layout["schema"]
+    layout = table._description(table._live()[-1])["layout"]
     return {"plain": Table, "keyed": KeyedTable, "daily": DailyTable}[layout.pop("kind")](spark, path, **layout)
 
 

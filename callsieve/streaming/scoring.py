@@ -9,7 +9,7 @@ import datetime
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.jobs.merging import FlaggedCalls
@@ -83,16 +83,17 @@ class DailyModels:
     ``training`` returns the current stored table of labelled, complete calls with ``labelled_at``.
     """
 
-    def __init__(self, training: Callable[[], DataFrame], path: str):
+    def __init__(self, spark: SparkSession, training: Callable[[], DataFrame], path: str):
+        self.spark = spark
         self.training = training
         self.path = path
 
     def for_day(self, day: datetime.date) -> KnnModel:
         """Load the day's model, fitting and saving it first if it is asked for the first time."""
-        usable, path = self.training(), f"{self.path}/{day.isoformat()}"
-        if not saved_versions(usable.sparkSession, path):
-            KnnModel.fit_stored(usable.where(F.col("labelled_at").cast("date") < day)).save(path)
-        return KnnModel.load(usable.sparkSession, path)
+        path = f"{self.path}/{day.isoformat()}"
+        if not saved_versions(self.spark, path):
+            KnnModel.fit_stored(self.training().where(F.col("labelled_at").cast("date") < day)).save(path)
+        return KnnModel.load(self.spark, path)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``model_date``, the day on which a call was ingested, and that day's ``scam_flag``."""

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date
 
 import pytest
@@ -96,11 +97,12 @@ def test_a_load_stopped_between_its_writes_doubles_nothing(spark, folder, tmp_pa
     assert (calls.read().count(), quarantine.read().count()) == (3, 2)
 
 
-def test_reload_takes_in_a_file_that_came_after_the_load(spark, folder, tmp_path):
+def test_a_day_is_loaded_again_when_a_file_comes_after_its_load(spark, folder, tmp_path):
     calls, quarantine = DailyTable(spark, tmp_path / "calls"), DailyTable(spark, tmp_path / "quarantine")
     load_days(LandingFolder(spark, folder).read(), calls, quarantine)
     (folder / "calls_2024-10-16_23-59-50").write_text(json.dumps([call("d", NOON + 100)]))
-    load_days(LandingFolder(spark, folder).read(), calls, quarantine, [SECOND], reload=True)
+    assert load_days(LandingFolder(spark, folder).read(), calls, quarantine) == [SECOND]
+    assert load_days(LandingFolder(spark, folder).read(), calls, quarantine, [FIRST], reload=True) == [FIRST]
     assert by_id(calls.read(), "is_repeated") == {"a": "no", "b": "yes", "c": "yes", "d": "no"}
 
 
@@ -123,6 +125,7 @@ def test_stream_picks_up_each_real_file_once(spark, folder, tmp_path):
 
     catch_up()
     (folder / "calls_2024-10-14_late").write_text(json.dumps([call("d")]))
+    os.utime(folder / "calls_2024-10-14_late", (NOON, NOON))
     catch_up()
     catch_up()
     assert by_id(landed.records(), "element_no") == {"a": 1, "b": 3, "c": 1, "d": 1}

@@ -74,7 +74,7 @@ def test_lookup_broadcasts_only_what_it_has_measured(spark, configure, monkeypat
 def test_salted_join_spreads_identical_rows_and_keeps_the_result(spark, configure, many_partitions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(0, 900_000, 1, 64).selectExpr("if(id % 3 = 0, 0, nullif(id % 9000, 1)) AS key")
-    joined = joins.salted_join(rows, spark.range(8000).selectExpr("id AS key", "id + 1 AS answer"), ["key"])
+    joined = joins.salted_join(rows, spark.range(8000).selectExpr("int(id) AS key", "id + 1 AS answer"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("answer")).collect()
     assert max(row[1] for row in per_task) < 900_000 / 5
     expected = rows.agg(F.count("*"), F.sum(F.when(F.col("key") < 8000, F.col("key") + 1))).first()

@@ -101,12 +101,13 @@ def test_seen_ids_survive_a_crash(spark, tmp_path, monkeypatch):
     assert by_id(calls.read(), "call_duration") == {"a": 1, "b": 4}
 
 
-def test_a_replayed_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
+def test_neither_a_replayed_batch_nor_a_compaction_counts_a_call_twice(spark, tmp_path, monkeypatch):
     feed, totals = Feed(spark, tmp_path / "inbox"), KeyedTable(spark, tmp_path / "totals", monitors.CALLER_KEY)
     feed.send(delivery("a", NOON + 10), delivery("b", NOON + 10))
     crash_after_next_write(totals, monkeypatch)
     with pytest.raises(StreamingQueryException):
         monitors.total_callers(feed.stream(), totals, tmp_path).catch_up()
+    Table(spark, tmp_path / "first_deliveries").compact()
     feed.send(delivery("z", NOON, ingested=NOON + 9), delivery("a", NOON + 99, ingested=NOON + 9))
     monitors.total_callers(feed.stream(), totals, tmp_path).catch_up()
     assert_same_rows(totals.read().collect(), [("415-555-0100", 3, 180, 0, "b", NOON + 10)])
@@ -157,6 +158,10 @@ def test_a_running_ingest_lands_by_day_and_feeds_the_daily_load(spark, tmp_path)
     assert load_landed_days(landed, calls) == [today + datetime.timedelta(days=1)]
     assert_same_rows(calls.read().select("call_id", "is_repeated").collect(), [("a", "no"), ("a", "yes"), ("b", "no")])
 
+    topic.table.append(frame(spark, [message(6, call("c"))], schemas.MESSAGE))
+    ingest_messages(topic.read_stream(), landed, str(tmp_path / "checkpoint")).catch_up()
+    assert load_landed_days(landed, calls) == [today] and calls.read().count() == 4
+
 
 def test_a_stream_of_calls_is_published_across_a_restart(spark, tmp_path):
     feed, topic = Feed(spark, tmp_path / "inbox"), FolderTopic(spark, tmp_path / "topic")

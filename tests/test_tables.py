@@ -61,11 +61,13 @@ def test_daily_table_replaces_whole_days(spark, tmp_path):
     monday, tuesday, wednesday = (date(2024, 10, day) for day in (14, 15, 16))
     table, schema = DailyTable(spark, tmp_path), "ingest_date date, value int"
     table.write_days(frame(spark, [(monday, 1), (monday, 2), (tuesday, 3), (wednesday, 4)], schema))
-    table.write_days(frame(spark, [(monday, 5)], schema), days=[tuesday])
+    table.write_days(frame(spark, [(monday, 5)], schema), {monday: 2, tuesday: 1})
     for _ in range(2):
         assert contents(open_table(spark, tmp_path)) == [(monday, 5), (wednesday, 4)]
-        assert table.days() == {monday, tuesday, wednesday}
+        assert table.file_counts() == {monday: 2, tuesday: 1}
         table.compact()
+    table.write_days(frame(spark, [], schema), {monday: 3, wednesday: 1})
+    assert contents(table) == []
 
 
 def test_connector_table_appends_through_any_format(spark, tmp_path):
