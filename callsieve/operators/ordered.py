@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsieve.sources.folders import count_files
 from callsieve.sources.scratch import materialize
 
 
@@ -23,6 +24,11 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.drop("origin").withColumn("range_id", F.spark_partition_id()))
 
 
+def _one_task_per_range(rows: DataFrame, ranged: DataFrame) -> DataFrame:
+    """Shuffle by range number; hashing would pile several ranges onto some tasks. Each range is one file."""
+    return rows.repartitionById(max(count_files(ranged), 1), "range_id")
+
+
 def with_running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to and including this one in ``order``."""
     ranged = _in_ranges(rows.withColumn(name, value), order)
@@ -35,7 +41,8 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: Column, nam
     )
     so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.withColumn(name, F.sum(name).over(so_far))
+        _one_task_per_range(ranged, ranged)
+        .withColumn(name, F.sum(name).over(so_far))
         .join(F.broadcast(carried), "range_id")
         .withColumn(name, F.col(name) + F.col("carried"))
         .drop("range_id", "carried")
@@ -62,7 +69,7 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], col
     )
     in_order = Window.partitionBy("range_id", *key).orderBy(*order)
     return (
-        ranged.unionByName(lent, allowMissingColumns=True)
+        _one_task_per_range(ranged.unionByName(lent, allowMissingColumns=True), ranged)
         .withColumn("previous", F.lag(F.struct(*columns)).over(in_order))
         .where(F.col("lent").isNull())
         .drop("range_id", "lent")

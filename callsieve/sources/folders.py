@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:

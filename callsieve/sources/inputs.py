@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
+from callsieve.sources.folders import count_files
 
 # Orders the rows of one call and start second: by arrival, then copies by their place in storage.
 DELIVERY_ORDER = ("ingested_at", "position")
@@ -17,7 +18,7 @@ def spread(rows: DataFrame, unique_key: Column | str, in_order: bool = False) ->
 
     A Parquet file with one row group is read by one task. Larger inputs are left as they are.
     """
-    if rows.isStreaming or not 0 < len(rows._jdf.inputFiles()) <= _FEW_FILES:
+    if rows.isStreaming or not 0 < count_files(rows) <= _FEW_FILES:
         return rows
     repartition = rows.repartitionByRange if in_order else rows.repartition
     return repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)

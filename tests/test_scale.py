@@ -1,6 +1,7 @@
 """What makes the jobs hold up on large, skewed tables: results across many partitions, and the shape of the plans."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ def test_results_hold_when_callers_are_cut_across_ranges(spark, many_partitions,
 
 def test_identical_rows_are_spread_over_ranges_and_still_numbered(spark, many_partitions):
     rows = spark.range(0, 24_000, 1, 16).selectExpr("if(id % 3 = 0, 'copy', string(id)) AS call_id")
-    sizes = [row["count"] for row in ordered._in_ranges(rows, ["call_id"]).groupBy("range_id").count().collect()]
-    assert max(sizes) < 24_000 / 5
-    numbered = sorted(ordered.with_row_index(rows, ["call_id"]).select("row_index", "call_id").collect())
+    indexed = ordered.with_row_index(rows, ["call_id"])
+    numbered = sorted(indexed.select("row_index", "call_id", F.spark_partition_id().alias("task")).collect())
+    assert max(Counter(row.task for row in numbered).values()) < 24_000 / 5
     assert [row.row_index for row in numbered] == list(range(1, 24_001))
     assert [row.call_id for row in numbered] == sorted(row.call_id for row in numbered)
 
