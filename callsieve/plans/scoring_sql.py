@@ -58,12 +58,16 @@ KNN_WITH_AREA_CODE = "SELECT call_id, scam_votes, scam_flag FROM " + with_neighb
 KNN_WITH_LOCATION = f"""
 SELECT call_id, scam_votes, scam_flag FROM {with_neighbours(NEW_CALLS, TRAINING_CALLS, by_town=True)}"""
 
+# The deviations are computed once: a second parallel sum could differ in its last digit and move the edge.
 NEIGHBOURHOOD_SCAM_RATE = f"""
-WITH training AS MATERIALIZED (SELECT * FROM {TRAINING_CALLS})
-SELECT q.call_id, count(*) AS n_neighbours, avg(t.scam_flag) AS scam_rate
-FROM (SELECT *, nearest[5].d AS radius FROM {with_neighbours(NEW_CALLS, "training")}) q, training t,
-    (SELECT {deviations()} FROM training) s
-WHERE {squared_distance()} <= radius GROUP BY ALL"""
+WITH training AS MATERIALIZED (SELECT * FROM {TRAINING_CALLS}),
+scale AS MATERIALIZED (SELECT {deviations()} FROM training),
+pairs AS NOT MATERIALIZED (
+    SELECT q.call_id, t.scam_flag, {squared_distance()} AS d
+    FROM (SELECT * FROM {NEW_CALLS} WHERE {COMPLETE}) q, training t, scale s)
+SELECT call_id, count(*) AS n_neighbours, avg(scam_flag) AS scam_rate
+FROM pairs JOIN (SELECT call_id, min(d, 5)[5] AS radius FROM pairs GROUP BY call_id) USING (call_id)
+WHERE d <= radius GROUP BY ALL"""
 
 MOST_UNUSUAL_CALLS = f"""
 SELECT CAST(row_number() OVER (ORDER BY nearest[6].d DESC, call_id) AS INTEGER) AS outlier_rank,
