@@ -16,7 +16,7 @@ from callsieve.plans.catalog import all_queries
 from callsieve.session import build_session
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.landing import LandingFolder
-from callsieve.sources.tables import DailyTable, KeyedTable, Table, open_table
+from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, open_table
 from callsieve.sources.topics import open_topic
 from callsieve.streaming import ingest, monitors
 from callsieve.streaming.runner import DEFAULT_INTERVAL, StreamJob
@@ -46,6 +46,7 @@ _OPTIONS = {
     "predictions": {"help": "predictions table"},
     "views": {"help": "table that the dashboard reads"},
     "table": {"help": "folder of the table"},
+    "to": {"help": "connector://<format>?<option>=<value>&..., or the folder of a table"},
     "measure": {"help": "what to keep track of", "choices": list(_MONITORS)},
     "home": {"help": "folder for the job's own tables and checkpoints"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
@@ -63,6 +64,20 @@ def _deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERY).parquet(path)
 
 
+def _labels(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.schema(schemas.LABEL).parquet(path) if path else None
+
+
+def _source(spark: SparkSession, address: str) -> Table | ConnectorTable:
+    is_connector = address.startswith(ConnectorTable.SCHEME)
+    return ConnectorTable.at(spark, address) if is_connector else open_table(spark, address)
+
+
+def _target(spark: SparkSession, address: str) -> Table | ConnectorTable:
+    is_connector = address.startswith(ConnectorTable.SCHEME)
+    return ConnectorTable.at(spark, address) if is_connector else Table(spark, address)
+
+
 def _run(job: StreamJob, interval: str, once: bool) -> None:
     if once:
         job.catch_up()
@@ -140,13 +155,17 @@ def merge(spark, deliveries, calls) -> None:
 
 def train(spark, calls, model, labels=None, k=DEFAULT_K) -> None:
     """Fit and save the classifier, and show its report on the training rows."""
-    verdicts = spark.read.schema(schemas.LABEL).parquet(labels) if labels else None
-    scoring.train_and_report(open_table(spark, calls), model, verdicts, k).show()
+    scoring.train_and_report(_source(spark, calls), model, _labels(spark, labels), k).show()
+
+
+def evaluate(spark, calls, labels=None, k=DEFAULT_K) -> None:
+    """Fit on 80% of the calls and show the report on the other 20%."""
+    scoring.report_on_holdout(_source(spark, calls), _labels(spark, labels), k).show()
 
 
 def score(spark, calls, model, predictions) -> None:
     """Predict every row of the calls table and append to the predictions table."""
-    scoring.score(open_table(spark, calls), model, Table(spark, predictions))
+    scoring.score(_source(spark, calls), model, _target(spark, predictions))
 
 
 def score_new(spark, deliveries, model, predictions) -> None:
@@ -188,12 +207,17 @@ def chain(spark, topic, home) -> None:
 
 def dashboard(spark, predictions, views) -> None:
     """Refresh the dashboard's views from the predictions table."""
-    scoring.refresh_dashboard(open_table(spark, predictions), Table(spark, views))
+    scoring.refresh_dashboard(_source(spark, predictions), Table(spark, views))
 
 
 def show(spark, table, rows=20) -> None:
     """Show some rows of a table."""
-    open_table(spark, table).read().show(rows)
+    _source(spark, table).read().show(rows)
+
+
+def export(spark, table, to) -> None:
+    """Append the current rows of a table to another, such as one in a warehouse."""
+    _target(spark, to).append(_source(spark, table).read())
 
 
 def compact_table(spark, table) -> None:
@@ -214,6 +238,7 @@ _COMMANDS: tuple[Callable, ...] = (
     enrich,
     merge,
     train,
+    evaluate,
     score,
     score_new,
     rescore,
@@ -223,6 +248,7 @@ _COMMANDS: tuple[Callable, ...] = (
     chain,
     dashboard,
     show,
+    export,
     compact_table,
 )
 

@@ -34,6 +34,7 @@ class Chain:
         self.predictions = Table(spark, f"{home}/predictions")
 
     def run(self) -> None:
+        """Run every stage that is not up to date with what has landed."""
         self.ingest()
         token = f"landed.{self.landing.batches()}"
         for stage, output in ((self.enrich, self.calls), (self.train, self.report), (self.score, self.predictions)):
@@ -42,15 +43,19 @@ class Chain:
                     stage(token)
 
     def ingest(self) -> None:
+        """Land the messages that have come since the last run, and quarantine those without an identified call."""
         ingest_messages(self.topic.read_stream(), self.landing, f"{self.home}/checkpoint", require_id=True).catch_up()
 
     def enrich(self, token: str) -> None:
+        """Rebuild the calls table from everything landed, so that repeats are seen across days."""
         enriched = enrich(self.landing.records(), ["message_id"], rules=self.rules)
         self.calls.replace(enriched.select("message_id", *ENRICHED_COLUMNS), token)
 
     def train(self, token: str) -> None:
+        """Fit and save a model on drawn labels, and store its report."""
         self.report.replace(train_and_report(self.calls, self.model_path, token=token), token)
 
     def score(self, token: str) -> None:
+        """Rebuild the predictions table with the newest model."""
         scored = with_predictions(self.calls.read(), KnnModel.load(self.spark, self.model_path))
         self.predictions.replace(scored.select("message_id", *PREDICTION_COLUMNS), token)

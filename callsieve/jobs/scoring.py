@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.models.evaluation import evaluate
+from callsieve.models.evaluation import evaluate, evaluate_holdout
 from callsieve.models.knn import DEFAULT_K, KnnModel
 from callsieve.operators.features import complete, encode_flags
 from callsieve.operators.joins import salted_join
@@ -19,6 +19,12 @@ def training_rows(labelled: DataFrame) -> DataFrame:
     return complete(encode_flags(labelled), [*FEATURES, "scam_flag"]).select("call_id", *FEATURES, "scam_flag")
 
 
+def _usable_rows(calls: Table | ConnectorTable, labels: DataFrame | None) -> DataFrame:
+    # The table may hold any number of copies of one call, so the join with the labels is salted.
+    labelled = draw_labels(calls.read()) if labels is None else salted_join(calls.read(), labels, ["call_id"], "inner")
+    return materialize(training_rows(labelled))
+
+
 def train(
     calls: Table | ConnectorTable,
     model_path: str,
@@ -30,9 +36,7 @@ def train(
 
     Without ``labels``, synthetic ones are drawn.
     """
-    # The table may hold any number of copies of one call, so the join with the labels is salted.
-    labelled = draw_labels(calls.read()) if labels is None else salted_join(calls.read(), labels, ["call_id"], "inner")
-    usable = materialize(training_rows(labelled))
+    usable = _usable_rows(calls, labels)
     KnnModel.fit_stored(usable, k=k).save(model_path, token)
     return usable
 
@@ -46,19 +50,27 @@ def train_and_report(
 ) -> DataFrame:
     """``train``, and return the saved model's classification report on its own training rows.
 
-    Every row can vote for itself, so this report flatters the model; ``evaluate_holdout`` does not.
+    Every row can vote for itself, so this report flatters the model; ``report_on_holdout`` does not.
     """
     usable = train(calls, model_path, labels, k, token)
     return evaluate(KnnModel.load(calls.spark, model_path), usable)
 
 
+def report_on_holdout(calls: Table | ConnectorTable, labels: DataFrame | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """The classification report on a fifth of the calls, by a model of the others. Nothing is saved."""
+    return evaluate_holdout(_usable_rows(calls, labels), k=k)
+
+
 def with_predictions(calls: DataFrame, model: KnnModel) -> DataFrame:
     """Add the predicted ``scam_flag`` to stored, enriched calls; null without a duration or start."""
     return model.predict(encode_flags(calls)).select(*calls.columns, "scam_flag")
 
 
 def score(calls: Table | ConnectorTable, model_path: str, predictions: Table | ConnectorTable) -> None:
-    """Predict every row of the calls table with the newest saved model and append the results."""
+    """Predict every row of the calls table with the newest saved model and append the results.
+
+    Every completed run appends all rows again. ``merging.score_unscored`` keeps one row per call.
+    """
     model = KnnModel.load(calls.spark, model_path)
     predictions.append(with_predictions(calls.read(), model).select(*PREDICTION_COLUMNS))
 

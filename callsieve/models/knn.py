@@ -31,6 +31,7 @@ class TooFewCallsError(ValueError):
 
 
 def require_calls(scaling: Scaling, k: int) -> None:
+    """Fail unless the scaling was fitted on at least k calls."""
     if scaling.n_calls < k:
         raise TooFewCallsError(f"{k} neighbours need at least {k} training calls, but there are {scaling.n_calls}")
 
@@ -131,6 +132,7 @@ class KnnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int = -1) -> KnnModel:
+        """A saved version, counted from 0; by default the newest."""
         parameters, voters = load_model(spark, path, version)
         return cls(voters, Scaling(**parameters["scaling"]), parameters["k"])
 
@@ -163,8 +165,9 @@ class KnnModel:
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_votes`` and ``scam_flag`` to every call; null where a feature is missing.
 
-        ``calls`` is read twice, so pass a stored table.
+        Columns of those names are replaced. ``calls`` is read twice, so pass a stored table.
         """
+        calls = calls.drop("scam_votes", "scam_flag")
         return lookup(calls, self.votes(self.points_of(calls)), self.point)
 
     def explain(self, calls: DataFrame, slack: float = 1.0) -> DataFrame:

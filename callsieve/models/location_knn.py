@@ -37,6 +37,7 @@ class LocationKnnModel:
 
     @classmethod
     def fit(cls, training: DataFrame, k: int = DEFAULT_K, penalty: float = 1.0) -> LocationKnnModel:
+        """Fit on the rows that have a ``scam_flag`` and all features; ``source_location`` may be null."""
         usable = complete(_with_town_key(training), [*FEATURES, "scam_flag"])
         usable = materialize(usable.select("call_id", *FEATURES, "scam_flag", "town_key"))
         scaling = Scaling.fit(usable)
@@ -48,7 +49,7 @@ class LocationKnnModel:
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_votes`` and ``scam_flag`` to every call of a stored table; null without a feature."""
         k, space = self.anywhere.k, Space(self.anywhere.scaling)
-        calls = _with_town_key(calls)
+        calls = _with_town_key(calls.drop("scam_votes", "scam_flag"))
         town_points = complete(calls).select(*_TOWN_POINT).distinct()
         points = lookup(town_points, self._nearest_anywhere(calls), FEATURES, "inner")
 

@@ -61,6 +61,8 @@ def _minimise(points: DataFrame, inputs: Sequence[str], ridge: np.ndarray, start
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """Weights for the scaled features, with the scaling they go with."""
+
     scaling: Scaling
     intercept: float
     weights: dict[str, float]
@@ -89,6 +91,7 @@ class LogisticModel:
         return F.when(has_all(self.scaling.features), 1 / (1 + F.exp(-log_odds)))
 
     def predict(self, calls: DataFrame) -> DataFrame:
+        """Add ``scam_probability``."""
         return calls.withColumn("scam_probability", self.probability())
 
     @classmethod

@@ -51,6 +51,8 @@ def _signals(overall_rate: float, own_label: Column | None = None) -> dict[str,
 
 @dataclass(frozen=True)
 class RiskModel:
+    """Every past caller's counts of calls, verdicts and scams, and a regression on them."""
+
     records: DataFrame
     overall_rate: float
     regression: LogisticModel

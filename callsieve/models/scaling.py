@@ -45,6 +45,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, calls: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
+        """Measure the calls that have all features. Only these few numbers leave the cluster."""
         return cls._of(complete(calls, features).agg(*_statistics(features)).first())
 
     @classmethod

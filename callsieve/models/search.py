@@ -68,6 +68,7 @@ class Space:
         return " + ".join([self.term(self.axis, f"{neighbour}.{self.axis}"), *lane_terms])
 
     def own_lane(self, points: DataFrame) -> DataFrame:
+        """Place each point in the lane of its own features."""
         return points.selectExpr("*", *[f"{self.position[f]} AS lane_{f}" for f in self.lane_features])
 
     def lanes_within(self, points: DataFrame, squared_radius: str) -> DataFrame:

@@ -15,10 +15,12 @@ from callsieve.sources.scratch import materialize
 
 
 def with_duration_category(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``call_duration_category``."""
     return calls.withColumn("call_duration_category", duration_category(F.col("call_duration"), rules))
 
 
 def with_area_code(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``source_area_code``."""
     return calls.withColumn("source_area_code", area_code(F.col("source_no"), rules))
 
 

@@ -60,6 +60,7 @@ class Lookup:
         self.is_small = measured.get["size"] <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """A left, inner, semi or anti join of ``rows`` with the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)

@@ -18,6 +18,7 @@ _QUANTILE_BIN = 2**16
 
 
 def ingest_date() -> Column:
+    """The UTC day on which a delivery landed."""
     return F.col("ingested_at").cast("date").alias("ingest_date")
 
 

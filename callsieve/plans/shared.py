@@ -71,6 +71,7 @@ def model_of_table(calls: Table, inputs: Inputs) -> str:
 
 
 def replay_by_time(rows: DataFrame, time: str = "ingested_at") -> Replay:
+    """A table played back in the order of one of its timestamps."""
     return Replay(rows, epoch_second(F.col(time)), scratch_path(rows.sparkSession))
 
 

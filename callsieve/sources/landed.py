@@ -41,6 +41,7 @@ class LandedMessages(_Landed):
         return self._rows(ACCEPTED, streaming).select("message_id", "received_at", "ingest_date", *CALL_FIELDS)
 
     def rejects(self) -> DataFrame:
+        """The quarantined messages with their original bytes."""
         return self._rows(REJECTED).select("message_id", "received_at", "ingest_date", "reason", "payload")
 
     def files_per_day(self) -> dict[datetime.date, int]:
@@ -62,7 +63,9 @@ class LandedFiles(_Landed):
     partition_by = ("outcome",)
 
     def records(self) -> DataFrame:
+        """The calls, each with its file and its place there."""
         return self._rows(ACCEPTED).select("ingest_date", "file_name", "element_no", *CALL_FIELDS)
 
     def rejects(self) -> DataFrame:
+        """The broken files and elements, with their text."""
         return self._rows(REJECTED).select("ingest_date", "file_name", "element_no", "reason", "text")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import json
 import re
+import urllib.parse
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -42,6 +43,7 @@ class Commits:
         return self.folder.find("commit=*")
 
     def has(self, token: str | None) -> bool:
+        """Whether a write with this token has been published."""
         return token is not None and any(name.split("-", 2)[2] == token for name in self.names())
 
     @contextmanager
@@ -69,12 +71,15 @@ class Table:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
+        """Whether anything, even an empty set of rows, has been written."""
         return bool(self.commits.names())
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add rows, all at once."""
         self._write(rows, "append", token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
+        """Supersede everything written so far, all at once."""
         self._write(rows, "replace", token)
 
     def read(self) -> DataFrame:
@@ -147,6 +152,7 @@ class KeyedTable(Table):
         return self._scan(self._live()).withColumn("version", number).drop("commit")
 
     def has_withdrawals(self) -> bool:
+        """Whether ``versions`` may hold any withdrawn row."""
         return any(_kind_of(commit) == "withdraw" for commit in self._live())
 
     def newest(self, versions: DataFrame) -> DataFrame:
@@ -226,11 +232,19 @@ class ConnectorTable:
     to the connector.
     """
 
+    SCHEME = "connector://"
+
     def __init__(self, spark: SparkSession, format: str, options: dict[str, str]):
         self.spark = spark
         self.format = format
         self.options = options
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> ConnectorTable:
+        """The table at ``connector://<format>?<option>=<value>&…``."""
+        format, _, options = address.removeprefix(cls.SCHEME).partition("?")
+        return cls(spark, format, dict(urllib.parse.parse_qsl(options)))
+
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 

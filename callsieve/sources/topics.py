@@ -32,10 +32,12 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame) -> None:
+        """Send each ``payload`` as one message without a key."""
         values = messages.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self.options, topic=self.name).save()
 
     def read(self) -> DataFrame:
+        """All messages that the broker still holds."""
         return messages_from_kafka(self.spark.read.format("kafka").options(**self.options, subscribe=self.name).load())
 
     def read_stream(self) -> DataFrame:

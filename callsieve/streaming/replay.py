@@ -22,9 +22,11 @@ class Replay:
         self._wave = F.lit(0) if first == last else F.floor((order.cast("double") - first) / (last - first) * waves)
 
     def stream(self) -> DataFrame:
+        """The inbox as a stream, for the job to read."""
         return self.inbox.read_stream(self.rows.schema)
 
     def deliver(self, wave: int) -> None:
+        """Put one wave, counted from 0, into the inbox, unless it is there already."""
         in_wave = F.least(F.coalesce(self._wave, F.lit(0)), F.lit(self.waves - 1)) == wave
         self.inbox.append(spread(self.rows.where(in_wave), self.order, in_order=True), f"wave.{wave}")
 

@@ -59,6 +59,7 @@ class StreamJob:
     queries: tuple[DataStreamWriter, ...]
 
     def then(self, other: StreamJob) -> StreamJob:
+        """This job's queries followed by the other's."""
         return StreamJob(self.spark, self.queries + other.queries)
 
     def start(self, interval: str = DEFAULT_INTERVAL, state_partitions: int | None = None) -> list[StreamingQuery]:

@@ -100,6 +100,23 @@ def test_commands_take_calls_from_the_topic_to_the_dashboard(spark, data_root, t
     assert 0 < overall.n_flagged < overall.n_scored
 
 
+def test_commands_train_and_score_through_a_connector(spark, data_root, tmp_path, capsys):
+    calls, predictions = (f"connector://orc?path={tmp_path / name}&compression=zlib" for name in ("in", "out"))
+    local, model = tmp_path / "local", tmp_path / "model"
+    for command in (
+        ["enrich", f"--deliveries={data_root / 'sf0.001' / 'raw_calls.parquet'}", f"--calls={local}"],
+        ["export", f"--table={local}", f"--to={calls}"],
+        ["evaluate", f"--calls={calls}", "--k=3"],
+        ["train", f"--calls={calls}", f"--model={model}"],
+        ["score", f"--calls={calls}", f"--model={model}", f"--predictions={predictions}"],
+    ):
+        cli.main(command, spark)
+    assert capsys.readouterr().out.count("accuracy") == 2
+    scored = spark.read.orc(str(tmp_path / "out"))
+    assert scored.dtypes == list(schemas.PREDICTION_COLUMNS.items())
+    assert scored.count() == open_table(spark, local).read().count()
+
+
 def test_watch_command_follows_a_folder_of_deliveries(spark, tmp_path):
     frame(spark, [delivery(str(i), NOON + i) for i in range(5)]).write.parquet(str(tmp_path / "deliveries"))
     paths = [f"--{name}={tmp_path / name}" for name in ("deliveries", "table", "home")]
