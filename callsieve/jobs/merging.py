@@ -28,8 +28,8 @@ class FlaggedCalls(KeyedTable):
         self.rules = rules
 
     def stored_rows(self, calls: DataFrame) -> DataFrame:
-        """The stored rows with the ids of ``calls``."""
-        return materialize(self.newest(lookup(self.versions(), calls.select("call_id"), ["call_id"], "left_semi")))
+        """The stored rows with the ids of ``calls``. If those are few, the table is only scanned, not shuffled."""
+        return self.newest(lookup(self.versions(), calls.select("call_id"), ["call_id"], "left_semi"))
 
     def changes(self, arrivals: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
         """The rows to upsert, each with its ``action``, so that all flags hold once ``arrivals`` are in.
@@ -66,7 +66,7 @@ class FlaggedCalls(KeyedTable):
 
 def _unseen_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
     calls = describe_calls(with_start_second(first_deliveries(deliveries)), table.rules)
-    return materialize(missing_from(calls, table.read())) if table.exists() else calls
+    return materialize(missing_from(calls, table.stored_rows(calls))) if table.exists() else calls
 
 
 def merge_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:

@@ -95,12 +95,11 @@ class CallClusters:
         if not self.means:
             return F.lit(None).cast("int")
         units = {f: deviation for f, deviation in self.scaling.deviations.items() if deviation}
-
-        def option(number: int, mean: Mean) -> str:
-            distance = " + ".join(f"pow(({f} - {mean[f]!r}D) / {unit!r}D, 2)" for f, unit in units.items())
-            return f"struct({distance or 0} AS distance, {number} AS cluster)"
-
-        return F.expr(f"array_min(array({', '.join(option(*pair) for pair in enumerate(self.means))})).cluster")
+        distance = " + ".join(f"pow(({f} - mean.{f}) / {unit!r}D, 2)" for f, unit in units.items()) or "0"
+        # As one array the means are data, so the steps of a fit share their generated code.
+        means = ", ".join(f"struct({', '.join(f'{mean[f]!r}D AS {f}' for f in mean)})" for mean in self.means)
+        options = f"transform(array({means}), (mean, number) -> struct({distance} AS distance, number))"
+        return F.expr(f"array_min({options}).number")
 
     def assign(self, calls: DataFrame) -> DataFrame:
         """The complete calls with their ``cluster``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.calls import yes_no
 from callsieve.functions.times import whole_second
-from callsieve.operators.joins import lookup
+from callsieve.operators.joins import Lookup, lookup
 from callsieve.schemas import CALL_FIELDS
 
 
@@ -72,3 +72,9 @@ def conflicting_deliveries(deliveries: DataFrame) -> DataFrame:
 def missing_from(rows: DataFrame, stored: DataFrame, key: str = "call_id") -> DataFrame:
     """The rows whose ``key`` does not occur in ``stored``, which must hold each key once."""
     return rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str = "call_id") -> DataFrame:
+    """``missing_from`` for a batch with unique keys. If it is small, the table is only scanned, not shuffled."""
+    keys = Lookup(batch.select(key))
+    return missing_from(batch, keys.attach(stored, [key], "left_semi") if keys.is_small else stored, key)

@@ -36,7 +36,7 @@ def _keep_current(
         # The batch is read back through the job's own session: the stream's has adaptive execution off.
         arrivals = materialize(batch, table.spark)
         replacing = arrivals.where("replaces")
-        withdrawn = table.stored_rows(replacing) if table.exists() and not replacing.isEmpty() else None
+        withdrawn = materialize(table.stored_rows(replacing)) if table.exists() and not replacing.isEmpty() else None
         changes = table.changes(arrivals.drop("replaces"), withdrawn)
         table.upsert(finish(changes.drop("action")), token, withdrawn)
 

@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from callsieve.jobs.merging import FlaggedCalls
 from callsieve.operators import joins, ordered
 from callsieve.operators.campaigns import connected_components
+from callsieve.operators.deliveries import not_yet_stored
 from callsieve.operators.landing import files_of_days
 from callsieve.operators.messages import accepted_records, decode_messages
 from callsieve.plans import (
@@ -22,6 +24,7 @@ from callsieve.plans import (
     scoring_sql,
 )
 from callsieve.sources.inputs import Inputs
+from callsieve.sources.tables import Table
 from tests.compare import assert_matches_sql
 from tests.rows import NOON, frame, utc
 
@@ -97,6 +100,19 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, nothing_is_small, awk
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_small_batch_is_checked_against_a_table_before_any_shuffle_of_it(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, batch = (spark.range(*ids).selectExpr("id AS call_id", "0 AS start_week") for ids in ((1000,), (998, 1002)))
+    plain, keyed = Table(spark, tmp_path / "plain"), FlaggedCalls(spark, tmp_path / "keyed")
+    plain.append(stored)
+    for _ in range(2):
+        keyed.upsert(stored)
+    for result, ids in ((not_yet_stored(batch, plain.read()), [1000, 1001]), (keyed.stored_rows(batch), [998, 999])):
+        plan = final_plan(result)
+        assert sorted(row.call_id for row in result.collect()) == ids
+        assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_repeat_flag_needs_no_window_and_reads_only_its_columns(spark, awkward_dir):
     plan = final_plan(calls.repeat_flag(spark, awkward_dir))
     assert "Window" not in plan and "partial_min" in plan
