@@ -9,10 +9,10 @@ from callsieve.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
-# A key with about this many rows is worth salting. Only the busiest are: any key behind them
-# holds under a thousandth of the rows.
+# A key is worth salting if it has about this many rows and at least this share of all such rows.
+# The share proves that the hot keys are few enough to broadcast: a million at most.
 HOT_KEY_ROWS = 100_000
-_HOT_KEYS = 1000
+_HOT_KEY_SHARE = 1e-6
 _SAMPLE_SHARE = 0.01
 _SALTS = 1024
 
@@ -25,6 +25,17 @@ def never_null(text: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
 
 
+def hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
+    """The values of a long ``key`` that a sample shows to be hot, in a column ``hot_key``; None if there are none."""
+    sampled = rows.select(key.alias("hot_key")).sample(_SAMPLE_SHARE, seed=0).groupBy("hot_key").count()
+    measured = Observation()
+    busy = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    busy = materialize(busy.observe(measured, F.coalesce(F.sum("count"), F.lit(0)).alias("rows")))
+    if not measured.get["rows"]:
+        return None
+    return busy.where(F.col("count") >= measured.get["rows"] * _HOT_KEY_SHARE).select("hot_key")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti shuffle join in which no key of ``rows`` can overload a task.
 
@@ -34,14 +45,16 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     # Equal values hash alike only if they have the same type on both sides.
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
-    busiest = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot_keys = [row.key for row in busiest.collect()]
-    if not hot_keys:
+    hot = hot_keys(rows, key)
+    if hot is None:
         return rows.join(table, list(on), how)
-    is_hot = key.isin(hot_keys)
-    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    is_hot = F.col("hot_key").isNotNull()
+
+    def salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key == F.col("hot_key"), "left").withColumn("salt", value).drop("hot_key")
+
+    salted = salt(rows, F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+    repeated = salt(table, F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
@@ -56,7 +69,9 @@ class Lookup:
         lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
         row_bytes = " + ".join([f"{_VALUE_OVERHEAD * (len(answers.columns) + 1)}L", *lengths])
         measured = Observation()
-        self.table = materialize(answers.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
+        figures = F.expr(f"coalesce(sum({row_bytes}), 0) AS size"), F.expr("count(1) AS rows")
+        self.table = materialize(answers.observe(measured, *figures))
+        self.row_count = measured.get["rows"]
         self.is_small = measured.get["size"] <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

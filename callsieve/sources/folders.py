@@ -44,10 +44,13 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._files.create(self._path.suffix(f"/{name}"), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
