@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from callsieve.llm.arrays import as_binary, chunks, flat_bytes, offsets_of, ranges
 from callsieve.llm.frames import DOCUMENT_KEY, map_batches, ship_package, texts
 from callsieve.llm.tokenizer import ID_TYPE, JsonTokenizer
+from callsieve.sources.scratch import scratch_path, scratch_scope
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, control binary, data binary"
 
@@ -61,38 +62,51 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Tokenise every row, append ``end_id`` and write the token folder ``path``, which must not exist.
 
     A null or empty text is the end id alone. Rows without an id come first, and rows that share
-    one follow each other. Tokens of equal frequency are ranked by id. The texts are tokenised
-    twice, to count and to write, which is cheaper than storing the uncoded ids in between.
+    one follow each other. Tokens of equal frequency are ranked by id. Until the ranks are known,
+    the ids wait in scratch space as the narrowest integers that hold them.
     """
     spark = docs.sparkSession
     ship_package(spark)
     local = JsonTokenizer(tokenizer_file)
     size, tokenizer = max(local.size, end_id + 1), spark.sparkContext.broadcast(local)
+    narrow = np.min_scalar_type(size - 1)
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk in chunks(batches):
+            ids, offsets = tokenizer.value.encode_documents(chunk["text"], end_id)
+            yield {**{name: chunk[name] for name in DOCUMENT_KEY}, "ids": as_binary(ids.astype(narrow), offsets)}
+
+    def ids_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(chunk["ids"])
+        return data.view(narrow), offsets // narrow.itemsize
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(size, np.int64)
-        for chunk in chunks(batches):
-            counts += np.bincount(tokenizer.value.encode_documents(chunk["text"], end_id)[0], minlength=size)
+        for chunk in chunks(batches, "ids"):
+            counts += np.bincount(ids_of(chunk)[0], minlength=size)
         yield {"token_id": np.flatnonzero(counts), "uses": counts[counts > 0]}
 
-    counted = map_batches(texts(docs).select("text"), count, "token_id long, uses long")
-    # One row per token of the vocabulary at most.
-    uses = counted.groupBy("token_id").agg(F.sum("uses").alias("uses")).toArrow()
-    by_rank = uses.sort_by([("uses", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
-    rank_of = np.zeros(size, ID_TYPE)
-    rank_of[by_rank] = np.arange(len(by_rank))
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         written = 0
-        for chunk in chunks(batches):
-            ids, offsets = tokenizer.value.encode_documents(chunk["text"], end_id)
+        for chunk in chunks(batches, "ids"):
+            ids, offsets = ids_of(chunk)
             control, data = encode_vbyte(rank_of[ids], offsets)
             place = {"doc_id": chunk["doc_id"], "part": chunk["part"], "offset": written + offsets[:-1]}
             yield {**place, "n_tokens": np.diff(offsets), "control": control, "data": data}
             written += len(ids)
 
-    ordered = texts(docs).repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
-    map_batches(ordered.withColumn("part", F.spark_partition_id()), encode, _TOKENS).write.parquet(f"{path}/tokens")
+    with scratch_scope(spark):
+        tokenised, waiting = map_batches(texts(docs), tokenise, "doc_id long, version int, ids binary"), scratch_path(spark)
+        tokenised.write.parquet(waiting, compression="zstd")
+        stored = spark.read.schema(tokenised.schema).parquet(waiting)
+        # One row per token of the vocabulary at most.
+        uses = map_batches(stored.select("ids"), count, "token_id long, uses long").groupBy("token_id").sum("uses")
+        by_rank = uses.toArrow().sort_by([("sum(uses)", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
+        rank_of = np.zeros(size, ID_TYPE)
+        rank_of[by_rank] = np.arange(len(by_rank))
+        ordered = stored.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
+        coded = map_batches(ordered.withColumn("part", F.spark_partition_id()), encode, _TOKENS)
+        coded.write.parquet(f"{path}/tokens", compression="zstd")
     ranks = pa.table({"rank": np.arange(len(by_rank)), "token_id": by_rank})
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{path}/ranks")
     # One row per shuffle partition.

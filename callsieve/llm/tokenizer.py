@@ -1,8 +1,8 @@
 """Byte-level BPE tokenisers, and the cache that makes them fast on a corpus.
 
 The split pattern of these tokenisers always begins a new match at an ASCII white-space character
-that is followed by a visible one. Texts can therefore be cut there into segments, roughly words,
-and each distinct segment be encoded once.
+that is followed by a visible one, and at a comma or full stop after a letter. Texts can therefore be
+cut there into segments, roughly words, and each distinct segment be encoded once.
 """
 
 import json
@@ -13,18 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from callsieve.llm.arrays import as_binary, as_python, flat_bytes, offsets_of, slices
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_SEGMENTS = 700_000
+_CACHED_SEGMENTS = 600_000
 _CALL_BYTES = 2**14
 
 # First bytes of the UTF-8 characters that may be white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _IS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,12 +35,14 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def _segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks the bytes before which a text may be cut, whatever stands to their left."""
+    """Marks the bytes before which the texts, or all of them strung together, may be cut."""
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
     starts[spaces[_IS_VISIBLE[data[spaces + 1]]]] = True
     # The byte after a text's last one belongs to another text.
     starts[offsets[offsets > 0] - 1] = False
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts[stops[_IS_LETTER[data[stops]]] + 1] = True
     return starts
 
 
@@ -62,9 +66,11 @@ class SegmentEncoder(ABC):
         distinct = as_python(encoded.dictionary)
         if len(self._known) > _CACHED_SEGMENTS:
             self._known.clear()
-        new = [segment for segment in distinct if segment not in self._known]
-        self._known.update(zip(new, self.encode_segments(new)))
-        answers = pa.array([self._known[segment] for segment in distinct], pa.large_binary())
+        answers = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        new = as_python(encoded.dictionary.filter(answers.is_null()))
+        found = self.encode_segments(new)
+        self._known.update(zip(new, found))
+        answers = pc.replace_with_mask(answers, answers.is_null(), pa.array(found, pa.large_binary()))
         ids, id_offsets = flat_bytes(answers.take(encoded.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
