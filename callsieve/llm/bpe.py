@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import as_lists, chunks, flat_bytes, flat_values, slices
-from callsieve.llm.frames import map_batches, ship_package, texts
+from callsieve.llm.frames import map_batches, prepare_workers, texts
 from callsieve.llm.tokenizer import SegmentEncoder
 
 # The split pattern that the rank files were trained with.
@@ -176,7 +176,7 @@ def _decode(bpe: BpeTransducer, ids: np.ndarray, offsets: np.ndarray) -> list[st
 
 
 def _shared(rows: DataFrame, ranks_file: str) -> Broadcast:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(BpeTransducer(ranks_file))
 
 

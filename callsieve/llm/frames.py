@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callsieve.llm.arrays import CHUNK_BYTES
 from callsieve.sources.folders import Folder
 from callsieve.sources.scratch import scratch_path
 
 # Findings about places in a text are joined back on both, so rows that share an id but not a text get their own.
 DOCUMENT_KEY = ("doc_id", "version")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to: set[str] = set()
 
 
@@ -47,8 +50,13 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, and keep their batches of texts small.
+
+    A batch size that the session names is respected.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     # A package that was itself imported from an archive has been shipped by whoever submitted it.
     if context.applicationId in _shipped_to or not package.is_dir():
@@ -68,7 +76,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields dicts of equally long numpy arrays, Arrow arrays or lists."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import CHUNK_BYTES, Words, as_lists, chunks, flat_bytes, offsets_of, ranges, slices
-from callsieve.llm.frames import map_batches, ship_package, unwrapped, whole_text
+from callsieve.llm.frames import map_batches, prepare_workers, unwrapped, whole_text
 
 UNDETERMINED = "und"
 
@@ -167,7 +167,7 @@ class LanguageModel:
         chosen set. A text that is null or has no letter is ``und`` with score 0, as is every text
         if the model has learned no language. Ties go to the label that sorts first.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_PREDICTION)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import as_binary, chunks, groups, lots, offsets_of, ranges
-from callsieve.llm.frames import DOCUMENT_KEY, map_batches, ship_package, texts
+from callsieve.llm.arrays import as_binary, chunks, groups, lots, offsets_of
+from callsieve.llm.frames import DOCUMENT_KEY, map_batches, prepare_workers, texts
 from callsieve.llm.tokenizer import JsonTokenizer
 
 _PIECES = (
@@ -122,7 +122,7 @@ def pack_documents(
     """
     if step_tokens < max(tiers):
         raise ValueError("a step must hold at least one sequence of the longest tier")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(JsonTokenizer(tokenizer_file))
 
     def pack_lot(lot: pa.RecordBatch, first_id: int) -> dict:
@@ -133,7 +133,7 @@ def pack_documents(
         contexts = [length if length in tiers else max(tiers) for length in map(_length, sequences)]
         length, document, start = np.array([piece for pieces in sequences for piece in pieces]).T
         counts = np.array([len(pieces) for pieces in sequences])
-        before = offsets_of(length)
+        before, first = offsets_of(length), offsets_of(doc_tokens)[document] + start
         return {
             "doc_id": lot["doc_id"].take(document),
             "start": start,
@@ -143,7 +143,7 @@ def pack_documents(
             "offset": before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts),
             "context": np.repeat(contexts, counts),
             "step_id": first_id + np.repeat(plan_steps(sequences, contexts, step_tokens), counts),
-            "ids": as_binary(ids[ranges(offsets_of(doc_tokens)[document] + start, length)], before),
+            "ids": as_binary(np.concatenate([ids[one] for one in map(slice, first, first + length)]), before),
         }
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

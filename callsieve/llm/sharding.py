@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.llm.frames import ship_package, unwrapped
+from callsieve.llm.frames import prepare_workers, unwrapped
 from callsieve.operators.ordered import with_row_index
 from callsieve.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def _shard(hashed: Column, shards: int) -> Column:
 
 def with_shard(rows: DataFrame, shards: int, key: str = "doc_id", name: str = "shard") -> DataFrame:
     """Add the shard, from 0, without a shuffle. Rows with equal keys, null included, share their shard."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn(name, _shard(_stable_hash(F.col(key)), shards))
 
 

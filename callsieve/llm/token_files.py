@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import as_binary, chunks, flat_bytes, offsets_of, ranges
-from callsieve.llm.frames import DOCUMENT_KEY, map_batches, ship_package, texts
+from callsieve.llm.frames import DOCUMENT_KEY, map_batches, prepare_workers, texts
 from callsieve.llm.tokenizer import ID_TYPE, JsonTokenizer
 from callsieve.sources.scratch import scratch_path, scratch_scope
 
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     the ids wait in scratch space as the narrowest integers that hold them.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     local = JsonTokenizer(tokenizer_file)
     size, tokenizer = max(local.size, end_id + 1), spark.sparkContext.broadcast(local)
     narrow = np.min_scalar_type(size - 1)
