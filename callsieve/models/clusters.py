@@ -28,10 +28,13 @@ def _measures() -> list[Column]:
     def per_feature(template: str) -> str:
         return "struct(" + ", ".join(f"{template.format(f)} AS {f}" for f in FEATURES) + ")"
 
+    # A square of a 64-bit number is summed in three parts, by its 32-bit halves, so that no sum overflows.
+    high, low = "CAST(shiftright(bigint({0}), 32) AS DECIMAL(10, 0))", "CAST(bigint({0}) & 4294967295 AS DECIMAL(10, 0))"
+    parts = ", ".join(f"sum({a} * {b} * n_calls)" for a, b in ((high, high), (high, low), (low, low)))
     return [
         F.sum("n_calls").alias("n_calls"),
         F.expr(per_feature("sum(CAST({0} AS DECIMAL(38, 0)) * n_calls)")).alias("sums"),
-        F.expr(per_feature("sum(CAST({0} AS DECIMAL(38, 0)) * {0} * n_calls)")).alias("squares"),
+        F.expr(per_feature(f"array({parts})")).alias("squares"),
         F.expr(per_feature("min({0})")).alias("lowest"),
         F.expr(per_feature("max({0})")).alias("highest"),
     ]
@@ -42,7 +45,8 @@ def _mean(cluster: Row) -> Mean:
 
 
 def _variance(cluster: Row, feature: str) -> float:
-    n, summed, squared = cluster.n_calls, int(cluster.sums[feature]), int(cluster.squares[feature])
+    high, mixed, low = map(int, cluster.squares[feature])
+    n, summed, squared = cluster.n_calls, int(cluster.sums[feature]), (high << 64) + (mixed << 33) + low
     return (n * squared - summed**2) / n**2
 
 

@@ -12,7 +12,8 @@ With plenty of training data the second step visits only the point's own lane ag
 are many and sparse, a few widening visits in between tighten the bound first.
 
 Both inputs must be collapsed: distinct points, and at most k training rows per point. A lane then
-holds a few rows per distinct axis value, however many calls share them.
+holds a few rows per distinct axis value, however many calls share them. If the axis has so many
+values that a lane could overload a task, it is cut into bands, which are visited like lanes.
 """
 
 import math
@@ -30,6 +31,9 @@ _WIDENING_RADII = (0.1, 0.4)
 # Widens a radius by more than floating-point error, so that no lane on its very edge is missed.
 _EDGE = 1 + 1e-9
 
+# About the most training rows that one window is to hold.
+_BAND_ROWS = 500_000
+
 _UNBOUNDED = "double('Infinity')"
 
 
@@ -57,6 +61,7 @@ class Space:
         }
         lanes = max(math.prod(s.highest[f] - s.lowest[f] + 1 for f in self.lane_features) for s in each.values())
         self.radii = _WIDENING_RADII if lanes > _MANY_LANES else ()
+        self.axis_values = max(s.highest[self.axis] - s.lowest[self.axis] + 1 for s in each.values())
 
     def term(self, feature: str, value: str) -> str:
         """One feature's share of the squared distance. Subtracting first makes equal differences tie exactly."""
@@ -72,7 +77,7 @@ class Space:
         return points.selectExpr("*", *[f"{self.position[f]} AS lane_{f}" for f in self.lane_features])
 
     def lanes_within(self, points: DataFrame, squared_radius: str) -> DataFrame:
-        """One row per point and lane within the radius, and at least one per point."""
+        """One row per point and lane within the radius, and at least one per point, with its ``reach`` along the axis."""
         spare = f"{squared_radius} * {_EDGE!r}D"
         for f in self.lane_features:
             position, reach = self.position[f], f"sqrt(greatest({spare}, 0)) * {self.unit[f]}"
@@ -81,7 +86,16 @@ class Space:
             values = f"if({first} <= {last}, sequence({first}, {last}), array({position}))"
             points = points.selectExpr("*", f"explode({values}) AS lane_{f}")
             spare = f"{spare} - {self.term(f, f'lane_{f}')}"
-        return points
+        return points.selectExpr("*", f"sqrt(greatest({spare}, 0)) * {self.unit[self.axis]} AS reach")
+
+
+def _band_cuts(training: DataFrame, space: Space, k: int) -> list[float]:
+    """Axis values that cut the training rows into even bands; none if no lane can be longer than one."""
+    if space.axis_values * k <= _BAND_ROWS:
+        return []
+    bands = training.count() // _BAND_ROWS + 1
+    shares = [number / bands for number in range(1, bands)]
+    return sorted(set(training.approxQuantile(space.axis, shares, 0.1 / bands))) if shares else []
 
 
 class _Lanes:
@@ -89,20 +103,30 @@ class _Lanes:
 
     def __init__(self, training: DataFrame, space: Space, same: Sequence[str], k: int):
         keys = [*space.keys, *same]
+        self.cuts = _band_cuts(training, space, k)
         further = [name for name in training.columns if name not in (*keys, *space.features)]
         self.rows = training.selectExpr(
             *keys,
             *[f"{f} AS lane_{f}" for f in space.lane_features],
             f"{space.axis} AS along",
+            f"{self._band_of(space.axis)} AS band",
             f"struct({', '.join([space.axis, *further])}) AS neighbour",
         )
-        lane_columns = [*keys, *[f"lane_{f}" for f in space.lane_features]]
+        lane_columns = [*keys, *[f"lane_{f}" for f in space.lane_features], *["band"] * bool(self.cuts)]
         self.lane = f"PARTITION BY {', '.join(lane_columns)}" if lane_columns else ""
         self.space = space
         self.k = k
 
-    def _with(self, visits: DataFrame) -> DataFrame:
-        placed = visits.selectExpr("*", f"{self.space.position[self.space.axis]} AS along")
+    def _band_of(self, value: str) -> str:
+        cuts = ", ".join(f"{cut!r}D" for cut in self.cuts)
+        return f"size(filter(array({cuts}), cut -> cut <= {value}))" if cuts else "0"
+
+    def _with(self, visits: DataFrame, reach: str = "0D") -> DataFrame:
+        """The training rows, and each visit once for every band within ``reach`` along the axis."""
+        along = self.space.position[self.space.axis]
+        first, last = (self._band_of(f"{along} {sign} {reach}") for sign in "-+")
+        band = f"explode(sequence({first}, {last}))" if self.cuts else "0"
+        placed = visits.selectExpr("*", f"{along} AS along", f"{band} AS band").drop("reach")
         return placed.unionByName(self.rows, allowMissingColumns=True)
 
     def bound_in_own_lane(self, points: DataFrame, limit: str) -> DataFrame:
@@ -127,7 +151,7 @@ class _Lanes:
         before = f"count(neighbour) OVER ({self.lane} ORDER BY along, neighbour ROWS UNBOUNDED PRECEDING)"
         beside = f"ORDER BY rows_before RANGE BETWEEN {2 * self.k - 2} PRECEDING AND {self.k} FOLLOWING"
         return (
-            self._with(self.space.lanes_within(points, squared_radius))
+            self._with(self.space.lanes_within(points, squared_radius), "reach")
             .selectExpr("*", f"{before} AS rows_before")
             .selectExpr("*", f"collect_list(neighbour) OVER ({self.lane} {beside}) AS around")
             .where("neighbour IS NULL")

@@ -124,13 +124,15 @@ def measure_velocity(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     The call's own second counts in full. Each call and each destination is in view for a stretch
     of time. Adding up, per second, what comes into view and goes out of it gives all three
-    measures as running sums over little more than a day of seconds.
+    measures as running sums over little more than a day of seconds. Durations are added as
+    decimals, and ``total_duration`` is null only where it does not itself fit 64 bits.
     """
     timed = materialize(calls.dropna(subset=["source_no", "start_second"]))
     measures = ("n_calls", "n_destinations", "total_duration")
     enters, leaves, sign = F.col("enters"), F.col("leaves"), F.col("sign")
     changes = (
         _stretches_in_view(timed, rules)
+        .withColumn("total_duration", F.col("total_duration").cast("decimal(20, 0)"))
         .withColumn("day", F.explode(F.sequence(period(enters, DAY), period(leaves - 1, DAY))))
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .groupBy("source_no", "day", F.when(sign == 1, enters).otherwise(leaves).alias("start_second"))
@@ -141,6 +143,7 @@ def measure_velocity(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
     so_far = Window.partitionBy("source_no", "day").orderBy("start_second")
     levels = changes.withColumns({name: F.sum(name).over(so_far) for name in measures})
+    levels = levels.withColumn("total_duration", F.col("total_duration").try_cast("long"))
     at_starts = levels.where(F.col("call_began") & (period(F.col("start_second"), DAY) == F.col("day")))
     return salted_join(timed, at_starts, ["source_no", "start_second"], "inner").select("call_id", *measures)
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.ml.feature import StandardScaler
 
-from callsieve.models import evaluation
+from callsieve.models import evaluation, search
 from callsieve.models.density import most_isolated
 from callsieve.models.knn import KnnModel, TooFewCallsError
 from callsieve.models.location_knn import LocationKnnModel
@@ -62,11 +62,16 @@ SHAPES = {
     "one neighbour": (200, range(1, 30), range(24), FEATURES, 1),
     "area code": (300, range(1, 1200), range(24), (*FEATURES, "area_number"), 5),
     "duration alone": (100, range(1, 40), [12], FEATURES[:1], 3),
+    "many durations": (400, range(1, 10**6, 997), [2, 12], FEATURES, 5),
+    "extreme durations": (200, [*range(-(2**63), 2**63, 2**56), 2**63 - 1024], [2, 12], FEATURES, 5),
 }
+BANDED = ("many ties", "outliers", "area code", "many durations", "extreme durations")
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_neighbours_equal_brute_force(spark, shape):
+@pytest.mark.parametrize(("shape", "band_rows"), [*((shape, None) for shape in SHAPES), *((shape, 25) for shape in BANDED)])
+def test_neighbours_equal_brute_force(spark, monkeypatch, shape, band_rows):
+    if band_rows:
+        monkeypatch.setattr(search, "_BAND_ROWS", band_rows)
     size, durations, hours, features, k = SHAPES[shape]
     rng = random.Random(shape)
     training = random_points(rng, "t", size, durations, hours)
