@@ -28,14 +28,20 @@ def lateness() -> Column:
 
 
 def with_broken_rules(deliveries: DataFrame, max_lateness: int = MAX_LATENESS_SECONDS) -> DataFrame:
-    """Add ``broken_rules``, an array that is empty for a valid row. A null value breaks only ``missing_field``."""
-    missing = [F.col(name).isNull() for name in CALL_FIELDS]
+    """Add ``broken_rules``, an array that is empty for a valid row. A null value breaks only ``missing_field``.
+
+    Lateness is taken from the raw number, so a start outside the calendar, such as one in
+    milliseconds, breaks a rule. A start that is NaN counts as missing.
+    """
+    start = F.nanvl("start_time", F.lit(None))
+    late = epoch_second(F.col("ingested_at")) - F.coalesce(whole_second(start), start)
+    missing = [start.isNull(), *[F.col(name).isNull() for name in CALL_FIELDS]]
     empty = [F.col(name) == "" for name, kind in CALL_FIELDS.items() if kind == "string"]
     rules = {
         "missing_field": F.greatest(*missing, *empty),
         "bad_duration": F.col("call_duration") < 1,
-        "starts_after_ingest": lateness() < 0,
-        "too_late": lateness() > max_lateness,
+        "starts_after_ingest": late < 0,
+        "too_late": late > max_lateness,
     }
     names = [F.when(is_broken, name) for name, is_broken in rules.items()]
     return deliveries.withColumn("broken_rules", F.array_compact(F.array(*names)))
