@@ -1,25 +1,30 @@
 """The scheduled chain in one run: ingest, enrich, train, score."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callsieve.jobs.merging import FlaggedCalls
 from callsieve.jobs.scoring import train_and_report, with_predictions
-from callsieve.models.knn import KnnModel
-from callsieve.operators.enrich import enrich
+from callsieve.models.knn import KnnModel, TooFewCallsError
+from callsieve.operators.deliveries import with_start_second
+from callsieve.operators.enrich import describe_calls
 from callsieve.rules import DEFAULT_RULES, Rules
-from callsieve.schemas import ENRICHED_COLUMNS, PREDICTION_COLUMNS
+from callsieve.schemas import CALL_FIELDS, PREDICTION_COLUMNS
 from callsieve.sources.landed import LandedMessages
-from callsieve.sources.scratch import scratch_scope
-from callsieve.sources.tables import Table
+from callsieve.sources.scratch import materialize, scratch_scope
+from callsieve.sources.tables import KeyedTable, Table
 from callsieve.sources.topics import Topic
 from callsieve.streaming.ingest import ingest_messages
+from callsieve.streaming.runner import to_table
 
 
 class Chain:
     """Takes a topic's messages to predictions, keeping all its tables under the folder ``home``.
 
-    Every stage marks its output with how far the landing had come. A run therefore skips what an
-    earlier, stopped run finished, and does everything anew once more messages have landed. An
-    error in any stage ends the run.
+    A run lands and enriches only the messages that have come since the last, and writes only the
+    calls and predictions that are new or change. The model is fitted again on all calls, since a
+    late call can change the flags and labels of old ones. A run skips what an earlier, stopped run
+    finished, and an error in any stage ends it.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, home: str, rules: Rules = DEFAULT_RULES):
@@ -28,16 +33,19 @@ class Chain:
         self.home = home
         self.rules = rules
         self.landing = LandedMessages(spark, f"{home}/landing")
-        self.calls = Table(spark, f"{home}/calls")
+        self.calls = FlaggedCalls(spark, f"{home}/calls", rules, tie_breakers=["message_id"])
         self.model_path = f"{home}/model"
         self.report = Table(spark, f"{home}/report")
-        self.predictions = Table(spark, f"{home}/predictions")
+        self.predictions = KeyedTable(spark, f"{home}/predictions", ["message_id"])
 
     def run(self) -> None:
         """Run every stage that is not up to date with what has landed."""
         self.ingest()
-        token = f"landed.{self.landing.batches()}"
-        for stage, output in ((self.enrich, self.calls), (self.train, self.report), (self.score, self.predictions)):
+        self.enrich()
+        if not self.calls.exists():
+            raise TooFewCallsError("no call has landed yet")
+        token = f"calls.{self.calls.last_number()}"
+        for stage, output in ((self.train, self.report), (self.score, self.predictions)):
             if not output.commits.has(token):
                 with scratch_scope(self.spark):
                     stage(token)
@@ -46,16 +54,26 @@ class Chain:
         """Land the messages that have come since the last run, and quarantine those without an identified call."""
         ingest_messages(self.topic.read_stream(), self.landing, f"{self.home}/checkpoint", require_id=True).catch_up()
 
-    def enrich(self, token: str) -> None:
-        """Rebuild the calls table from everything landed, so that repeats are seen across days."""
-        enriched = enrich(self.landing.records(), ["message_id"], rules=self.rules)
-        self.calls.replace(enriched.select("message_id", *ENRICHED_COLUMNS), token)
+    def enrich(self) -> None:
+        """Merge the newly landed records into the calls table, correcting the flags that they upset."""
+
+        def merge(batch: DataFrame, token: str) -> None:
+            records = with_start_second(batch.select("message_id", *CALL_FIELDS))
+            arrivals = materialize(describe_calls(records, self.rules), self.spark)
+            self.calls.upsert(self.calls.changes(arrivals).drop("action"), token)
+
+        to_table(self.landing.records(streaming=True), self.calls, f"{self.home}/enrich_checkpoint", merge).catch_up()
 
     def train(self, token: str) -> None:
         """Fit and save a model on drawn labels, and store its report."""
         self.report.replace(train_and_report(self.calls, self.model_path, token=token), token)
 
     def score(self, token: str) -> None:
-        """Rebuild the predictions table with the newest model."""
+        """Write the predictions that are new, or that the newest model or a corrected flag changes."""
         scored = with_predictions(self.calls.read(), KnnModel.load(self.spark, self.model_path))
-        self.predictions.replace(scored.select("message_id", *PREDICTION_COLUMNS), token)
+        rows = scored.select("message_id", *PREDICTION_COLUMNS)
+        if self.predictions.exists():
+            judged = ["message_id", "is_repeated", "scam_flag"]
+            stored = self.predictions.read().select(F.struct(*judged).alias("stored"))
+            rows = rows.join(stored, F.struct(*judged) == F.col("stored"), "anti")
+        self.predictions.upsert(rows, token)

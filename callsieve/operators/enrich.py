@@ -59,7 +59,7 @@ def enrich(
 def flagged_calls(deliveries: DataFrame, *columns: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per call with its caller, start second, ``columns``, local hour and both flags."""
     calls = distinct_calls(deliveries, *dict.fromkeys(["source_no", "start_second", *columns]))
-    return with_local_hour(flag_repeats(calls, rules=rules), rules)
+    return with_local_hour(flag_repeats(calls, rules=rules, stored_like=with_start_second(deliveries)), rules)
 
 
 def preview(rows: DataFrame, tie_breakers: Sequence[str], count: int = 20, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -71,7 +71,7 @@ def preview(rows: DataFrame, tie_breakers: Sequence[str], count: int = 20, rules
     shown = materialize(rows.orderBy(*order).limit(count))
     # What is broadcast and numbered below is at most three rows for each of the ``count`` shown.
     nearby = with_slot(rows, rules).join(F.broadcast(affected_slots(shown, rules)), SLOT_KEY, "left_semi")
-    judged = flag_repeats(nearby, tie_breakers, rules=rules)
+    judged = flag_repeats(nearby, tie_breakers, rules=rules, stored_like=rows)
     flags = judged.join(F.broadcast(shown), order, "left_semi").select(*order, "is_repeated")
     flagged = shown.join(flags, order, "left").fillna("no", ["is_repeated"])
     return with_local_hour(flagged, rules).withColumn("row_index", F.row_number().over(Window.orderBy(*order)))

@@ -25,15 +25,19 @@ def never_null(text: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
 
 
-def hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
-    """The values of a long ``key`` that a sample shows to be hot, in a column ``hot_key``; None if there are none."""
-    sampled = rows.select(key.alias("hot_key")).sample(_SAMPLE_SHARE, seed=0).groupBy("hot_key").count()
-    measured = Observation()
+def hot_keys(rows: DataFrame, key: Column, within: Column | None = None) -> DataFrame | None:
+    """The values of a long ``key`` that a sample shows to be hot, in a column ``hot_key``; None if there are none.
+
+    With ``within``, a key is hot only if that many of its rows also agree in this column.
+    """
+    keyed = rows.select(key.alias("hot_key"), (F.lit(0) if within is None else within).alias("within"))
+    sampled = keyed.sample(_SAMPLE_SHARE, seed=0).groupBy(*keyed.columns).count()
     busy = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
-    busy = materialize(busy.observe(measured, F.coalesce(F.sum("count"), F.lit(0)).alias("rows")))
-    if not measured.get["rows"]:
+    if busy.isEmpty():
         return None
-    return busy.where(F.col("count") >= measured.get["rows"] * _HOT_KEY_SHARE).select("hot_key")
+    busy = materialize(busy)
+    all_rows = busy.agg(F.sum("count")).first()[0] or 0
+    return busy.where(F.col("count") >= all_rows * _HOT_KEY_SHARE).select("hot_key").distinct()
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

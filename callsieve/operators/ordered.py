@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.sources.folders import count_files
 from callsieve.sources.scratch import materialize
 
 
@@ -26,7 +25,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _one_task_per_range(rows: DataFrame, ranged: DataFrame) -> DataFrame:
     """Shuffle by range number; hashing would pile several ranges onto some tasks. Each range is one file."""
-    return rows.repartitionById(max(count_files(ranged), 1), "range_id")
+    return rows.repartitionById(max(len(ranged.inputFiles()), 1), "range_id")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """Repeat calls: those whose caller started another call shortly before.
 
 The obvious ``lag`` over each caller's calls puts a busy number's whole history into one task.
-Instead, time is cut into slots as long as the repeat limit. Every call but the first of its
-caller's slot is then a repeat, and the first is one if the slot before ended late enough. Both
-facts are aggregates, which Spark reduces before the shuffle, so no group of rows ever meets.
+Instead, time is cut into slots as long as the repeat limit, so that a call's predecessor lies in its
+own slot or the one before. Each call lends its start to the next slot, and one window per caller
+and slot does the rest. Callers so busy that a single slot would overload a task are judged by
+aggregates, which Spark reduces before the shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions.calls import yes_no
 from callsieve.functions.times import period
-from callsieve.operators.joins import Lookup, never_null
+from callsieve.operators.joins import Lookup, hot_keys, never_null
 from callsieve.operators.ordered import with_previous
 from callsieve.rules import DEFAULT_RULES, Rules
+from callsieve.sources.scratch import materialize
 
 # One caller's calls in one slot.
 SLOT_KEY = ["caller", "slot"]
@@ -27,7 +29,11 @@ def slot_of(second: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def flag_repeats(
-    calls: DataFrame, tie_breakers: Sequence[str] = (), scope: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+    calls: DataFrame,
+    tie_breakers: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    rules: Rules = DEFAULT_RULES,
+    stored_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``is_repeated``: yes if an earlier row of the same caller started within the repeat limit.
 
@@ -37,7 +43,38 @@ def flag_repeats(
     Args:
         tie_breakers: Columns that together identify a row. Leave out if call ids are unique.
         scope: Further columns in which a row and its predecessor must agree.
+        stored_like: Stored rows with about the same callers and starts, to be sampled for busy
+            callers in place of ``calls`` if those are costly to compute.
     """
+    caller, second = F.xxhash64("source_no"), F.col("start_second")
+    sampled = (calls if stored_like is None else stored_like).where(second.isNotNull())
+    busy = hot_keys(sampled, caller, within=slot_of(second, rules))
+    if busy is None:
+        return _flag_in_windows(calls, tie_breakers, scope, rules)
+    calls = calls if stored_like is None else materialize(calls)
+    others, of_busy = (calls.join(F.broadcast(busy), caller == F.col("hot_key"), how) for how in ("anti", "semi"))
+    flagged = _flag_in_windows(others, tie_breakers, scope, rules)
+    return flagged.unionByName(_flag_by_aggregates(of_busy, tie_breakers, scope, rules))
+
+
+def _flag_in_windows(calls: DataFrame, tie_breakers: Sequence[str], scope: Sequence[str], rules: Rules) -> DataFrame:
+    second, lent = F.col("start_second"), F.col("slots_ahead") == 1
+    # Rows without a start need no company and are scattered.
+    slot = F.coalesce(slot_of(second, rules) + F.col("slots_ahead"), F.xxhash64("call_id", *tie_breakers))
+    shared = {*scope, "source_no", "start_second"}
+    doubled = calls.withColumn("slots_ahead", F.explode(F.when(second.isNull(), F.lit([0])).otherwise(F.lit([0, 1]))))
+    rows = doubled.select(
+        *[name if name in shared else F.when(~lent, F.col(name)).alias(name) for name in calls.columns],
+        "slots_ahead",
+        slot.alias("window_slot"),
+    )
+    in_order = Window.partitionBy(*scope, "source_no", "window_slot").orderBy(second, "call_id", *tie_breakers)
+    repeated = second - F.lag(second).over(in_order) <= rules.repeat_seconds
+    return rows.withColumn("is_repeated", yes_no(repeated)).where(~lent).select(*calls.columns, "is_repeated")
+
+
+def _flag_by_aggregates(calls: DataFrame, tie_breakers: Sequence[str], scope: Sequence[str], rules: Rules) -> DataFrame:
+    """Every call but the first of its slot is a repeat, and the first is one if the slot before ended late enough."""
     second = F.col("start_second")
     identity = list(tie_breakers) or ["call_id"]
     slot = slot_of(second, rules)
@@ -58,6 +95,31 @@ def flag_repeats(
     return calls.join(openers, identity, "left").select(*calls.columns, yes_no(repeated).alias("is_repeated"))
 
 
+def flag_repeats_on_arrival(calls: DataFrame, arrival: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``is_repeated`` as it could be judged when each call came: among those with a smaller ``arrival``.
+
+    A call is a repeat if the earliest arrival among the calls it follows is before its own. That
+    minimum is taken within the call's second, and then over whole seconds, of which a slot has few.
+    Call ids must be unique.
+    """
+    second, length, came = F.col("start_second"), rules.repeat_seconds + 1, F.col("arrival")
+    keyed = calls.withColumns({"arrival": arrival, "caller": never_null(F.col("source_no"))})
+    seconds = keyed.where(second.isNotNull()).groupBy("caller", second).agg(F.min(came).alias("arrival"))
+    lent = F.col("slots_ahead") == 1
+    slot = Window.partitionBy("caller", slot_of(second, rules) + F.col("slots_ahead"))
+    # The seconds in reach are those at a lower place in the same slot and at a higher place in the slot before.
+    place = F.pmod(second, F.lit(length))
+    below, above = (slot.orderBy(order).rangeBetween(Window.unboundedPreceding, -1) for order in (place, -place))
+    earliest = F.least(F.min(F.when(~lent, came)).over(below), F.min(F.when(lent, came)).over(above))
+    doubled = seconds.withColumn("slots_ahead", F.explode(F.lit([0, 1])))
+    reach = doubled.withColumn("earliest", earliest).where(~lent).select("caller", second, "earliest")
+    same_second = Window.partitionBy("caller", second).orderBy("call_id").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = F.least("earliest", F.min(came).over(same_second)) < came
+    timed = keyed.where(second.isNotNull()).join(reach, ["caller", "start_second"])
+    untimed = calls.where(second.isNull()).withColumn("is_repeated", F.lit("no"))
+    return timed.select(*calls.columns, yes_no(repeated).alias("is_repeated")).unionByName(untimed)
+
+
 def with_previous_call(calls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add the caller's call directly before, however long ago, to calls with unique ids.
 
@@ -90,7 +152,9 @@ def affected_slots(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def slot_edges(versions: DataFrame, slots: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def slot_edges(
+    versions: DataFrame, slots: Lookup, tie_breakers: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The first and the last stored call of each of the ``affected_slots``, with a ``rejudged`` mark.
 
     Nothing else about a slot matters: only its first call can change its flag, and only its last
@@ -103,28 +167,31 @@ def slot_edges(versions: DataFrame, slots: Lookup, rules: Rules = DEFAULT_RULES)
     slotted = with_slot(versions, rules)
     if slots.is_small:
         slotted = slots.attach(slotted, SLOT_KEY, "left_semi")
+    order, identity = ["start_second", "call_id", *tie_breakers], list(tie_breakers) or ["call_id"]
     edges = slotted.groupBy(*SLOT_KEY).agg(
-        F.min_by(row, F.struct("start_second", "call_id", -F.col("version"))).alias("first"),
-        F.max_by(row, F.struct("start_second", "call_id")).alias("last"),
+        F.min_by(row, F.struct(*order, -F.col("version"))).alias("first"), F.max_by(row, F.struct(*order)).alias("last")
     )
+    differ = F.array_contains(F.array(*[F.col("last")[name] != F.col("first")[name] for name in identity]), True)
     first = F.col("first").withField("rejudged", F.col("rejudged"))
-    last = F.when(F.col("last.call_id") != F.col("first.call_id"), F.col("last").withField("rejudged", F.lit(False)))
+    last = F.when(differ, F.col("last").withField("rejudged", F.lit(False)))
     return edges.join(slots.table, SLOT_KEY).select(F.inline(F.array_compact(F.array(first, last))))
 
 
-def revise_repeats(nearby: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revise_repeats(
+    nearby: DataFrame, arrivals: DataFrame, tie_breakers: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Flag ``arrivals`` among the stored calls around them, and correct the stored flags they upset.
 
     Args:
-        nearby: Flagged calls from ``slot_edges``, none with an id in ``arrivals``.
-        arrivals: Calls with unique ids and no flag yet.
+        nearby: Flagged calls from ``slot_edges``, none of which is among the ``arrivals``.
+        arrivals: Calls without a flag yet, told apart by ``tie_breakers`` or else by their ids.
 
     Returns:
         The arrivals' columns, ``is_repeated`` and ``action``: ``insert`` for every arrival, and
         ``update`` for each stored call whose flag changes.
     """
     stored = nearby.select(*arrivals.columns, "rejudged", F.col("is_repeated").alias("was_repeated"))
-    judged = flag_repeats(stored.unionByName(arrivals, allowMissingColumns=True), rules=rules)
+    judged = flag_repeats(stored.unionByName(arrivals, allowMissingColumns=True), tie_breakers, rules=rules)
     is_new = F.col("was_repeated").isNull()
     return judged.where(is_new | (F.col("rejudged") & (F.col("is_repeated") != F.col("was_repeated")))).select(
         *arrivals.columns, "is_repeated", F.when(is_new, "insert").otherwise("update").alias("action")

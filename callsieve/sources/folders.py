@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def count_files(rows: DataFrame) -> int:
-    """How many files a DataFrame reads, without fetching their names one by one."""
-    return len(rows._jdf.inputFiles())
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -30,19 +25,22 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        if not matches:
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
-        # Fetching the list as one text, "{a,b}", saves several calls into the JVM per entry.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in matches)
+
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def rename(self, target: Folder) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. Only for a folder that the caller made itself in this run."""
+        self._files.delete(self._path, True)
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 

@@ -1,27 +1,16 @@
 """The input tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
-from callsieve.sources.folders import count_files
+from callsieve.sources.folders import Folder
 
 # Orders the rows of one call and start second: by arrival, then copies by their place in storage.
 DELIVERY_ORDER = ("ingested_at", "position")
 
-# An input of at most this many files is small enough to be shuffled just to share out its rows.
-_FEW_FILES = 4
-
-
-def spread(rows: DataFrame, unique_key: Column | str, in_order: bool = False) -> DataFrame:
-    """Share out a batch of very few files among all cores, ahead of costly work such as parsing.
-
-    A Parquet file with one row group is read by one task. Larger inputs are left as they are.
-    """
-    if rows.isStreaming or not 0 < count_files(rows) <= _FEW_FILES:
-        return rows
-    repartition = rows.repartitionByRange if in_order else rows.repartition
-    return repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+# Spark gives a task this much input. A smaller table would be parsed on one core unless it is shared out.
+_ONE_TASK_BYTES = 128 * 2**20
 
 
 def with_position(parquet_scan: DataFrame) -> DataFrame:
@@ -40,6 +29,12 @@ class Inputs:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
 
+    def _read_for_parsing(self, table: str, schema: str, unique_key: str) -> DataFrame:
+        rows = self._read(table, schema)
+        if Folder(self.spark, f"{self.data_dir}/{table}.parquet").size() > _ONE_TASK_BYTES:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, unique_key)
+
     def raw_calls(self) -> DataFrame:
         """Past calls, one row per delivery, parsed but not cleaned."""
         return self._read("raw_calls", schemas.DELIVERY)
@@ -54,8 +49,8 @@ class Inputs:
 
     def messages(self) -> DataFrame:
         """An archive of the call topic, one row per message."""
-        return self._read("call_messages", schemas.MESSAGE)
+        return self._read_for_parsing("call_messages", schemas.MESSAGE, "message_id")
 
     def landing_files(self) -> DataFrame:
         """An archive of the landing folder, one row per file."""
-        return self._read("landing_files", schemas.LANDING_FILE)
+        return self._read_for_parsing("landing_files", schemas.LANDING_FILE, "file_name")

@@ -2,7 +2,6 @@
 
 import datetime
 import re
-from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +43,15 @@ class LandedMessages(_Landed):
         """The quarantined messages with their original bytes."""
         return self._rows(REJECTED).select("message_id", "received_at", "ingest_date", "reason", "payload")
 
-    def files_per_day(self) -> dict[datetime.date, int]:
-        """How many files of records each day has, by the sink's own log."""
-        folders = (re.search(f"/outcome={ACCEPTED}/ingest_date=(.+)/", path) for path in self.records().inputFiles())
-        return Counter(datetime.date.fromisoformat(folder[1]) for folder in folders if folder)
+    def files(self) -> DataFrame:
+        """``ingest_date`` and ``file_name`` of every file of records, by the sink's own log."""
+        paths = (re.search(f"/outcome={ACCEPTED}/ingest_date=(.+)/(.+)", path) for path in self.records().inputFiles())
+        listed = [(datetime.date.fromisoformat(path[1]), path[2]) for path in paths if path]
+        return self.spark.createDataFrame(listed, "ingest_date date, file_name string")
 
-    def batches(self) -> int:
-        """How many batches have landed, by the sink's own log."""
-        entries = [name.split("/")[1].removesuffix(".compact") for name in self.folder.find("_spark_metadata/[0-9]*")]
-        return max((int(entry) + 1 for entry in entries if entry.isdigit()), default=0)
+    def records_by_file(self) -> DataFrame:
+        """The landed calls with the ``file_name`` that each is in."""
+        return self._rows(ACCEPTED).select("ingest_date", "_metadata.file_name", "message_id", *CALL_FIELDS)
 
 
 class LandedFiles(_Landed):

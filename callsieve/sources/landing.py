@@ -15,8 +15,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 
 def _as_files(contents: DataFrame) -> DataFrame:
+    # Conditions on a name taken from the metadata are decided before the file is opened.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return contents.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name.alias("file_name"),
         F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("body"),
     )
 

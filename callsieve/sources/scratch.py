@@ -12,7 +12,7 @@ from callsieve.sources.folders import Folder
 
 
 class _ScratchFolder(Folder):
-    """A freshly named folder of this process: the only kind that the package ever removes."""
+    """A freshly named folder of this process."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/callsieve-{uuid.uuid4().hex}")
@@ -21,9 +21,6 @@ class _ScratchFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
 
 _scope: ContextVar[_ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _session_scratch: dict[tuple[str, str], _ScratchFolder] = {}

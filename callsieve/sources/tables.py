@@ -1,9 +1,9 @@
 """Tables that jobs can write to, stop and write to again.
 
 A table is a folder of ordinary Parquet folders, one per write. A write goes to a hidden name and
-is published by one rename, so readers never see half of it. Nothing is overwritten or deleted:
-newer writes supersede older ones. A table takes one writer at a time and needs a file system that
-renames folders atomically.
+is published by one rename, so readers never see half of it. Nothing is overwritten: newer writes
+supersede older ones. A table takes one writer at a time, beside which a compaction may run, and
+needs a file system that renames folders atomically.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import json
 import re
 import urllib.parse
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,12 +24,47 @@ from pyspark.sql.types import StringType, StructField, StructType
 from callsieve.sources.folders import Folder
 
 _DESCRIPTION_FILE = "_table.json"
+_SOURCES = "_sources"
+_SOURCE_SCHEMA = "file_name string, ingest_date date"
+
+# Rows per Parquet page of a clustered table: what a reader must decode to find one key.
+_PAGE_ROWS = 1000
+
+_COMPACT = "compact"
+_BATCH_TOKEN = re.compile(r"(.+)\.batch(\d+)")
+_UNNAMED_TOKEN = re.compile(r"[0-9a-f]{32}")
+
+
+def number_of(commit: str) -> int:
+    return int(commit.removeprefix("commit=").split("-")[0])
 
 
 def _kind_of(commit: str) -> str:
     return commit.split("-")[1]
 
 
+def _in_order(commits: Iterable[str]) -> list[str]:
+    """A compaction bears the number of the last commit that it covers, and comes right after it."""
+    return sorted(commits, key=lambda commit: (number_of(commit), _kind_of(commit) == _COMPACT, commit))
+
+
+def _numbers_from(first: int) -> str:
+    """A glob pattern for the ten-digit numbers from ``first`` on."""
+    digits = f"{first:010d}"
+    higher = [f"{digits[:at]}[{int(digit) + 1}-9]" for at, digit in enumerate(digits) if digit != "9"]
+    return f"{{{','.join([digits, *higher])}}}"
+
+
+def batch_token(writer: str, batch: int) -> str:
+    """The token of one of a writer's rising batch numbers. A compaction needs to remember only the highest."""
+    return f"{writer}.batch{batch}"
+
+
+def _token_place(token: str) -> tuple[str, int]:
+    batch = _BATCH_TOKEN.fullmatch(token)
+    return (f"{batch[1]}.batch", int(batch[2])) if batch else (token, 0)
+
+
 class Commits:
     """The writes to one folder, named ``commit=<number>-<kind>-<token>``.
 
@@ -37,42 +73,86 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._published: set[str] = set()
 
     def names(self) -> list[str]:
         """All published commits, oldest first."""
-        return self.folder.find("commit=*")
+        return _in_order(self.folder.find("commit=*"))
+
+    def live(self) -> list[str]:
+        """The last replacement or compaction and what follows it. Older commits are not fetched."""
+        bases = _in_order(self.folder.find(f"commit=*-{{replace,{_COMPACT}}}-*"))
+        if not bases:
+            return self.names()
+        return [bases[-1], *_in_order(self.folder.find(f"commit={_numbers_from(number_of(bases[-1]) + 1)}*"))]
 
     def has(self, token: str | None) -> bool:
-        """Whether a write with this token has been published."""
-        return token is not None and any(name.split("-", 2)[2] == token for name in self.names())
+        """Whether a write with this token has been published, even if it has expired since."""
+        if token is None:
+            return False
+        writer, batch = _token_place(token)
+        listed = any(name.split("-", 2)[2] == token for name in self.folder.find(f"commit=*-{token}"))
+        return listed or self._carried_tokens().get(writer, -1) >= batch
+
+    def tokens_through(self, number: int) -> dict[str, int]:
+        """What a compaction of the commits up to ``number`` must carry over: each writer's highest batch."""
+        carried = self._carried_tokens()
+        for token in (name.split("-", 2)[2] for name in self.names() if number_of(name) <= number):
+            if not _UNNAMED_TOKEN.fullmatch(token):
+                writer, batch = _token_place(token)
+                carried[writer] = max(batch, carried.get(writer, 0))
+        return carried
+
+    def _carried_tokens(self) -> dict[str, int]:
+        compactions = _in_order(self.folder.find(f"commit=*-{_COMPACT}-*"))
+        return self.description(compactions[-1])["tokens"] if compactions else {}
+
+    def description(self, commit: str) -> dict:
+        return json.loads(self.folder.read_text(f"{commit}/{_DESCRIPTION_FILE}"))
 
     @contextmanager
-    def publish(self, kind: str, token: str | None = None) -> Iterator[Folder]:
-        """Lend a hidden folder and, if the block succeeds, publish it as the next commit."""
+    def publish(self, kind: str, token: str | None = None, number: int | None = None) -> Iterator[Folder]:
+        """Lend a hidden folder and, if the block succeeds, publish it, by default as the next commit."""
         if token is not None and not re.fullmatch(r"[\w.-]+", token):
             raise ValueError(f"a token becomes part of a folder name, which {token!r} cannot")
         staged = self.folder.child(f"_staged-{uuid.uuid4().hex}")
         yield staged
+        if number is None:
+            number = max(map(number_of, self.live()), default=-1) + 1
+        name = f"commit={number:010d}-{kind}-{token or uuid.uuid4().hex}"
+        staged.rename(self.folder.child(name))
+        self._published.add(name)
+
+    def superseded(self) -> list[str]:
+        """The commits that the last compaction covers. Neither rows nor tokens are lost with them."""
         names = self.names()
-        number = int(names[-1].removeprefix("commit=").split("-")[0]) + 1 if names else 0
-        staged.rename(self.folder.child(f"commit={number:010d}-{kind}-{token or uuid.uuid4().hex}"))
+        return names[: max((at for at, name in enumerate(names) if _kind_of(name) == _COMPACT), default=0)]
+
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the superseded commits that this object published, and return the paths of the others."""
+        superseded = self.superseded()
+        for name in self._published.intersection(superseded):
+            self.folder.child(name).remove()
+        return [f"{self.folder.path}/{name}" for name in superseded if name not in self._published]
 
 
 class Table:
     """Rows that are appended to or replaced as a whole.
 
-    A write that carries a ``token`` happens at most once, however often it is tried.
+    A write that carries a ``token`` happens at most once, however often it is tried. Files are
+    sorted by ``cluster_by``, so that a filter on a few of its values reads only a few pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, cluster_by: str | None = None):
         self.spark = spark
         self.commits = Commits(spark, path)
         self.path = self.commits.folder.path
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been written."""
-        return bool(self.commits.names())
+        return bool(self.commits.live())
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, all at once."""
@@ -82,47 +162,72 @@ class Table:
         """Supersede everything written so far, all at once."""
         self._write(rows, "replace", token)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._scan(self._live()).drop("commit")
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows as of now, or of the commit ``through``; later writes do not change the returned DataFrame."""
+        return self._rows(self._live(through))
 
-    def read_stream(self, schema: StructType | str) -> DataFrame:
+    def last_number(self) -> int:
+        """The number of the newest commit. A compaction does not raise it."""
+        return number_of(self._live()[-1])
+
+    def read_stream(self, schema: StructType | str, **options) -> DataFrame:
         """Follow the appends to an unpartitioned table. A compaction does not deliver them again."""
         self.commits.folder.create()
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/commit=*-append-*")
-
-    def compact(self) -> None:
-        """Fold all commits into one. Older commit folders may then be expired by the storage."""
-        self.replace(self.read())
+        return self.spark.readStream.schema(schema).options(**options).parquet(f"{self.path}/commit=*-append-*")
 
-    def _live(self) -> list[str]:
-        names = self.commits.names()
-        if not names:
-            raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
-        replacements = [place for place, name in enumerate(names) if _kind_of(name) == "replace"]
-        return names[max(replacements, default=0) :]
+    def compact(
+        self, keep: Callable[[DataFrame], DataFrame] | None = None, through: int | None = None, token: str | None = None
+    ) -> None:
+        """Fold the commits so far, or those up to ``through``, into one of few files that holds the rows to ``keep``.
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, **notes) -> None:
+        Writes that land meanwhile stay in force, and tokens are carried over. The storage may then
+        expire ``commits.superseded()``, once any stream that follows the table has read them.
+        """
         if self.commits.has(token):
             return
-        with self.commits.publish(kind, token) as staged:
-            if self.partition_by:
-                # Rebalancing gives each partition few files, yet splits one that is very large.
-                rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(staged.path)
-            else:
-                rows.write.parquet(staged.path)
-            description = {"layout": self._layout(), "schema": rows.schema.jsonValue(), **notes}
-            staged.write_text(_DESCRIPTION_FILE, json.dumps(description))
+        covered = self._live(through)
+        if keep is None and _kind_of(covered[-1]) == _COMPACT:
+            return
+        rows, number = self._rows(covered), number_of(covered[-1])
+        with self.commits.publish(_COMPACT, token, number) as staged:
+            rows = rows if keep is None else keep(rows)
+            self._store(rows if self.partition_by else rows.hint("rebalance"), staged, self.commits.tokens_through(number))
+            self._carry_over(covered, staged)
+
+    def _live(self, through: int | None = None) -> list[str]:
+        names = [name for name in self.commits.live() if through is None or number_of(name) <= through]
+        if not names:
+            raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
+        return names
+
+    def _rows(self, commits: list[str]) -> DataFrame:
+        return self._scan(commits).drop("commit")
+
+    def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
+        if not self.commits.has(token):
+            with self.commits.publish(kind, token) as staged:
+                self._store(rows, staged)
+
+    def _store(self, rows: DataFrame, staged: Folder, tokens: dict[str, int] | None = None) -> None:
+        partitions = [self.partition_by] if self.partition_by else []
+        # Rebalancing gives each partition few files, yet splits one that is very large.
+        arranged, options = rows.hint("rebalance", *partitions) if partitions else rows, {}
+        if self.cluster_by:
+            arranged = arranged.sortWithinPartitions(*partitions, self.cluster_by)
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        arranged.write.options(**options).partitionBy(*partitions).parquet(staged.path)
+        description = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "tokens": tokens}
+        staged.write_text(_DESCRIPTION_FILE, json.dumps(description))
+
+    def _carry_over(self, covered: list[str], staged: Folder) -> None:
+        """Copy into a compaction what the covered commits hold besides their rows."""
 
     def _layout(self) -> dict:
-        return {"kind": "plain", "partition_by": self.partition_by}
-
-    def _description(self, commit: str) -> dict:
-        return json.loads(self.commits.folder.read_text(f"{commit}/{_DESCRIPTION_FILE}"))
+        return {"kind": "plain", "partition_by": self.partition_by, "cluster_by": self.cluster_by}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some commits, or partitions of commits, given oldest first, with the ``commit`` they are in."""
-        declared = StructType.fromJson(self._description(folders[-1].split("/")[0])["schema"])
+        declared = StructType.fromJson(self.commits.description(folders[-1].split("/")[0])["schema"])
         schema = StructType([*declared, StructField("commit", StringType())])
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
@@ -131,8 +236,15 @@ class Table:
 class KeyedTable(Table):
     """One row per key, kept current by upserts. Reading picks the newest version of each key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None):
-        super().__init__(spark, path, partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
+    ):
+        super().__init__(spark, path, partition_by, cluster_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, token: str | None = None, withdrawn: DataFrame | None = None) -> None:
@@ -148,8 +260,11 @@ class KeyedTable(Table):
 
         ``withdrawn`` is true on a row that retires the lower versions of its key, and otherwise null.
         """
+        return self._versions(self._live())
+
+    def _versions(self, commits: list[str]) -> DataFrame:
         number = F.substring_index("commit", "-", 1).cast("long")
-        return self._scan(self._live()).withColumn("version", number).drop("commit")
+        return self._scan(commits).withColumn("version", number).drop("commit")
 
     def has_withdrawals(self) -> bool:
         """Whether ``versions`` may hold any withdrawn row."""
@@ -161,19 +276,18 @@ class KeyedTable(Table):
         ranked = versions.withColumn("age", F.row_number().over(newest_first))
         return ranked.where("age = 1 AND withdrawn IS NULL").drop("age", "version", "withdrawn")
 
-    def read(self) -> DataFrame:
-        commits = self._live()
+    def _rows(self, commits: list[str]) -> DataFrame:
         if len(commits) == 1:
             return self._scan(commits).where("withdrawn IS NULL").drop("commit", "withdrawn")
-        return self.newest(self.versions())
+        return self.newest(self._versions(commits))
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, **notes) -> None:
+    def _store(self, rows: DataFrame, staged: Folder, tokens: dict[str, int] | None = None) -> None:
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(None).cast("boolean"))
-        super()._write(rows, kind, token, **notes)
+        super()._store(rows, staged, tokens)
 
     def _layout(self) -> dict:
-        return {"kind": "keyed", "partition_by": self.partition_by, "key": self.key}
+        return {**super()._layout(), "kind": "keyed", "key": self.key}
 
 
 class DailyTable(Table):
@@ -182,37 +296,58 @@ class DailyTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, partition_by="ingest_date")
 
-    def write_days(self, rows: DataFrame, file_counts: Mapping[datetime.date, int] | None = None) -> None:
-        """Add or replace every day that occurs in ``rows`` or in ``file_counts``, which may thus empty a day.
+    def write_days(self, rows: DataFrame, sources: DataFrame | None = None) -> None:
+        """Add or replace every day that occurs in ``rows`` or in ``sources``, which may thus empty a day.
 
-        ``file_counts`` notes from how many source files each day was built.
+        ``sources`` has the ``ingest_date`` and ``file_name`` of all files that the days were built from.
         """
-        self._write_days(rows, "append", file_counts or {})
-
-    def file_counts(self) -> dict[datetime.date, int]:
-        """What ``write_days`` last noted for each day."""
-        commits = self._live() if self.exists() else []
-        return {day: count for commit in commits for day, count in self._file_counts_of(commit).items()}
-
-    def read(self) -> DataFrame:
-        commits = self._live()
-        written = self.commits.folder.find("commit=*/ingest_date=*")
-        newest = {}
-        for commit in commits:
-            newest |= dict.fromkeys(map(str, self._file_counts_of(commit)))
-            newest |= {folder.rpartition("=")[2]: folder for folder in written if folder.startswith(f"{commit}/")}
-        # If no day has rows, neither has the last commit, which still supplies the schema.
-        return self._scan(sorted(filter(None, newest.values())) or commits[-1:]).drop("commit")
-
-    def compact(self) -> None:
-        self._write_days(self.read(), "replace", self.file_counts())
-
-    def _write_days(self, rows: DataFrame, kind: str, file_counts: Mapping[datetime.date, int]) -> None:
-        self._write(rows, kind, None, file_counts={str(day): count for day, count in file_counts.items()})
-
-    def _file_counts_of(self, commit: str) -> dict[datetime.date, int]:
-        noted = self._description(commit).get("file_counts", {})
-        return {datetime.date.fromisoformat(day): count for day, count in noted.items()}
+        with self.commits.publish("append") as staged:
+            self._store(rows, staged)
+            if sources is not None:
+                self._store_sources(sources, staged)
+
+    def days(self) -> list[datetime.date]:
+        """The days that have been written, with or without rows."""
+        return sorted(map(datetime.date.fromisoformat, self._newest(self.commits.live())))
+
+    def sources(self) -> DataFrame:
+        """The files that the stored days were built from."""
+        return self._sources(self.commits.live())
+
+    def _newest(self, commits: list[str]) -> dict[str, list[str]]:
+        """For each day, its folders of rows and of sources in the last of ``commits`` that has either."""
+        if not commits:
+            return {}
+        recent, place = f"commit={_numbers_from(number_of(commits[0]))}*", {name: at for at, name in enumerate(commits)}
+        written: dict[str, dict[int, list[str]]] = {}
+        for pattern in (f"{recent}/ingest_date=*", f"{recent}/{_SOURCES}/ingest_date=*"):
+            for folder in self.commits.folder.find(pattern):
+                if (at := place.get(folder.split("/")[0])) is not None:
+                    written.setdefault(folder.rpartition("=")[2], {}).setdefault(at, []).append(folder)
+        return {day: by_commit[max(by_commit)] for day, by_commit in written.items()}
+
+    def _folders(self, commits: list[str], of_sources: bool) -> list[str]:
+        newest = (folder for folders in self._newest(commits).values() for folder in folders)
+        return sorted(folder for folder in newest if (f"/{_SOURCES}/" in folder) == of_sources)
+
+    def _rows(self, commits: list[str]) -> DataFrame:
+        folders = self._folders(commits, of_sources=False)
+        return self._scan(folders).drop("commit") if folders else self._scan(commits[-1:]).drop("commit").limit(0)
+
+    def _sources(self, commits: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in self._folders(commits, of_sources=True)]
+        if not paths:
+            return self.spark.createDataFrame([], _SOURCE_SCHEMA).limit(0)
+        names = self.spark.read.schema("file_name string").option("recursiveFileLookup", True).parquet(*paths)
+        day = F.regexp_extract("_metadata.file_path", r"ingest_date=([^/]+)/[^/]+$", 1).cast("date")
+        return names.select("file_name", day.alias("ingest_date"))
+
+    def _store_sources(self, sources: DataFrame, staged: Folder) -> None:
+        listed = sources.select("file_name", "ingest_date").hint("rebalance", "ingest_date")
+        listed.write.partitionBy("ingest_date").parquet(staged.child(_SOURCES).path)
+
+    def _carry_over(self, covered: list[str], staged: Folder) -> None:
+        self._store_sources(self._sources(covered), staged)
 
     def _layout(self) -> dict:
         return {"kind": "daily"}
@@ -221,7 +356,7 @@ class DailyTable(Table):
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table that has been written at ``path``, as the kind of table that wrote it."""
     table = Table(spark, path)
-    layout = table._description(table._live()[-1])["layout"]
+    layout = table.commits.description(table._live()[-1])["layout"]
     return {"plain": Table, "keyed": KeyedTable, "daily": DailyTable}[layout.pop("kind")](spark, path, **layout)
 
 
@@ -245,6 +380,15 @@ class ConnectorTable:
         format, _, options = address.removeprefix(cls.SCHEME).partition("?")
         return cls(spark, format, dict(urllib.parse.parse_qsl(options)))
 
+    def exists(self) -> bool:
+        """Whether the connector finds the table. Any other failure is raised."""
+        try:
+            return bool(self.read().schema)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 

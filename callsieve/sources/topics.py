@@ -13,6 +13,10 @@ from callsieve.sources.tables import Table
 # A Kafka message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
 
+# A stream works off a backlog in batches of at most about this size, unless it is told otherwise.
+BATCH_MESSAGES = 20_000_000
+BATCH_BYTES = 4 * 2**30
+
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages."""
@@ -42,15 +46,17 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         """Follow the topic. A stream without a checkpoint yet starts at the latest offset."""
-        options = {"startingOffsets": "latest", **self.options, "subscribe": self.name}
+        defaults = {"startingOffsets": "latest", "maxOffsetsPerTrigger": str(BATCH_MESSAGES)}
+        options = {**defaults, **self.options, "subscribe": self.name}
         return messages_from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
 
 class FolderTopic:
     """A topic kept as Parquet files, for backfills and for running without a broker."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
         self.table = Table(spark, path)
+        self.batch_bytes = batch_bytes
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, stamped with the current time and ids above all earlier ones."""
@@ -68,7 +74,8 @@ class FolderTopic:
         return self.table.read()
 
     def read_stream(self) -> DataFrame:
-        return self.table.read_stream(schemas.MESSAGE)
+        """Follow the topic, taking its files in the order in which they were written."""
+        return self.table.read_stream(schemas.MESSAGE, maxBytesPerTrigger=self.batch_bytes)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,41 +1,57 @@
-"""Seeing each call once on a stream that delivers some of them again, however much later."""
+"""Seeing each call once on a stream that delivers some of them again, however much later.
+
+The state store counts the rows of every call id, and each batch brings these totals along with its
+rows. An id is new exactly if the batch holds all the rows ever counted for it. This needs no clock
+and no row in the state. Unlike ``dropDuplicates`` it keeps the right row of a batch, and reduces
+copies before the shuffle.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.sources.tables import Table
 from callsieve.streaming.runner import StreamJob, to_table
 
 
-def leading_deliveries(stream: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
-    """Emit, in update mode, each row that is the first of its call id by ``order`` so far.
+def with_id_totals(stream: DataFrame, **remembered: Column) -> DataFrame:
+    """The stream, in update mode, and in each batch one more row for each of its ids.
+
+    That row has only ``call_id`` and the struct ``so_far``: ``n_rows`` and the aggregates ``remembered``,
+    over all batches up to this one.
+    """
+    totals = [F.count("*").alias("n_rows"), *[value.alias(name) for name, value in remembered.items()]]
+    per_id = stream.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.struct(*totals).alias("so_far"))
+    return stream.unionByName(per_id, allowMissingColumns=True)
+
 
-    ``replaces`` is true if an earlier batch emitted a row of that id, which can happen only on a
-    stream that is out of order. Rows without an id are dropped.
+def leading_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
+    """For a batch of ``with_id_totals``: each id's first row by ``order``, its ``so_far``, and ``seen_before``.
 
-    ``dropDuplicates`` would keep an arbitrary row of a batch, and send all copies to one task. An
-    aggregate keeps the right one and reduces copies before the shuffle. The batch's timestamp,
-    which a replay repeats, tells this batch's winners from those that the state remembers.
+    Rows without an id are dropped.
     """
-    others = [name for name in stream.columns if name != "call_id"]
-    this_batch = F.current_timestamp()
+    columns = [name for name in batch.columns if name != "so_far"]
+    is_row = F.col("so_far").isNull()
+    row = F.struct(*[name for name in columns if name != "call_id"])
     return (
-        stream.where(F.col("call_id").isNotNull())
-        .withColumn("seen_at", this_batch)
+        batch.where(F.col("call_id").isNotNull())
         .groupBy("call_id")
         .agg(
-            F.min_by(F.struct(*others, "seen_at"), F.struct(*order, "seen_at")).alias("leading"),
-            F.min("seen_at").alias("first_seen_at"),
+            F.min_by(row, F.when(is_row, F.struct(*order))).alias("leading"),
+            F.count_if(is_row).alias("in_batch"),
+            F.max("so_far").alias("so_far"),
         )
-        .where(F.col("leading.seen_at") == this_batch)
-        .select("call_id", "leading.*", (F.col("first_seen_at") != this_batch).alias("replaces"))
-        .select(*stream.columns, "replaces")
+        .select("call_id", "leading.*", "so_far", (F.col("so_far.n_rows") > F.col("in_batch")).alias("seen_before"))
+        .select(*columns, "so_far", "seen_before")
     )
 
 
+def new_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
+    """For a batch of ``with_id_totals``: the first row by ``order`` of each id that no earlier batch had."""
+    return leading_deliveries(batch, order).where(~F.col("seen_before")).drop("so_far", "seen_before")
+
+
 def store_first_deliveries(stream: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Append one row per call id: the earliest ingested in the batch that first brings the id."""
-    first_seen = leading_deliveries(stream).where(~F.col("replaces")).drop("replaces")
-    return to_table(first_seen, table, checkpoint, table.append)
+    return to_table(with_id_totals(stream), table, checkpoint, lambda batch, token: table.append(new_deliveries(batch), token))

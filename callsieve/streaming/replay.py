@@ -3,23 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.sources.inputs import spread
 from callsieve.sources.tables import Table
 from callsieve.streaming.runner import StreamJob
 
 _ROWS_PER_STATE_PARTITION = 2_000_000
+_ROWS_PER_WAVE = 200_000_000
 
 
 class Replay:
-    """Delivers rows unchanged to an inbox folder in ``waves`` equal stretches of the number ``order``."""
+    """Delivers rows unchanged to an inbox folder in equal stretches of the number ``order``.
+
+    There are at least ``waves`` of them, and more for a table too large to make so few batches.
+    """
 
     def __init__(self, rows: DataFrame, order: Column, inbox: str, waves: int = 2):
         self.rows = rows
         self.order = order
         self.inbox = Table(rows.sparkSession, inbox)
-        self.waves = waves
         self.n_rows, first, last = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
-        self._wave = F.lit(0) if first == last else F.floor((order.cast("double") - first) / (last - first) * waves)
+        self.waves = max(waves, self.n_rows // _ROWS_PER_WAVE + 1)
+        progress = F.lit(0) if first == last else (order.cast("double") - first) / (last - first)
+        self._wave = F.floor(progress * self.waves)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream, for the job to read."""
@@ -28,7 +32,7 @@ class Replay:
     def deliver(self, wave: int) -> None:
         """Put one wave, counted from 0, into the inbox, unless it is there already."""
         in_wave = F.least(F.coalesce(self._wave, F.lit(0)), F.lit(self.waves - 1)) == wave
-        self.inbox.append(spread(self.rows.where(in_wave), self.order, in_order=True), f"wave.{wave}")
+        self.inbox.append(self.rows.where(in_wave), f"wave.{wave}")
 
 
 def play(job: StreamJob, *replays: Replay) -> None:

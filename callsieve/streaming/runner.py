@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callsieve.sources.scratch import scratch_scope
-from callsieve.sources.tables import KeyedTable, Table
+from callsieve.sources.tables import KeyedTable, Table, batch_token
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -93,7 +93,7 @@ def to_table(stream: DataFrame, table: Table, checkpoint: str, write: Callable[[
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        token = f"{query_id}.{batch_id}"
+        token = batch_token(query_id, batch_id)
         if table.commits.has(token):
             # The rows are stored already, but the batch must run again to bring its state up to date.
             batch.write.format("noop").mode("append").save()

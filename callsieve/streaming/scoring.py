@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsieve.functions.times import WEEK, period
 from callsieve.jobs.merging import FlaggedCalls
 from callsieve.jobs.scoring import with_predictions
 from callsieve.models.knn import KnnModel
@@ -20,7 +21,7 @@ from callsieve.operators.deliveries import with_start_second
 from callsieve.operators.enrich import with_duration_category, with_local_hour
 from callsieve.sources.landed import LandedMessages
 from callsieve.sources.scratch import materialize
-from callsieve.streaming.deliveries import leading_deliveries
+from callsieve.streaming.deliveries import leading_deliveries, with_id_totals
 from callsieve.streaming.ingest import ingest_messages
 from callsieve.streaming.runner import StreamJob, to_table
 
@@ -33,14 +34,23 @@ def _keep_current(
     """Upsert each batch's first deliveries and the stored calls whose flag they change, after ``finish``."""
 
     def merge(batch: DataFrame, token: str) -> None:
+        leading = leading_deliveries(batch, order).where(F.struct(*order) == F.col("so_far.first"))
         # The batch is read back through the job's own session: the stream's has adaptive execution off.
-        arrivals = materialize(batch, table.spark)
-        replacing = arrivals.where("replaces")
-        withdrawn = materialize(table.stored_rows(replacing)) if table.exists() and not replacing.isEmpty() else None
-        changes = table.changes(arrivals.drop("replaces"), withdrawn)
+        arrivals = materialize(leading, table.spark)
+        withdrawn = _displaced(arrivals.where("seen_before"), table) if table.exists() else None
+        changes = table.changes(arrivals.drop("so_far", "seen_before"), withdrawn)
         table.upsert(finish(changes.drop("action")), token, withdrawn)
 
-    return to_table(leading_deliveries(calls, order), table, checkpoint, merge)
+    week = period(F.col("start_second"), WEEK)
+    remembered = {"first": F.min(F.struct(*order)), "first_week": F.min(week), "last_week": F.max(week)}
+    return to_table(with_id_totals(calls, **remembered), table, checkpoint, merge)
+
+
+def _displaced(replacing: DataFrame, table: FlaggedCalls) -> DataFrame | None:
+    """The stored rows of calls whose first delivery comes after a later one, as on a stream that is out of order."""
+    weeks = F.explode_outer(F.sequence("so_far.first_week", "so_far.last_week"))
+    found = [week for (week,) in replacing.select(weeks).distinct().collect()]
+    return materialize(table.stored_rows(replacing, [week for week in found if week is not None])) if found else None
 
 
 def flag_stream(deliveries: DataFrame, table: FlaggedCalls, checkpoint: str) -> StreamJob:

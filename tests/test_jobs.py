@@ -4,6 +4,7 @@ from callsieve import cli, schemas
 from callsieve.jobs import loading, merging
 from callsieve.jobs.chain import Chain
 from callsieve.models.knn import TooFewCallsError
+from callsieve.operators.quality import with_broken_rules
 from callsieve.plans import scoring_sql
 from callsieve.plans.shared import saved_model
 from callsieve.sources.inputs import Inputs
@@ -57,16 +58,35 @@ def test_chain_stopped_in_every_stage_ends_with_the_same_rows(spark, awkward_dir
     topic.table.append(Inputs(spark, awkward_dir).messages())
     chain = Chain(spark, topic, tmp_path)
     for table in (chain.calls, chain.report, chain.predictions):
-        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(table, "replace", lambda *_: 1 / 0)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+            patch.setattr(table, "_write", lambda *_: 1 / 0)
             chain.run()
     chain.run()
     chain.run()
+    chain.run()
     assert_matches_sql(chain.predictions.read(), scoring_sql.MESSAGES_TO_PREDICTIONS, awkward_dir)
     for output in ("calls", "model", "report", "predictions"):
         assert len(list((tmp_path / output).glob("commit=*"))) == 1
 
 
+def test_two_runs_of_the_chain_equal_one_and_the_second_rewrites_little(spark, awkward_dir, tmp_path):
+    topic, messages = FolderTopic(spark, tmp_path / "topic"), Inputs(spark, awkward_dir).messages()
+    chain = Chain(spark, topic, tmp_path)
+    for condition in ("pmod(message_id, 10) != 0", "pmod(message_id, 10) = 0"):
+        topic.table.append(messages.where(condition))
+        chain.run()
+    assert_matches_sql(chain.predictions.read(), scoring_sql.MESSAGES_TO_PREDICTIONS, awkward_dir)
+    for table in (chain.calls, chain.predictions):
+        assert 0 < table.versions().where("version = 1").count() < table.read().count() / 3
+
+
+def test_a_start_outside_the_calendar_is_quarantined(spark):
+    starts = {"milliseconds": NOON * 1000, "long ago": -1e18, "no number": float("nan"), "fine": NOON + 0.9}
+    checked = with_broken_rules(frame(spark, [delivery(name, start) for name, start in starts.items()]))
+    expected = [["starts_after_ingest"], ["too_late"], ["missing_field"], []]
+    assert by_id(checked, "broken_rules") == dict(zip(starts, expected))
+
+
 def test_chain_fails_without_enough_calls_and_recovers_when_they_come(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path / "topic")
     topic.table.append(frame(spark, [message(i, call(str(i))) for i in range(4)], schemas.MESSAGE))

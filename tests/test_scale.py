@@ -6,12 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from callsieve.jobs.loading import enriched_deliveries
 from callsieve.jobs.merging import FlaggedCalls
 from callsieve.operators import joins, ordered
 from callsieve.operators.campaigns import connected_components
 from callsieve.operators.deliveries import not_yet_stored
+from callsieve.operators.features import call_features
 from callsieve.operators.landing import files_of_days
 from callsieve.operators.messages import accepted_records, decode_messages
+from callsieve.operators.repeats import flag_repeats
 from callsieve.plans import (
     callers,
     callers_sql,
@@ -102,7 +105,8 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, nothing_is_small, awk
 
 def test_a_small_batch_is_checked_against_a_table_before_any_shuffle_of_it(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    stored, batch = (spark.range(*ids).selectExpr("id AS call_id", "0 AS start_week") for ids in ((1000,), (998, 1002)))
+    place = "0 AS start_week", "0 AS slot_hash"
+    stored, batch = (spark.range(*ids).selectExpr("id AS call_id", *place) for ids in ((1000,), (998, 1002)))
     plain, keyed = Table(spark, tmp_path / "plain"), FlaggedCalls(spark, tmp_path / "keyed")
     plain.append(stored)
     for _ in range(2):
@@ -113,12 +117,53 @@ def test_a_small_batch_is_checked_against_a_table_before_any_shuffle_of_it(spark
         assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
-def test_repeat_flag_needs_no_window_and_reads_only_its_columns(spark, awkward_dir):
-    plan = final_plan(calls.repeat_flag(spark, awkward_dir))
-    assert "Window" not in plan and "partial_min" in plan
+def test_repeat_flags_take_one_scan_of_only_their_columns(spark, awkward_dir):
+    raw = Inputs(spark, awkward_dir).raw_calls()
+    for result in (enriched_deliveries(raw), call_features(raw), calls.repeat_flag(spark, awkward_dir)):
+        plan = final_plan(result)
+        assert plan.count("FileScan") == 1 and "Join" not in plan
     assert "source_location" not in plan and "call_duration" not in plan
 
 
+@pytest.mark.parametrize("step", [100, 0], ids=["over many slots", "in one second"])
+def test_a_busy_caller_is_split_among_the_tasks(spark, many_partitions, step):
+    busy = "id % 3 = 0"
+    rows = spark.range(0, 450_000, 1, 8).selectExpr(
+        "string(id) AS call_id", f"if({busy}, 'busy', string(id)) AS source_no", f"if({busy}, id * {step}, id) AS start_second"
+    )
+    tasks = flag_repeats(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("is_repeated = 'yes'")))
+    sizes, repeats = zip(*[row[1:] for row in tasks.collect()])
+    assert max(sizes) < 450_000 / 5 and (sum(sizes), sum(repeats)) == (450_000, 149_999)
+
+
+def test_all_of_thousands_of_hot_keys_are_found(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    rows = spark.range(0, 1500 * 2000, 1, 4)
+    assert joins.hot_keys(rows, F.col("id") % 1500).count() == 1500
+
+
+def rows_scanned(result) -> int:
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+def test_a_small_batch_reads_no_more_of_a_ten_times_denser_history(spark, configure, tmp_path):
+    def numbered(*ids):
+        return spark.range(*ids).selectExpr("string(id) AS call_id", "string(id) AS source_no", f"{NOON} + id % 86400 AS start_second")
+
+    scanned = []
+    for size in (30_000, 300_000):
+        table = FlaggedCalls(spark, tmp_path / str(size))
+        table.upsert(table.placed(numbered(size)).withColumn("is_repeated", F.lit("no")).coalesce(1))
+        configure({"spark.sql.adaptive.enabled": "false"})
+        nearby = table.neighbours(numbered(7, 9))
+        scanned.append(rows_scanned(nearby))
+        assert sorted(row.call_id for row in nearby.collect()) == ["7", "8"]
+        configure({"spark.sql.adaptive.enabled": "true"})
+    assert scanned[1] < 1.5 * scanned[0] < 15_000
+
+
 def test_neighbour_search_pairs_nothing_blindly_and_stays_in_the_jvm(spark, awkward_dir):
     plan = final_plan(evaluation.cross_validate_k(spark, awkward_dir))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))

@@ -1,4 +1,5 @@
 import datetime
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,6 +102,22 @@ def test_seen_ids_survive_a_crash(spark, tmp_path, monkeypatch):
     assert by_id(calls.read(), "call_duration") == {"a": 1, "b": 4}
 
 
+def test_a_clock_that_was_ahead_lets_no_copy_through(spark, tmp_path):
+    feed, calls = Feed(spark, tmp_path / "inbox"), Table(spark, tmp_path / "calls")
+    job = store_first_deliveries(feed.stream(), calls, str(tmp_path / "checkpoint"))
+    feed.send(delivery("a"))
+    job.catch_up()
+    # The first batch is made to run again under a made-up time far in the future, so the next one's is earlier.
+    offsets = tmp_path / "checkpoint/offsets/0"
+    offsets.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":9999999999999', offsets.read_text()))
+    for stale in ("offsets/.0.crc", "commits/0", "commits/.0.crc"):
+        (tmp_path / "checkpoint" / stale).unlink(missing_ok=True)
+    job.catch_up()
+    feed.send(delivery("a"), delivery("b"))
+    job.catch_up()
+    assert by_id(calls.read(), "call_duration").keys() == {"a", "b"}
+
+
 def test_neither_a_replayed_batch_nor_a_compaction_counts_a_call_twice(spark, tmp_path, monkeypatch):
     feed, totals = Feed(spark, tmp_path / "inbox"), KeyedTable(spark, tmp_path / "totals", monitors.CALLER_KEY)
     feed.send(delivery("a", NOON + 10), delivery("b", NOON + 10))

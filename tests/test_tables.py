@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from callsieve.sources.scratch import materialize, scratch_scope, shared_folder
-from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, open_table
+from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, batch_token, open_table
 from tests.rows import frame
 
 
@@ -60,16 +60,49 @@ def test_keyed_table_shows_the_newest_version_also_after_compaction(spark, tmp_p
 def test_daily_table_replaces_whole_days(spark, tmp_path):
     monday, tuesday, wednesday = (date(2024, 10, day) for day in (14, 15, 16))
     table, schema = DailyTable(spark, tmp_path), "ingest_date date, value int"
-    table.write_days(frame(spark, [(monday, 1), (monday, 2), (tuesday, 3), (wednesday, 4)], schema))
-    table.write_days(frame(spark, [(monday, 5)], schema), {monday: 2, tuesday: 1})
+
+    def files(*listed):
+        return frame(spark, listed, "file_name string, ingest_date date")
+
+    table.write_days(frame(spark, [(monday, 1), (monday, 2), (tuesday, 3), (wednesday, 4)], schema), files(("x", monday)))
+    table.write_days(frame(spark, [(monday, 5)], schema), files(("a", monday), ("b", tuesday)))
     for _ in range(2):
         assert contents(open_table(spark, tmp_path)) == [(monday, 5), (wednesday, 4)]
-        assert table.file_counts() == {monday: 2, tuesday: 1}
+        assert sorted(table.sources().collect()) == [("a", monday), ("b", tuesday)]
+        assert table.days() == [monday, tuesday, wednesday]
         table.compact()
-    table.write_days(frame(spark, [], schema), {monday: 3, wednesday: 1})
+    table.write_days(frame(spark, [], schema), files(("c", monday), ("d", wednesday)))
     assert contents(table) == []
 
 
+def test_a_write_during_a_compaction_survives_and_tokens_outlive_their_commits(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    for batch in range(3):
+        table.upsert(pairs(spark, a=batch, b=batch), batch_token("stream", batch))
+    table.upsert(pairs(spark, c=0), "by-hand")
+
+    def while_a_batch_lands(rows):
+        table.upsert(pairs(spark, a=9), batch_token("stream", 3))
+        return rows
+
+    open_table(spark, tmp_path).compact(while_a_batch_lands)
+    assert table.commits.remove_own_superseded() == [] and len(table.commits.names()) == 2
+    for token in (batch_token("stream", 0), batch_token("stream", 2), batch_token("stream", 3), "by-hand"):
+        table.upsert(pairs(spark, replayed=1), token)
+    table.upsert(pairs(spark, d=4), batch_token("stream", 4))
+    assert contents(table) == [("a", 9), ("b", 2), ("c", 0), ("d", 4)]
+    assert table.commits.description(table.commits.live()[0])["tokens"] == {"stream.batch": 2, "by-hand": 0}
+
+
+def test_only_the_commits_after_the_last_compaction_are_live(spark, tmp_path):
+    names = [f"commit={number:010d}-append-x" for number in (8, 99, 100, 109, 110, 1000)]
+    for name in (*names, "commit=0000000099-compact-x"):
+        (tmp_path / name).mkdir()
+    commits = Table(spark, tmp_path).commits
+    assert commits.live() == ["commit=0000000099-compact-x", *names[2:]]
+    assert commits.remove_own_superseded() == [f"{tmp_path}/{name}" for name in names[:2]] and len(commits.names()) == 7
+
+
 def test_connector_table_appends_through_any_format(spark, tmp_path):
     table = ConnectorTable(spark, "orc", {"path": str(tmp_path / "table")})
     for _ in range(2):
