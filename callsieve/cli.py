@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve import schemas
 from callsieve.jobs import loading, merging, scoring
 from callsieve.jobs.chain import Chain
+from callsieve.jobs.daily import DailyRun
+from callsieve.jobs.retention import DEFAULT_KEEP_DAYS, Retention
+from callsieve.jobs.warehouse import WarehouseLoad
 from callsieve.models.knn import DEFAULT_K
 from callsieve.operators.messages import encode_messages
 from callsieve.plans.catalog import all_queries
@@ -19,6 +22,7 @@ from callsieve.sources.landing import LandingFolder
 from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, open_table
 from callsieve.sources.topics import open_topic
 from callsieve.streaming import ingest, monitors
+from callsieve.streaming.alerts import alert_on_scams
 from callsieve.streaming.runner import DEFAULT_INTERVAL, StreamJob
 from callsieve.streaming.scoring import score_topic
 
@@ -35,6 +39,8 @@ _OPTIONS = {
     "data": {"help": "folder that holds the input tables"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "topic": {"help": "kafka://<servers>/<topic>, or a folder that stands in for a topic"},
+    "alerts": {"help": "topic to publish alerts to, in the same form as --topic"},
+    "warehouse": {"help": "connector://<format>?<option>=<value>&..."},
     "deliveries": {"help": "Parquet of raw calls with ingested_at"},
     "files": {"help": "landing folder of JSON array files"},
     "landed": {"help": "folder of landed records and their quarantine"},
@@ -51,7 +57,8 @@ _OPTIONS = {
     "home": {"help": "folder for the job's own tables and checkpoints"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "days": {"help": "ingest days, as yyyy-mm-dd", "nargs": "+", "type": datetime.date.fromisoformat},
-    "reload": {"help": "replace loaded days even if they have no new files", "action": "store_true"},
+    "reload": {"help": "rebuild days from only the files that are present now", "action": "store_true"},
+    "keep_days": {"help": "days for which rows are kept", "type": int},
     "strict": {"help": "fail if any message is rejected", "action": "store_true"},
     "k": {"help": "number of neighbours", "type": int},
     "rows": {"help": "number of rows to show", "type": int},
@@ -131,6 +138,16 @@ def load_files(spark, files, calls, quarantine, days=None, reload=False) -> None
     print("loaded days:", *loading.load_days(LandingFolder(spark, files).read(days), *tables, days, reload))
 
 
+def load_warehouse(spark, files, warehouse, home) -> None:
+    """Append the landing files that no load has taken yet to a warehouse table."""
+    print("load", WarehouseLoad(ConnectorTable.at(spark, warehouse), home).run(LandingFolder(spark, files).read()))
+
+
+def daily(spark, files, home, days=None, k=DEFAULT_K) -> None:
+    """Load ingest days, bring the model up to date and score those days' calls."""
+    print("days run:", *DailyRun(spark, home, k).run(LandingFolder(spark, files).read(days), days))
+
+
 def load_landed(spark, landed, calls, days=None, reload=False) -> None:
     """Enrich ingest days that ingest-topic has landed and add them to the calls table."""
     loaded = loading.load_landed_days(LandedMessages(spark, landed), DailyTable(spark, calls), days, reload)
@@ -185,6 +202,11 @@ def score_live(spark, topic, model, predictions, home, interval=DEFAULT_INTERVAL
     _run(score_topic(stream, model, merging.FlaggedCalls(spark, predictions), home), interval, once)
 
 
+def alert(spark, topic, model, alerts, home, interval=DEFAULT_INTERVAL, once=False) -> None:
+    """Follow the topic and publish an alert for every call that the model takes for a scam."""
+    _run(alert_on_scams(open_topic(spark, topic).read_stream(), model, open_topic(spark, alerts), home), interval, once)
+
+
 def watch_topic(spark, topic, table, home, interval=DEFAULT_INTERVAL, once=False) -> None:
     """Follow the topic and keep hourly counts of accepted, blank and rejected messages."""
     hours = KeyedTable(spark, table, monitors.HEALTH_KEY)
@@ -221,8 +243,15 @@ def export(spark, table, to) -> None:
 
 
 def compact_table(spark, table) -> None:
-    """Fold a table's many writes into one. Run it while no job writes to the table."""
-    open_table(spark, table).compact()
+    """Fold a table's many writes into one. The table's writer may go on meanwhile."""
+    stored = open_table(spark, table)
+    stored.compact()
+    print("superseded folders:", *stored.commits.superseded(), sep="\n")
+
+
+def expire(spark, table, home, keep_days=DEFAULT_KEEP_DAYS) -> None:
+    """Fold a table's old deliveries into daily totals and compact the rest."""
+    print("superseded folders:", *Retention(Table(spark, table), home, keep_days).run(), sep="\n")
 
 
 _COMMANDS: tuple[Callable, ...] = (
@@ -233,6 +262,8 @@ _COMMANDS: tuple[Callable, ...] = (
     ingest_topic,
     ingest_files,
     load_files,
+    load_warehouse,
+    daily,
     load_landed,
     compact_files,
     enrich,
@@ -243,6 +274,7 @@ _COMMANDS: tuple[Callable, ...] = (
     score_new,
     rescore,
     score_live,
+    alert,
     watch_topic,
     watch_calls,
     chain,
@@ -250,6 +282,7 @@ _COMMANDS: tuple[Callable, ...] = (
     show,
     export,
     compact_table,
+    expire,
 )
 
 
@@ -264,7 +297,8 @@ def _parser() -> argparse.ArgumentParser:
             if name != "spark":
                 required = parameter.default is parameter.empty
                 default = None if required else parameter.default
-                command.add_argument(f"--{name}", required=required, default=default, **_OPTIONS[name])
+                flag = f"--{name.replace('_', '-')}"
+                command.add_argument(flag, required=required, default=default, **_OPTIONS[name])
     return parser
 
 

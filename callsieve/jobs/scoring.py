@@ -14,9 +14,10 @@ from callsieve.sources.scratch import materialize
 from callsieve.sources.tables import ConnectorTable, KeyedTable, Table
 
 
-def training_rows(labelled: DataFrame) -> DataFrame:
-    """The id, features and label of the enriched rows that have them all."""
-    return complete(encode_flags(labelled), [*FEATURES, "scam_flag"]).select("call_id", *FEATURES, "scam_flag")
+def training_rows(labelled: DataFrame, *columns: str) -> DataFrame:
+    """The id, features and label, and further ``columns``, of the enriched rows that have them all."""
+    usable = complete(encode_flags(labelled), [*FEATURES, "scam_flag"])
+    return usable.select("call_id", *FEATURES, "scam_flag", *columns)
 
 
 def _usable_rows(calls: Table | ConnectorTable, labels: DataFrame | None) -> DataFrame:

@@ -74,6 +74,17 @@ class Scaling:
 
         return cls(n_calls, means, {f: deviation(f) for f in features}, lowest, highest)
 
+    @classmethod
+    def empty(cls, features: Sequence[str] = FEATURES) -> Scaling:
+        """The scaling of no calls."""
+        return cls(0, **{name: dict.fromkeys(features, 0) for name in _MEASURES})
+
+    def plus(self, other: Scaling) -> Scaling:
+        """The scaling of these calls and others, either of which may be none."""
+        if self.n_calls and other.n_calls:
+            return Scaling.pooled([self, other])
+        return self if self.n_calls else other
+
     def rounded(self, digits: int = 9) -> Scaling:
         """With deviations cut to some significant digits, which hides the order in which tasks were summed."""
         return replace(self, deviations={f: float(f"{value:.{digits}g}") for f, value in self.deviations.items()})

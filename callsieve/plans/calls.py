@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.jobs import loading, merging
+from callsieve.jobs.retention import Retention
 from callsieve.operators import deliveries, enrich, repeats
 from callsieve.operators.ordered import with_row_index
 from callsieve.plans.shared import calls_table
@@ -106,3 +107,16 @@ def merge_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, table = Inputs(spark, data_dir), merging.FlaggedCalls(spark, scratch_path(spark))
     merging.merge_calls(inputs.raw_calls(), table)
     return merging.merge_calls(inputs.new_calls(), table).select("call_id", "action", "is_repeated")
+
+
+def expire_old_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire rows older than two weeks into daily totals, in two passes with a load during the first, and count both."""
+    inputs, home = Inputs(spark, data_dir), scratch_path(spark)
+    table = Table(spark, f"{home}/calls")
+    table.append(inputs.raw_calls(), "past")
+    retention = Retention(table, home)
+    retention.begin()
+    table.append(inputs.new_calls(), "new")
+    retention.finish()
+    retention.run()
+    return retention.counts()

@@ -50,3 +50,15 @@ MERGE_LATE_CALLS = f"""
 SELECT call_id, CASE WHEN merged.is_new THEN 'insert' ELSE 'update' END AS action, merged.is_repeated
 FROM {PAST_AND_UNSEEN_CALLS} merged LEFT JOIN {PAST_CALLS} past USING (call_id)
 WHERE merged.is_repeated IS DISTINCT FROM past.is_repeated"""
+
+EXPIRE_OLD_CALLS = """
+WITH stored AS (FROM raw_calls UNION ALL FROM new_calls),
+dated AS (
+    SELECT CAST(coalesce(make_timestamp(TRY_CAST(trunc(start_time) AS BIGINT) * 1000000), ingested_at) AS DATE) AS call_date,
+        call_duration, (SELECT CAST(max(ingested_at) AS DATE) FROM stored) - call_date > 14 AS expired
+    FROM stored)
+SELECT call_date, count(*) FILTER (expired) AS n_expired,
+    CAST(coalesce(sum(call_duration) FILTER (expired), 0) AS BIGINT) AS expired_duration,
+    count(*) FILTER (NOT expired) AS n_kept,
+    CAST(coalesce(sum(call_duration) FILTER (NOT expired), 0) AS BIGINT) AS kept_duration
+FROM dated GROUP BY ALL"""

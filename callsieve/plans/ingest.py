@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.jobs import loading
+from callsieve.jobs.warehouse import WarehouseLoad
 from callsieve.operators import landing, messages
 from callsieve.plans.shared import replay_topic
-from callsieve.schemas import CALL_FIELDS, MESSAGE
+from callsieve.schemas import CALL_FIELDS, ENRICHED_COLUMNS, MESSAGE
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.scratch import scratch_path
-from callsieve.sources.tables import DailyTable, KeyedTable, Table
+from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
 from callsieve.streaming import ingest, monitors
 from callsieve.streaming.replay import Replay, play
@@ -98,7 +99,17 @@ def load_daily_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     home = scratch_path(spark)
     calls = DailyTable(spark, f"{home}/calls")
     loading.load_days(Inputs(spark, data_dir).landing_files(), calls, DailyTable(spark, f"{home}/quarantine"))
-    return calls.read()
+    return calls.read().select("ingest_date", *ENRICHED_COLUMNS)
+
+
+def load_warehouse_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse table with each day's files until noon, and again when the rest have come and some have gone."""
+    files, home = Inputs(spark, data_dir).landing_files(), scratch_path(spark)
+    warehouse = ConnectorTable(spark, "parquet", {"path": f"{home}/warehouse"})
+    time = F.substr("file_name", F.lit(len("calls_yyyy-MM-dd_") + 1))
+    for in_folder in (time < "12", time >= "06"):
+        WarehouseLoad(warehouse, home).run(files.where(in_folder))
+    return warehouse.read()
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

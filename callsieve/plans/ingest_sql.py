@@ -41,3 +41,13 @@ SELECT ingest_date, count(DISTINCT file_name) AS n_files, count(*) AS n_records,
 FROM {FILE_RECORDS} GROUP BY ALL"""
 
 STREAM_LANDING_FILES = f"SELECT file_name, element_no, {CALL_FIELDS} FROM {FILE_RECORDS}"
+
+_LOADS = f"(SELECT *, CASE WHEN file_name[18:] < '12' THEN 1 ELSE 2 END AS load_no FROM {FILE_RECORDS})"
+
+LOAD_WAREHOUSE_CALLS = " UNION ALL ".join(
+    f"""
+SELECT file_name, element_no, load_no, ingest_date, {ENRICHED}
+FROM {enriched(f"(FROM {_LOADS} WHERE load_no <= {load})", "file_name, element_no", "ingest_date, source_no")}
+WHERE load_no = {load}"""
+    for load in (1, 2)
+)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callsieve.jobs import merging, scoring
 from callsieve.jobs.chain import Chain
+from callsieve.jobs.daily import DailyRun
 from callsieve.models import density
 from callsieve.models.knn import KnnModel
 from callsieve.models.location_knn import LocationKnnModel
@@ -46,6 +47,13 @@ def messages_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.predictions.read()
 
 
+def daily_load_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every ingest day: load its files, bring the model up to date and score that day's calls."""
+    daily = DailyRun(spark, scratch_path(spark))
+    daily.run(Inputs(spark, data_dir).landing_files())
+    return daily.predictions.read()
+
+
 def score_unscored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the past calls, then append and return predictions for only the new calls that are missing."""
     inputs = Inputs(spark, data_dir)

@@ -4,6 +4,7 @@ from callsieve.plans.shared_sql import (
     COMPLETE,
     DRAWN_LABEL,
     FEATURES,
+    FILE_RECORDS,
     IDENTIFIED_RECORDS,
     NEW_CALLS,
     PAST_AND_UNSEEN_CALLS,
@@ -27,6 +28,18 @@ MESSAGES_TO_PREDICTIONS = f"SELECT message_id, {PREDICTION} FROM " + with_neighb
     enriched(IDENTIFIED_RECORDS, "message_id"), f"(SELECT *, {DRAWN_LABEL} AS scam_flag FROM asked WHERE {COMPLETE})"
 )
 
+_TRAINING_BY_DAY = f"""(
+    SELECT days.ingest_date, call_id, {", ".join(FEATURES)}, {DRAWN_LABEL} AS scam_flag
+    FROM (SELECT DISTINCT ingest_date FROM loaded) days JOIN loaded ON loaded.ingest_date <= days.ingest_date
+    WHERE {COMPLETE} AND call_id IS NOT NULL)"""
+
+DAILY_LOAD_TRAIN_SCORE = f"""
+WITH loaded AS MATERIALIZED {enriched(FILE_RECORDS, "file_name, element_no", "ingest_date, source_no")}
+SELECT ingest_date, {PREDICTION.removesuffix(", scam_flag")}, coalesce(n, 0) AS n_train,
+    CASE WHEN n >= 5 THEN scam_flag END AS scam_flag
+FROM {with_neighbours("loaded", _TRAINING_BY_DAY, by="ingest_date")}
+LEFT JOIN (SELECT ingest_date, count(*) AS n FROM {_TRAINING_BY_DAY} GROUP BY ALL) USING (ingest_date)"""
+
 SCORE_UNSCORED_CALLS = "SELECT call_id, is_repeated, scam_flag FROM " + with_neighbours(
     f"(SELECT * FROM {PAST_AND_UNSEEN_CALLS} WHERE is_new)", TRAINING_CALLS
 )

@@ -43,6 +43,13 @@ def enriched(rows: str, tie_breakers: str = "call_id", scope: str = "source_no")
             PARTITION BY {scope} ORDER BY start_second NULLS FIRST, call_id NULLS FIRST, {tie_breakers})))"""
 
 
+def follows(call: str, other: str) -> str:
+    """Whether a call would be a repeat of another."""
+    return f"""{other}.source_no IS NOT DISTINCT FROM {call}.source_no
+    AND {call}.start_second - {other}.start_second BETWEEN 0 AND 7200
+    AND ({other}.start_second < {call}.start_second OR {other}.call_id < {call}.call_id)"""
+
+
 def draw(purpose: str) -> str:
     return f"CAST('0x' || substr(md5('{purpose}:42:' || call_id), 1, 8) AS BIGINT)"
 

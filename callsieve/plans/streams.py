@@ -11,11 +11,12 @@ from callsieve.plans.shared import (
     saved_model,
     training_calls,
 )
-from callsieve.schemas import PREDICTION, PREDICTION_COLUMNS
+from callsieve.schemas import MESSAGE, PREDICTION, PREDICTION_COLUMNS
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import scratch_path
 from callsieve.sources.tables import KeyedTable, Table
-from callsieve.streaming import monitors, scoring
+from callsieve.sources.topics import FolderTopic
+from callsieve.streaming import alerts, monitors, scoring
 from callsieve.streaming.deliveries import store_first_deliveries
 from callsieve.streaming.replay import play
 
@@ -54,6 +55,14 @@ def stream_topic_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return predictions.read().select(*PREDICTION_COLUMNS)
 
 
+def stream_scam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts published for the topic's calls, each judged once, on what was known when it arrived."""
+    inputs, home = Inputs(spark, data_dir), scratch_path(spark)
+    topic, published = replay_by_time(inputs.messages(), "received_at"), FolderTopic(spark, f"{home}/alerts")
+    play(alerts.alert_on_scams(topic.stream(), model_of_table(calls_table(inputs), inputs), published, home), topic)
+    return alerts.read_alerts(published.read() if published.table.exists() else spark.createDataFrame([], MESSAGE))
+
+
 def stream_score_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the new calls by a model that is retrained for each ingest day."""
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)

@@ -10,6 +10,7 @@ from callsieve.plans.shared_sql import (
     TRAINING_ROWS,
     enriched,
     first_deliveries,
+    follows,
     with_neighbours,
 )
 
@@ -50,3 +51,15 @@ STREAM_LABEL_JOIN = f"""
 SELECT calls.call_id, source_no, scam_flag, (epoch_us(labelled_at) - epoch_us(ingested_at)) // 1000000 AS wait_seconds
 FROM {first_deliveries("raw_calls")} calls LEFT JOIN call_labels
     ON calls.call_id = call_labels.call_id AND labelled_at BETWEEN ingested_at AND ingested_at + INTERVAL 7 DAY"""
+
+_JUDGED_ON_ARRIVAL = f"""(
+    SELECT * EXCLUDE (is_repeated, is_repeated_numeric),
+        CAST(EXISTS (FROM kept k WHERE {follows("c", "k")} AND (k.received_at < c.received_at
+            OR k.received_at = c.received_at AND k.message_id < c.message_id)) AS INTEGER) AS is_repeated_numeric
+    FROM kept c)"""
+
+STREAM_SCAM_ALERTS = f"""
+WITH kept AS MATERIALIZED {enriched(first_deliveries(IDENTIFIED_RECORDS, "received_at, message_id"))}
+SELECT call_id, message_id, source_no, destination_number,
+    CASE WHEN is_repeated_numeric = 1 THEN 'yes' ELSE 'no' END AS is_repeated, scam_votes
+FROM {with_neighbours(_JUDGED_ON_ARRIVAL, TRAINING_ROWS)} WHERE scam_votes >= 3"""

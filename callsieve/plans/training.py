@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve.jobs import loading, scoring
 from callsieve.models.knn import KnnModel
 from callsieve.models.scaling import Scaling, feature_deviations
-from callsieve.operators import features, labels
+from callsieve.operators import features, history, labels
 from callsieve.operators.enrich import flagged_calls
-from callsieve.plans.shared import calls_table, saved_model
+from callsieve.plans.shared import calls_table, labelled_calls, saved_model
 from callsieve.schemas import FEATURES
 from callsieve.sources.inputs import Inputs
-from callsieve.sources.scratch import scratch_path
+from callsieve.sources.scratch import materialize, scratch_path
 from callsieve.sources.tables import Table
 
 
@@ -75,3 +75,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw labels for the calls table, fit and save the classifier, and report on the training rows."""
     return scoring.train_and_report(calls_table(Inputs(spark, data_dir)), scratch_path(spark))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a training table free of hindsight: what was known about each call's numbers when it arrived."""
+    calls = labelled_calls(Inputs(spark, data_dir), "source_no", "destination_number", "start_second", "ingested_at")
+    table = Table(spark, scratch_path(spark))
+    table.replace(history.features_on_arrival(materialize(calls)))
+    return table.read()

@@ -4,6 +4,7 @@ from callsieve.plans.shared_sql import (
     COMPLETE,
     DRAWN_LABEL,
     FEATURES,
+    LABELLED_PAST_CALLS,
     NEW_CALLS,
     PAST_CALLS,
     RAW_ROWS,
@@ -12,6 +13,7 @@ from callsieve.plans.shared_sql import (
     classification_report,
     deviations,
     draw,
+    follows,
     share,
     with_neighbours,
 )
@@ -58,3 +60,17 @@ TRAIN_AND_EVALUATE = "SELECT * FROM " + classification_report(
         "(SELECT *, label AS scam_flag FROM asked)",
     )
 )
+
+_SAME_CALLER = "FROM calls k WHERE k.source_no = c.source_no AND k.ingested_at < c.ingested_at"
+
+POINT_IN_TIME_FEATURES = f"""
+WITH calls AS MATERIALIZED {LABELLED_PAST_CALLS}
+SELECT call_id, (SELECT count(*) {_SAME_CALLER}) AS caller_calls,
+    (SELECT count(*) {_SAME_CALLER} AND k.labelled_at < c.ingested_at) AS caller_labelled,
+    (SELECT count(*) {_SAME_CALLER} AND k.labelled_at < c.ingested_at AND k.scam_flag = 1) AS caller_scams,
+    (SELECT count(*) FROM calls k WHERE k.destination_number = c.destination_number AND k.scam_flag = 1
+        AND k.ingested_at < c.ingested_at AND k.labelled_at < c.ingested_at) AS destination_scams,
+    CASE WHEN EXISTS (FROM calls k WHERE k.ingested_at < c.ingested_at AND {follows("c", "k")})
+        THEN 'yes' ELSE 'no' END AS repeated_on_arrival,
+    scam_flag
+FROM calls c"""
