@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> Lookup:
     tasks = links.count() // _LINKS_PER_TASK + 1
     while True:
         parents = Lookup(links.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks))
-        own = parents.attach(links, ["node"]).select(F.col("node").alias("child"), F.col("parent").alias("least"), "root")
+        own = parents.attach(links, ["node"]).selectExpr("node AS child", "parent AS least", "root")
         both = parents.attach(own.withColumn("node", F.col("root")), ["node"])
         above, is_parent = F.coalesce("parent", "root"), F.col("root") == F.col("least")
         moved = Observation()

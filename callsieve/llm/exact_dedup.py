@@ -23,7 +23,7 @@ def _with_group(docs: DataFrame, keep: str, content_hash: Callable[[Column], Col
         raise ValueError('keep must be "smallest" or "largest"')
     hashed = wrapped(docs).select("row", "doc_id", content_hash(_text()).alias("hash"))
     shared = Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    # Grouping on the text compares its bytes. Only texts whose hash is shared get here, and each task sends one per group.
+    # Grouping on the text compares its bytes. Only texts with a shared hash get here, one per group and task.
     choose = F.min if keep == "smallest" else F.max
     equal = (
         shared.attach(hashed, ["hash"], "semi")
@@ -33,7 +33,7 @@ def _with_group(docs: DataFrame, keep: str, content_hash: Callable[[Column], Col
     # A hash that proved to stand for one text is enough to find it again; after a collision the texts go along.
     collided = F.count("*").over(Window.partitionBy("hash")) > 1
     variant = F.struct(F.when(collided, F.col("text")).alias("text"), "keep_id", "size")
-    variants = equal.select("hash", variant.alias("variant")).groupBy("hash").agg(F.collect_list("variant").alias("variants"))
+    variants = equal.withColumn("variant", variant).groupBy("hash").agg(F.collect_list("variant").alias("variants"))
     own = F.get(F.filter("variants", lambda one: one["text"].isNull() | (one["text"] == _text())), 0)
     return Lookup(variants).attach(hashed, ["hash"]).withColumn("group", own)
 

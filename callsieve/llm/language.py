@@ -126,7 +126,8 @@ class LanguageModel:
         languages = sorted(table["lang"].unique().to_pylist())
         counts = np.zeros((len(languages), 2**_BUCKET_BITS))
         if languages:
-            counts[pc.index_in(table["lang"], pa.array(languages)).to_numpy(), table["bucket"].to_numpy()] = table["uses"]
+            row = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
+            counts[row, table["bucket"].to_numpy()] = table["uses"]
         chances = counts / counts.sum(axis=1, keepdims=True)
         mean = chances.sum(axis=0) / max(len(languages), 1)
         # An n-gram that no language has shown favours none. The orders overlap, so each counts for its part.

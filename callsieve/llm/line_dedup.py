@@ -94,7 +94,8 @@ def suspected_repeats(keys: DataFrame, bits_per_key: float) -> DataFrame:
         _partial_filters,
         "segment long, place array<short>, once array<long>, twice array<long>",
     )
-    twice = map_batches(partial.repartition("segment").sortWithinPartitions("segment"), _merge_filters, "word long, twice long")
+    by_segment = partial.repartition("segment").sortWithinPartitions("segment")
+    twice = map_batches(by_segment, _merge_filters, "word long, twice long")
     return lookup(placed, twice, ["word"], "inner").where("twice & mask = mask").select(*keys.columns)
 
 
@@ -114,8 +115,8 @@ def drop_repeated_lines(
     if keep not in ("smallest", "largest") or min_documents < 2:
         raise ValueError('keep must be "smallest" or "largest", and min_documents at least 2')
     suspects = materialize(suspected_repeats(materialize(_line_keys(docs, min_chars)), bits_per_key))
-    choose = F.min if keep == "smallest" else F.max
-    counted = suspects.groupBy("key").agg(F.count_distinct("doc_id").alias("documents"), choose("doc_id").alias("keeper"))
+    keeper = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
+    counted = suspects.groupBy("key").agg(F.count_distinct("doc_id").alias("documents"), keeper.alias("keeper"))
     repeated = counted.where(F.col("documents") >= min_documents).select("key", "keeper")
     lost = lookup(suspects, repeated, ["key"], "inner").where("doc_id != keeper")
     dropped = Lookup(lost.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))

@@ -135,7 +135,7 @@ def _remaining_cells(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_
 
 
 def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_percent: int) -> DataFrame:
-    """The rows of ``sketches``, a stored table of ``node`` and the sketch columns, with ``component`` in place of the sketch.
+    """The rows of a stored table of ``node`` and the sketch columns, with ``component`` in place of the sketch.
 
     ``component`` is the smallest node reachable over links. Empty sets and null nodes are linked
     with nothing. ``load`` returns ``node`` and ``shingles`` for the nodes in the table it is given.

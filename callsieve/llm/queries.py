@@ -62,8 +62,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 256, 512 or 1024 tokens."""
     pieces = pack_documents(read_documents(spark, data_dir), vocabulary_file(TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "context", "step_id")
+    place = "sequence_id", "offset", "context", "step_id"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *place)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among forty shards, and its shard if one more were appended."""
     size = F.octet_length(whole_text()).cast("long") + _RECORD_HEADER_BYTES
-    records = read_documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(whole_text()).alias("text_crc32"))
+    digests = size.alias("size"), F.crc32(whole_text()).alias("text_crc32")
+    records = read_documents(spark, data_dir).select("doc_id", *digests)
     placed = with_shard(assign_shards(records, SHARDS), SHARDS + 1, name="grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 

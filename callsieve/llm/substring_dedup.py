@@ -17,7 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import WordRuns, as_lists, chunks, flat_values, mix, offsets_of, owners, ranges, run_starts, split_lines
+from callsieve.llm.arrays import (
+    WordRuns,
+    as_lists,
+    chunks,
+    flat_values,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    split_lines,
+)
 from callsieve.llm.frames import DOCUMENT_KEY, map_batches, texts, unwrapped, whole_text, wrapped
 from callsieve.llm.linking import group_similar
 from callsieve.llm.minhash import SKETCH_COLUMNS, Banding, shingle_sets, sketch_columns
@@ -45,7 +56,9 @@ def _by_document(places: DataFrame, *names: str) -> DataFrame:
     return listed.select(*DOCUMENT_KEY, *[F.col("places")[name].alias(f"{name}s") for name in names])
 
 
-def _similar_paragraphs(rows: DataFrame, min_words: int, min_percent: int, shingle_words: int, banding: Banding) -> DataFrame:
+def _similar_paragraphs(
+    rows: DataFrame, min_words: int, min_percent: int, shingle_words: int, banding: Banding
+) -> DataFrame:
     """The places, in words, of the paragraphs whose component begins in an earlier document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -72,7 +85,8 @@ def _similar_paragraphs(rows: DataFrame, min_words: int, min_percent: int, shing
     grouped = group_similar(sketches, load, min_percent)
     spread = grouped.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     keepers = spread.where("keeper != last").select("component", "keeper")
-    return lookup(grouped, keepers, ["component"], "inner").where("doc_id != keeper").select(*DOCUMENT_KEY, "start", "length")
+    later = lookup(grouped, keepers, ["component"], "inner").where("doc_id != keeper")
+    return later.select(*DOCUMENT_KEY, "start", "length")
 
 
 def _marks(hashes: np.ndarray, doc_ids: np.ndarray, flag_first: bool) -> dict:
@@ -86,7 +100,8 @@ def _marks(hashes: np.ndarray, doc_ids: np.ndarray, flag_first: bool) -> dict:
     np.minimum.at(first, same, doc_ids)
     later = doc_ids != first[same]
     seen = np.bincount(same[later], minlength=len(first))[same] > 0 if flag_first else later
-    return {"key": np.where(later, hashes ^ mix(doc_ids.view(np.uint64) + np.uint64(1)), hashes).view(np.int64), "seen_nearby": seen}
+    scattered = hashes ^ mix(doc_ids.view(np.uint64) + np.uint64(1))
+    return {"key": np.where(later, scattered, hashes).view(np.int64), "seen_nearby": seen}
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -193,9 +208,6 @@ def drop_repeated_passages(
     marked = lookup(wrapped(docs), cuts, DOCUMENT_KEY).withColumn("shortened", cut(affected, "starts", "ends"))
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     removed = F.coalesce(spans, F.array().cast("array<struct<start: int, end: int>>"))
-    return unwrapped(
-        marked,
-        text=F.coalesce("shortened", F.col("row.text").cast("string")),
-        removed=removed,
-        n_removed_words=F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
-    )
+    words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    text = F.coalesce("shortened", F.col("row.text").cast("string"))
+    return unwrapped(marked, text=text, removed=removed, n_removed_words=words)

@@ -96,12 +96,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             written += len(ids)
 
     with scratch_scope(spark):
-        tokenised, waiting = map_batches(texts(docs), tokenise, "doc_id long, version int, ids binary"), scratch_path(spark)
+        waiting = scratch_path(spark)
+        tokenised = map_batches(texts(docs), tokenise, "doc_id long, version int, ids binary")
         tokenised.write.parquet(waiting, compression="zstd")
         stored = spark.read.schema(tokenised.schema).parquet(waiting)
+        counted = map_batches(stored.select("ids"), count, "token_id long, uses long")
         # One row per token of the vocabulary at most.
-        uses = map_batches(stored.select("ids"), count, "token_id long, uses long").groupBy("token_id").sum("uses")
-        by_rank = uses.toArrow().sort_by([("sum(uses)", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
+        uses = counted.groupBy("token_id").agg(F.sum("uses").alias("uses")).toArrow()
+        by_rank = uses.sort_by([("uses", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
         rank_of = np.zeros(size, ID_TYPE)
         rank_of[by_rank] = np.arange(len(by_rank))
         ordered = stored.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)

@@ -45,7 +45,9 @@ def brute_force_groups(texts: dict, percent: int) -> list[tuple]:
 )
 def test_query_matches_its_sql(spark, data_root, tmp_path, query, sql):
     odd = documents(spark, [(-number, text) for number, text in enumerate(ODD_TEXTS * 3, 1)])
-    queries.read_documents(spark, data_root / "sf0.01").unionByName(odd).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.read_documents(spark, data_root / "sf0.01").unionByName(odd).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     database = duckdb.connect()
     database.read_parquet(str(tmp_path / "documents.parquet/*.parquet")).create_view("documents")
     assert_same_rows(query(spark, str(tmp_path)).collect(), database.sql(sql).fetchall())
@@ -138,7 +140,9 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     texts = [edited(base, draw.sample(range(120), draw.randint(0, 3)), draw.choice("xy")) for _ in range(120)]
     texts += [passage + prose(number % 50, 40) + prose(-number - 1, 3) for number in range(70)]
     texts = [" ".join(words) for words in draw.sample(texts, len(texts))]
-    assert_same_rows(near_copy_groups(documents(spark, texts), 85).collect(), brute_force_groups(dict(enumerate(texts)), 85))
+    assert_same_rows(
+        near_copy_groups(documents(spark, texts), 85).collect(), brute_force_groups(dict(enumerate(texts)), 85)
+    )
 
 
 def test_near_duplicates_query_equals_brute_force(spark, data_root):
@@ -162,7 +166,9 @@ def test_passages_are_cut_wherever_they_lie(spark):
         None,
     ]
     rows = by_id(drop_repeated_passages(documents(spark, [*texts, (None, passage)])))
-    expected = [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}", f"{own[6]}\n{own[7]}", texts[4], texts[5], "", None]
+    expected = [
+        texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}", f"{own[6]}\n{own[7]}", texts[4], texts[5], "", None
+    ]
     assert [rows[doc_id].text for doc_id in range(8)] == expected and rows[None].text == passage
     assert [rows[doc_id].n_removed_words for doc_id in range(8)] == [0, 50, 50, 100, 0, 0, 50, 0]
     assert [tuple(span) for span in rows[1].removed] == [(70, 120)]
@@ -174,7 +180,9 @@ def test_no_run_of_fifty_words_from_an_earlier_document_survives(spark, data_roo
     for doc_id, row in sorted(by_id(docs).items()):
         words = words_of(lowered(row.text))
         windows = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
-        covered[doc_id].update(word for at, window in enumerate(windows) if window in seen for word in range(at, at + 50))
+        covered[doc_id].update(
+            word for at, window in enumerate(windows) if window in seen for word in range(at, at + 50)
+        )
         seen.update(windows)
         assert covered[doc_id] <= {word for span in rows[doc_id].removed for word in range(*span)}
         assert len(words_of(rows[doc_id].text)) == len(words) - rows[doc_id].n_removed_words

@@ -25,7 +25,9 @@ def speech(lang: str, count: int, seed: int = 0) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(speech(lang, 200, seed), lang) for lang in SYLLABLES for seed in range(1, 4)]
-    return LanguageModel.fit(spark.createDataFrame([*rows, (None, "aa"), ("zzz", None), ("12", "dd")], "text string, lang string"))
+    return LanguageModel.fit(
+        spark.createDataFrame([*rows, (None, "aa"), ("zzz", None), ("12", "dd")], "text string, lang string")
+    )
 
 
 def test_mixtures_get_their_languages_and_shares(spark, model):
@@ -59,14 +61,18 @@ def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     found, docs = by_id(queries.languages(spark, folder)), by_id(queries.read_documents(spark, folder))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
-    right = [row.lang_pred == docs[doc_id].lang for doc_id, row in found.items() if row.held_out and row.lang_pred != "und"]
+    right = [
+        row.lang_pred == docs[doc_id].lang for doc_id, row in found.items() if row.held_out and row.lang_pred != "und"
+    ]
     assert len(right) > 200 and np.mean(right) > 0.98
 
 
 def brute_force_measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = Counter(zip(words, words[1:], words[2:]))
-    repeated = {at + step for at in range(len(words) - 2) if windows[tuple(words[at : at + 3])] > 1 for step in range(3)}
+    repeated = {
+        at + step for at in range(len(words) - 2) if windows[tuple(words[at : at + 3])] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -74,7 +80,9 @@ def brute_force_measures(text):
 
 def test_measures_equal_brute_force(spark, data_root):
     odd = [*ODD_TEXTS, "a b c a b c A B C d", "x x x x", "a b\na b\n\n \na b \n \na b", "a b", "c a b c"]
-    docs = queries.read_documents(spark, data_root / "sf0.001").unionByName(documents(spark, list(enumerate(odd, 10**6))))
+    docs = queries.read_documents(spark, data_root / "sf0.001").unionByName(
+        documents(spark, list(enumerate(odd, 10**6)))
+    )
     judged = by_id(judge_quality(docs))
     for doc_id, doc in by_id(docs).items():
         row = judged[doc_id]
@@ -85,8 +93,11 @@ def test_measures_equal_brute_force(spark, data_root):
 def test_a_host_is_blocked_for_its_record_and_not_for_bad_luck(spark):
     records = {"https://www.Spam.example/a": (2, 60), "unlucky": (0, 1), None: (1, 30)}
     records |= {f"good{number}": (20, number % 4) for number in range(12)}
-    texts = [(source, text) for source, (good, bad) in records.items() for text in [" ".join(prose(0, 80))] * good + ["short"] * bad]
-    docs = spark.createDataFrame([(number, text, "en", source, 0) for number, (source, text) in enumerate(texts)], SCHEMA)
+    clean = " ".join(prose(0, 80))
+    texts = [(source, text) for source, (good, bad) in records.items() for text in [clean] * good + ["short"] * bad]
+    docs = spark.createDataFrame(
+        [(number, text, "en", source, 0) for number, (source, text) in enumerate(texts)], SCHEMA
+    )
     rows = judge_quality(docs).collect()
     assert {row.host for row in rows if row.host_blocked} == {"spam.example"}
     assert sum(row.kept for row in rows) == 12 * 20 + 1
@@ -116,7 +127,9 @@ def test_jump_hash_is_the_published_one_even_and_moves_little():
 
 
 def test_slots_are_gapless_and_shards_follow_the_key_alone(spark, many_partitions, tmp_path):
-    docs = documents(spark, [*[(number, "text") for number in range(300)], *[(7, "again")] * 150, (None, None), (None, "")])
+    docs = documents(
+        spark, [*[(number, "text") for number in range(300)], *[(7, "again")] * 150, (None, None), (None, "")]
+    )
     placed = assign_shards(docs, 5).collect()
     for shard, count in Counter(row.shard for row in placed).items():
         assert sorted(row.slot for row in placed if row.shard == shard) == list(range(count))

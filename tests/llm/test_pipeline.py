@@ -47,7 +47,9 @@ def unruly(spark):
     """Nulls in every column, repeated rows and ids, a text longer than a chunk, broken UTF-8 and clashing names."""
     shared = " ".join(prose("shared", 80))
     rows = [(number, text, "en", "site", 1) for number, text in enumerate(ODD_TEXTS)]
-    rows += [(20, shared, "en", "site", 1)] * 2 + [(20, "same id", "de", None, None), (21, f"{shared} more", None, "", 0)]
+    rows += [(20, shared, "en", "site", 1)] * 2 + [
+        (20, "same id", "de", None, None), (21, f"{shared} more", None, "", 0)
+    ]
     rows += [(None, shared, None, None, None), (None, None, None, None, None)]
     rows += [(-(2**63), " ".join(prose("long", 20_000) * 26), "en", "site", 1), (2**63 - 1, shared, "en", "site", 1)]
     broken = spark.sql("SELECT 30L, string(X'61FF62'), 'en', 'site', 3L")

@@ -37,7 +37,8 @@ def library_ids():
 
 @pytest.fixture(scope="module")
 def tiktoken_ids():
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(RANKS_FILE).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(RANKS_FILE).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
@@ -106,7 +107,9 @@ def test_vbyte_layout():
     assert as_python(data) == [bytes([*range(1, 12), 0, 0, 0])]
 
 
-@given(st.lists(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=9), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=9), min_size=1, max_size=6)
+)
 def test_vbyte_round_trip(rows):
     counts, values = np.array([len(row) for row in rows]), [value for row in rows for value in row]
     assert decode_vbyte(*encode_vbyte(np.array(values, np.uint32), offsets_of(counts)), counts).tolist() == values
@@ -117,7 +120,9 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, many_partition
     write_token_files(documents(spark, [*numbered, numbered[4], (None, "no id")]), str(tmp_path / "out"), JSON_FILE)
     expected = [(None, "no id"), *sorted([*numbered, numbered[4]], key=lambda pair: pair[0])]
     start = 0
-    for row, (doc_id, text) in zip(read_token_files(spark, str(tmp_path / "out")).sort("start").collect(), expected, strict=True):
+    for row, (doc_id, text) in zip(
+        read_token_files(spark, str(tmp_path / "out")).sort("start").collect(), expected, strict=True
+    ):
         assert (row.doc_id, row.start, stored_ids(row)) == (doc_id, start, [*library_ids(text), 0])
         start += row.n_tokens
     uses = Counter(token for _, text in expected for token in [*library_ids(text), 0])
@@ -128,7 +133,9 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, many_partition
 @given(st.lists(st.integers(1, 200), max_size=60), st.sampled_from([(64,), (16, 32, 64), (8, 64)]))
 def test_plan_covers_every_token_once_and_leaves_one_gap_at_most(lengths, tiers):
     sequences = plan_sequences(lengths, tiers)
-    covered = sorted((piece.document, piece.start + at) for pieces in sequences for piece in pieces for at in range(piece.length))
+    covered = sorted(
+        (piece.document, piece.start + at) for pieces in sequences for piece in pieces for at in range(piece.length)
+    )
     assert covered == [(document, at) for document, length in enumerate(lengths) for at in range(length)]
     totals = [sum(piece.length for piece in pieces) for pieces in sequences]
     assert all(0 < total <= 64 for total in totals) and sum(total not in tiers for total in totals) <= 1
@@ -148,7 +155,9 @@ def test_packed_pieces_rebuild_the_documents(spark, library_ids):
     pieces = pack_documents(documents(spark, TEXTS), JSON_FILE, pool_bytes=80_000).collect()
     rebuilt, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert piece.start == len(rebuilt[piece.doc_id]) and piece.doc_tokens == len(library_ids(TEXTS[piece.doc_id])) + 1
+        assert piece.start == len(rebuilt[piece.doc_id]) and piece.doc_tokens == len(
+            library_ids(TEXTS[piece.doc_id])
+        ) + 1
         rebuilt[piece.doc_id] += stored_ids(piece)
     assert rebuilt == {doc_id: [*library_ids(text), 0] for doc_id, text in enumerate(TEXTS)}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
