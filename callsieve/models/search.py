@@ -77,7 +77,7 @@ class Space:
         return points.selectExpr("*", *[f"{self.position[f]} AS lane_{f}" for f in self.lane_features])
 
     def lanes_within(self, points: DataFrame, squared_radius: str) -> DataFrame:
-        """One row per point and lane within the radius, and at least one per point, with its ``reach`` along the axis."""
+        """One row per point and lane within the radius, at least one per point, with its ``reach`` along the axis."""
         spare = f"{squared_radius} * {_EDGE!r}D"
         for f in self.lane_features:
             position, reach = self.position[f], f"sqrt(greatest({spare}, 0)) * {self.unit[f]}"
@@ -89,11 +89,12 @@ class Space:
         return points.selectExpr("*", f"sqrt(greatest({spare}, 0)) * {self.unit[self.axis]} AS reach")
 
 
-def _band_cuts(training: DataFrame, space: Space, k: int) -> list[float]:
+def _band_cuts(training: DataFrame, space: Space, keys: Sequence[str], k: int) -> list[float]:
     """Axis values that cut the training rows into even bands; none if no lane can be longer than one."""
     if space.axis_values * k <= _BAND_ROWS:
         return []
-    bands = training.count() // _BAND_ROWS + 1
+    longest = training.groupBy(*keys, *space.lane_features).count().agg(F.max("count")).first()[0] or 0
+    bands = longest // _BAND_ROWS + 1
     shares = [number / bands for number in range(1, bands)]
     return sorted(set(training.approxQuantile(space.axis, shares, 0.1 / bands))) if shares else []
 
@@ -103,7 +104,7 @@ class _Lanes:
 
     def __init__(self, training: DataFrame, space: Space, same: Sequence[str], k: int):
         keys = [*space.keys, *same]
-        self.cuts = _band_cuts(training, space, k)
+        self.cuts = _band_cuts(training, space, keys, k)
         further = [name for name in training.columns if name not in (*keys, *space.features)]
         self.rows = training.selectExpr(
             *keys,

@@ -2,6 +2,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from itertools import repeat
 
 import pytest
 from pyspark.ml.feature import StandardScaler
@@ -65,10 +66,10 @@ SHAPES = {
     "many durations": (400, range(1, 10**6, 997), [2, 12], FEATURES, 5),
     "extreme durations": (200, [*range(-(2**63), 2**63, 2**56), 2**63 - 1024], [2, 12], FEATURES, 5),
 }
-BANDED = ("many ties", "outliers", "area code", "many durations", "extreme durations")
+BANDED = ("many ties", "outliers", "many durations", "extreme durations")
 
 
-@pytest.mark.parametrize(("shape", "band_rows"), [*((shape, None) for shape in SHAPES), *((shape, 25) for shape in BANDED)])
+@pytest.mark.parametrize(("shape", "band_rows"), [*zip(SHAPES, repeat(None)), *zip(BANDED, repeat(8))])
 def test_neighbours_equal_brute_force(spark, monkeypatch, shape, band_rows):
     if band_rows:
         monkeypatch.setattr(search, "_BAND_ROWS", band_rows)
