@@ -80,7 +80,8 @@ class DailyRun:
             usable = usable.unionByName(earlier.voters.withColumn("day", F.lit(1)))
         point = ["day", *FEATURES]
         from_then_on = F.explode(F.sequence("day", F.lit(len(days))))
-        voters = materialize(lowest_ids(lowest_ids(usable, point, self.k).withColumn("day", from_then_on), point, self.k))
+        candidates = lowest_ids(usable, point, self.k).withColumn("day", from_then_on)
+        voters = materialize(lowest_ids(candidates, point, self.k))
 
         n_train = F.element_at(F.lit([one.n_calls for one in scalings.values()]).cast("array<long>"), F.col("day"))
         able = {day: one for day, one in scalings.items() if one.n_calls >= self.k}

@@ -75,6 +75,7 @@ class Retention:
 
     def counts(self) -> DataFrame:
         """Per call date: the rows and seconds that have expired, and those that are kept."""
-        kept = self.calls.read().select(call_date(), F.lit(1).alias("n_kept"), F.col("call_duration").alias("kept_duration"))
+        measures = F.lit(1).alias("n_kept"), F.col("call_duration").alias("kept_duration")
+        kept = self.calls.read().select(call_date(), *measures)
         both = self.expired.read().unionByName(kept, allowMissingColumns=True)
         return both.groupBy("call_date").agg(*[total(name).alias(name) for name in both.columns[1:]])

@@ -29,7 +29,8 @@ def _measures() -> list[Column]:
         return "struct(" + ", ".join(f"{template.format(f)} AS {f}" for f in FEATURES) + ")"
 
     # A square of a 64-bit number is summed in three parts, by its 32-bit halves, so that no sum overflows.
-    high, low = "CAST(shiftright(bigint({0}), 32) AS DECIMAL(10, 0))", "CAST(bigint({0}) & 4294967295 AS DECIMAL(10, 0))"
+    high = "CAST(shiftright(bigint({0}), 32) AS DECIMAL(10, 0))"
+    low = "CAST(bigint({0}) & 4294967295 AS DECIMAL(10, 0))"
     parts = ", ".join(f"sum({a} * {b} * n_calls)" for a, b in ((high, high), (high, low), (low, low)))
     return [
         F.sum("n_calls").alias("n_calls"),

@@ -30,7 +30,8 @@ def totals_before(events: DataFrame, key: Sequence[str], time: str, measures: Se
     def before(name: str) -> Column:
         return F.coalesce(f"{name}_carried", F.lit(0)) + F.sum(name).over(in_order) - F.sum(name).over(same_time)
 
-    return events.join(carried, stretch).withColumns({name: before(name) for name in measures}).select(*events.columns[:-1])
+    summed = events.join(carried, stretch).withColumns({name: before(name) for name in measures})
+    return summed.select(*events.columns).drop("stretch")
 
 
 def features_on_arrival(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,8 +45,9 @@ def features_on_arrival(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """
 
     def event(number: str, time: Column, call_id: Column, **counts: Column) -> Column:
-        where = [F.lit(number).alias("role"), F.col(number).alias("number"), time.alias("time"), call_id.alias("call_id")]
-        return F.struct(*where, *[counts.get(name, F.lit(0)).alias(name) for name in _COUNTS])
+        fields = {"role": F.lit(number), "number": F.col(number), "time": time, "call_id": call_id}
+        fields |= dict.fromkeys(_COUNTS, F.lit(0)) | counts
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     came, own, nobody, scam = F.col("ingested_at"), F.col("call_id"), F.lit(None).cast("string"), F.col("scam_flag")
     judged = F.when(scam.isNotNull(), F.greatest(came, "labelled_at"))

@@ -110,7 +110,7 @@ def merge_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_old_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire rows older than two weeks into daily totals, in two passes with a load during the first, and count both."""
+    """Fold rows older than two weeks into daily totals, in two passes with a load during the first; count both."""
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
     table = Table(spark, f"{home}/calls")
     table.append(inputs.raw_calls(), "past")

@@ -54,7 +54,8 @@ WHERE merged.is_repeated IS DISTINCT FROM past.is_repeated"""
 EXPIRE_OLD_CALLS = """
 WITH stored AS (FROM raw_calls UNION ALL FROM new_calls),
 dated AS (
-    SELECT CAST(coalesce(make_timestamp(TRY_CAST(trunc(start_time) AS BIGINT) * 1000000), ingested_at) AS DATE) AS call_date,
+    SELECT make_timestamp(TRY_CAST(trunc(start_time) AS BIGINT) * 1000000) AS started_at,
+        CAST(coalesce(started_at, ingested_at) AS DATE) AS call_date,
         call_duration, (SELECT CAST(max(ingested_at) AS DATE) FROM stored) - call_date > 14 AS expired
     FROM stored)
 SELECT call_date, count(*) FILTER (expired) AS n_expired,

@@ -191,7 +191,8 @@ class Table:
         rows, number = self._rows(covered), number_of(covered[-1])
         with self.commits.publish(_COMPACT, token, number) as staged:
             rows = rows if keep is None else keep(rows)
-            self._store(rows if self.partition_by else rows.hint("rebalance"), staged, self.commits.tokens_through(number))
+            in_few_files = rows if self.partition_by else rows.hint("rebalance")
+            self._store(in_few_files, staged, self.commits.tokens_through(number))
             self._carry_over(covered, staged)
 
     def _live(self, through: int | None = None) -> list[str]:

@@ -11,7 +11,7 @@ from callsieve.operators.enrich import with_local_hour
 from callsieve.operators.features import encode_flags
 from callsieve.operators.repeats import flag_repeats_on_arrival
 from callsieve.rules import DEFAULT_RULES, Rules
-from callsieve.schemas import ACCEPTED, BLANK, REJECTED
+from callsieve.schemas import BLANK, REJECTED
 from callsieve.sources.scratch import materialize
 from callsieve.sources.tables import Table
 from callsieve.sources.topics import Topic
@@ -59,21 +59,22 @@ def alert_on_scams(
         # The batch is read back through the job's own session: the stream's has adaptive execution off.
         batch = materialize(batch, spark)
         quarantine.append(batch.where(outcome == REJECTED).select(*_ORDER, "reason", "payload"), token)
-        records = with_start_second(batch).select(*_REMEMBERED, *_ORDER, "destination_number", "call_duration", "so_far")
+        needed = *_REMEMBERED, *_ORDER, "destination_number", "call_duration", "so_far"
+        records = with_start_second(batch).select(*needed)
         judged = _judge(materialize(new_deliveries(records, _ORDER)), history)
         scams = model.predict(judged).where("scam_flag = 1")
         alert = F.to_json(F.struct(*ALERT_FIELDS), {"ignoreNullFields": "false"})
         alerts.publish(scams.select(alert.cast("binary").alias("payload")))
-        history.upsert(history.placed(judged.select(*_REMEMBERED, "is_repeated").dropna(subset=["start_second"])), token)
+        timed = judged.select(*_REMEMBERED, "is_repeated").dropna(subset=["start_second"])
+        history.upsert(history.placed(timed), token)
 
     decoded = messages.require_call_id(messages.decode_messages(topic_stream)).where(outcome != BLANK)
-    narrowed = decoded.withColumns(
-        {"payload": F.when(outcome == REJECTED, F.col("payload")), "call_id": F.when(outcome == ACCEPTED, F.col("call_id"))}
-    )
+    narrowed = decoded.withColumn("payload", F.when(outcome == REJECTED, F.col("payload")))
     return to_table(with_id_totals(narrowed), history, f"{home}/checkpoint", judge_batch)
 
 
 def read_alerts(published: DataFrame) -> DataFrame:
     """The distinct alerts among the messages of an alert topic."""
     schema = ", ".join(f"{name} {kind}" for name, kind in ALERT_FIELDS.items())
-    return published.select(F.from_json(F.col("payload").cast("string"), schema).alias("alert")).select("alert.*").distinct()
+    parsed = published.select(F.from_json(F.col("payload").cast("string"), schema).alias("alert"))
+    return parsed.select("alert.*").distinct()

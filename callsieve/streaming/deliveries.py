@@ -54,4 +54,8 @@ def new_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) ->
 
 def store_first_deliveries(stream: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Append one row per call id: the earliest ingested in the batch that first brings the id."""
-    return to_table(with_id_totals(stream), table, checkpoint, lambda batch, token: table.append(new_deliveries(batch), token))
+
+    def append_new(batch: DataFrame, token: str) -> None:
+        table.append(new_deliveries(batch), token)
+
+    return to_table(with_id_totals(stream), table, checkpoint, append_new)

@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_calls", "new_calls", "call_labels", "call_messages", "landing_files")
-
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -21,9 +19,8 @@ DUCKDB_TYPES = {
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -67,19 +67,22 @@ def test_blocking_starts_after_the_verdict(spark):
 
 def test_town_hops(spark):
     towns = {"a": (0, "North"), "b": (10, " NORTH "), "c": (20, None), "d": (3610, "South"), "e": (7211, "North")}
-    calls = with_start_second(frame(spark, [delivery(name, NOON + at, town=town) for name, (at, town) in towns.items()]))
+    calls = with_start_second(
+        frame(spark, [delivery(name, NOON + at, town=town) for name, (at, town) in towns.items()])
+    )
     assert callers.find_town_hops(calls).collect() == [("d", "415-555-0100", "south", "north", 3600)]
 
 
 def test_targeted_destinations(spark):
-    calls = [("one", "victim", 1), ("one", "victim", 1), ("two", "victim", 1), ("three", "victim", 0), ("four", "victim", None)]
-    calls += [("one", "safe", 0), ("one", "", 1), ("one", None, 1)]
+    calls = [("one", "victim", 1), ("one", "victim", 1), ("two", "victim", 1), ("three", "victim", 0)]
+    calls += [("four", "victim", None), ("one", "safe", 0), ("one", "", 1), ("one", None, 1)]
     rows = [(delivery(str(at), caller=caller, to=to), label, None) for at, (caller, to, label) in enumerate(calls)]
     assert campaigns.count_targets(labelled(spark, *rows)).collect() == [("victim", 5, 4, 3, 2)]
 
 
 def test_redelivery_conflicts(spark):
-    rows = [delivery("a"), delivery("a", ingested=NOON + 5, duration=61, town=None), delivery("b"), delivery("b", ingested=NOON + 1)]
+    rows = [delivery("a"), delivery("a", ingested=NOON + 5, duration=61, town=None)]
+    rows += [delivery("b"), delivery("b", ingested=NOON + 1)]
     expected = [("a", "call_duration", utc(NOON + 5)), ("a", "source_location", utc(NOON + 5))]
     assert_same_rows(conflicting_deliveries(frame(spark, rows)).collect(), expected)
 
@@ -87,11 +90,15 @@ def test_redelivery_conflicts(spark):
 def test_vote_calibration(spark):
     model = KnnModel.fit(points(spark, (10, [1, 1, 1, 1, 0], NOON), (1000, [0] * 5, NOON)))
     found = evaluation.calibrate_votes(model, points(spark, (11, [1, 1, 1, 0], NOON), (990, [0, 0], NOON)))
-    assert_same_rows(found.collect(), [(0, 2, 0, 0.0), (4, 4, 3, 0.75), *[(votes, 0, 0, None) for votes in (1, 2, 3, 5)]])
+    assert_same_rows(
+        found.collect(), [(0, 2, 0, 0.0), (4, 4, 3, 0.75), *[(votes, 0, 0, None) for votes in (1, 2, 3, 5)]]
+    )
 
 
 def test_a_week_is_judged_only_by_the_weeks_before(spark):
-    usable = points(spark, (10, [1] * 5, NOON), (900, [0] * 5, NOON + WEEK), (10, [1], NOON + WEEK), (900, [0, 1], NOON + 2 * WEEK))
+    usable = points(
+        spark, (10, [1] * 5, NOON), (900, [0] * 5, NOON + WEEK), (10, [1], NOON + WEEK), (900, [0, 1], NOON + 2 * WEEK)
+    )
     expected = [(datetime.date(2024, 10, 21), 5, 1, 5, 0, 0), (datetime.date(2024, 10, 28), 11, 0, 0, 1, 1)]
     assert_same_rows(evaluation.backtest_weeks(usable).collect(), expected)
 
@@ -99,7 +106,9 @@ def test_a_week_is_judged_only_by_the_weeks_before(spark):
 def test_cross_validation_never_lets_a_call_vote_for_itself(spark):
     usable = points(spark, (10, [1] * 20, NOON), (900, [0] * 20, NOON), (12, [0], NOON))
     folds = by_id(with_fold(usable, 2), "fold")
-    scams, honest = ([sum(fold == one for name, fold in folds.items() if name[0] == group) for one in (0, 1)] for group in "01")
+    scams, honest = (
+        [sum(fold == one for name, fold in folds.items() if name[0] == group) for one in (0, 1)] for group in "01"
+    )
     expected = [(k, fold, scams[fold], int(folds["2-0"] == fold), 0, honest[fold]) for k in (1, 3) for fold in (0, 1)]
     assert_same_rows(evaluation.cross_validate(usable, (1, 3), 2).collect(), expected)
 
@@ -116,7 +125,8 @@ def test_each_day_is_scored_by_the_labels_known_before_it(spark, tmp_path):
 
 def test_sums_of_extreme_durations_do_not_overflow(spark):
     longest = 2**63 - 1
-    calls = [delivery("a", duration=longest), delivery("b", NOON + 1, duration=longest), delivery("c", NOON + 7202, duration=5)]
+    calls = [delivery("a", duration=longest), delivery("b", NOON + 1, duration=longest)]
+    calls.append(delivery("c", NOON + 7202, duration=5))
     velocity = callers.measure_velocity(with_start_second(frame(spark, calls)))
     assert by_id(velocity, "total_duration") == {"a": longest, "b": None, "c": 5}
     weighted = points(spark, (longest, [0], NOON), (-longest, [0], NOON)).selectExpr("*", "1000000000000L AS n_calls")

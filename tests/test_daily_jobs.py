@@ -46,7 +46,8 @@ def test_days_run_in_turns_and_after_a_stop_equal_one_catch_up(spark, awkward_di
 
 def test_a_warehouse_load_that_left_half_its_rows_is_completed(spark, tmp_path, monkeypatch):
     def folder(**files):
-        return frame(spark, [(f"calls_2024-10-15_{name}", json.dumps(body)) for name, body in files.items()], schemas.LANDING_FILE)
+        rows = [(f"calls_2024-10-15_{name}", json.dumps(body)) for name, body in files.items()]
+        return frame(spark, rows, schemas.LANDING_FILE)
 
     warehouse = ConnectorTable(spark, "orc", {"path": str(tmp_path / "warehouse")})
     load, first = WarehouseLoad(warehouse, tmp_path), [call("b"), 7, call("c", NOON + 9000)]
@@ -64,7 +65,9 @@ def test_a_warehouse_load_that_left_half_its_rows_is_completed(spark, tmp_path,
 
 def test_retention_counts_each_row_once_through_stops_and_replays(spark, tmp_path, monkeypatch):
     calls, today = Table(spark, tmp_path / "calls"), utc(NOON).date()
-    past = frame(spark, [delivery("old", NOON - 15 * DAY), delivery("edge", NOON - 14 * DAY), delivery("untimed", None)])
+    past = frame(
+        spark, [delivery("old", NOON - 15 * DAY), delivery("edge", NOON - 14 * DAY), delivery("untimed", None)]
+    )
     calls.append(past, "past")
     retention = Retention(calls, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
@@ -77,7 +80,9 @@ def test_retention_counts_each_row_once_through_stops_and_replays(spark, tmp_pat
     retention.run()
     assert calls.commits.names() == before and len(list(tmp_path.glob("calls/*/*.parquet"))) == 1
     expected = {15: (2, 60, 0, 0), 14: (0, 0, 1, 60), 0: (0, 0, 1, 60)}
-    assert_same_rows(retention.counts().collect(), [(today - datetime.timedelta(back), *row) for back, row in expected.items()])
+    assert_same_rows(
+        retention.counts().collect(), [(today - datetime.timedelta(back), *row) for back, row in expected.items()]
+    )
 
 
 def test_features_know_only_what_came_strictly_before(spark):
@@ -103,7 +108,9 @@ def test_alerts_work_off_a_backlog_and_survive_a_stop(spark, tmp_path, monkeypat
     voters = [(f"t{i}", 60, 12, i % 2, 0, i % 2) for i in range(10)]
     columns = ", ".join(f"{name} int" for name in (*schemas.FEATURES, "scam_flag"))
     KnnModel.fit(frame(spark, voters, f"call_id string, {columns}")).save(tmp_path / "model")
-    topic, published = topics.FolderTopic(spark, tmp_path / "topic", batch_bytes=1), topics.FolderTopic(spark, tmp_path / "alerts")
+    topic, published = topics.FolderTopic(
+        spark, tmp_path / "topic", batch_bytes=1
+    ), topics.FolderTopic(spark, tmp_path / "alerts")
     backlog = [
         [message(1, call("b")), message(2, call("c", NOON + 5)), message(3, call(None))],
         [message(4, call("a", NOON - 1)), message(5, call("b", NOON + 9)), message(6, call("d", NOON + 7205))],
@@ -116,7 +123,9 @@ def test_alerts_work_off_a_backlog_and_survive_a_stop(spark, tmp_path, monkeypat
         alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path).catch_up(2)
     assert published.read().count() == 1
     alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path).catch_up(2)
-    assert by_id(read_alerts(published.read()), "message_id", "is_repeated", "scam_votes") == {"c": (2, "yes", 5), "d": (6, "yes", 5)}
+    assert by_id(
+        read_alerts(published.read()), "message_id", "is_repeated", "scam_votes"
+    ) == {"c": (2, "yes", 5), "d": (6, "yes", 5)}
     assert [row.reason for row in Table(spark, tmp_path / "quarantine").read().collect()] == ["no_call_id"]
 
 
@@ -141,7 +150,9 @@ class Connector:
 
 
 def test_kafka_gets_its_servers_topic_and_a_bounded_batch(spark):
-    records = spark.range(1).select(F.lit(1).alias("partition"), F.col("id").alias("offset"), F.now().alias("timestamp"))
+    records = spark.range(1).select(
+        F.lit(1).alias("partition"), F.col("id").alias("offset"), F.now().alias("timestamp")
+    )
     reader, writer = Connector(records.withColumn("value", F.lit(b"{}"))), Connector(None)
     topic = topics.open_topic(SimpleNamespace(readStream=reader), "kafka://one:9092,two:9092/calls")
     assert topic.read_stream().select("message_id", "payload").collect() == [(2**48, b"{}")]

@@ -114,7 +114,9 @@ def test_archived_files_take_no_call_with_them_and_hide_no_new_file(spark, folde
     (folder / "calls_2024-10-16_one for one+50%").write_text(json.dumps([call("d", NOON + 100)]))
     assert load_days(LandingFolder(spark, folder).read(), calls, quarantine) == [SECOND]
     assert by_id(calls.read(), "is_repeated") == {"a": "no", "b": "yes", "c": "yes", "d": "no"}
-    assert by_id(calls.read(), "file_name")["d"] == "calls_2024-10-16_one for one+50%" and quarantine.read().count() == 2
+    assert by_id(
+        calls.read(), "file_name"
+    )["d"] == "calls_2024-10-16_one for one+50%" and quarantine.read().count() == 2
 
 
 def test_compacting_again_changes_nothing_and_leaves_the_files(spark, folder, tmp_path):

@@ -129,9 +129,13 @@ def test_repeat_flags_take_one_scan_of_only_their_columns(spark, awkward_dir):
 def test_a_busy_caller_is_split_among_the_tasks(spark, many_partitions, step):
     busy = "id % 3 = 0"
     rows = spark.range(0, 450_000, 1, 8).selectExpr(
-        "string(id) AS call_id", f"if({busy}, 'busy', string(id)) AS source_no", f"if({busy}, id * {step}, id) AS start_second"
+        "string(id) AS call_id",
+        f"if({busy}, 'busy', string(id)) AS source_no",
+        f"if({busy}, id * {step}, id) AS start_second",
+    )
+    tasks = flag_repeats(rows).groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.count_if(F.expr("is_repeated = 'yes'"))
     )
-    tasks = flag_repeats(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("is_repeated = 'yes'")))
     sizes, repeats = zip(*[row[1:] for row in tasks.collect()])
     assert max(sizes) < 450_000 / 5 and (sum(sizes), sum(repeats)) == (450_000, 149_999)
 
@@ -150,7 +154,9 @@ def rows_scanned(result) -> int:
 
 def test_a_small_batch_reads_no_more_of_a_ten_times_denser_history(spark, configure, tmp_path):
     def numbered(*ids):
-        return spark.range(*ids).selectExpr("string(id) AS call_id", "string(id) AS source_no", f"{NOON} + id % 86400 AS start_second")
+        return spark.range(*ids).selectExpr(
+            "string(id) AS call_id", "string(id) AS source_no", f"{NOON} + id % 86400 AS start_second"
+        )
 
     scanned = []
     for size in (30_000, 300_000):

@@ -64,7 +64,9 @@ def test_daily_table_replaces_whole_days(spark, tmp_path):
     def files(*listed):
         return frame(spark, listed, "file_name string, ingest_date date")
 
-    table.write_days(frame(spark, [(monday, 1), (monday, 2), (tuesday, 3), (wednesday, 4)], schema), files(("x", monday)))
+    table.write_days(
+        frame(spark, [(monday, 1), (monday, 2), (tuesday, 3), (wednesday, 4)], schema), files(("x", monday))
+    )
     table.write_days(frame(spark, [(monday, 5)], schema), files(("a", monday), ("b", tuesday)))
     for _ in range(2):
         assert contents(open_table(spark, tmp_path)) == [(monday, 5), (wednesday, 4)]
