@@ -77,7 +77,8 @@ def test_two_runs_of_the_chain_equal_one_and_the_second_rewrites_little(spark, a
         chain.run()
     assert_matches_sql(chain.predictions.read(), scoring_sql.MESSAGES_TO_PREDICTIONS, awkward_dir)
     for table in (chain.calls, chain.predictions):
-        assert 0 < table.versions().where("version = 1").count() < table.read().count() / 3
+        of_first_run = table.versions().where("pmod(message_id, 10) != 0")
+        assert 0 < of_first_run.where("version = 1").count() < of_first_run.where("version = 0").count() / 10
 
 
 def test_a_start_outside_the_calendar_is_quarantined(spark):
