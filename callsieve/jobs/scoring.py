@@ -38,7 +38,7 @@ def train(
     Without ``labels``, synthetic ones are drawn.
     """
     usable = _usable_rows(calls, labels)
-    KnnModel.fit_stored(usable, k=k).save(model_path, token)
+    KnnModel.fit_to_save(usable, k=k).save(model_path, token)
     return usable
 
 

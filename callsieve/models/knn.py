@@ -9,7 +9,7 @@ only a pre-aggregated pass to find the points and a join to hand the answers bac
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,9 +81,15 @@ class KnnModel:
     @classmethod
     def fit_stored(cls, usable: DataFrame, features: Sequence[str] = FEATURES, k: int = DEFAULT_K) -> KnnModel:
         """Like ``fit``, for labelled, complete rows that are cheap to read twice."""
+        model = cls.fit_to_save(usable, features, k)
+        return replace(model, voters=materialize(model.voters))
+
+    @classmethod
+    def fit_to_save(cls, usable: DataFrame, features: Sequence[str] = FEATURES, k: int = DEFAULT_K) -> KnnModel:
+        """Like ``fit_stored``, but the voters are not chosen until ``save`` writes them."""
         scaling = Scaling.fit(usable, features)
         require_calls(scaling, k)
-        return cls(materialize(lowest_ids(usable.select("call_id", *features, "scam_flag"), features, k)), scaling, k)
+        return cls(lowest_ids(usable.select("call_id", *features, "scam_flag"), features, k), scaling, k)
 
     @classmethod
     def fit_family(

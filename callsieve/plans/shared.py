@@ -37,7 +37,7 @@ def fitted_model(inputs: Inputs) -> KnnModel:
 def saved_model(inputs: Inputs) -> str:
     """The path of ``fitted_model``, saved."""
     path = scratch_path(inputs.spark)
-    fitted_model(inputs).save(path)
+    KnnModel.fit_to_save(training_calls(inputs)).save(path)
     return path
 
 

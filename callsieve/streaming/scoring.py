@@ -102,7 +102,7 @@ class DailyModels:
         """Load the day's model, fitting and saving it first if it is asked for the first time."""
         path = f"{self.path}/{day.isoformat()}"
         if not saved_versions(self.spark, path):
-            KnnModel.fit_stored(self.training().where(F.col("labelled_at").cast("date") < day)).save(path)
+            KnnModel.fit_to_save(self.training().where(F.col("labelled_at").cast("date") < day)).save(path)
         return KnnModel.load(self.spark, path)
 
     def predict(self, calls: DataFrame) -> DataFrame:
