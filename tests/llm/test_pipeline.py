@@ -1,5 +1,7 @@
 """The pipeline, and what every operator and stage does with empty and unruly tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ OPERATORS = {
     "bpe": lambda docs: encode_texts(docs, vocabulary_file(queries.MULTILINGUAL_RANKS), decode_again=True),
 }
 
+# The stages that return documents; the last one is the packing operator itself.
+STAGES = {stage.__name__: stage for _, stage in corpus_pipeline.STAGES[:-1]}
+
 
 @pytest.fixture(scope="module")
 def unruly(spark):
@@ -57,23 +62,35 @@ def unruly(spark):
     return materialize(docs.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine"))))
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_operator_on_an_empty_table(spark, name):
-    assert OPERATORS[name](documents(spark, [])).collect() == []
+@pytest.fixture(scope="module")
+def results(spark, unruly):
+    """Every step's stored result on both tables, computed a few at a time: one alone leaves most cores idle."""
+
+    def run(name, docs):
+        return materialize(OPERATORS[name](docs) if name in OPERATORS else STAGES[name](spark, docs, ""))
+
+    tables = {"empty": materialize(unruly.limit(0)), "unruly": unruly}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, kind): pool.submit(run, name, docs) for kind, docs in tables.items() for name in OPERATORS | STAGES}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", OPERATORS | STAGES)
+def test_an_empty_table_gives_an_empty_result(results, name):
+    assert results[name, "empty"].result().collect() == []
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_operator_keeps_every_unruly_row(unruly, name):
-    result = materialize(OPERATORS[name](unruly))
+def test_operator_keeps_every_unruly_row(results, unruly, name):
+    result = results[name, "unruly"].result()
     assert result.select("doc_id").sort("doc_id").collect() == unruly.select("doc_id").sort("doc_id").collect()
     if "salt" in result.columns:
         assert result.select("row", "version", "salt", "hash", "key", "group").distinct().collect() == [("mine",) * 6]
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_stage_keeps_the_columns_of_empty_and_unruly_tables(spark, unruly, stage):
-    assert stage(spark, unruly.limit(0), "").collect() == []
-    result = materialize(stage(spark, unruly, ""))
+@pytest.mark.parametrize("name", STAGES)
+def test_stage_keeps_the_columns_of_an_unruly_table(results, unruly, name):
+    result = results[name, "unruly"].result()
     assert result.dtypes == unruly.dtypes and 0 < result.count() < unruly.count()
     assert result.select(*CLASHING_COLUMNS).distinct().collect() == [("mine",) * len(CLASHING_COLUMNS)]
 
