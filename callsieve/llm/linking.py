@@ -4,18 +4,20 @@
 2. Nodes that share a band form a bucket, and buckets with the same smallest node one neighbourhood.
 3. A neighbourhood is one cell: a task intersects its sets exactly and emits only a spanning forest.
 4. A crowded neighbourhood is dealt into cells of bounded size twice over, which joins up a mass of
-   near copies at linear cost. Members left outside its main component are then compared with all
-   others, block by block, unless too many of their shingles are theirs alone for any link.
+   near copies at linear cost.
+5. The shingles that a member shares with other components bound its similarity to all of them. That
+   settles pages of one template without comparing them. Only members that the bound leaves open are
+   compared, block by block, and never two of the crowd's main component.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import flat_values, groups, lots, owners, run_starts
+from callsieve.llm.arrays import flat_values, groups, owners, run_starts
 from callsieve.llm.components import connected_components
 from callsieve.llm.frames import map_batches
 from callsieve.operators.joins import Lookup, lookup
@@ -27,7 +29,6 @@ BLOCK_SHINGLES = 400_000
 
 _CELL = ("pivot", "row", "column")
 _SLAB_COLUMNS = 4096
-_LOT_BYTES = 8 * 2**20
 
 
 def _overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -90,27 +91,45 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return materialize(lookup(banded, shared, ["band"], "inner").select("pivot", "node", "size").distinct())
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for lot in lots(batches, _LOT_BYTES):
-        elements, offsets = flat_values(lot["shingles"])
-        distinct, first, uses = np.unique(elements, return_index=True, return_counts=True)
-        owner = owners(offsets)[first]
-        yield {"shingle": distinct, "uses": uses, "node": lot["node"].take(owner), "size": np.diff(offsets)[owner]}
+def _with_component(rows: DataFrame, found: Lookup) -> DataFrame:
+    return found.attach(rows, ["node"]).withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _loners(shingles: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes that share too few shingles with all the others together to be linked with any one."""
-    counted = map_batches(shingles, _count_shingles, "shingle long, uses long, node long, size long")
-    totals = [F.sum("uses").alias("uses"), F.min("node").alias("node"), F.min("size").alias("size")]
-    own = counted.groupBy("shingle").agg(*totals).where("uses = 1").groupBy("node", "size").count()
-    return own.where(100 * (F.col("size") - F.col("count")) < min_percent * F.col("size")).select("node", "size")
+def _slack(shingles: DataFrame, min_percent: int) -> DataFrame:
+    """``node``, ``size`` and ``slack`` of the sets that share enough shingles with other components for a link.
+
+    Two sets of different components overlap in at most the mean of their counts of such shingles.
+    Put into the threshold, that says that they can be linked only if their slacks add up to 0 or more.
+    """
+    sized = shingles.withColumn("size", F.size("shingles").cast("long"))
+    uses = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    shared = lookup(uses, spread.where("first != last").select("shingle"), ["shingle"], "semi")
+    count, size = F.col("count"), F.col("size")
+    enough = shared.groupBy("node", "size").count().where(100 * count >= min_percent * size)
+    return enough.select("node", "size", ((100 + min_percent) * count - 2 * min_percent * size).alias("slack"))
+
+
+def _unsettled(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_percent: int) -> DataFrame:
+    """The members, with their ``component``, whose slack allows a link with another component of their crowd."""
+    slack = _slack(_with_component(shingles.join(crowds, "node", "semi"), found), min_percent)
+    members = materialize(_with_component(lookup(crowds, slack, ["node", "size"], "inner"), found))
+    # Spark applies a limit on the row number before the shuffle too, so no task receives a whole crowd.
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.desc("slack"), "component"))
+    leaders = (
+        members.groupBy("pivot", "component")
+        .agg(F.max("slack").alias("slack"))
+        .withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("pivot")
+        .agg(F.min_by("component", "place").alias("leader"), F.max("slack").alias("best"), F.min("slack").alias("next"))
+    )
+    rival = F.when(F.col("component") == F.col("leader"), F.col("next")).otherwise(F.col("best"))
+    return lookup(members, leaders, ["pivot"], "inner").where(F.col("slack") + rival >= 0).select(*members.columns)
 
 
-def _remaining_cells(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_percent: int) -> DataFrame:
-    """Cells in which any two members of a crowd meet that could be linked and are not both in its main component."""
-    loners = _loners(shingles.join(crowds, "node", "semi"), min_percent)
-    labelled = found.attach(lookup(crowds, loners, ["node", "size"], "anti"), ["node"])
-    members = materialize(labelled.select("pivot", "node", "size", F.coalesce("parent", "node").alias("component")))
+def _remaining_cells(members: DataFrame) -> DataFrame:
+    """Cells in which any two members of a crowd meet that are not both in its main component."""
     sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
     main = F.max(F.struct("members", "load", "component"))
     layout = (
@@ -156,8 +175,9 @@ def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_
     copy_links = named.where("node != first").select("node", F.col("first").alias("root"))
     found = connected_components(_verify(cells, shingles, min_percent).unionByName(copy_links))
     if crowded.row_count:
-        cells = _remaining_cells(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent)
-        known = found.table.withColumnRenamed("parent", "root")
-        found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
-    labelled = found.attach(sketches.drop(*digest, "bands"), ["node"])
-    return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+        unsettled = _unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent)
+        cells = materialize(_remaining_cells(unsettled))
+        if not cells.isEmpty():
+            known = found.table.withColumnRenamed("parent", "root")
+            found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
+    return _with_component(sketches.drop(*digest, "bands"), found)
