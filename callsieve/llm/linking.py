@@ -7,10 +7,11 @@
    near copies at linear cost.
 5. The shingles that a member shares with other components bound its similarity to all of them. That
    settles pages of one template without comparing them. Only members that the bound leaves open are
-   compared, block by block, and never two of the crowd's main component.
+   compared, block by block: never two of the crowd's main component, nor two that both share too little.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,11 @@ BLOCK_SHINGLES = 400_000
 _CELL = ("pivot", "row", "column")
 _SLAB_COLUMNS = 4096
 
+# A crowd's blocks hold four kinds of member: 0 and 1 are outside its main component, 2 and 3 inside,
+# and only 1 and 2 have slack. By kind, the first and the last kind that it must meet.
+_MEETS_FROM = [1, 0, 0, 1]
+_MEETS_THROUGH = [2, 3, 1, 1]
+
 
 def _overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sizes of the intersections of different sets, as a product of their incidence matrix with itself."""
@@ -129,26 +135,22 @@ def _unsettled(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_percen
 
 
 def _remaining_cells(members: DataFrame) -> DataFrame:
-    """Cells in which any two members of a crowd meet that are not both in its main component."""
-    sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
-    main = F.max(F.struct("members", "load", "component"))
-    layout = (
-        sizes.groupBy("pivot")
-        .agg(main.alias("main"), F.sum("load").alias("load"), F.count("*").alias("components"))
-        .where("components > 1")
-        .select(
-            "pivot",
-            F.col("main.component").alias("main"),
-            F.ceil("main.load").alias("main_blocks"),
-            F.ceil(F.col("load") - F.col("main.load")).alias("stray_blocks"),
-        )
-    )
-    is_stray, strays, drawn = F.col("component") != F.col("main"), F.col("stray_blocks"), F.xxhash64("node")
-    block = F.when(is_stray, F.pmod(drawn, strays)).otherwise(strays + F.pmod(drawn, "main_blocks"))
-    partners = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("main_blocks")).otherwise(0) - 1)
+    """Cells in which any two members of a crowd meet, unless both are in its main component or both lack slack."""
+    has_slack = F.col("slack") >= 0
+    sizes = members.where(has_slack).groupBy("pivot", "component").count()
+    mains = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    in_main = F.col("component") == F.col("main")
+    kind = F.when(in_main, F.when(has_slack, 2).otherwise(3)).otherwise(F.when(has_slack, 1).otherwise(0))
+    kinds = lookup(members, mains, ["pivot"], "inner").withColumn("kind", kind)
+    blocks = [F.ceil(F.sum(F.when(F.col("kind") == one, _load()).otherwise(0))) for one in range(len(_MEETS_FROM))]
+    layout = kinds.groupBy("pivot").agg(F.array(*accumulate(blocks, initial=F.lit(0))).alias("first_blocks"))
+    first_block, own = F.col("first_blocks"), F.col("kind")
+    block = first_block[own] + F.pmod(F.xxhash64("node"), first_block[own + 1] - first_block[own])
+    start, end = first_block[F.lit(_MEETS_FROM)[own]], first_block[F.lit(_MEETS_THROUGH)[own] + 1]
     return (
-        lookup(members, layout, ["pivot"], "inner")
-        .select("pivot", "node", block.alias("block"), F.explode(partners).alias("other"))
+        lookup(kinds, layout, ["pivot"], "inner")
+        .where(start < end)
+        .select("pivot", "node", block.alias("block"), F.explode(F.sequence(start, end - 1)).alias("other"))
         .select("pivot", "node", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
     )
 

@@ -145,6 +145,40 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def verified_cells(monkeypatch):
+    """The tables of cells that get verified, with blocks so small that a few dozen texts are a crowd."""
+    tables, verify = [], linking._verify
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 6)
+    monkeypatch.setattr(linking, "_verify", lambda cells, *rest: tables.append(cells) or verify(cells, *rest))
+    return tables
+
+
+def test_pages_of_one_template_are_settled_without_comparing_them_all(spark, verified_cells):
+    template = prose("template", 174)
+    # Each page shares 85% of its shingles with every other, which is a similarity of 74%, and has one near copy.
+    texts = [" ".join(template + prose(number // 2, 29) + prose(-number - 1, 1)) for number in range(160)]
+    result = near_copy_groups(documents(spark, texts), 80).collect()
+    assert_same_rows(result, brute_force_groups(dict(enumerate(texts)), 80))
+    assert sum(row.kept for row in result) == 80
+    # A page that has met its copy need only be compared with the few blocks of those that have not.
+    dealt = verified_cells[0].groupBy("pivot", "row", "column").agg(F.collect_set("node")).collect()
+    met = {node for *_, nodes in dealt for node in nodes if node ^ 1 in nodes}
+    visits = [row for cells in verified_cells[1:] for row in cells.groupBy("pivot", "node").count().collect()]
+    assert len(met) > 140 and all(count <= (160 - len(met)) / 6 + 2 for _, node, count in visits if node in met)
+
+
+def test_a_link_right_at_the_bound_is_found_in_a_crowd(spark, verified_cells):
+    template = prose("template", 164)
+    # Only the page without words of its own reaches those with forty, at exactly 80%; none reaches those with more.
+    own_words = [40 + number % 3 for number in range(150)] + [0]
+    texts = [" ".join(template + prose(number, count)) for number, count in enumerate(own_words)]
+    result = near_copy_groups(documents(spark, texts), 80).collect()
+    assert_same_rows(result, brute_force_groups(dict(enumerate(texts)), 80))
+    assert sum(row.kept for row in result) == 101
+    assert {own_words[row.node] for row in verified_cells[1].collect()} == {0, 40}
+
+
 def test_near_duplicates_query_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = {row.doc_id: row.text for row in queries.read_documents(spark, folder).collect()}
