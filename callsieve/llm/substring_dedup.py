@@ -205,7 +205,9 @@ def drop_repeated_passages(
         return pa.array([cut_words(one.as_py(), *at) if one.is_valid else None for one, *at in columns], pa.string())
 
     affected = F.when(F.col("starts").isNotNull(), whole_text("row.text"))
-    marked = lookup(wrapped(docs), cuts, DOCUMENT_KEY).withColumn("shortened", cut(affected, "starts", "ends"))
+    # Marked as not deterministic only so that a later filter on the text does not make Spark cut it twice.
+    shortened = cut.asNondeterministic()(affected, "starts", "ends")
+    marked = lookup(wrapped(docs), cuts, DOCUMENT_KEY).withColumn("shortened", shortened)
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     removed = F.coalesce(spans, F.array().cast("array<struct<start: int, end: int>>"))
     words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -95,6 +95,11 @@ def test_stage_keeps_the_columns_of_an_unruly_table(results, unruly, name):
     assert result.select(*CLASHING_COLUMNS).distinct().collect() == [("mine",) * len(CLASHING_COLUMNS)]
 
 
+def test_passages_are_cut_in_one_pass(spark, capsys):
+    corpus_pipeline.remove_repeated_passages(spark, documents(spark, [" ".join(prose("twice", 60))] * 2), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
