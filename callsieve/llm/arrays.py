@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text that is worked on at a time. Working arrays take a few dozen times as much.
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 2**20
 
 # An odd constant, 2^64 over the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = 0x9E3779B97F4A7C15

@@ -1,6 +1,8 @@
 """The Spark side that all corpus operators share: reading documents and handing them to Python tasks."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -72,6 +74,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand what a task has freed back to the system. Workers are reused, and would else keep their highest mark."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
@@ -85,6 +94,7 @@ def map_batches(
             arrays = [_as_type(columns[field.name], field.type) for field in fields]
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 

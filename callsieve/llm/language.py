@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import CHUNK_BYTES, Words, as_lists, chunks, flat_bytes, offsets_of, ranges, slices
-from callsieve.llm.frames import map_batches, prepare_workers, unwrapped, whole_text
+from callsieve.llm.frames import map_batches, prepare_workers, release_memory, unwrapped, whole_text
 
 UNDETERMINED = "und"
 
@@ -172,9 +172,11 @@ class LanguageModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_PREDICTION)
-        def predict(text: pa.Array) -> pa.Array:
-            parts = slices(pc.binary_length(text).to_numpy(), CHUNK_BYTES)
-            return pa.concat_arrays([model.value._predict(text.slice(*part), max_mixed) for part in parts])
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for text in batches:
+                parts = slices(pc.binary_length(text).to_numpy(), CHUNK_BYTES)
+                yield pa.concat_arrays([model.value._predict(text.slice(*part), max_mixed) for part in parts])
+            release_memory()
 
         # Marked as not deterministic only so that the optimiser never evaluates it twice.
         rows = docs.select(F.struct("*").alias("row"), predict.asNondeterministic()(whole_text()).alias("found"))
