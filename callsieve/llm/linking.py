@@ -97,7 +97,8 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return materialize(lookup(banded, shared, ["band"], "inner").select("pivot", "node", "size").distinct())
 
 
-def _with_component(rows: DataFrame, found: Lookup) -> DataFrame:
+def with_component(rows: DataFrame, found: Lookup) -> DataFrame:
+    """Add the ``component`` of each row's ``node``, by the result of ``connected_components``."""
     return found.attach(rows, ["node"]).withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
@@ -118,8 +119,8 @@ def _slack(shingles: DataFrame, min_percent: int) -> DataFrame:
 
 def _unsettled(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_percent: int) -> DataFrame:
     """The members, with their ``component``, whose slack allows a link with another component of their crowd."""
-    slack = _slack(_with_component(shingles.join(crowds, "node", "semi"), found), min_percent)
-    members = materialize(_with_component(lookup(crowds, slack, ["node", "size"], "inner"), found))
+    slack = _slack(with_component(shingles.join(crowds, "node", "semi"), found), min_percent)
+    members = materialize(with_component(lookup(crowds, slack, ["node", "size"], "inner"), found))
     # Spark applies a limit on the row number before the shuffle too, so no task receives a whole crowd.
     place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.desc("slack"), "component"))
     leaders = (
@@ -155,6 +156,26 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
     )
 
 
+def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFrame, min_percent: int) -> Lookup:
+    """The ``connected_components`` of the ``known`` links and of all links between members with the same pivot.
+
+    Both tables are stored: ``members`` has ``pivot``, ``node`` and ``size``, and ``shingles`` each node's set.
+    """
+    crowded = Lookup(members.groupBy("pivot").agg(F.ceil(F.sum(_load())).alias("blocks")).where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    deals = F.explode(F.sequence(F.lit(0), F.least(blocks - 1, F.lit(1))))
+    cells = crowded.attach(members, ["pivot"]).withColumn("row", deals)
+    cells = cells.withColumn("column", F.pmod(F.xxhash64("pivot", "row", "node"), blocks))
+    found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
+    if crowded.row_count:
+        unsettled = _unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent)
+        cells = materialize(_remaining_cells(unsettled))
+        if not cells.isEmpty():
+            known = found.table.withColumnRenamed("parent", "root")
+            found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
+    return found
+
+
 def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_percent: int) -> DataFrame:
     """The rows of a stored table of ``node`` and the sketch columns, with ``component`` in place of the sketch.
 
@@ -169,17 +190,6 @@ def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_
 
     members = _neighbourhoods(named.where("node = first"))
     shingles = materialize(load(Lookup(members.select("node").distinct())))
-    crowded = Lookup(members.groupBy("pivot").agg(F.ceil(F.sum(_load())).alias("blocks")).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    deals = F.explode(F.sequence(F.lit(0), F.least(blocks - 1, F.lit(1))))
-    cells = crowded.attach(members, ["pivot"]).withColumn("row", deals)
-    cells = cells.withColumn("column", F.pmod(F.xxhash64("pivot", "row", "node"), blocks))
     copy_links = named.where("node != first").select("node", F.col("first").alias("root"))
-    found = connected_components(_verify(cells, shingles, min_percent).unionByName(copy_links))
-    if crowded.row_count:
-        unsettled = _unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent)
-        cells = materialize(_remaining_cells(unsettled))
-        if not cells.isEmpty():
-            known = found.table.withColumnRenamed("parent", "root")
-            found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
-    return _with_component(sketches.drop(*digest, "bands"), found)
+    found = link_neighbourhoods(members, shingles, copy_links, min_percent)
+    return with_component(sketches.drop(*digest, "bands"), found)
