@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from callsieve.llm.bpe import encode_texts
 from callsieve.llm.exact_dedup import mark_exact_copies
 from callsieve.llm.frames import whole_text
+from callsieve.llm.jaccard_join import jaccard_components
 from callsieve.llm.language import LanguageModel
+from callsieve.llm.lexical_search import search_documents
 from callsieve.llm.line_dedup import drop_repeated_lines
 from callsieve.llm.near_dedup import near_copy_groups
 from callsieve.llm.packing import pack_documents
@@ -28,8 +30,12 @@ SHARDS = 40
 _RECORD_HEADER_BYTES = 16
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/documents.parquet")
+    return read_table(spark, data_dir, "documents")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +113,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under an exact join at 85% similarity of four-word n-grams."""
+    return jaccard_components(read_documents(spark, data_dir), min_percent=85, ngram_words=4)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of ``<data_dir>/benchmark.parquet``, the twenty documents that BM25 ranks highest."""
+    return search_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of corpus queries, over a view ``documents``."""
+"""DuckDB SQL that states the results of corpus queries, over the views ``documents`` and ``benchmark``."""
 
 EXACT_DUPLICATES = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -24,3 +24,48 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SIMILAR_DOCUMENTS = rf"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS s
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id
+), corpus AS (
+    SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings, corpus GROUP BY term, n_documents
+), scored AS (
+    SELECT item_id, doc_id,
+        CAST(sum(w * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_documents // n_terms)))) AS BIGINT) AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
