@@ -13,7 +13,7 @@ BROADCAST_BYTES = 64 * 2**20
 # The share proves that the hot keys are few enough to broadcast: a million at most.
 HOT_KEY_ROWS = 100_000
 _HOT_KEY_SHARE = 1e-6
-_SAMPLE_SHARE = 0.01
+SAMPLE_SHARE = 0.01
 _SALTS = 1024
 
 # Allowance for the length word and padding of a value, and for a row's place in a hash table.
@@ -31,8 +31,12 @@ def hot_keys(rows: DataFrame, key: Column, within: Column | None = None) -> Data
     With ``within``, a key is hot only if that many of its rows also agree in this column.
     """
     keyed = rows.select(key.alias("hot_key"), (F.lit(0) if within is None else within).alias("within"))
-    sampled = keyed.sample(_SAMPLE_SHARE, seed=0).groupBy(*keyed.columns).count()
-    busy = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    return hot_keys_in_sample(keyed.sample(SAMPLE_SHARE, seed=0))
+
+
+def hot_keys_in_sample(sample: DataFrame) -> DataFrame | None:
+    """The same from ``SAMPLE_SHARE`` of the rows, with ``hot_key`` and any columns in which they must also agree."""
+    busy = sample.groupBy(*sample.columns).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
     if busy.isEmpty():
         return None
     busy = materialize(busy)
@@ -88,3 +92,10 @@ class Lookup:
 def lookup(rows: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the columns of the one row of ``answers`` with the same key, by a ``Lookup`` used once."""
     return Lookup(answers).attach(rows, on, how)
+
+
+def counted_lookup(rows: DataFrame, table: DataFrame, n_rows: int, on: Sequence[str], how: str = "left") -> DataFrame:
+    """The same for a table of numbers that is known to have at most ``n_rows``, and so need not be measured."""
+    if n_rows * _VALUE_OVERHEAD * (len(table.columns) + 1) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)

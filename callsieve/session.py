@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Collapsed feature points are few bytes but much work, so small shuffles stay spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Python workers need a few dozen times the size of a batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from callsieve.sources.folders import Folder
 
@@ -38,9 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    parent = _scope.get()
+def scratch_path(spark: SparkSession, scoped: bool = True) -> str:
+    """An unused path that lasts until the application ends or, if ``scoped``, an enclosing ``scratch_scope`` does."""
+    parent = _scope.get() if scoped else None
     if parent is None:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _session_scratch:
@@ -71,3 +71,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates over the rows, taken as they are written."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *[value.alias(name) for name, value in aggregates.items()]), reader)
+    return stored, measured.get
