@@ -6,7 +6,8 @@ point's nearest rows there are the few on either side of it in sorted order. One
 training rows and the points together finds those.
 
 1. Each point measures how far k rows reach in its own lane. That bounds its k-th distance.
-2. Each point visits every lane that lies within its bound and keeps the rows within it.
+2. Each point visits the lanes that lie within its bound and keeps the rows within it. An index of
+   the occupied lanes spares it the empty ones, of which an outlier could reach very many.
 
 With plenty of training data the second step visits only the point's own lane again. Where lanes
 are many and sparse, a few widening visits in between tighten the bound first.
@@ -18,11 +19,13 @@ values that a lane could overload a task, it is cut into bands, which are visite
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.models.scaling import Scaling
+from callsieve.operators.joins import Lookup, counted_lookup
 
 # With more lanes than this, bounds are tightened by visiting the lanes within these scaled radii.
 _MANY_LANES = 500
@@ -34,6 +37,9 @@ _EDGE = 1 + 1e-9
 # About the most training rows that one window is to hold.
 _BAND_ROWS = 500_000
 
+# The index of occupied lanes is entered by stretches of 32 values of the widest lane feature.
+_STRETCH_BITS = 5
+
 _UNBOUNDED = "double('Infinity')"
 
 
@@ -59,7 +65,10 @@ class Space:
         self.position = {
             f: constant(lambda s, f=f: f if s.lowest[f] < s.highest[f] else f"{s.lowest[f]}L") for f in self.features
         }
-        lanes = max(math.prod(s.highest[f] - s.lowest[f] + 1 for f in self.lane_features) for s in each.values())
+        widths = {f: max(s.highest[f] - s.lowest[f] + 1 for s in each.values()) for f in self.lane_features}
+        lanes = math.prod(widths.values())
+        self.narrowest_first = sorted(widths, key=widths.get)
+        self.most_lanes = lanes * len(each)
         self.radii = _WIDENING_RADII if lanes > _MANY_LANES else ()
         self.axis_values = max(s.highest[self.axis] - s.lowest[self.axis] + 1 for s in each.values())
 
@@ -76,19 +85,38 @@ class Space:
         """Place each point in the lane of its own features."""
         return points.selectExpr("*", *[f"{self.position[f]} AS lane_{f}" for f in self.lane_features])
 
-    def lanes_within(self, points: DataFrame, squared_radius: str) -> DataFrame:
-        """One row per point and lane within the radius, at least one per point, with its ``reach`` along the axis."""
+    def lanes_within(
+        self, points: DataFrame, squared_radius: str, occupied: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """One row per point and occupied lane within the radius, with the point's ``reach`` along the axis there.
+
+        The narrower lane features are stepped through value by value, the widest only by stretches.
+        ``occupied`` joins those with the lanes in them that hold a training row.
+        """
         spare = f"{squared_radius} * {_EDGE!r}D"
-        for f in self.lane_features:
+        for f in self.narrowest_first:
             position, reach = self.position[f], f"sqrt(greatest({spare}, 0)) * {self.unit[f]}"
-            first = f"ceil(greatest({position} - {reach}, {self.lowest[f]}))"
-            last = f"floor(least({position} + {reach}, {self.highest[f]}))"
-            values = f"if({first} <= {last}, sequence({first}, {last}), array({position}))"
-            points = points.selectExpr("*", f"explode({values}) AS lane_{f}")
+            first = f"ceil(greatest({position} - {reach}, {self.lowest[f]})) AS lanes_from"
+            last = f"floor(least({position} + {reach}, {self.highest[f]})) AS lanes_to"
+            points = points.selectExpr("*", first, last)
+            if f != self.narrowest_first[-1]:
+                points = points.selectExpr("*", f"{_each('lanes_from', 'lanes_to')} AS lane_{f}")
+            else:
+                stretches = points.selectExpr("*", f"{_each(_stretch('lanes_from'), _stretch('lanes_to'))} AS stretch")
+                points = occupied(stretches).where(f"lane_{f} BETWEEN lanes_from AND lanes_to")
+            points = points.drop("lanes_from", "lanes_to", "stretch")
             spare = f"{spare} - {self.term(f, f'lane_{f}')}"
         return points.selectExpr("*", f"sqrt(greatest({spare}, 0)) * {self.unit[self.axis]} AS reach")
 
 
+def _stretch(lane: str) -> str:
+    return f"shiftright(bigint({lane}), {_STRETCH_BITS})"
+
+
+def _each(first: str, last: str) -> str:
+    return f"explode(if(lanes_from <= lanes_to, sequence({first}, {last}), array()))"
+
+
 def _band_cuts(training: DataFrame, space: Space, keys: Sequence[str], k: int) -> list[float]:
     """Axis values that cut the training rows into even bands; none if no lane can be longer than one."""
     if space.axis_values * k <= _BAND_ROWS:
@@ -116,8 +144,22 @@ class _Lanes:
         lane_columns = [*keys, *[f"lane_{f}" for f in space.lane_features], *["band"] * bool(self.cuts)]
         self.lane = f"PARTITION BY {', '.join(lane_columns)}" if lane_columns else ""
         self.space = space
+        self.keys = keys
         self.k = k
 
+    @cached_property
+    def _join_with_index(self) -> Callable[[DataFrame], DataFrame]:
+        *narrow, widest = [f"lane_{f}" for f in self.space.narrowest_first]
+        index = self.rows.select(*self.keys, *narrow, widest).distinct().withColumn("stretch", F.expr(_stretch(widest)))
+        on = [*self.keys, *narrow, "stretch"]
+        if self.keys == self.space.keys:
+            return partial(counted_lookup, table=index, n_rows=self.space.most_lanes, on=on, how="inner")
+        return partial(Lookup(index).attach, on=on, how="inner")
+
+    def within(self, points: DataFrame, squared_radius: str) -> DataFrame:
+        """One row per point and occupied lane within the radius."""
+        return self.space.lanes_within(points, squared_radius, lambda stretches: self._join_with_index(stretches))
+
     def _band_of(self, value: str) -> str:
         cuts = ", ".join(f"{cut!r}D" for cut in self.cuts)
         return f"size(filter(array({cuts}), cut -> cut <= {value}))" if cuts else "0"
@@ -144,7 +186,7 @@ class _Lanes:
         return bounded.where("neighbour IS NULL").drop("neighbour")
 
     def visit(self, points: DataFrame, squared_radius: str) -> DataFrame:
-        """One row per point and lane within the radius, with ``around``: the rows next to the point there.
+        """The rows of ``within``, each with ``around``: the training rows next to the point in that lane.
 
         Rows at one training point are ordered by their further columns, lowest first. So k rows are
         enough above, and below k - 1 more are needed to reach the lowest ones at the farthest point.
@@ -152,7 +194,7 @@ class _Lanes:
         before = f"count(neighbour) OVER ({self.lane} ORDER BY along, neighbour ROWS UNBOUNDED PRECEDING)"
         beside = f"ORDER BY rows_before RANGE BETWEEN {2 * self.k - 2} PRECEDING AND {self.k} FOLLOWING"
         return (
-            self._with(self.space.lanes_within(points, squared_radius), "reach")
+            self._with(self.within(points, squared_radius), "reach")
             .selectExpr("*", f"{before} AS rows_before")
             .selectExpr("*", f"collect_list(neighbour) OVER ({self.lane} {beside}) AS around")
             .where("neighbour IS NULL")
@@ -162,8 +204,10 @@ class _Lanes:
     def tighten(self, bounded: DataFrame, squared_radius: str) -> DataFrame:
         """Lower ``bound`` to the k-th squared distance among the lanes within the radius."""
         nearest = f"slice(sort_array(transform(around, r -> {self.space.squared_distance('r')})), 1, {self.k})"
-        kth = F.expr(f"get(sort_array(flatten(collect_list({nearest}))), {self.k - 1})")
-        found = self.visit(bounded, squared_radius).groupBy(*bounded.columns).agg(kth.alias("kth"))
+        kth = F.expr(f"get(sort_array(flatten(collect_list(nearest))), {self.k - 1})")
+        visits = self.visit(bounded, squared_radius).selectExpr(*bounded.columns, f"{nearest} AS nearest")
+        # A point stays even if no lane within the radius is occupied.
+        found = visits.unionByName(bounded, allowMissingColumns=True).groupBy(*bounded.columns).agg(kth.alias("kth"))
         return found.withColumn("bound", F.least("bound", "kth")).drop("kth")
 
 

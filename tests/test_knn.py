@@ -87,6 +87,17 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, shape, band_rows):
     assert_same_rows(found.select("call_id", *found.columns[-4:]).collect(), expected)
 
 
+def test_an_outlier_visits_only_the_occupied_lanes(spark):
+    features = (*FEATURES, "area_number")
+    training = random_points(random.Random(1), "t", 60, range(1, 1200), range(24))
+    model = KnnModel.fit(frame(spark, training, TRAINING), features)
+    lanes = search._Lanes(model.voters, search.Space(model.scaling), (), model.k)
+    visits = lanes.within(frame(spark, [point("far", 10**7)], CALLS), "double('Infinity')")
+    occupied = {tuple(row[name] for name in features[1:]) for row in training}
+    assert lanes.space.most_lanes > 90_000
+    assert_same_rows(visits.select([f"lane_{name}" for name in features[1:]]).collect(), occupied)
+
+
 def test_town_penalty_equals_brute_force(spark):
     rng = random.Random(2)
     training = random_points(rng, "t", 300, range(10, 200, 10), range(8))
