@@ -4,12 +4,14 @@ Files are read as rows of ``file_name, body``, the form in which a landing folde
 """
 
 import datetime
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
+from callsieve.sources.folders import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -35,12 +37,18 @@ class LandingFolder:
         self.path = str(path)
 
     def read(self, days: Iterable[datetime.date] | None = None) -> DataFrame:
-        """The files of the given ingest days, or all files. Other days' files are never opened."""
-        prefixes = [""] if days is None else [f"calls_{day.isoformat()}_" for day in days]
-        if not prefixes:
+        """The files of the given ingest days, or all files. Other days' files are neither opened nor indexed."""
+        reader = self.spark.read.format("binaryFile")
+        if days is None:
+            return _as_files(reader.load(self.path))
+        prefixes = [f"calls_{day.isoformat()}_" for day in days]
+        pattern = f"{{{','.join(prefixes)}}}*"
+        paths = Folder(self.spark, self.path).paths_named(pattern) if prefixes else []
+        if not paths:
             return self.spark.createDataFrame([], schemas.LANDING_FILE)
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(prefixes)}}}*")
-        return _as_files(reader.load(self.path))
+        # Spark takes every path for a pattern.
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return _as_files(reader.option("pathGlobFilter", pattern).load(literal))
 
     def read_stream(self) -> DataFrame:
         """Follow the folder. Files must appear whole, by rename or upload, and then not change."""

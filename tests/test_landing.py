@@ -88,6 +88,16 @@ def test_a_day_reads_only_its_own_files(spark, folder):
     assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["calls_2024-10-16_10-00-00"]
 
 
+def test_the_file_index_of_a_day_does_not_grow_with_other_days(spark, folder):
+    indexed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    for name in ["calls_2024-10-16_{odd},[name]*", *[f"calls_2024-10-01_{number}" for number in range(200)]]:
+        (folder / name).write_text("[]")
+    before = indexed.getCount()
+    names = {row.file_name for row in LandingFolder(spark, folder).read([SECOND]).collect()}
+    assert names == {"calls_2024-10-16_10-00-00", "calls_2024-10-16_{odd},[name]*"}
+    assert indexed.getCount() - before == 2
+
+
 def test_a_load_stopped_between_its_writes_doubles_nothing(spark, folder, tmp_path, monkeypatch):
     calls, quarantine = DailyTable(spark, tmp_path / "calls"), DailyTable(spark, tmp_path / "quarantine")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
