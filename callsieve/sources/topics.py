@@ -3,16 +3,19 @@
 Both publish a ``payload`` column and read as ``message_id, received_at, payload``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve import schemas
 from callsieve.functions.times import utc_time_of_instant
+from callsieve.sources.folders import Folder
 from callsieve.sources.tables import Table
 
 # A Kafka message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
 
+_LAST_ID_FILE = "_last_id"
+
 # A stream works off a backlog in batches of at most about this size, unless it is told otherwise.
 BATCH_MESSAGES = 20_000_000
 BATCH_BYTES = 4 * 2**30
@@ -51,20 +54,39 @@ class KafkaTopic:
         return messages_from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
 
+class _MessageLog(Table):
+    """A table of messages in which every write also holds the highest id so far."""
+
+    def last_id(self) -> int:
+        """The highest message id, or -1. No message is read, unless another kind of table made the last write."""
+        if not (live := self.commits.live()):
+            return -1
+        if self.commits.folder.find(mark := f"{live[-1]}/{_LAST_ID_FILE}"):
+            return int(self.commits.folder.read_text(mark))
+        return self.read().agg(_highest_id()).first().id
+
+    def _store(self, rows: DataFrame, staged: Folder, tokens: dict[str, int] | None = None) -> None:
+        written = Observation()
+        super()._store(rows.observe(written, _highest_id()), staged, tokens)
+        staged.write_text(_LAST_ID_FILE, str(max(written.get["id"], self.last_id())))
+
+
+def _highest_id() -> Column:
+    return F.coalesce(F.max("message_id"), F.lit(-1)).alias("id")
+
+
 class FolderTopic:
     """A topic kept as Parquet files, for backfills and for running without a broker."""
 
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
-        self.table = Table(spark, path)
+        self.table = _MessageLog(spark, path)
         self.batch_bytes = batch_bytes
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, stamped with the current time and ids above all earlier ones."""
-        last_id = self.read().agg(F.max("message_id")).first()[0] if self.table.exists() else None
-        first_id = 0 if last_id is None else last_id + 1
         self.table.append(
             messages.select(
-                (F.monotonically_increasing_id() + first_id).alias("message_id"),
+                (F.monotonically_increasing_id() + (self.table.last_id() + 1)).alias("message_id"),
                 utc_time_of_instant(F.current_timestamp()).alias("received_at"),
                 "payload",
             )
@@ -74,7 +96,7 @@ class FolderTopic:
         return self.table.read()
 
     def read_stream(self) -> DataFrame:
-        """Follow the topic, taking its files in the order in which they were written."""
+        """Follow the topic file by file. ``streaming.arrival`` puts the messages in order for jobs that need it."""
         return self.table.read_stream(schemas.MESSAGE, maxBytesPerTrigger=self.batch_bytes)
 
 
