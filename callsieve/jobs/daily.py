@@ -2,12 +2,14 @@
 
 import datetime
 import itertools
+import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsieve.jobs.loading import Days, load_days
+from callsieve.jobs.loading import Days, load_days, quarantine_late_files
 from callsieve.jobs.scoring import training_rows, with_predictions
 from callsieve.models.knn import DEFAULT_K, KnnModel, lowest_ids
 from callsieve.models.scaling import Scaling
@@ -24,6 +26,12 @@ DAILY_PREDICTION_COLUMNS = ("ingest_date", *list(PREDICTION_COLUMNS)[:-1], "n_tr
 # A backlog is caught up this many days at a time, each with its own model, in one search.
 _DAYS_PER_PASS = 31
 
+_log = logging.getLogger(__name__)
+
+
+class LateFileError(ValueError):
+    """A strict run met a file of a day that is closed."""
+
 
 class DailyRun:
     """Keeps the calls, the quarantine, the model and the predictions under the folder ``home``.
@@ -44,21 +52,30 @@ class DailyRun:
 
     def last_day(self) -> datetime.date:
         """The last day that has been run to its end."""
-        if not saved_versions(self.spark, self.model_path):
-            return datetime.date.min
-        return datetime.date.fromisoformat(load_model(self.spark, self.model_path)[0]["last_day"])
+        return self._saved(-1)[0] if saved_versions(self.spark, self.model_path) else datetime.date.min
 
-    def run(self, files: DataFrame, days: Days = None) -> list[datetime.date]:
+    def run(self, files: DataFrame, days: Days = None, strict: bool = False) -> list[datetime.date]:
         """Run some ingest days, by default all that have files, and return those that were still to do.
 
-        Days that are done stay as they are. One that was passed over cannot be made up for.
+        The newest day stays open: if more of its files have come, it is run again with all of them.
+        Running a later day closes it, and its rows never change after that. A file that comes for a
+        closed day goes to the quarantine whole, with a warning or, if ``strict``, an error. A day
+        that was passed over cannot be made up for.
         """
         done, loaded = self.last_day(), self.calls.days()
         present = [day for (day,) in list_files(files, days).select("ingest_date").distinct().collect()]
-        if missed := sorted(day for day in present if day <= done and day not in loaded):
+        closed = sorted(day for day in present if day < done)
+        if missed := [day for day in closed if day not in loaded]:
             raise ValueError(f"days must be run in order, but {missed[0]} comes after {done}")
-        load_days(files, self.calls, self.quarantine, [day for day in present if day > done], rules=self.rules)
+        if closed and (n_late := quarantine_late_files(files, self.calls, self.quarantine, closed)):
+            complaint = f"{n_late} files came for days before {done}, which are closed; see {self.quarantine.path}"
+            if strict:
+                raise LateFileError(complaint)
+            _log.warning(complaint)
+        load_days(files, self.calls, self.quarantine, [day for day in present if day >= done], rules=self.rules)
         pending = [day for day in self.calls.days() if day > done]
+        if done in loaded and self._saved(-1)[1] != self._count_files([done])[done]:
+            pending.insert(0, done)
         for some_days in itertools.batched(pending, _DAYS_PER_PASS):
             with scratch_scope(self.spark):
                 self._train_and_score(some_days)
@@ -66,11 +83,26 @@ class DailyRun:
             self._store(self.calls.read().withColumn("n_train", F.lit(0).cast("long")), None)
         return pending
 
+    def _saved(self, version: int) -> tuple[datetime.date, int]:
+        """The last day that a saved model knows, and how many files that day had then."""
+        parameters = load_model(self.spark, self.model_path, version)[0]
+        return datetime.date.fromisoformat(parameters["last_day"]), parameters["n_files"]
+
+    def _count_files(self, days: Sequence[datetime.date]) -> dict[datetime.date, int]:
+        of_days = self.calls.sources().where(F.col("ingest_date").isin(list(days)))
+        return dict(of_days.groupBy("ingest_date").count().collect())
+
+    def _model_before(self, day: datetime.date) -> KnnModel | None:
+        for version in reversed(range(saved_versions(self.spark, self.model_path))):
+            if self._saved(version)[0] < day:
+                return KnnModel.load(self.spark, self.model_path, version)
+        return None
+
     def _train_and_score(self, days: tuple[datetime.date, ...]) -> None:
         number = F.array_position(F.lit(list(days)), F.col("ingest_date")).cast("int")
         calls = self.calls.read().where(F.col("ingest_date").isin(list(days))).withColumn("day", number)
         usable = materialize(training_rows(draw_labels(calls), "day"))
-        earlier = KnnModel.load(self.spark, self.model_path) if saved_versions(self.spark, self.model_path) else None
+        earlier = self._model_before(days[0])
 
         scaling, scalings = earlier.scaling if earlier else Scaling.empty(), {}
         of_day = Scaling.fit_each(usable, "day")
@@ -86,8 +118,12 @@ class DailyRun:
         n_train = F.element_at(F.lit([one.n_calls for one in scalings.values()]).cast("array<long>"), F.col("day"))
         able = {day: one for day, one in scalings.items() if one.n_calls >= self.k}
         self._store(calls.withColumn("n_train", n_train), KnnModel(voters, able, self.k, "day") if able else None)
-        parameters = {"k": self.k, "scaling": asdict(scaling), "last_day": days[-1].isoformat()}
-        save_model(self.spark, self.model_path, parameters, voters.where(F.col("day") == len(days)).drop("day"))
+        # The model of the day before the last is saved too, so that the last can be run again.
+        n_files = self._count_files(days[-2:])
+        for day, date in list(enumerate(days, 1))[-2:]:
+            state = {"scaling": asdict(scalings[day]), "last_day": date.isoformat(), "n_files": n_files[date]}
+            its_voters = voters.where(F.col("day") == day).drop("day")
+            save_model(self.spark, self.model_path, {"k": self.k, **state}, its_voters)
 
     def _store(self, calls: DataFrame, model: KnnModel | None) -> None:
         scored = with_predictions(calls, model) if model else calls.withColumn("scam_flag", F.lit(None).cast("int"))
