@@ -1,5 +1,6 @@
 """A folder of saved versions of one model. Saving adds a version and keeps the earlier ones."""
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ def saved_versions(spark: SparkSession, path: str) -> int:
     return len(Commits(spark, path).names())
 
 
+def version_id(spark: SparkSession, path: str, version: int = -1) -> str:
+    """A name for one saved version, under which to keep what is derived from it."""
+    versions = Commits(spark, path)
+    name = versions.names()[version]
+    return hashlib.sha256((name + versions.folder.read_text(f"{name}/{_PARAMETERS_FILE}")).encode()).hexdigest()[:16]
+
+
 def load_model(spark: SparkSession, path: str, version: int = -1) -> tuple[dict, DataFrame | None]:
     """The parameters and rows of a version, counted from 0; by default the newest."""
     versions = Commits(spark, path)

@@ -11,13 +11,12 @@ from callsieve.operators import landing, messages
 from callsieve.schemas import ACCEPTED, BLANK, REJECTED
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.topics import Topic
-from callsieve.streaming.runner import StreamJob, to_files
+from callsieve.streaming.runner import StreamJob, for_each_batch, to_files
 
 
 def publish_stream(calls: DataFrame, topic: Topic, checkpoint: str) -> StreamJob:
     """Publish a stream of calls. A batch that is interrupted is sent again, so a call may arrive twice."""
-    writer = messages.encode_messages(calls).writeStream.option("checkpointLocation", checkpoint)
-    return StreamJob(calls.sparkSession, (writer.foreachBatch(lambda batch, _: topic.publish(batch)),))
+    return for_each_batch(messages.encode_messages(calls), checkpoint, lambda batch, _: topic.publish(batch))
 
 
 def _land(rows: DataFrame, target: LandedMessages | LandedFiles, checkpoint: str) -> StreamJob:

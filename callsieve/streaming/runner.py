@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from callsieve.sources.compaction import DEFAULT_POLICY, CompactionPolicy, Compactor
 from callsieve.sources.scratch import scratch_scope
 from callsieve.sources.tables import KeyedTable, Table, batch_token
 
@@ -48,6 +49,21 @@ def _lent_settings(spark: SparkSession, state_partitions: int | None) -> Iterato
                     spark.conf.set(name, value)
 
 
+@dataclass(frozen=True)
+class StreamQuery:
+    """A streaming query that has yet to be started.
+
+    Attributes:
+        feeds_itself: Whether it reads what its own batches write. Spark's ``availableNow`` trigger fixes
+            all input at the start, so such a query catches up by running until it finds nothing new.
+        compactor: That of the table which it writes.
+    """
+
+    writer: DataStreamWriter
+    feeds_itself: bool = False
+    compactor: Compactor | None = None
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """One or more streaming queries, of which a later one may read what an earlier one writes.
@@ -56,7 +72,7 @@ class StreamJob:
     """
 
     spark: SparkSession
-    queries: tuple[DataStreamWriter, ...]
+    queries: tuple[StreamQuery, ...]
 
     def then(self, other: StreamJob) -> StreamJob:
         """This job's queries followed by the other's."""
@@ -64,15 +80,34 @@ class StreamJob:
 
     def start(self, interval: str = DEFAULT_INTERVAL, state_partitions: int | None = None) -> list[StreamingQuery]:
         """Run until stopped, with a batch every ``interval``."""
-        with _lent_settings(self.spark, state_partitions):
-            return [query.trigger(processingTime=interval).start() for query in self.queries]
+        return self._start(state_partitions, processingTime=interval)
+
+    @contextmanager
+    def running(self, state_partitions: int | None = None, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Run for the length of the block, by default with a batch as soon as there is input."""
+        started = self._start(state_partitions, **(trigger or {"processingTime": "0 seconds"}))
+        try:
+            yield started
+        finally:
+            for query, running in zip(self.queries, started):
+                running.stop()
+                if query.compactor:
+                    query.compactor.wait()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Process what has arrived so far and stop."""
         for query in self.queries:
-            with _lent_settings(self.spark, state_partitions):
-                running = query.trigger(availableNow=True).start()
-            running.awaitTermination()
+            alone = StreamJob(self.spark, (query,))
+            if query.feeds_itself:
+                with alone.running(state_partitions) as (running,):
+                    running.processAllAvailable()
+            else:
+                with alone.running(state_partitions, availableNow=True) as (running,):
+                    running.awaitTermination()
+
+    def _start(self, state_partitions: int | None, **trigger) -> list[StreamingQuery]:
+        with _lent_settings(self.spark, state_partitions):
+            return [query.writer.trigger(**trigger).start() for query in self.queries]
 
 
 def to_files(
@@ -85,11 +120,29 @@ def to_files(
 ) -> StreamJob:
     """Append a stream to a folder with Spark's file sink, whose log hides unfinished batches from readers."""
     writer = stream.writeStream.format(format).options(**(options or {}), path=path, checkpointLocation=checkpoint)
-    return StreamJob(stream.sparkSession, (writer.partitionBy(*partition_by),))
+    return StreamJob(stream.sparkSession, (StreamQuery(writer.partitionBy(*partition_by)),))
+
 
+def for_each_batch(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None]) -> StreamJob:
+    """Hand each batch and its number to ``take``; a batch that is interrupted is handed over again."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+    return StreamJob(stream.sparkSession, (StreamQuery(writer),))
 
-def to_table(stream: DataFrame, table: Table, checkpoint: str, write: Callable[[DataFrame, str], None]) -> StreamJob:
-    """Hand each batch of new or changed rows to ``write``, which makes one write to ``table`` with the given token."""
+
+def to_table(
+    stream: DataFrame,
+    table: Table,
+    checkpoint: str,
+    write: Callable[[DataFrame, str], None],
+    compaction: CompactionPolicy | None = DEFAULT_POLICY,
+    feeds_itself: bool = False,
+) -> StreamJob:
+    """Hand each batch of new or changed rows to ``write``, which writes to ``table`` at most once, with that token.
+
+    The table is compacted as the batches pile up. What that supersedes is removed only from keyed
+    tables, since another stream may be following the appends to a plain one.
+    """
+    compactor = compaction and Compactor(table, compaction, free_storage=isinstance(table, KeyedTable))
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -100,9 +153,11 @@ def to_table(stream: DataFrame, table: Table, checkpoint: str, write: Callable[[
             return
         with scratch_scope(table.spark):
             write(batch, token)
+        if compactor:
+            compactor.after_write()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_once)
-    return StreamJob(table.spark, (writer,))
+    return StreamJob(table.spark, (StreamQuery(writer, feeds_itself, compactor),))
 
 
 def upsert_to(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
