@@ -11,20 +11,23 @@ from callsieve import schemas
 from callsieve.jobs import loading, merging, scoring
 from callsieve.jobs.chain import Chain
 from callsieve.jobs.daily import DailyRun
+from callsieve.jobs.file_chain import FileChain
 from callsieve.jobs.retention import DEFAULT_KEEP_DAYS, Retention
 from callsieve.jobs.warehouse import WarehouseLoad
 from callsieve.models.knn import DEFAULT_K
+from callsieve.operators.discovery import discover_schema
 from callsieve.operators.messages import encode_messages
 from callsieve.plans.catalog import all_queries
 from callsieve.session import build_session
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.landing import LandingFolder
 from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table, open_table
-from callsieve.sources.topics import open_topic
+from callsieve.sources.topics import BATCH_BYTES, BATCH_MESSAGES, open_topic
 from callsieve.streaming import ingest, monitors
 from callsieve.streaming.alerts import alert_on_scams
+from callsieve.streaming.arrival import OrderedJob
 from callsieve.streaming.runner import DEFAULT_INTERVAL, StreamJob
-from callsieve.streaming.scoring import score_topic
+from callsieve.streaming.scoring import score_stream, score_topic
 
 # The jobs that follow a folder of deliveries, with the key of the table that each keeps.
 _MONITORS = {
@@ -42,6 +45,7 @@ _OPTIONS = {
     "alerts": {"help": "topic to publish alerts to, in the same form as --topic"},
     "warehouse": {"help": "connector://<format>?<option>=<value>&..."},
     "deliveries": {"help": "Parquet of raw calls with ingested_at"},
+    "history": {"help": "Parquet of past raw calls to score before the stream starts, unless that has been done"},
     "files": {"help": "landing folder of JSON array files"},
     "landed": {"help": "folder of landed records and their quarantine"},
     "records": {"help": "table of compacted records"},
@@ -59,9 +63,10 @@ _OPTIONS = {
     "days": {"help": "ingest days, as yyyy-mm-dd", "nargs": "+", "type": datetime.date.fromisoformat},
     "reload": {"help": "rebuild days from only the files that are present now", "action": "store_true"},
     "keep_days": {"help": "days for which rows are kept", "type": int},
-    "strict": {"help": "fail if any message is rejected", "action": "store_true"},
+    "strict": {"help": "fail if a message is rejected or a file comes too late", "action": "store_true"},
     "k": {"help": "number of neighbours", "type": int},
     "rows": {"help": "number of rows to show", "type": int},
+    "batch_messages": {"help": "most messages in one batch", "type": int},
     "interval": {"help": "time between batches"},
     "once": {"help": "process what has arrived and stop", "action": "store_true"},
 }
@@ -71,6 +76,10 @@ def _deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERY).parquet(path)
 
 
+def _history(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return _deliveries(spark, path) if path else None
+
+
 def _labels(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.schema(schemas.LABEL).parquet(path) if path else None
 
@@ -85,7 +94,7 @@ def _target(spark: SparkSession, address: str) -> Table | ConnectorTable:
     return ConnectorTable.at(spark, address) if is_connector else Table(spark, address)
 
 
-def _run(job: StreamJob, interval: str, once: bool) -> None:
+def _run(job: StreamJob | OrderedJob, interval: str, once: bool) -> None:
     if once:
         job.catch_up()
     else:
@@ -143,9 +152,20 @@ def load_warehouse(spark, files, warehouse, home) -> None:
     print("load", WarehouseLoad(ConnectorTable.at(spark, warehouse), home).run(LandingFolder(spark, files).read()))
 
 
-def daily(spark, files, home, days=None, k=DEFAULT_K) -> None:
+def daily(spark, files, home, days=None, k=DEFAULT_K, strict=False) -> None:
     """Load ingest days, bring the model up to date and score those days' calls."""
-    print("days run:", *DailyRun(spark, home, k).run(LandingFolder(spark, files).read(days), days))
+    print("days run:", *DailyRun(spark, home, k).run(LandingFolder(spark, files).read(days), days, strict))
+
+
+def update(spark, files, home, k=DEFAULT_K) -> None:
+    """Load the landing files that are new, whatever their day, update the model and revise the predictions."""
+    FileChain(spark, home, k).run(LandingFolder(spark, files).read())
+
+
+def discover(spark, files, days=None, rows=100) -> None:
+    """Show the fields and types that the landing files really hold, the most recent additions first."""
+    found = discover_schema(LandingFolder(spark, files).read(days))
+    found.sort(found.first_date.desc(), "path", "json_type", "ingest_date").show(rows, truncate=False)
 
 
 def load_landed(spark, landed, calls, days=None, reload=False) -> None:
@@ -196,15 +216,27 @@ def rescore(spark, model, predictions) -> None:
     changed.groupBy("old_flag", "new_flag").count().show()
 
 
-def score_live(spark, topic, model, predictions, home, interval=DEFAULT_INTERVAL, once=False) -> None:
+def score_live(spark, topic, model, predictions, home, history=None, interval=DEFAULT_INTERVAL, once=False) -> None:
     """Follow the topic and keep one prediction per call, revising it when late calls come."""
-    stream = open_topic(spark, topic).read_stream()
-    _run(score_topic(stream, model, merging.FlaggedCalls(spark, predictions), home), interval, once)
+    stream, table = open_topic(spark, topic).read_stream(), merging.FlaggedCalls(spark, predictions)
+    _run(score_topic(stream, model, table, home, _history(spark, history), prepare=not once), interval, once)
+
 
+def score_arrivals(
+    spark, deliveries, model, predictions, checkpoint, history=None, interval=DEFAULT_INTERVAL, once=False
+) -> None:
+    """Follow a folder of deliveries and keep one prediction per call, revising it when late calls come."""
+    stream = spark.readStream.schema(schemas.DELIVERY).option("maxBytesPerTrigger", BATCH_BYTES).parquet(deliveries)
+    table = merging.FlaggedCalls(spark, predictions)
+    _run(score_stream(stream, model, table, checkpoint, _history(spark, history)), interval, once)
 
-def alert(spark, topic, model, alerts, home, interval=DEFAULT_INTERVAL, once=False) -> None:
+
+def alert(
+    spark, topic, model, alerts, home, batch_messages=BATCH_MESSAGES, interval=DEFAULT_INTERVAL, once=False
+) -> None:
     """Follow the topic and publish an alert for every call that the model takes for a scam."""
-    _run(alert_on_scams(open_topic(spark, topic).read_stream(), model, open_topic(spark, alerts), home), interval, once)
+    stream = open_topic(spark, topic).read_stream()
+    _run(alert_on_scams(stream, model, open_topic(spark, alerts), home, batch_messages), interval, once)
 
 
 def watch_topic(spark, topic, table, home, interval=DEFAULT_INTERVAL, once=False) -> None:
@@ -250,8 +282,9 @@ def compact_table(spark, table) -> None:
 
 
 def expire(spark, table, home, keep_days=DEFAULT_KEEP_DAYS) -> None:
-    """Fold a table's old deliveries into daily totals and compact the rest."""
-    print("superseded folders:", *Retention(Table(spark, table), home, keep_days).run(), sep="\n")
+    """Fold a table's old deliveries into daily totals, compact the rest and list the folders that can go."""
+    if superseded := Retention(Table(spark, table), home, keep_days).run():
+        print("The expired rows are still stored, until these superseded folders are removed:", *superseded, sep="\n")
 
 
 _COMMANDS: tuple[Callable, ...] = (
@@ -264,6 +297,8 @@ _COMMANDS: tuple[Callable, ...] = (
     load_files,
     load_warehouse,
     daily,
+    update,
+    discover,
     load_landed,
     compact_files,
     enrich,
@@ -274,6 +309,7 @@ _COMMANDS: tuple[Callable, ...] = (
     score_new,
     rescore,
     score_live,
+    score_arrivals,
     alert,
     watch_topic,
     watch_calls,

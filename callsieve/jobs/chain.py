@@ -1,54 +1,50 @@
 """The scheduled chain in one run: ingest, enrich, train, score."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from callsieve.jobs.merging import FlaggedCalls
-from callsieve.jobs.scoring import train_and_report, with_predictions
-from callsieve.models.knn import KnnModel, TooFewCallsError
+from callsieve.jobs.upkeep import Upkeep
+from callsieve.models.knn import TooFewCallsError
 from callsieve.operators.deliveries import with_start_second
 from callsieve.operators.enrich import describe_calls
 from callsieve.rules import DEFAULT_RULES, Rules
-from callsieve.schemas import CALL_FIELDS, PREDICTION_COLUMNS
+from callsieve.schemas import CALL_FIELDS
 from callsieve.sources.landed import LandedMessages
-from callsieve.sources.scratch import materialize, scratch_scope
-from callsieve.sources.tables import KeyedTable, Table
-from callsieve.sources.topics import Topic
+from callsieve.sources.tables import Table
+from callsieve.sources.topics import BATCH_BYTES, Topic
+from callsieve.streaming.flagging import keep_flagged
 from callsieve.streaming.ingest import ingest_messages
-from callsieve.streaming.runner import to_table
 
 
 class Chain:
     """Takes a topic's messages to predictions, keeping all its tables under the folder ``home``.
 
-    A run lands and enriches only the messages that have come since the last, and writes only the
-    calls and predictions that are new or change. The model is fitted again on all calls, since a
-    late call can change the flags and labels of old ones. A run skips what an earlier, stopped run
-    finished, and an error in any stage ends it.
+    A run lands and enriches only the messages that have come since the last, and reads no earlier
+    call: their callers' past is in the state store, and the model takes back what it had learned from
+    a call whose flag is corrected. It writes only the calls and predictions that are new or change.
+    A run skips what an earlier, stopped run finished, and an error in any stage ends it.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, home: str, rules: Rules = DEFAULT_RULES):
-        self.spark = spark
         self.topic = topic
         self.home = home
         self.rules = rules
         self.landing = LandedMessages(spark, f"{home}/landing")
         self.calls = FlaggedCalls(spark, f"{home}/calls", rules, tie_breakers=["message_id"])
-        self.model_path = f"{home}/model"
+        self.upkeep = Upkeep(self.calls, home)
+        self.model_path = self.upkeep.model_path
         self.report = Table(spark, f"{home}/report")
-        self.predictions = KeyedTable(spark, f"{home}/predictions", ["message_id"])
+        self.predictions = self.upkeep.predictions
 
     def run(self) -> None:
         """Run every stage that is not up to date with what has landed."""
         self.ingest()
         self.enrich()
-        if not self.calls.exists():
-            raise TooFewCallsError("no call has landed yet")
-        token = f"calls.{self.calls.last_number()}"
-        for stage, output in ((self.train, self.report), (self.score, self.predictions)):
-            if not output.commits.has(token):
-                with scratch_scope(self.spark):
-                    stage(token)
+        self.train()
+        self.upkeep.score()
+        self.upkeep.compact()
 
     def ingest(self) -> None:
         """Land the messages that have come since the last run, and quarantine those without an identified call."""
@@ -56,24 +52,14 @@ class Chain:
 
     def enrich(self) -> None:
         """Merge the newly landed records into the calls table, correcting the flags that they upset."""
+        records = self.landing.records(streaming=True, maxBytesPerTrigger=BATCH_BYTES)
+        calls = with_start_second(records.select("message_id", *CALL_FIELDS)).drop("start_time")
+        describe = partial(describe_calls, rules=self.rules)
+        keep_flagged(calls, self.calls, f"{self.home}/enrich_checkpoint", describe, compaction=None).catch_up()
 
-        def merge(batch: DataFrame, token: str) -> None:
-            records = with_start_second(batch.select("message_id", *CALL_FIELDS))
-            arrivals = materialize(describe_calls(records, self.rules), self.spark)
-            self.calls.upsert(self.calls.changes(arrivals).drop("action"), token)
-
-        to_table(self.landing.records(streaming=True), self.calls, f"{self.home}/enrich_checkpoint", merge).catch_up()
-
-    def train(self, token: str) -> None:
-        """Fit and save a model on drawn labels, and store its report."""
-        self.report.replace(train_and_report(self.calls, self.model_path, token=token), token)
-
-    def score(self, token: str) -> None:
-        """Write the predictions that are new, or that the newest model or a corrected flag changes."""
-        scored = with_predictions(self.calls.read(), KnnModel.load(self.spark, self.model_path))
-        rows = scored.select("message_id", *PREDICTION_COLUMNS)
-        if self.predictions.exists():
-            judged = ["message_id", "is_repeated", "scam_flag"]
-            stored = self.predictions.read().select(F.struct(*judged).alias("stored"))
-            rows = rows.join(stored, F.struct(*judged) == F.col("stored"), "anti")
-        self.predictions.upsert(rows, token)
+    def train(self) -> None:
+        """Bring the model of drawn labels up to date, and store its report."""
+        if not (self.calls.exists() and self.upkeep.train()):
+            raise TooFewCallsError(f"{self.upkeep.k} neighbours need at least {self.upkeep.k} training calls")
+        if not self.report.commits.has(token := self.upkeep.token()):
+            self.report.replace(self.upkeep.report(), token)

@@ -1,9 +1,8 @@
-"""Keeping a table of flagged calls right while new and late calls come in.
+"""Keeping a table of flagged calls right while batches of new and late calls come in.
 
 A late call can turn a stored call into a repeat, and so change its prediction. The table is
-partitioned by the week of the start and sorted by a hash of caller and slot. A small batch reads
-only the pages that hold its slots, whatever the size of the table; a large one scans the weeks
-that it falls in. Either way only two calls per affected slot leave the scan.
+partitioned by the week of the start. A merge scans the weeks that its calls fall in, and only one
+row per affected slot leaves the scan. Streams keep those rows in their state instead.
 """
 
 from collections.abc import Sequence
@@ -16,15 +15,13 @@ from callsieve.jobs.scoring import with_predictions
 from callsieve.models.knn import KnnModel
 from callsieve.operators.deliveries import first_deliveries, missing_from, with_start_second
 from callsieve.operators.enrich import describe_calls
-from callsieve.operators.joins import Lookup, lookup, never_null
-from callsieve.operators.repeats import affected_slots, flag_repeats, revise_repeats, slot_edges, slot_of
+from callsieve.operators.joins import lookup
+from callsieve.operators.repeats import flag_repeats
+from callsieve.operators.slots import Slots
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.sources.scratch import materialize
 from callsieve.sources.tables import KeyedTable
 
-# Up to this many slots are looked up one by one; for more, scanning their weeks is cheaper.
-_PROBED_SLOTS = 1000
-
 
 class FlaggedCalls(KeyedTable):
     """Calls with at least their caller, ``start_second`` and ``is_repeated``.
@@ -33,59 +30,41 @@ class FlaggedCalls(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, tie_breakers: Sequence[str] = ()):
-        super().__init__(spark, path, tie_breakers or ["call_id"], partition_by="start_week", cluster_by="slot_hash")
+        super().__init__(spark, path, tie_breakers or ["call_id"], partition_by="start_week")
         self.rules = rules
-        self.tie_breakers = tie_breakers
+        self.slots = Slots(rules, tie_breakers)
 
     def placed(self, calls: DataFrame) -> DataFrame:
-        """Add the two columns by which the table is laid out."""
-        second = F.col("start_second")
-        slot_hash = F.xxhash64(never_null(F.col("source_no")), slot_of(second, self.rules))
-        return calls.withColumns({"start_week": period(second, WEEK), "slot_hash": slot_hash})
-
-    def stored_rows(self, calls: DataFrame, weeks: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows with the keys of ``calls``. If those are few, the table is only scanned, not shuffled.
+        """Add the column by which the table is partitioned."""
+        return calls.withColumn("start_week", period(F.col("start_second"), WEEK))
 
-        ``weeks`` limits the scan, and must hold every week in which one of the calls was ever stored.
-        """
-        versions, week = self.versions(), F.col("start_week")
-        if weeks is not None:
-            versions = versions.where(week.isNull() | week.isin(list(weeks)))
-        return self.newest(lookup(versions, calls.select(*self.key), self.key, "left_semi"))
+    def stored_rows(self, calls: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``calls``. If those are few, the table is only scanned, not shuffled."""
+        return self.newest(lookup(self.versions(), calls.select(*self.key), self.key, "left_semi"))
 
-    def changes(self, arrivals: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    def changes(self, arrivals: DataFrame) -> DataFrame:
         """The rows to upsert, each with its ``action``, so that all flags hold once ``arrivals`` are in.
 
         Args:
             arrivals: Stored calls that the table lacks, with all its columns except the judged ones.
-            withdrawn: Rows of the table that are about to go, such as those that an arrival replaces.
         """
-        arrivals = self.placed(arrivals)
         if not self.exists():
-            return flag_repeats(arrivals, self.tie_breakers, rules=self.rules).withColumn("action", F.lit("insert"))
-        moved = arrivals if withdrawn is None else arrivals.unionByName(withdrawn.select(*arrivals.columns))
-        return revise_repeats(materialize(self.neighbours(moved, withdrawn)), arrivals, self.tie_breakers, self.rules)
-
-    def neighbours(self, calls: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-        """The ``slot_edges`` of the table around some calls."""
-        slots = Lookup(affected_slots(calls, self.rules))
-        return slot_edges(self._history(slots, withdrawn), slots, self.tie_breakers, self.rules)
-
-    def _history(self, slots: Lookup, withdrawn: DataFrame | None) -> DataFrame:
-        """At least the versions of the calls in some slots, without those that were withdrawn or are about to be."""
-        length, probed = self.rules.repeat_seconds + 1, slots.row_count <= _PROBED_SLOTS
-        first_second = F.col("slot") * length
-        weeks = F.explode(F.sequence(period(first_second, WEEK), period(first_second + length - 1, WEEK)))
-        wanted = slots.table.select(weeks, F.xxhash64("caller", "slot") if probed else F.lit(0)).distinct().collect()
-        versions = self.versions().where(F.col("start_week").isin(list({week for week, _ in wanted})))
-        if probed and wanted:
-            # Parquet skips pages for each of these equalities, but for a list only outside its whole range.
-            versions = versions.where(" OR ".join(f"slot_hash = {slot_hash}L" for _, slot_hash in wanted))
+            flagged = flag_repeats(arrivals, self.slots.tie_breakers, rules=self.rules)
+            return self.placed(flagged).withColumn("action", F.lit("insert"))
+        entries = self.slots.entries(self.around(arrivals), arrivals.columns, self.slots.keys_of(arrivals))
+        action = F.when(F.col("was_repeated").isNull(), "insert").otherwise("update")
+        return self.placed(self.slots.admit(arrivals, entries).calls).withColumn("action", action).drop("was_repeated")
+
+    def around(self, calls: DataFrame, without: DataFrame | None = None) -> DataFrame:
+        """At least the versions in the slots of some calls and beside them, less those withdrawn or ``without``."""
+        second, reach = F.col("start_second"), 2 * (self.rules.repeat_seconds + 1)
+        weeks = calls.select(F.explode(F.sequence(period(second - reach, WEEK), period(second + reach, WEEK))))
+        versions = self.versions().where(F.col("start_week").isin([week for (week,) in weeks.distinct().collect()]))
         if self.has_withdrawals():
             retired = versions.where("withdrawn").groupBy(*self.key).agg(F.max("version").alias("valid_from"))
             versions = lookup(versions, retired, self.key).where("version >= coalesce(valid_from, 0)")
-        if withdrawn is not None:
-            versions = lookup(versions, withdrawn.select(*self.key), self.key, "left_anti")
+        if without is not None:
+            versions = lookup(versions, without.select(*self.key), self.key, "left_anti")
         return versions.where("withdrawn IS NULL").drop("withdrawn", "valid_from")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsieve.functions.calls import area_code, duration_category, is_odd_hour, yes_no
 from callsieve.functions.times import local_hour, utc_text
 from callsieve.operators.deliveries import distinct_calls, with_start_second
-from callsieve.operators.repeats import SLOT_KEY, affected_slots, flag_repeats, with_slot
+from callsieve.operators.repeats import SLOT_KEY, flag_repeats, slots_up_to, with_slot
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.sources.inputs import with_position
 from callsieve.sources.scratch import materialize
@@ -69,8 +69,8 @@ def preview(rows: DataFrame, tie_breakers: Sequence[str], count: int = 20, rules
     """
     order = ["call_id", *tie_breakers]
     shown = materialize(rows.orderBy(*order).limit(count))
-    # What is broadcast and numbered below is at most three rows for each of the ``count`` shown.
-    nearby = with_slot(rows, rules).join(F.broadcast(affected_slots(shown, rules)), SLOT_KEY, "left_semi")
+    # What is broadcast and numbered below is at most two rows for each of the ``count`` shown.
+    nearby = with_slot(rows, rules).join(F.broadcast(slots_up_to(shown, rules)), SLOT_KEY, "left_semi")
     judged = flag_repeats(nearby, tie_breakers, rules=rules, stored_like=rows)
     flags = judged.join(F.broadcast(shown), order, "left_semi").select(*order, "is_repeated")
     flagged = shown.join(flags, order, "left").fillna("no", ["is_repeated"])

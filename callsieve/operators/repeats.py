@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.calls import yes_no
 from callsieve.functions.times import period
-from callsieve.operators.joins import Lookup, hot_keys, never_null
+from callsieve.operators.joins import hot_keys, never_null
 from callsieve.operators.ordered import with_previous
 from callsieve.rules import DEFAULT_RULES, Rules
 from callsieve.sources.scratch import materialize
@@ -138,61 +138,7 @@ def with_slot(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return calls.where(F.col("start_second").isNotNull()).withColumns(key)
 
 
-def affected_slots(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The callers' slots that must be looked at again when the calls ``changed`` come or go.
-
-    Flags can change in a call's own slot and the next; these are marked ``rejudged``. The slot
-    before is needed only as their history.
-    """
-    return (
-        with_slot(changed, rules)
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("caller", (F.col("slot") + F.col("step")).alias("slot"))
-        .agg(F.bool_or(F.col("step") >= 0).alias("rejudged"))
-    )
-
-
-def slot_edges(
-    versions: DataFrame, slots: Lookup, tie_breakers: Sequence[str] = (), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The first and the last stored call of each of the ``affected_slots``, with a ``rejudged`` mark.
-
-    Nothing else about a slot matters: only its first call can change its flag, and only its last
-    can precede a call of the next slot. However busy the caller, two rows per slot come out.
-
-    Args:
-        versions: Stored calls, each possibly several times with a rising ``version``.
-    """
-    row = F.struct(*versions.drop("version").columns)
-    slotted = with_slot(versions, rules)
-    if slots.is_small:
-        slotted = slots.attach(slotted, SLOT_KEY, "left_semi")
-    order, identity = ["start_second", "call_id", *tie_breakers], list(tie_breakers) or ["call_id"]
-    edges = slotted.groupBy(*SLOT_KEY).agg(
-        F.min_by(row, F.struct(*order, -F.col("version"))).alias("first"), F.max_by(row, F.struct(*order)).alias("last")
-    )
-    differ = F.array_contains(F.array(*[F.col("last")[name] != F.col("first")[name] for name in identity]), True)
-    first = F.col("first").withField("rejudged", F.col("rejudged"))
-    last = F.when(differ, F.col("last").withField("rejudged", F.lit(False)))
-    return edges.join(slots.table, SLOT_KEY).select(F.inline(F.array_compact(F.array(first, last))))
-
-
-def revise_repeats(
-    nearby: DataFrame, arrivals: DataFrame, tie_breakers: Sequence[str] = (), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Flag ``arrivals`` among the stored calls around them, and correct the stored flags they upset.
-
-    Args:
-        nearby: Flagged calls from ``slot_edges``, none of which is among the ``arrivals``.
-        arrivals: Calls without a flag yet, told apart by ``tie_breakers`` or else by their ids.
-
-    Returns:
-        The arrivals' columns, ``is_repeated`` and ``action``: ``insert`` for every arrival, and
-        ``update`` for each stored call whose flag changes.
-    """
-    stored = nearby.select(*arrivals.columns, "rejudged", F.col("is_repeated").alias("was_repeated"))
-    judged = flag_repeats(stored.unionByName(arrivals, allowMissingColumns=True), tie_breakers, rules=rules)
-    is_new = F.col("was_repeated").isNull()
-    return judged.where(is_new | (F.col("rejudged") & (F.col("is_repeated") != F.col("was_repeated")))).select(
-        *arrivals.columns, "is_repeated", F.when(is_new, "insert").otherwise("update").alias("action")
-    )
+def slots_up_to(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The callers' slots that decide the flags of some calls: their own and the one before."""
+    slot = F.explode(F.array(F.col("slot") - 1, F.col("slot")))
+    return with_slot(calls, rules).select("caller", slot.alias("slot")).distinct()

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from callsieve.jobs import loading
 from callsieve.jobs.warehouse import WarehouseLoad
 from callsieve.operators import landing, messages
-from callsieve.plans.shared import replay_topic
+from callsieve.operators.discovery import discover_schema
+from callsieve.plans.shared import backlog_topic, replay_topic
 from callsieve.schemas import CALL_FIELDS, ENRICHED_COLUMNS, MESSAGE
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.landed import LandedFiles, LandedMessages
 from callsieve.sources.scratch import scratch_path
 from callsieve.sources.tables import ConnectorTable, DailyTable, KeyedTable, Table
-from callsieve.sources.topics import FolderTopic
+from callsieve.sources.topics import BATCH_MESSAGES, FolderTopic
 from callsieve.streaming import ingest, monitors
+from callsieve.streaming.arrival import ArrivalQueue, store_in_order
 from callsieve.streaming.replay import Replay, play
 from callsieve.streaming.runner import to_files
 
@@ -68,6 +70,15 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.select("message_id", "received_at", F.md5("payload").alias("payload_md5"))
 
 
+def stream_backlog_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole topic in order of arrival, in batches of a quarter of it at most; list each call's batch."""
+    inputs, home = Inputs(spark, data_dir), scratch_path(spark)
+    batch_messages = min(inputs.messages().count() // 4 + 1, BATCH_MESSAGES)
+    calls = Table(spark, f"{home}/calls")
+    store_in_order(ArrivalQueue(backlog_topic(inputs).read_stream(), home, batch_messages), calls).catch_up()
+    return calls.read().select("batch_no", "message_id", "received_at", "call_id")
+
+
 def ingest_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as JSON files by ingest day, across a restart, and return the landed records."""
     topic, home = replay_topic(Inputs(spark, data_dir)), scratch_path(spark)
@@ -89,6 +100,11 @@ def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.audit_files(Inputs(spark, data_dir).landing_files())
 
 
+def discover_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths and JSON types that each day's landing files really hold, and the day on which each first came."""
+    return discover_schema(Inputs(spark, data_dir).landing_files())
+
+
 def scan_landing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw call records of the landing files, each with the ingest day that its file's name gives."""
     return landing.good_records(landing.parse_files(Inputs(spark, data_dir).landing_files()))

@@ -1,6 +1,15 @@
 """What the queries of ``ingest`` must return, in DuckDB SQL."""
 
-from callsieve.plans.shared_sql import CALL_FIELDS, ELEMENTS, ENRICHED, FILE_RECORDS, FILES, MESSAGES, enriched
+from callsieve.plans.shared_sql import (
+    CALL_FIELDS,
+    ELEMENTS,
+    ENRICHED,
+    FILE_RECORDS,
+    FILES,
+    IDENTIFIED_RECORDS,
+    MESSAGES,
+    enriched,
+)
 
 DROP_BLANK_MESSAGES = f"""
 SELECT message_id, octet_length(payload) AS payload_bytes FROM {MESSAGES} WHERE outcome <> 'blank'"""
@@ -14,6 +23,11 @@ SELECT message_id, reason, octet_length(payload) AS payload_bytes FROM {MESSAGES
 
 ARCHIVE_TOPIC = "SELECT message_id, received_at, md5(payload) AS payload_md5 FROM call_messages"
 
+STREAM_BACKLOG_IN_ORDER = f"""
+SELECT (row_number() OVER (ORDER BY received_at, message_id) - 1) // (SELECT count(*) // 4 + 1 FROM call_messages) + 1
+    AS batch_no, message_id, received_at, call_id
+FROM {IDENTIFIED_RECORDS}"""
+
 INGEST_CALL_STREAM = f"""
 SELECT message_id, CAST(received_at AS DATE) AS ingest_date, {CALL_FIELDS} FROM {MESSAGES} WHERE outcome = 'accepted'"""
 
@@ -30,6 +44,22 @@ SELECT file_name,
 FROM {FILES}
 LEFT JOIN (SELECT file_name, count(*) AS bad FROM {ELEMENTS} WHERE is_bad GROUP BY ALL) USING (file_name)"""
 
+# This does not say which of two members with one name counts; a test against a plain walk does.
+DISCOVER_LANDING_SCHEMA = f"""
+WITH RECURSIVE found(ingest_date, file_name, path, doc) AS (
+    SELECT ingest_date, file_name, '$', unnest(elements) FROM {FILES}
+    UNION ALL
+    SELECT ingest_date, file_name,
+        found.path || CASE WHEN json_type(doc) = 'ARRAY' THEN '[]' ELSE '.' || inside.key END, inside.value
+    FROM found, json_each(doc) inside WHERE json_type(doc) IN ('ARRAY', 'OBJECT')
+), typed AS (
+    SELECT *, CASE WHEN regexp_full_match(doc, '-?[0-9]+') THEN 'integer' WHEN json_type(doc) = 'DOUBLE' THEN 'number'
+        WHEN json_type(doc) = 'VARCHAR' THEN 'string' ELSE lower(coalesce(json_type(doc), 'NULL')) END AS kind
+    FROM found)
+SELECT ingest_date, path, kind AS json_type, count(*) AS n_values, count(DISTINCT file_name) AS n_files,
+    min(ingest_date) OVER (PARTITION BY path, kind) AS first_date
+FROM typed GROUP BY ingest_date, path, kind"""
+
 SCAN_LANDING_DAYS = f"SELECT ingest_date, file_name, element_no, {CALL_FIELDS} FROM {FILE_RECORDS}"
 
 LOAD_DAILY_CALLS = f"""

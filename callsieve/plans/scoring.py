@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from callsieve.jobs import merging, scoring
 from callsieve.jobs.chain import Chain
 from callsieve.jobs.daily import DailyRun
+from callsieve.jobs.file_chain import FileChain
 from callsieve.models import density
 from callsieve.models.knn import KnnModel
 from callsieve.models.location_knn import LocationKnnModel
-from callsieve.operators.features import call_features, complete, labelled_features, with_area_number
-from callsieve.operators.labels import with_labels
+from callsieve.operators.features import (
+    call_features,
+    complete,
+    encode_flags,
+    has_all,
+    labelled_features,
+    with_area_number,
+)
+from callsieve.operators.labels import draw_labels, with_labels
 from callsieve.plans.shared import (
+    backlog_topic,
     calls_table,
     fitted_model,
     model_of_table,
@@ -39,14 +48,45 @@ def score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from topic messages to the predictions table, with drawn labels."""
-    home = scratch_path(spark)
-    topic = FolderTopic(spark, f"{home}/topic")
-    topic.table.append(Inputs(spark, data_dir).messages())
-    chain = Chain(spark, topic, home)
+    chain = Chain(spark, backlog_topic(Inputs(spark, data_dir)), scratch_path(spark))
     chain.run()
     return chain.predictions.read()
 
 
+def chain_rerun_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain a week before the last message and again after it, and list the predictions it writes anew.
+
+    ``cause`` is ``late_call`` where the call's own flag was corrected, and else ``model``.
+    """
+    messages, topic = Inputs(spark, data_dir).messages(), FolderTopic(spark, scratch_path(spark))
+    chain = Chain(spark, topic, scratch_path(spark))
+    is_early = F.timestamp_add("DAY", F.lit(7), "received_at") <= messages.agg(F.max("received_at")).scalar()
+    for arrived in (is_early, ~is_early):
+        topic.table.append(messages.where(arrived))
+        chain.run()
+    first, second = (chain.predictions.versions().where(F.col("version") == run) for run in (0, 1))
+    before = first.selectExpr("message_id", "is_repeated AS was_repeated", "scam_flag AS old_flag")
+    cause = F.when(F.col("is_repeated") != F.col("was_repeated"), "late_call").otherwise("model").alias("cause")
+    new_flag = F.col("scam_flag").alias("new_flag")
+    return second.join(before, "message_id").select("message_id", "call_id", cause, "old_flag", new_flag)
+
+
+def update_model_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain while a quarter of the landing files is still on its way, and again when all have landed.
+
+    Returns every stored call as it is after the second run, and in ``first_repeated`` and ``first_flag``
+    as it was after the first.
+    """
+    files, chain = Inputs(spark, data_dir).landing_files(), FileChain(spark, scratch_path(spark))
+    key = chain.calls.key
+    chain.run(files.where(F.md5("file_name") >= "4"))
+    first = chain.predictions.read().selectExpr(*key, "is_repeated AS first_repeated", "scam_flag AS first_flag")
+    chain.run(files)
+    label = F.when(has_all(), F.col("scam_flag")).alias("label")
+    calls = draw_labels(encode_flags(chain.calls.read())).select(*key, "call_id", "is_repeated", label)
+    return calls.join(chain.predictions.read().select(*key, "scam_flag"), key).join(first, key, "left")
+
+
 def daily_load_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every ingest day: load its files, bring the model up to date and score that day's calls."""
     daily = DailyRun(spark, scratch_path(spark))

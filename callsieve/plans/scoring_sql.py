@@ -24,9 +24,36 @@ _AREA_NUMBER = "TRY_CAST(source_area_code AS INTEGER) AS area_number"
 
 SCORE_CALLS = f"SELECT {PREDICTION} FROM {with_neighbours(RAW_ROWS, TRAINING_ROWS)}"
 
-MESSAGES_TO_PREDICTIONS = f"SELECT message_id, {PREDICTION} FROM " + with_neighbours(
-    enriched(IDENTIFIED_RECORDS, "message_id"), f"(SELECT *, {DRAWN_LABEL} AS scam_flag FROM asked WHERE {COMPLETE})"
-)
+_OWN_ROWS = f"(SELECT *, {DRAWN_LABEL} AS scam_flag FROM asked WHERE {COMPLETE} AND call_id IS NOT NULL)"
+
+
+def _chain_over(condition: str) -> str:
+    return with_neighbours(enriched(f"(FROM {IDENTIFIED_RECORDS} WHERE {condition})", "message_id"), _OWN_ROWS)
+
+
+def _file_chain_over(condition: str) -> str:
+    loaded = enriched(f"(FROM {FILE_RECORDS} WHERE {condition})", "file_name, element_no", "ingest_date, source_no")
+    return f"""(
+    SELECT * REPLACE (CASE WHEN len(nearest) = 5 THEN scam_flag END AS scam_flag),
+        CASE WHEN {COMPLETE} THEN {DRAWN_LABEL} END AS label
+    FROM {with_neighbours(loaded, _OWN_ROWS)})"""
+
+
+MESSAGES_TO_PREDICTIONS = f"SELECT message_id, {PREDICTION} FROM {_chain_over('true')}"
+
+CHAIN_RERUN_REVISIONS = f"""
+SELECT message_id, late.call_id,
+    CASE WHEN early.is_repeated <> late.is_repeated THEN 'late_call' ELSE 'model' END AS cause,
+    early.scam_flag AS old_flag, late.scam_flag AS new_flag
+FROM {_chain_over("received_at <= (SELECT max(received_at) - INTERVAL 7 DAY FROM call_messages)")} early
+JOIN {_chain_over("true")} late USING (message_id)
+WHERE cause = 'late_call' OR old_flag <> new_flag"""
+
+UPDATE_MODEL_AND_PREDICTIONS = f"""
+SELECT file_name, element_no, late.call_id, late.is_repeated, late.label, late.scam_flag,
+    early.is_repeated AS first_repeated, early.scam_flag AS first_flag
+FROM {_file_chain_over("true")} late
+LEFT JOIN {_file_chain_over("md5(file_name)[1] NOT IN ('0', '1', '2', '3')")} early USING (file_name, element_no)"""
 
 _TRAINING_BY_DAY = f"""(
     SELECT days.ingest_date, call_id, {", ".join(FEATURES)}, {DRAWN_LABEL} AS scam_flag

@@ -14,6 +14,7 @@ from callsieve.schemas import FEATURES
 from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import materialize, scratch_path
 from callsieve.sources.tables import Table
+from callsieve.sources.topics import FolderTopic
 from callsieve.streaming.replay import Replay
 
 
@@ -78,3 +79,10 @@ def replay_by_time(rows: DataFrame, time: str = "ingested_at") -> Replay:
 def replay_topic(inputs: Inputs) -> Replay:
     """The archived messages in the order of the topic, which is not the order of their arrival times."""
     return Replay(inputs.messages(), F.col("message_id"), scratch_path(inputs.spark))
+
+
+def backlog_topic(inputs: Inputs) -> FolderTopic:
+    """A topic on which all archived messages are waiting, in no order."""
+    topic = FolderTopic(inputs.spark, scratch_path(inputs.spark))
+    topic.table.append(inputs.messages())
+    return topic

@@ -1,9 +1,11 @@
-"""Streaming jobs played over the stored tables, with a stop and restart half way. Each returns its final table."""
+"""Streaming jobs played over the stored tables, most with a restart half way. Each returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.jobs.merging import FlaggedCalls
 from callsieve.plans.shared import (
+    backlog_topic,
     calls_table,
     model_of_table,
     replay_by_time,
@@ -13,12 +15,13 @@ from callsieve.plans.shared import (
 )
 from callsieve.schemas import MESSAGE, PREDICTION, PREDICTION_COLUMNS
 from callsieve.sources.inputs import Inputs
-from callsieve.sources.scratch import scratch_path
+from callsieve.sources.scratch import materialize, scratch_path
 from callsieve.sources.tables import KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
 from callsieve.streaming import alerts, monitors, scoring
 from callsieve.streaming.deliveries import store_first_deliveries
-from callsieve.streaming.replay import play
+from callsieve.streaming.flagging import flag_stream
+from callsieve.streaming.replay import play, state_partitions
 
 
 def stream_dedupe_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def stream_repeat_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's repeat flag, revised as late calls come, ending as a batch run would."""
     feed, home = replay_by_time(Inputs(spark, data_dir).raw_calls()), scratch_path(spark)
     flagged = FlaggedCalls(spark, f"{home}/flagged")
-    play(scoring.flag_stream(feed.stream(), flagged, f"{home}/checkpoint"), feed)
+    play(flag_stream(feed.stream(), flagged, f"{home}/checkpoint"), feed)
     return flagged.read().select("call_id", "source_no", "is_repeated")
 
 
@@ -45,6 +48,19 @@ def stream_score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read().select("call_id", "is_repeated", "scam_flag")
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the past calls in one go, then go live on the new ones, which may correct those first predictions."""
+    inputs, home = Inputs(spark, data_dir), scratch_path(spark)
+    model_path, predictions = saved_model(inputs), FlaggedCalls(spark, f"{home}/predictions")
+    scoring.backfill(inputs.raw_calls(), model_path, predictions, f"{home}/checkpoint")
+    first = materialize(predictions.read().selectExpr("call_id", "'history' AS origin", "scam_flag AS backfill_flag"))
+    feed = replay_by_time(inputs.new_calls())
+    play(scoring.score_stream(feed.stream(), model_path, predictions, f"{home}/checkpoint"), feed)
+    origin = F.coalesce("origin", F.lit("stream")).alias("origin")
+    both = predictions.read().join(first, "call_id", "left")
+    return both.select("call_id", origin, "is_repeated", "scam_flag", "backfill_flag")
+
+
 def stream_topic_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time job from end to end: validate, enrich and score the topic's calls with a saved model."""
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
@@ -56,10 +72,11 @@ def stream_topic_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_scam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts published for the topic's calls, each judged once, on what was known when it arrived."""
+    """The alerts for a backlog of the whole topic, each call judged once, on what was known when it arrived."""
     inputs, home = Inputs(spark, data_dir), scratch_path(spark)
-    topic, published = replay_by_time(inputs.messages(), "received_at"), FolderTopic(spark, f"{home}/alerts")
-    play(alerts.alert_on_scams(topic.stream(), model_of_table(calls_table(inputs), inputs), published, home), topic)
+    model_path, published = model_of_table(calls_table(inputs), inputs), FolderTopic(spark, f"{home}/alerts")
+    job = alerts.alert_on_scams(backlog_topic(inputs).read_stream(), model_path, published, home)
+    job.catch_up(state_partitions(spark, inputs.messages().count()))
     return alerts.read_alerts(published.read() if published.table.exists() else spark.createDataFrame([], MESSAGE))
 
 

@@ -3,6 +3,7 @@
 from callsieve.plans.shared_sql import (
     IDENTIFIED_RECORDS,
     NEW_CALLS,
+    PAST_AND_UNSEEN_CALLS,
     PAST_CALLS,
     PREDICTION,
     RAW_ROWS,
@@ -63,3 +64,15 @@ WITH kept AS MATERIALIZED {enriched(first_deliveries(IDENTIFIED_RECORDS, "receiv
 SELECT call_id, message_id, source_no, destination_number,
     CASE WHEN is_repeated_numeric = 1 THEN 'yes' ELSE 'no' END AS is_repeated, scam_votes
 FROM {with_neighbours(_JUDGED_ON_ARRIVAL, TRAINING_ROWS)} WHERE scam_votes >= 3"""
+
+_SCORED_TWICE = with_neighbours(
+    f"""(SELECT *, true AS at_last FROM {PAST_AND_UNSEEN_CALLS}
+    UNION ALL BY NAME SELECT *, false AS at_last FROM {PAST_CALLS})""",
+    TRAINING_CALLS,
+)
+
+BACKFILL_THEN_STREAM = f"""
+SELECT call_id, CASE WHEN bool_or(is_new) THEN 'stream' ELSE 'history' END AS origin,
+    max(is_repeated) FILTER (at_last) AS is_repeated, max(scam_flag) FILTER (at_last) AS scam_flag,
+    max(scam_flag) FILTER (NOT at_last) AS backfill_flag
+FROM {_SCORED_TWICE} GROUP BY call_id"""

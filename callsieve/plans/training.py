@@ -2,10 +2,13 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.jobs import loading, scoring
-from callsieve.models.knn import KnnModel
+from callsieve.jobs.merging import FlaggedCalls, merge_calls
+from callsieve.models.knn import DEFAULT_K, KnnModel
 from callsieve.models.scaling import Scaling, feature_deviations
+from callsieve.models.summary import TrainingSummary
 from callsieve.operators import features, history, labels
 from callsieve.operators.enrich import flagged_calls
 from callsieve.plans.shared import calls_table, labelled_calls, saved_model
@@ -65,6 +68,20 @@ def build_knn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return KnnModel.load(spark, saved_model(Inputs(spark, data_dir))).voters
 
 
+def update_knn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classifier after it has taken in the new calls, and taken back the past ones whose flag they correct."""
+    inputs, calls = Inputs(spark, data_dir), FlaggedCalls(spark, scratch_path(spark))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return materialize(scoring.training_rows(labels.with_labels(rows, inputs.labels(), "inner")))
+
+    summary = TrainingSummary.of(usable(merge_calls(inputs.raw_calls(), calls)), DEFAULT_K).stored()
+    changes = merge_calls(inputs.new_calls(), calls)
+    as_learned = changes.where("action = 'update'").withColumn("is_repeated", F.lit("no"))
+    summary = summary.revised(usable(changes), usable(as_learned), lambda: usable(calls.read()))
+    return summary.voters()
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour count and scaling of that classifier after it has been saved and loaded."""
     model = KnnModel.load(spark, saved_model(Inputs(spark, data_dir)))

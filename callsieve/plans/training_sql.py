@@ -6,6 +6,7 @@ from callsieve.plans.shared_sql import (
     FEATURES,
     LABELLED_PAST_CALLS,
     NEW_CALLS,
+    PAST_AND_UNSEEN_CALLS,
     PAST_CALLS,
     RAW_ROWS,
     SCAM_CHANCE,
@@ -50,6 +51,10 @@ BUILD_KNN_MODEL = f"""
 SELECT call_id, {_POINT}, scam_flag FROM {TRAINING_CALLS}
 QUALIFY row_number() OVER (PARTITION BY {_POINT} ORDER BY call_id) <= 5"""
 
+UPDATE_KNN_MODEL = f"""
+SELECT call_id, {_POINT}, scam_flag FROM {PAST_AND_UNSEEN_CALLS} JOIN call_labels USING (call_id) WHERE {COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY {_POINT} ORDER BY call_id) <= 5"""
+
 MODEL_ROUNDTRIP = f"""
 SELECT {_PER_FEATURE}, 5 AS k, n_calls, unnest([{_POINT}]) AS stddev
 FROM (SELECT count(*) AS n_calls, {deviations()} FROM {TRAINING_CALLS})"""

@@ -21,9 +21,9 @@ class _Landed:
         self.folder = Folder(spark, path)
         self.folder.create()
 
-    def _rows(self, outcome: str, streaming: bool = False) -> DataFrame:
+    def _rows(self, outcome: str, streaming: bool = False, **options) -> DataFrame:
         reader = self.spark.readStream if streaming else self.spark.read
-        rows = reader.format(self.format).schema(self.schema).options(**self.options).load(self.folder.path)
+        rows = reader.format(self.format).schema(self.schema).options(**self.options, **options).load(self.folder.path)
         return rows.where(F.col("outcome") == outcome)
 
 
@@ -35,9 +35,10 @@ class LandedMessages(_Landed):
         outcome string, ingest_date date"""
     partition_by = ("outcome", "ingest_date")
 
-    def records(self, streaming: bool = False) -> DataFrame:
-        """The landed calls. A filter on ``ingest_date`` opens only that day's files."""
-        return self._rows(ACCEPTED, streaming).select("message_id", "received_at", "ingest_date", *CALL_FIELDS)
+    def records(self, streaming: bool = False, **options) -> DataFrame:
+        """The landed calls, read with any further options. A filter on ``ingest_date`` opens only that day's files."""
+        rows = self._rows(ACCEPTED, streaming, **options)
+        return rows.select("message_id", "received_at", "ingest_date", *CALL_FIELDS)
 
     def rejects(self) -> DataFrame:
         """The quarantined messages with their original bytes."""

@@ -27,9 +27,6 @@ _DESCRIPTION_FILE = "_table.json"
 _SOURCES = "_sources"
 _SOURCE_SCHEMA = "file_name string, ingest_date date"
 
-# Rows per Parquet page of a clustered table: what a reader must decode to find one key.
-_PAGE_ROWS = 1000
-
 _COMPACT = "compact"
 _BATCH_TOKEN = re.compile(r"(.+)\.batch(\d+)")
 _UNNAMED_TOKEN = re.compile(r"[0-9a-f]{32}")
@@ -139,16 +136,14 @@ class Commits:
 class Table:
     """Rows that are appended to or replaced as a whole.
 
-    A write that carries a ``token`` happens at most once, however often it is tried. Files are
-    sorted by ``cluster_by``, so that a filter on a few of its values reads only a few pages.
+    A write that carries a ``token`` happens at most once, however often it is tried.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, cluster_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.commits = Commits(spark, path)
         self.path = self.commits.folder.path
         self.partition_by = partition_by
-        self.cluster_by = cluster_by
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been written."""
@@ -212,11 +207,8 @@ class Table:
     def _store(self, rows: DataFrame, staged: Folder, tokens: dict[str, int] | None = None) -> None:
         partitions = [self.partition_by] if self.partition_by else []
         # Rebalancing gives each partition few files, yet splits one that is very large.
-        arranged, options = rows.hint("rebalance", *partitions) if partitions else rows, {}
-        if self.cluster_by:
-            arranged = arranged.sortWithinPartitions(*partitions, self.cluster_by)
-            options["parquet.page.row.count.limit"] = _PAGE_ROWS
-        arranged.write.options(**options).partitionBy(*partitions).parquet(staged.path)
+        arranged = rows.hint("rebalance", *partitions) if partitions else rows
+        arranged.write.partitionBy(*partitions).parquet(staged.path)
         description = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "tokens": tokens}
         staged.write_text(_DESCRIPTION_FILE, json.dumps(description))
 
@@ -224,7 +216,7 @@ class Table:
         """Copy into a compaction what the covered commits hold besides their rows."""
 
     def _layout(self) -> dict:
-        return {"kind": "plain", "partition_by": self.partition_by, "cluster_by": self.cluster_by}
+        return {"kind": "plain", "partition_by": self.partition_by}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some commits, or partitions of commits, given oldest first, with the ``commit`` they are in."""
@@ -237,15 +229,8 @@ class Table:
 class KeyedTable(Table):
     """One row per key, kept current by upserts. Reading picks the newest version of each key."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        cluster_by: str | None = None,
-    ):
-        super().__init__(spark, path, partition_by, cluster_by)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None):
+        super().__init__(spark, path, partition_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, token: str | None = None, withdrawn: DataFrame | None = None) -> None:

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.jobs.merging import FlaggedCalls
-from callsieve.models.knn import KnnModel
-from callsieve.operators import messages
+from callsieve.functions.calls import yes_no
+from callsieve.models.answers import RememberingModel
 from callsieve.operators.deliveries import with_start_second
 from callsieve.operators.enrich import with_local_hour
 from callsieve.operators.features import encode_flags
 from callsieve.operators.repeats import flag_repeats_on_arrival
+from callsieve.operators.slots import Slots
 from callsieve.rules import DEFAULT_RULES, Rules
-from callsieve.schemas import BLANK, REJECTED
 from callsieve.sources.scratch import materialize
-from callsieve.sources.tables import Table
-from callsieve.sources.topics import Topic
-from callsieve.streaming.deliveries import new_deliveries, with_id_totals
-from callsieve.streaming.runner import StreamJob, to_table
+from callsieve.sources.topics import BATCH_MESSAGES, Topic
+from callsieve.streaming.arrival import ARRIVAL_ORDER, ArrivalQueue, OrderedJob
+from callsieve.streaming.memory import CallMemory, Recalled
+from callsieve.streaming.runner import to_table
 
 ALERT_FIELDS = {
     "call_id": "string",
@@ -27,50 +26,47 @@ ALERT_FIELDS = {
     "scam_votes": "int",
 }
 
-_ORDER = ("received_at", "message_id")
-_REMEMBERED = ("call_id", "source_no", "start_second")
+_JUDGED_FIELDS = ("call_id", "message_id", "source_no", "destination_number", "call_duration", "start_second")
 
 
-def _judge(calls: DataFrame, history: FlaggedCalls) -> DataFrame:
+def _judge(batch: Recalled, slots: Slots) -> DataFrame:
     """Flag a batch's calls among the earlier ones of the batch and those of all earlier batches."""
-    rows = calls.withColumn("in_batch", F.lit(True))
-    if history.exists():
-        earlier = history.neighbours(calls).select(*_REMEMBERED, F.lit(False).alias("in_batch"))
-        rows = rows.unionByName(materialize(earlier), allowMissingColumns=True)
-    flagged = flag_repeats_on_arrival(rows, F.struct("in_batch", *_ORDER), history.rules).where("in_batch")
-    return materialize(encode_flags(with_local_hour(flagged, history.rules)))
+    calls = slots.with_stored_predecessor(batch.arrivals, batch.entries, "follows_stored")
+    flagged = flag_repeats_on_arrival(calls, F.col("arrival"), slots.rules)
+    flagged = flagged.withColumn("is_repeated", yes_no(F.col("follows_stored") | (F.col("is_repeated") == "yes")))
+    return materialize(encode_flags(with_local_hour(flagged, slots.rules)))
 
 
 def alert_on_scams(
-    topic_stream: DataFrame, model_path: str, alerts: Topic, home: str, rules: Rules = DEFAULT_RULES
-) -> StreamJob:
+    topic_stream: DataFrame,
+    model_path: str,
+    alerts: Topic,
+    home: str,
+    batch_messages: int = BATCH_MESSAGES,
+    rules: Rules = DEFAULT_RULES,
+) -> OrderedJob:
     """Publish a JSON alert for each call that the saved model takes for a scam, on what is known when it arrives.
 
-    Only a call's first message counts, and an alert is never revised. Messages that are no
-    identified call go to the table ``<home>/quarantine``. A batch ends by adding its calls to
-    ``<home>/history``, so one that is stopped is judged again alike and may resend its alerts.
+    Only a call's first message counts, and an alert is never revised. A backlog is judged in order
+    of arrival, ``batch_messages`` at a time, so the alerts do not depend on how it lies in the topic.
+    Messages that are no identified call are quarantined under ``<home>/landing``. A batch ends by
+    noting its calls, so one that is stopped is judged again alike and may resend its alerts.
     """
-    spark = topic_stream.sparkSession
-    model = KnnModel.load(spark, model_path)
-    history, quarantine = FlaggedCalls(spark, f"{home}/history", rules), Table(spark, f"{home}/quarantine")
-    outcome = F.col("outcome")
+    model = RememberingModel(topic_stream.sparkSession, model_path, home)
+    queue, slots, checkpoint = ArrivalQueue(topic_stream, home, batch_messages), Slots(rules), f"{home}/checkpoint"
+    calls = with_start_second(queue.stream()).select(*_JUDGED_FIELDS, F.struct(*ARRIVAL_ORDER).alias("arrival"))
+    memory = CallMemory(calls, slots, checkpoint, replaces=False)
 
-    def judge_batch(batch: DataFrame, token: str) -> None:
-        # The batch is read back through the job's own session: the stream's has adaptive execution off.
-        batch = materialize(batch, spark)
-        quarantine.append(batch.where(outcome == REJECTED).select(*_ORDER, "reason", "payload"), token)
-        needed = *_REMEMBERED, *_ORDER, "destination_number", "call_duration", "so_far"
-        records = with_start_second(batch).select(*needed)
-        judged = _judge(materialize(new_deliveries(records, _ORDER)), history)
-        scams = model.predict(judged).where("scam_flag = 1")
-        alert = F.to_json(F.struct(*ALERT_FIELDS), {"ignoreNullFields": "false"})
-        alerts.publish(scams.select(alert.cast("binary").alias("payload")))
-        timed = judged.select(*_REMEMBERED, "is_repeated").dropna(subset=["start_second"])
-        history.upsert(history.placed(timed), token)
+    def judge_batch(rows: DataFrame, token: str) -> None:
+        batch = memory.recall(rows)
+        if batch.n_arrivals:
+            scams = model.predict(_judge(batch, slots)).where("scam_flag = 1")
+            alert = F.to_json(F.struct(*ALERT_FIELDS), {"ignoreNullFields": "false"})
+            alerts.publish(scams.select(alert.cast("binary").alias("payload")))
+            memory.note(batch.arrivals, slots.admit(batch.arrivals.drop("arrival"), batch.entries).entries, token)
 
-    decoded = messages.require_call_id(messages.decode_messages(topic_stream)).where(outcome != BLANK)
-    narrowed = decoded.withColumn("payload", F.when(outcome == REJECTED, F.col("payload")))
-    return to_table(with_id_totals(narrowed), history, f"{home}/checkpoint", judge_batch)
+    judge = to_table(memory.stream(), memory.notes, checkpoint, judge_batch, compaction=None, feeds_itself=True)
+    return queue.feeding(judge)
 
 
 def read_alerts(published: DataFrame) -> DataFrame:

@@ -8,26 +8,24 @@ copies before the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.sources.tables import Table
 from callsieve.streaming.runner import StreamJob, to_table
 
 
-def with_id_totals(stream: DataFrame, **remembered: Column) -> DataFrame:
+def with_id_totals(stream: DataFrame) -> DataFrame:
     """The stream, in update mode, and in each batch one more row for each of its ids.
 
-    That row has only ``call_id`` and the struct ``so_far``: ``n_rows`` and the aggregates ``remembered``,
-    over all batches up to this one.
+    That row has only ``call_id`` and ``so_far``, the id's rows in all batches up to this one.
     """
-    totals = [F.count("*").alias("n_rows"), *[value.alias(name) for name, value in remembered.items()]]
-    per_id = stream.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.struct(*totals).alias("so_far"))
+    per_id = stream.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.count("*").alias("so_far"))
     return stream.unionByName(per_id, allowMissingColumns=True)
 
 
-def leading_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
-    """For a batch of ``with_id_totals``: each id's first row by ``order``, its ``so_far``, and ``seen_before``.
+def new_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
+    """For a batch of ``with_id_totals``: the first row by ``order`` of each id that no earlier batch had.
 
     Rows without an id are dropped.
     """
@@ -39,19 +37,14 @@ def leading_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)
         .groupBy("call_id")
         .agg(
             F.min_by(row, F.when(is_row, F.struct(*order))).alias("leading"),
-            F.count_if(is_row).alias("in_batch"),
-            F.max("so_far").alias("so_far"),
+            (F.count_if(is_row) == F.max("so_far")).alias("is_new"),
         )
-        .select("call_id", "leading.*", "so_far", (F.col("so_far.n_rows") > F.col("in_batch")).alias("seen_before"))
-        .select(*columns, "so_far", "seen_before")
+        .where("is_new")
+        .select("call_id", "leading.*")
+        .select(*columns)
     )
 
 
-def new_deliveries(batch: DataFrame, order: Sequence[str] = ("ingested_at",)) -> DataFrame:
-    """For a batch of ``with_id_totals``: the first row by ``order`` of each id that no earlier batch had."""
-    return leading_deliveries(batch, order).where(~F.col("seen_before")).drop("so_far", "seen_before")
-
-
 def store_first_deliveries(stream: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Append one row per call id: the earliest ingested in the batch that first brings the id."""
 

@@ -1,6 +1,6 @@
 """Playing a stored table back as a stream, to backfill a streaming job or to try one out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.sources.tables import Table
@@ -35,14 +35,15 @@ class Replay:
         self.inbox.append(self.rows.where(in_wave), f"wave.{wave}")
 
 
-def play(job: StreamJob, *replays: Replay) -> None:
-    """Deliver wave after wave. The job starts from its checkpoint for each, and stops when it has caught up.
+def state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """As many partitions as the state of a job needs that is known to get this many rows."""
+    return max(n_rows // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
 
-    Since the number of rows is known, the job's state gets as many partitions as they need.
-    """
-    needed = sum(replay.n_rows for replay in replays) // _ROWS_PER_STATE_PARTITION
-    state_partitions = max(needed, job.spark.sparkContext.defaultParallelism)
+
+def play(job: StreamJob, *replays: Replay) -> None:
+    """Deliver wave after wave. The job starts from its checkpoint for each, and stops when it has caught up."""
+    partitions = state_partitions(job.spark, sum(replay.n_rows for replay in replays))
     for wave in range(max(replay.waves for replay in replays)):
         for replay in replays:
             replay.deliver(wave)
-        job.catch_up(state_partitions)
+        job.catch_up(partitions)

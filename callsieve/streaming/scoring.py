@@ -1,102 +1,114 @@
-"""Flagging and scoring calls as they arrive.
+"""Scoring calls as they arrive, and again when a late call changes their repeat flag.
 
-A call is judged and written at once, on what is known so far. When a late call makes it a repeat,
-its row is revised, prediction included. Nothing waits for a watermark or is dropped by one, and
-the table always equals a batch run over the calls that have arrived.
+A batch takes its callers' past from the state store and its answers from the table of those that
+the model has given before. So its work follows its own size, not the history's.
 """
 
 import datetime
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsieve.functions.times import WEEK, period
 from callsieve.jobs.merging import FlaggedCalls
-from callsieve.jobs.scoring import with_predictions
+from callsieve.models.answers import Answers, RememberingModel
 from callsieve.models.knn import KnnModel
 from callsieve.models.store import saved_versions
-from callsieve.operators.deliveries import with_start_second
+from callsieve.operators.deliveries import distinct_calls, with_start_second
 from callsieve.operators.enrich import with_duration_category, with_local_hour
+from callsieve.operators.features import encode_flags
+from callsieve.operators.repeats import flag_repeats
+from callsieve.rules import Rules
 from callsieve.sources.landed import LandedMessages
-from callsieve.sources.scratch import materialize
-from callsieve.streaming.deliveries import leading_deliveries, with_id_totals
+from callsieve.sources.scratch import materialize, scratch_scope
+from callsieve.sources.topics import BATCH_BYTES
+from callsieve.streaming.arrival import ARRIVAL_ORDER
+from callsieve.streaming.flagging import Step, keep_flagged
 from callsieve.streaming.ingest import ingest_messages
-from callsieve.streaming.runner import StreamJob, to_table
+from callsieve.streaming.runner import StreamJob
 
-Step = Callable[[DataFrame], DataFrame]
+_SCORED_FIELDS = ("call_duration", "source_location", "source_no", "start_second")
 
 
-def _keep_current(
-    calls: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, finish: Step
-) -> StreamJob:
-    """Upsert each batch's first deliveries and the stored calls whose flag they change, after ``finish``."""
-
-    def merge(batch: DataFrame, token: str) -> None:
-        leading = leading_deliveries(batch, order).where(F.struct(*order) == F.col("so_far.first"))
-        # The batch is read back through the job's own session: the stream's has adaptive execution off.
-        arrivals = materialize(leading, table.spark)
-        withdrawn = _displaced(arrivals.where("seen_before"), table) if table.exists() else None
-        changes = table.changes(arrivals.drop("so_far", "seen_before"), withdrawn)
-        table.upsert(finish(changes.drop("action")), token, withdrawn)
-
-    week = period(F.col("start_second"), WEEK)
-    remembered = {"first": F.min(F.struct(*order)), "first_week": F.min(week), "last_week": F.max(week)}
-    return to_table(with_id_totals(calls, **remembered), table, checkpoint, merge)
-
-
-def _displaced(replacing: DataFrame, table: FlaggedCalls) -> DataFrame | None:
-    """The stored rows of calls whose first delivery comes after a later one, as on a stream that is out of order."""
-    weeks = F.explode_outer(F.sequence("so_far.first_week", "so_far.last_week"))
-    found = [week for (week,) in replacing.select(weeks).distinct().collect()]
-    return materialize(table.stored_rows(replacing, [week for week in found if week is not None])) if found else None
-
+def _predictions(flagged: DataFrame, predict: Step, rules: Rules) -> DataFrame:
+    described = materialize(with_local_hour(with_duration_category(flagged.drop("was_repeated"), rules), rules))
+    return predict(encode_flags(described)).drop("is_repeated_numeric", "is_odd_hour_numeric", "scam_votes")
 
-def flag_stream(deliveries: DataFrame, table: FlaggedCalls, checkpoint: str) -> StreamJob:
-    """Keep one row per call with its caller and repeat flag."""
-    calls = with_start_second(deliveries).select("call_id", "source_no", "start_second", "ingested_at")
-    return _keep_current(calls, ["ingested_at"], table, checkpoint, lambda changes: changes)
 
+def _score(
+    records: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, predict: Step, *further: str
+) -> StreamJob:
+    calls = with_start_second(records).select("call_id", *_SCORED_FIELDS, *further, F.struct(*order).alias("arrival"))
+    return keep_flagged(calls, table, checkpoint, lambda flagged: _predictions(flagged, predict, table.rules))
 
-def _score(records: DataFrame, order: Sequence[str], table: FlaggedCalls, checkpoint: str, predict: Step) -> StreamJob:
-    kept = ("call_id", "call_duration", "source_location", "source_no", "start_second")
-    calls = with_start_second(records).select(*kept, *order)
-
-    def finish(changes: DataFrame) -> DataFrame:
-        return predict(materialize(with_local_hour(with_duration_category(changes, table.rules), table.rules)))
 
-    return _keep_current(calls, order, table, checkpoint, finish)
+def backfill(history: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str) -> None:
+    """Fill a new predictions table from stored deliveries, in one batch job and one write.
 
+    The stream that then starts with this checkpoint takes those calls as its past and the model's
+    answers for them as known. If the table exists, this has been done and nothing happens.
+    """
+    if predictions.exists():
+        return
+    model, rules = RememberingModel(predictions.spark, model_path, checkpoint), predictions.rules
+    with scratch_scope(predictions.spark):
+        calls = distinct_calls(history, *_SCORED_FIELDS)
+        flagged = flag_repeats(calls, rules=rules, stored_like=with_start_second(history))
+        predictions.upsert(predictions.placed(_predictions(flagged, model.predict, rules)))
 
-def score_stream(deliveries: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str) -> StreamJob:
-    """Keep one prediction per call, by the model that is newest when the job is set up."""
-    predict = partial(with_predictions, model=KnnModel.load(predictions.spark, model_path))
-    return _score(deliveries, ["ingested_at"], predictions, checkpoint, predict)
 
+def score_stream(
+    deliveries: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str, history: DataFrame | None = None
+) -> StreamJob:
+    """Keep one prediction per call, by the model that is newest when the job is set up.
 
-def score_topic(topic_stream: DataFrame, model_path: str, predictions: FlaggedCalls, home: str) -> StreamJob:
+    With ``history``, the table is first filled by ``backfill``. A call of the history is never
+    replaced by another delivery, but its prediction is corrected if a late call makes it a repeat.
+    """
+    if history is not None:
+        backfill(history, model_path, predictions, checkpoint)
+    model = RememberingModel(predictions.spark, model_path, checkpoint)
+    return _score(deliveries, ["ingested_at"], predictions, checkpoint, model.predict)
+
+
+def score_topic(
+    topic_stream: DataFrame,
+    model_path: str,
+    predictions: FlaggedCalls,
+    home: str,
+    history: DataFrame | None = None,
+    prepare: bool = False,
+) -> StreamJob:
     """Land a topic under ``<home>/landing``, quarantining what is no identified call, and score what lands.
 
     Of each call id the record that was received first counts, even if the topic brings it later.
+    ``history`` is as for ``score_stream``. With ``prepare``, all common feature points are answered
+    before the first batch.
     """
-    predict = partial(with_predictions, model=KnnModel.load(predictions.spark, model_path))
+    checkpoint = f"{home}/checkpoint"
+    if history is not None:
+        backfill(history, model_path, predictions, checkpoint)
+    model = RememberingModel(predictions.spark, model_path, checkpoint)
+    if prepare:
+        model.prepare(predictions.rules)
     landing = LandedMessages(predictions.spark, f"{home}/landing")
     land = ingest_messages(topic_stream, landing, f"{home}/landing_checkpoint", require_id=True)
-    records, order = landing.records(streaming=True), ["received_at", "message_id"]
-    return land.then(_score(records, order, predictions, f"{home}/checkpoint", predict))
+    records = landing.records(streaming=True, maxBytesPerTrigger=BATCH_BYTES)
+    return land.then(_score(records, ARRIVAL_ORDER, predictions, checkpoint, model.predict))
 
 
 class DailyModels:
     """One saved model per day under ``path``, each fitted on the labels given before its day began.
 
     ``training`` returns the current stored table of labelled, complete calls with ``labelled_at``.
+    A day's model never changes, so the answers of all days share one table.
     """
 
     def __init__(self, spark: SparkSession, training: Callable[[], DataFrame], path: str):
         self.spark = spark
         self.training = training
         self.path = path
+        self.answers = Answers(spark, f"{path}/answers")
 
     def for_day(self, day: datetime.date) -> KnnModel:
         """Load the day's model, fitting and saving it first if it is asked for the first time."""
@@ -113,11 +125,11 @@ class DailyModels:
         if not days:
             return dated.drop("day").withColumn("scam_flag", F.lit(None).cast("int"))
         family = KnnModel.family({number: self.for_day(date) for number, date in days}, "day")
-        return with_predictions(dated, family).drop("day")
+        return self.answers.predict(dated, family).drop("day")
 
 
 def score_stream_daily(
     deliveries: DataFrame, models: DailyModels, predictions: FlaggedCalls, checkpoint: str
 ) -> StreamJob:
     """Keep one prediction per call, by the model of the day it was ingested, also when it is revised later."""
-    return _score(deliveries, ["ingested_at"], predictions, checkpoint, models.predict)
+    return _score(deliveries, ["ingested_at"], predictions, checkpoint, models.predict, "ingested_at")

@@ -1,6 +1,7 @@
 """The jobs that run day after day: stopped, repeated and caught up, they end with the same tables."""
 
 import datetime
+import itertools
 import json
 from types import SimpleNamespace
 
@@ -10,26 +11,23 @@ from pyspark.sql import functions as F
 
 from callsieve import schemas
 from callsieve.functions.times import DAY
-from callsieve.jobs.daily import DailyRun
+from callsieve.jobs.daily import DailyRun, LateFileError
 from callsieve.jobs.retention import Retention
 from callsieve.jobs.warehouse import WarehouseLoad
-from callsieve.models.knn import KnnModel
 from callsieve.operators.deliveries import with_start_second
 from callsieve.operators.history import features_on_arrival
 from callsieve.operators.landing import list_files
 from callsieve.plans import scoring_sql
 from callsieve.sources import topics
 from callsieve.sources.inputs import Inputs
+from callsieve.sources.landed import LandedMessages
 from callsieve.sources.tables import ConnectorTable, Table
 from callsieve.streaming.alerts import alert_on_scams, read_alerts
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.feeds import fail, save_repeat_model
 from tests.rows import NOON, by_id, call, delivery, frame, message, utc
 
 
-def fail(*_):
-    raise RuntimeError("power cut")
-
-
 def test_days_run_in_turns_and_after_a_stop_equal_one_catch_up(spark, awkward_dir, tmp_path, monkeypatch):
     files, daily = Inputs(spark, awkward_dir).landing_files(), DailyRun(spark, tmp_path)
     days = sorted({row.ingest_date for row in list_files(files).collect()})
@@ -44,6 +42,25 @@ def test_days_run_in_turns_and_after_a_stop_equal_one_catch_up(spark, awkward_di
         daily.run(frame(spark, [("calls_2001-01-01_x", "[]")], schemas.LANDING_FILE))
 
 
+def test_a_late_file_is_loaded_while_its_day_is_open_and_quarantined_after(spark, awkward_dir, tmp_path, monkeypatch):
+    files, daily = Inputs(spark, awkward_dir).landing_files(), DailyRun(spark, tmp_path)
+    listed = sorted(list_files(files).collect())
+    today, held_back = next(one for before, one in itertools.pairwise(listed[3:]) if before[0] == one[0])
+    daily.run(files.where(F.col("file_name") < held_back))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(daily, "_train_and_score", fail)
+        daily.run(files, [today])
+    assert daily.run(files)[0] == today
+
+    too_late = frame(spark, [(f"calls_{today}_too late", json.dumps([call("late")]))], schemas.LANDING_FILE)
+    with pytest.raises(LateFileError, match="1 files"):
+        daily.run(too_late, strict=True)
+    assert daily.run(too_late, strict=True) == []
+    set_aside = daily.quarantine.read().where("reason = 'late_file'")
+    assert set_aside.select("file_name", "text").collect() == too_late.collect()
+    assert_matches_sql(daily.predictions.read(), scoring_sql.DAILY_LOAD_TRAIN_SCORE, awkward_dir)
+
+
 def test_a_warehouse_load_that_left_half_its_rows_is_completed(spark, tmp_path, monkeypatch):
     def folder(**files):
         rows = [(f"calls_2024-10-15_{name}", json.dumps(body)) for name, body in files.items()]
@@ -105,12 +122,9 @@ def test_features_know_only_what_came_strictly_before(spark):
 
 
 def test_alerts_work_off_a_backlog_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    voters = [(f"t{i}", 60, 12, i % 2, 0, i % 2) for i in range(10)]
-    columns = ", ".join(f"{name} int" for name in (*schemas.FEATURES, "scam_flag"))
-    KnnModel.fit(frame(spark, voters, f"call_id string, {columns}")).save(tmp_path / "model")
-    topic, published = topics.FolderTopic(
-        spark, tmp_path / "topic", batch_bytes=1
-    ), topics.FolderTopic(spark, tmp_path / "alerts")
+    save_repeat_model(spark, tmp_path / "model")
+    topic = topics.FolderTopic(spark, tmp_path / "topic", batch_bytes=1)
+    published = topics.FolderTopic(spark, tmp_path / "alerts")
     backlog = [
         [message(1, call("b")), message(2, call("c", NOON + 5)), message(3, call(None))],
         [message(4, call("a", NOON - 1)), message(5, call("b", NOON + 9)), message(6, call("d", NOON + 7205))],
@@ -120,13 +134,13 @@ def test_alerts_work_off_a_backlog_and_survive_a_stop(spark, tmp_path, monkeypat
     publish = published.publish
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(published, "publish", lambda alerts: fail(publish(alerts)))
-        alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path).catch_up(2)
+        alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path, batch_messages=2).catch_up(2)
     assert published.read().count() == 1
-    alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path).catch_up(2)
+    alert_on_scams(topic.read_stream(), tmp_path / "model", published, tmp_path, batch_messages=2).catch_up(2)
     assert by_id(
         read_alerts(published.read()), "message_id", "is_repeated", "scam_votes"
     ) == {"c": (2, "yes", 5), "d": (6, "yes", 5)}
-    assert [row.reason for row in Table(spark, tmp_path / "quarantine").read().collect()] == ["no_call_id"]
+    assert [row.reason for row in LandedMessages(spark, tmp_path / "landing").rejects().collect()] == ["no_call_id"]
 
 
 class Connector:

@@ -69,18 +69,6 @@ def test_chain_stopped_in_every_stage_ends_with_the_same_rows(spark, awkward_dir
         assert len(list((tmp_path / output).glob("commit=*"))) == 1
 
 
-def test_two_runs_of_the_chain_equal_one_and_the_second_rewrites_little(spark, awkward_dir, tmp_path):
-    topic, messages = FolderTopic(spark, tmp_path / "topic"), Inputs(spark, awkward_dir).messages()
-    chain = Chain(spark, topic, tmp_path)
-    for condition in ("pmod(message_id, 10) != 0", "pmod(message_id, 10) = 0"):
-        topic.table.append(messages.where(condition))
-        chain.run()
-    assert_matches_sql(chain.predictions.read(), scoring_sql.MESSAGES_TO_PREDICTIONS, awkward_dir)
-    for table in (chain.calls, chain.predictions):
-        of_first_run = table.versions().where("pmod(message_id, 10) != 0")
-        assert 0 < of_first_run.where("version = 1").count() < of_first_run.where("version = 0").count() / 10
-
-
 def test_a_start_outside_the_calendar_is_quarantined(spark):
     starts = {"milliseconds": NOON * 1000, "long ago": -1e18, "no number": float("nan"), "fine": NOON + 0.9}
     checked = with_broken_rules(frame(spark, [delivery(name, start) for name, start in starts.items()]))

@@ -9,7 +9,6 @@ from callsieve import schemas
 from callsieve.functions.times import DAY, WEEK, epoch_second
 from callsieve.jobs.loading import load_landed_days
 from callsieve.jobs.merging import FlaggedCalls
-from callsieve.models.knn import KnnModel
 from callsieve.operators.messages import decode_messages
 from callsieve.plans import streams_sql
 from callsieve.sources.inputs import Inputs
@@ -18,25 +17,14 @@ from callsieve.sources.tables import DailyTable, KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
 from callsieve.streaming import monitors, scoring
 from callsieve.streaming.deliveries import store_first_deliveries
+from callsieve.streaming.flagging import flag_stream
 from callsieve.streaming.ingest import ingest_messages, publish_stream
 from callsieve.streaming.replay import Replay, play
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.feeds import Feed, save_repeat_model
 from tests.rows import NOON, by_id, call, delivery, frame, message, utc
 
 
-class Feed:
-    """An inbox that a test fills batch by batch."""
-
-    def __init__(self, spark, path, schema=schemas.DELIVERY):
-        self.table, self.schema = Table(spark, path), schema
-
-    def send(self, *rows):
-        self.table.append(frame(self.table.spark, rows, self.schema))
-
-    def stream(self):
-        return self.table.read_stream(self.schema)
-
-
 def crash_after_next_write(table, monkeypatch):
     """Make the job die once a batch is stored but before the checkpoint knows it."""
     write = table._write
@@ -53,15 +41,13 @@ def test_flags_end_right_even_if_deliveries_come_in_reverse(spark, awkward_dir,
     latest_first = -epoch_second(F.col("ingested_at"))
     feed = Replay(Inputs(spark, awkward_dir).raw_calls(), latest_first, tmp_path / "inbox", waves=4)
     flagged = FlaggedCalls(spark, tmp_path / "flagged")
-    play(scoring.flag_stream(feed.stream(), flagged, str(tmp_path / "checkpoint")), feed)
+    play(flag_stream(feed.stream(), flagged, str(tmp_path / "checkpoint")), feed)
     result = flagged.read().select("call_id", "source_no", "is_repeated")
     assert_matches_sql(result, streams_sql.STREAM_REPEAT_FLAG, awkward_dir)
 
 
 def test_late_and_displaced_calls_revise_flags_and_predictions(spark, tmp_path, monkeypatch):
-    voters = [(f"t{i}", 60, 12, i % 2, 0, i % 2) for i in range(10)]
-    columns = ", ".join(f"{name} int" for name in (*schemas.FEATURES, "scam_flag"))
-    KnnModel.fit(frame(spark, voters, f"call_id string, {columns}")).save(tmp_path / "model")
+    save_repeat_model(spark, tmp_path / "model")
     topic = Feed(spark, tmp_path / "topic", schemas.MESSAGE)
     predictions = FlaggedCalls(spark, tmp_path / "predictions")
 
