@@ -8,15 +8,16 @@ by the vocabulary, not by the text. Transitions are compiled from the merges whe
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,31 @@ _DECODE_CHUNK_IDS = 2**20
 _AWAITS = [0] * 0x80 + [-1] * 0x40 + [0] * 2 + [1] * 0x1E + [2] * 0x10 + [3] * 5 + [0] * 11
 
 
+def _class_ranges(character_class: str, characters: str) -> str:
+    """Those of some ascending characters that the ``tiktoken`` library counts in a class, as ranges."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # An encoding passes over all that its pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    points = np.frombuffer(sieve.decode(sieve.encode_ordinary(characters)).encode("utf-32-le"), "<u4")
+    runs = np.split(points, np.flatnonzero(np.diff(points) != 1) + 1)
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+
+@cache
+def _spelled_out_pattern() -> str:
+    """``SPLIT_PATTERN`` with its classes listed, so that no regex engine's own version of Unicode decides the ids."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    space, letter, number = (_class_ranges(name, characters) for name in (r"\s", r"\p{L}", r"\p{N}"))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letter}{number}]",
+        r"\p{L}": f"[{letter}]",
+        r"\p{N}": f"[{number}]",
+        r"\s": f"[{space}]",
+        r"\S": f"[^{space}]",
+    }
+    return re.sub("|".join(map(re.escape, classes)), lambda found: classes[found[0]], SPLIT_PATTERN)
+
+
 class _State(dict):
     """Maps each byte taken so far from this state to the emitted ids and the next state."""
 
@@ -49,6 +75,7 @@ class BpeTransducer(SegmentEncoder):
         super().__init__()
         lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+        self._pattern = _spelled_out_pattern()
         self._states: dict[bytes, _State] = {}
 
     @cached_property
@@ -57,7 +84,7 @@ class BpeTransducer(SegmentEncoder):
 
     @cached_property
     def _split(self):
-        return regex.compile(SPLIT_PATTERN).findall
+        return re.compile(self._pattern).findall
 
     @cached_property
     def tokens(self) -> pa.Array:

@@ -56,6 +56,23 @@ def stored_ids(row):
     return np.frombuffer(row.ids, "<u4").tolist()
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(encoders):
+    # With these few tokens the ids show whether a match ends before the apostrophe, the digit or the full stop.
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for token in [b"'s", *[bytes([byte, after]) for byte in range(256) for after in b"1."]]:
+        ranks[token] = len(ranks)
+    library = tiktoken.Encoding("splits", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    one_match = tiktoken.Encoding("matches", pat_str=r"[^\x00]+", mergeable_ranks=ranks, special_tokens={})
+    characters = [chr(point) for point in range(1, 0x110000) if not 0xD800 <= point < 0xE000]
+    for after in ("'s", "1", "."):
+        text = f"{after}\n".join(characters)
+        assert one_match.encode_ordinary("\0".join(encoders[1]._split(text))) == library.encode_ordinary(text)
+
+
+def test_a_letter_newer_than_the_librarys_unicode_is_no_letter(encoders, tiktoken_ids):
+    assert as_rows(*encoders[1].encode(pa.array(["\u0558's"]))) == [tiktoken_ids("\u0558's")]
+
+
 @settings(max_examples=400, deadline=None)
 @given(tricky_texts)
 def test_cutting_texts_into_segments_changes_no_id(encoders, library_ids, tiktoken_ids, texts):
