@@ -7,6 +7,7 @@ further language is admitted only if it raises the likelihood by more than a pen
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,22 @@ from callsieve.llm.frames import map_batches, prepare_workers, release_memory, u
 UNDETERMINED = "und"
 
 _ORDERS = 4
-_BUCKET_BITS = 16
 _SMOOTHING = 0.01
 _SPAN_WORDS = 4
-_ITERATIONS = 8
+# EM has converged for a document when no share moves by more than this.
+_TOLERANCE = 1e-7
 # No single span counts more than this against a language, and a further language must gain at least the second.
 _LEAST_LIKELIHOOD = 1e-6
 _BASE_PENALTY = 16.0
 
-_PREDICTION = "lang_pred string, score double, languages array<string>, shares array<double>"
+# A language has up to 2^16 n-gram buckets. Beyond 256 languages each gets fewer, which bounds the model at 64 MiB.
+_BUCKET_BITS = 16
+_MODEL_BITS = 24
+
+# Languages that are weighed at a time against a whole chunk of text; with more, the chunks are shorter.
+_LANGUAGES_PER_CHUNK = 16
+
+_PREDICTION = "lang_pred string, score double, languages array<string>, shares array<double>, certainty double"
 
 # Digits and ASCII punctuation say nothing about a language and are read as spaces.
 _AS_LETTER = np.array([byte if byte > 127 or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint32)
@@ -40,7 +48,7 @@ def _lettered_words(text: pa.Array) -> Words:
     return Words(words.ids[has_letter], offsets_of(has_letter)[words.offsets], words.vocabulary)
 
 
-def _ngrams(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def _ngrams(vocabulary: pa.Array, bucket_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the bucket of the n-gram that ends at each byte of the padded words; and the words' offsets.
 
     Bucket 0 stands for an n-gram that would reach into the word before.
@@ -52,57 +60,76 @@ def _ngrams(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     buckets, code = [], np.zeros(len(data), np.uint32)
     for back in range(_ORDERS):
         code |= np.roll(letters, back) << np.uint32(8 * back)
-        hashed = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS)
+        hashed = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - bucket_bits)
         buckets.append(np.where(place >= back, hashed, 0).astype(np.intp))
     return buckets, offsets
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[dict]:
     totals: dict[str, np.ndarray] = {}
     for chunk in chunks(batches):
         for lang in chunk["lang"].unique().to_pylist():
             words = _lettered_words(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
-            buckets, offsets = _ngrams(words.vocabulary)
+            buckets, offsets = _ngrams(words.vocabulary, bucket_bits)
             uses = np.repeat(np.bincount(words.ids, minlength=len(words.vocabulary)), np.diff(offsets))
-            totals[lang] = totals.get(lang, 0) + sum(np.bincount(one, uses, 2**_BUCKET_BITS) for one in buckets)
+            totals[lang] = totals.get(lang, 0) + sum(np.bincount(one, uses, 2**bucket_bits) for one in buckets)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts[1:]) + 1
         yield {"lang": [lang] * len(seen), "bucket": seen, "uses": counts[seen].astype(np.int64)}
 
 
-def _proportions(likelihood: np.ndarray, allowed: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """EM for all documents at once: each allowed language's share (languages x documents), and the log-likelihoods."""
-    starts = offsets_of(spans)[:-1]
-    shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    for _ in range(_ITERATIONS):
-        joint = np.repeat(shares, spans, axis=1) * likelihood
+def estimate_shares(likelihood: np.ndarray, allowed: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """EM for many documents at once, each until it converges: the allowed languages' shares, and the fits."""
+    shares, fit, moving = allowed / allowed.sum(axis=0), np.zeros(len(spans)), np.arange(len(spans))
+    while len(moving):
+        starts = offsets_of(spans)[:-1]
+        joint = np.repeat(shares[:, moving], spans, axis=1) * likelihood
         total = joint.sum(axis=0)
-        shares = np.add.reduceat(joint / total, starts, axis=1) / spans.astype(np.float32)
-    return shares, np.add.reduceat(np.log(total), starts, dtype=np.float64)
+        updated = np.add.reduceat(joint / total, starts, axis=1) / spans
+        goes_on = np.abs(updated - shares[:, moving]).max(axis=0) > _TOLERANCE
+        shares[:, moving] = updated
+        if not goes_on.all():
+            fit[moving] = np.add.reduceat(np.log(total), starts)
+            likelihood, spans, moving = likelihood[:, np.repeat(goes_on, spans)], spans[goes_on], moving[goes_on]
+    return shares, fit
 
 
-def infer_mixtures(log_likelihood: np.ndarray, spans: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """Per document its candidate languages and their shares, largest first, and the probability of its language set.
+def infer_mixtures(log_likelihood: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's share of each document, 0 outside its chosen set, and the probability of that set.
 
     ``log_likelihood`` is languages x spans, and ``spans`` counts those of each document, one at least.
+    The set begins as the best single language. The others are tried in the order of their shares in
+    the mixture of all, for as long as that mixture is better by more than the penalty.
     """
+    offsets, penalty = offsets_of(spans), _BASE_PENALTY + np.log(spans) / 2
     likelihood = np.maximum(np.exp(log_likelihood - log_likelihood.max(axis=0)), np.float32(_LEAST_LIKELIHOOD))
-    alone = np.add.reduceat(np.log(likelihood), offsets_of(spans)[:-1], axis=1, dtype=np.float64)
-    free, _ = _proportions(likelihood, np.ones(alone.shape, bool), spans)
-    candidates = np.argsort(-free, axis=0, kind="stable")[:most]
-    likelihood = np.take_along_axis(likelihood, np.repeat(candidates, spans, axis=1), axis=0)
-    shares = np.zeros(candidates.shape)
-    shares[0], best = 1, np.take_along_axis(alone, candidates[:1], axis=0)[0]
-    for place in range(1, len(candidates)):
-        allowed = shares[: place + 1] > 0
-        allowed[place] = True
-        trial, fit = _proportions(likelihood[: place + 1], allowed, spans)
-        better = fit - best > _BASE_PENALTY + np.log(spans) / 2
-        shares[: place + 1, better], best[better] = trial[:, better], fit[better]
-    odds = np.exp(alone - alone.max(axis=0))
-    certainty = (np.take_along_axis(odds, candidates, axis=0) * (shares > 0)).sum(axis=0) / odds.sum(axis=0)
-    order = np.argsort(-shares, axis=0, kind="stable")
-    return np.take_along_axis(candidates, order, axis=0), np.take_along_axis(shares, order, axis=0), certainty
+    alone = np.add.reduceat(np.log(likelihood), offsets[:-1], axis=1, dtype=np.float64)
+    first, best = alone.argmax(axis=0), alone.max(axis=0)
+    certainty = 1 / np.exp(alone - best).sum(axis=0)
+    shares = (np.arange(len(alone))[:, None] == first).astype(np.float64)
+
+    def fitted(docs: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return estimate_shares(likelihood[:, ranges(offsets[docs], spans[docs])], allowed, spans[docs])
+
+    def change_if_better(docs: np.ndarray, language: np.ndarray, admit: bool) -> None:
+        allowed = shares[:, docs] > 0
+        allowed[language, np.arange(len(docs))] = admit
+        trial, fit = fitted(docs, allowed)
+        better = fit - best[docs] > (penalty if admit else -penalty)[docs]
+        shares[:, docs[better]], best[docs[better]] = trial[:, better], fit[better]
+
+    # No span's likelihood is above 1, so a document that is this close to 0 has nothing to gain.
+    docs = np.flatnonzero(-best > penalty)
+    free, ceiling = fitted(docs, np.ones((len(alone), len(docs)), bool))
+    for candidate in np.argsort(-free, axis=0, kind="stable"):
+        hopeful = (ceiling - best[docs] > penalty[docs]) & (shares[candidate, docs] == 0)
+        if hopeful.any():
+            change_if_better(docs[hopeful], candidate[hopeful], admit=True)
+    # The best single language may have been only a compromise between the true ones.
+    mixed = np.flatnonzero((shares > 0).sum(axis=0) > 1)
+    change_if_better(mixed, first[mixed], admit=False)
+    certainty[mixed] = 1
+    return shares, certainty
 
 
 @dataclass(frozen=True)
@@ -113,18 +140,16 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_languages: int = 200) -> "LanguageModel":
-        """Count the n-grams of every ``text`` whose ``lang`` is not null. Repeated rows count as often as they occur.
-
-        ``max_languages`` bounds the model, at 256 KiB per language; more labels than that are an error.
-        """
+    def fit(cls, labelled: DataFrame) -> "LanguageModel":
+        """Count the n-grams of every ``text`` whose ``lang`` is not null. Repeated rows count each time."""
         rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-        if rows.select("lang").distinct().count() > max_languages:
-            raise ValueError(f"there are more than {max_languages} labels")
-        counted = map_batches(rows, _count_ngrams, "lang string, bucket int, uses long")
+        label_bits = (rows.select("lang").distinct().count() - 1).bit_length()
+        bucket_bits = max(min(_BUCKET_BITS, _MODEL_BITS - label_bits), 1)
+        count = partial(_count_ngrams, bucket_bits=bucket_bits)
+        counted = map_batches(rows, count, "lang string, bucket int, uses long")
         table = counted.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
         languages = sorted(table["lang"].unique().to_pylist())
-        counts = np.zeros((len(languages), 2**_BUCKET_BITS))
+        counts = np.zeros((len(languages), 2**bucket_bits))
         if languages:
             row = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
             counts[row, table["bucket"].to_numpy()] = table["uses"]
@@ -135,47 +160,51 @@ class LanguageModel:
         return cls(languages, (np.log((1 - _SMOOTHING) * ratio + _SMOOTHING) / _ORDERS).astype(np.float32))
 
     def _span_likelihoods(self, words: Words, span_starts: np.ndarray) -> np.ndarray:
-        buckets, offsets = _ngrams(words.vocabulary)
+        buckets, offsets = _ngrams(words.vocabulary, self.weights.shape[1].bit_length() - 1)
         by_word = (np.add.reduceat(sum(row[one] for one in buckets), offsets[:-1]) for row in self.weights)
         ids = words.ids.astype(np.intp)
         return np.array([np.add.reduceat(scores[ids], span_starts) for scores in by_word])
 
-    def _predict(self, text: pa.Array, most: int) -> pa.StructArray:
+    def _predict(self, text: pa.Array) -> pa.StructArray:
         words = _lettered_words(text)
         spans = -(-np.diff(words.offsets) // _SPAN_WORDS)
         known = (spans > 0) & bool(self.languages)
-        width = min(most, len(self.languages)) or 1
-        chosen, shares = np.full((width, len(text)), len(self.languages)), np.zeros((width, len(text)))
-        score = np.zeros(len(text))
+        # The first column stands for no language, and so comes first where all shares are 0.
+        shares, certainty = np.zeros((len(text), len(self.languages) + 1)), np.zeros(len(text))
         if known.any():
             span_starts = np.repeat(words.offsets[:-1], spans) + _SPAN_WORDS * ranges(np.zeros_like(spans), spans)
-            found = infer_mixtures(self._span_likelihoods(words, span_starts), spans[known], most)
-            chosen[:, known], shares[:, known], score[known] = found
-        names, present = pa.array([*self.languages, UNDETERMINED]), shares.T > 0
+            found, certainty[known] = infer_mixtures(self._span_likelihoods(words, span_starts), spans[known])
+            shares[known, 1:] = found.T
+        chosen = np.argsort(-shares, axis=1, kind="stable")
+        shares, names = np.take_along_axis(shares, chosen, axis=1), pa.array([UNDETERMINED, *self.languages])
+        present = shares > 0
         offsets = offsets_of(present.sum(axis=1))
         columns = {
-            "lang_pred": names.take(chosen[0]),
-            "score": pa.array(np.clip(score * shares[0], 0, 1)),
-            "languages": as_lists(names.take(chosen.T[present]), offsets),
-            "shares": as_lists(shares.T[present], offsets),
+            "lang_pred": names.take(chosen[:, 0]),
+            "score": pa.array(np.clip(certainty * shares[:, 0], 0, 1)),
+            "languages": as_lists(names.take(chosen[present]), offsets),
+            "shares": as_lists(shares[present], offsets),
+            "certainty": pa.array(certainty),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def identify(self, docs: DataFrame, max_mixed: int = 3) -> DataFrame:
-        """Add ``lang_pred``, ``score``, and the mixture: up to ``max_mixed`` ``languages`` and their ``shares``.
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Add ``lang_pred``, ``score``, and the mixture: its ``languages``, their ``shares`` and its ``certainty``.
 
-        Only the text is read. The score is the main language's share times the probability of the
-        chosen set. A text that is null or has no letter is ``und`` with score 0, as is every text
-        if the model has learned no language. Ties go to the label that sorts first.
+        Only the text is read, and the penalty alone decides how many languages it gets. The score is
+        the main language's share times the certainty, the probability of the chosen set. A text that
+        is null or has no letter is ``und`` with score 0, as is every text if the model has learned no
+        language. Ties go to the label that sorts first.
         """
+        chunk_bytes = CHUNK_BYTES // (len(self.languages) // _LANGUAGES_PER_CHUNK + 1) + 1
         prepare_workers(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_PREDICTION)
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for text in batches:
-                parts = slices(pc.binary_length(text).to_numpy(), CHUNK_BYTES)
-                yield pa.concat_arrays([model.value._predict(text.slice(*part), max_mixed) for part in parts])
+                parts = slices(pc.binary_length(text).to_numpy(), chunk_bytes)
+                yield pa.concat_arrays([model.value._predict(text.slice(*part)) for part in parts])
             release_memory()
 
         # Marked as not deterministic only so that the optimiser never evaluates it twice.
@@ -183,7 +212,9 @@ class LanguageModel:
         return unwrapped(rows, **{name: F.col("found")[name] for name in rows.schema["found"].dataType.names})
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.3, wanted: list[str] | None = None) -> DataFrame:
-        """The unchanged rows whose language is known with at least ``min_score`` and, if given, is ``wanted``."""
+        """The unchanged rows in which the known or ``wanted`` languages, times the certainty, reach ``min_score``."""
         found = self.identify(docs.select(F.struct("*").alias("original"), "text"))
-        accepted = F.col("lang_pred").isin(self.languages if wanted is None else wanted) & (F.col("score") > 0)
-        return found.where(accepted & (F.col("score") >= min_score)).select("original.*")
+        names = self.languages if wanted is None else wanted
+        of_wanted = F.zip_with("languages", "shares", lambda name, share: F.when(name.isin(names), share).otherwise(0))
+        score = F.col("certainty") * F.aggregate(of_wanted, F.lit(0.0), lambda total, share: total + share)
+        return found.where((score > 0) & (score >= min_score)).select("original.*")

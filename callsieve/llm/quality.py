@@ -25,6 +25,9 @@ _MEASURES = (
 )
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+# Labels under which countries commonly register domains, as in co.uk or com.au.
+_SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
+
 # Bounds on the prior's weight, in documents: that of a uniform prior, and one for hosts that do not differ at all.
 _PRIOR_WEIGHTS = 2.0, 10_000.0
 
@@ -99,10 +102,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def host_of(source: Column) -> Column:
-    """The lower-case host of a URL, or the whole value if it is none, without a leading ``www.``."""
-    source = F.trim(source.cast("string"))
-    host = F.lower(F.coalesce(F.try_parse_url(source, F.lit("HOST")), source))
-    return F.nullif(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
+    """The lower-case domain of a URL, which need not be well formed or have a scheme; null if there is none.
+
+    Subdomains count for their domain: the last two labels, or three where the last two are like
+    ``co.uk``. An IP address, and a name without a dot, stay whole.
+    """
+    address = F.lower(F.trim(source.cast("string")))
+    authority = F.regexp_extract(address, r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)", 1)
+    host = F.regexp_replace(authority, r"\.?(:\d*)?$", "")
+    suffix = rf"(?:{'|'.join(_SECOND_LEVELS)})\.[a-z]{{2}}|[^.\d][^.]*"
+    domain = F.regexp_extract(host, rf"(?:^|\.)([^.]+\.(?:{suffix}))$", 1)
+    return F.coalesce(F.nullif(domain, F.lit("")), F.nullif(host, F.lit("")))
 
 
 def fit_prior(hosts: DataFrame) -> tuple[float, float]:

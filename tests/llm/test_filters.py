@@ -1,15 +1,19 @@
 """Language identification, quality rules and shards."""
 
+import itertools
+import math
 import random
+import statistics
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callsieve.llm import queries
-from callsieve.llm.language import LanguageModel
-from callsieve.llm.quality import fit_prior, judge_quality
+from callsieve.llm.language import LanguageModel, infer_mixtures
+from callsieve.llm.quality import fit_prior, host_of, judge_quality
 from callsieve.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, documents, prose, words_of
 
@@ -38,6 +42,46 @@ def test_mixtures_get_their_languages_and_shares(spark, model):
     assert rows[0].score == pytest.approx(1)
 
 
+def plain_mixture(likelihood: np.ndarray) -> np.ndarray:
+    """Run EM to convergence for every set of languages, and take the best after its penalty."""
+    n_languages, n_spans = likelihood.shape
+    fitted = []
+    for chosen in list(itertools.product([0, 1], repeat=n_languages))[1:]:
+        shares, before = np.array(chosen) / sum(chosen), 0
+        while np.abs(shares - before).max() > 1e-10:
+            before, shares = shares, (shares[:, None] * likelihood / (shares @ likelihood)).mean(axis=1)
+        fitted.append((np.log(shares @ likelihood).sum() - sum(chosen) * (16 + math.log(n_spans) / 2), shares))
+    return max(fitted, key=lambda one: one[0])[1]
+
+
+def test_shares_equal_plain_em_over_every_set_of_languages():
+    draw, documents_spans = np.random.default_rng(4), []
+    for _ in range(60):
+        sources = np.repeat(np.arange(5), draw.choice([0, 0, 0, 1, 25, 90], 5) + (np.arange(5) == draw.integers(5)))
+        evidence = draw.normal(0, 1, (5, len(sources))) + 6 * (np.arange(5)[:, None] == sources)
+        documents_spans.append(evidence - evidence.max(axis=0))
+    shares, _ = infer_mixtures(np.hstack(documents_spans), np.array([one.shape[1] for one in documents_spans]))
+    assert shares.T == pytest.approx(np.array([plain_mixture(np.exp(one)) for one in documents_spans]), abs=1e-5)
+    assert set((shares > 0).sum(axis=0)) >= {1, 2, 3, 4}
+
+
+def test_hundreds_of_labels_five_languages_in_a_text_and_ties(spark):
+    def said(number: int, count: int) -> str:
+        # Each made-up language has three ideographs of its own for letters.
+        letters, draw = [chr(0x4E00 + 67 * number + step) for step in range(3)], random.Random(count)
+        return " ".join("".join(draw.choices(letters, k=4)) for _ in range(count))
+
+    rows = [(said(number, 150), f"l{number:03}") for number in range(300)] + [(said(7, 150), "twin")]
+    model = LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    assert len(model.languages) == 301 and model.weights.nbytes <= 2**26
+    docs = documents(spark, [" ".join(said(50 * part, 40 - 4 * part) for part in range(5)), said(7, 40)], 1)
+    found = by_id(model.identify(docs))
+    assert found[0].languages == ["l000", "l050", "l100", "l150", "l200"]
+    assert found[0].shares == pytest.approx([count / 160 for count in (40, 36, 32, 28, 24)], abs=1e-3)
+    assert (found[1].languages, found[1].score) == (["l007"], pytest.approx(0.5))
+    assert model.keep_identified(docs).count() == 2
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = by_id(model.identify(documents(spark, ODD_TEXTS)))
     for doc_id, text in enumerate(ODD_TEXTS):
@@ -102,6 +146,35 @@ def test_a_host_is_blocked_for_its_record_and_not_for_bad_luck(spark):
     assert {row.host for row in rows if row.host_blocked} == {"spam.example"}
     assert sum(row.kept for row in rows) == 12 * 20 + 1
 
+    hosts = [(bad, good + bad) for source, (good, bad) in records.items() if source]
+    rates, chance = [bad / total for bad, total in hosts], statistics.mean(1 / total for _, total in hosts)
+    mean = statistics.mean(rates)
+    weight = max((1 - chance) / (statistics.variance(rates) / (mean * (1 - mean)) - chance) - 1, 2)
+    shrunk = {row.host: row.host_failure_rate for row in rows if row.host}
+    assert sorted(shrunk.values()) == pytest.approx(sorted((bad + mean * weight) / (n + weight) for bad, n in hosts))
+
+
+def test_pages_and_subdomains_count_for_their_domain(spark):
+    # All addresses are made up.
+    expected = {
+        "spam.example/a": "spam.example",
+        " https://Spam.example/a b": "spam.example",
+        "ftp://user@a.b.spam.example.:21?x=/y@z": "spam.example",
+        "//www.spam.example#top": "spam.example",
+        "spam.example:8080/a": "spam.example",
+        "https://bücher.example/x": "bücher.example",
+        "https://my_site.example/p1": "my_site.example",
+        "http://news.paper.co.zz/": "paper.co.zz",
+        "http://192.0.2.7:80/a": "192.0.2.7",
+        "http://[2001:db8::1]:80/a": "[2001:db8::1]",
+        "feed 7": "feed 7",
+        "https:///a": None,
+        "": None,
+        None: None,
+    }
+    sources = spark.createDataFrame([(source,) for source in expected], "source string")
+    assert dict(sources.select("source", host_of(F.col("source"))).collect()) == expected
+
 
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     draw = np.random.default_rng(0)
