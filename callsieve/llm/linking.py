@@ -8,6 +8,8 @@
 5. The shingles that a member shares with other components bound its similarity to all of them. That
    settles pages of one template without comparing them. Only members that the bound leaves open are
    compared, block by block: never two of the crowd's main component, nor two that both share too little.
+6. That comparison is of parity sketches of a few bits a shingle. Only members that it cannot tell
+   from one of another component have their full sets moved and verified.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from callsieve.llm.arrays import flat_values, groups, owners, run_starts
 from callsieve.llm.components import connected_components
 from callsieve.llm.frames import map_batches
+from callsieve.llm.parity import may_be_linked, parity_sketches
 from callsieve.operators.joins import Lookup, lookup
 from callsieve.sources.scratch import materialize
 
@@ -28,6 +31,9 @@ from callsieve.sources.scratch import materialize
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 400_000
 
+# A block of parity sketches holds this many times as much.
+_SKETCH_BLOCKS = 4
+
 _CELL = ("pivot", "row", "column")
 _SLAB_COLUMNS = 4096
 
@@ -55,10 +61,16 @@ def _overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def smallest_linked(elements: np.ndarray, offsets: np.ndarray, min_percent: int) -> np.ndarray:
     """For each set, the first one that it reaches over links of at least this Jaccard similarity."""
     sizes, overlaps = np.diff(offsets), _overlaps(elements, offsets)
-    linked = 100 * overlaps >= min_percent * (sizes[:, None] + sizes - overlaps)
-    label = np.arange(len(sizes))
+    return _first_reached(100 * overlaps >= min_percent * (sizes[:, None] + sizes - overlaps))
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row of its component."""
+    label = np.arange(len(linked))
+    np.fill_diagonal(linked, True)
     while True:
-        lower = np.where(linked, label, label[:, None]).min(axis=1).clip(max=label)
+        lowest_first = np.argsort(label, kind="stable")
+        lower = label[lowest_first[linked.take(lowest_first, axis=1).argmax(axis=1)]]
         if (lower == label).all():
             return label
         label = lower[lower]
@@ -135,7 +147,7 @@ def _unsettled(crowds: DataFrame, shingles: DataFrame, found: Lookup, min_percen
     return lookup(members, leaders, ["pivot"], "inner").where(F.col("slack") + rival >= 0).select(*members.columns)
 
 
-def _remaining_cells(members: DataFrame) -> DataFrame:
+def _remaining_cells(members: DataFrame, load: Column) -> DataFrame:
     """Cells in which any two members of a crowd meet, unless both are in its main component or both lack slack."""
     has_slack = F.col("slack") >= 0
     sizes = members.where(has_slack).groupBy("pivot", "component").count()
@@ -143,7 +155,7 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
     in_main = F.col("component") == F.col("main")
     kind = F.when(in_main, F.when(has_slack, 2).otherwise(3)).otherwise(F.when(has_slack, 1).otherwise(0))
     kinds = lookup(members, mains, ["pivot"], "inner").withColumn("kind", kind)
-    blocks = [F.ceil(F.sum(F.when(F.col("kind") == one, _load()).otherwise(0))) for one in range(len(_MEETS_FROM))]
+    blocks = [F.ceil(F.sum(F.when(F.col("kind") == one, load).otherwise(0))) for one in range(len(_MEETS_FROM))]
     layout = kinds.groupBy("pivot").agg(F.array(*accumulate(blocks, initial=F.lit(0))).alias("first_blocks"))
     first_block, own = F.col("first_blocks"), F.col("kind")
     block = first_block[own] + F.pmod(F.xxhash64("node"), first_block[own + 1] - first_block[own])
@@ -151,11 +163,34 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
     return (
         lookup(kinds, layout, ["pivot"], "inner")
         .where(start < end)
-        .select("pivot", "node", block.alias("block"), F.explode(F.sequence(start, end - 1)).alias("other"))
-        .select("pivot", "node", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+        .select(*members.columns, block.alias("block"), F.explode(F.sequence(start, end - 1)).alias("other"))
+        .select(*members.columns, F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
     )
 
 
+def _screened(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+    """The members whose sketch allows a link with another component, with new pivots that keep such pairs together."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            elements, offsets = flat_values(batch["shingles"])
+            yield {"node": batch["node"], "size": np.diff(offsets), "sketch": parity_sketches(elements, offsets)}
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for parts in groups(batches, *_CELL):
+            cell = pa.concat_batches(list(parts))
+            node, size, component, slack = (cell[name].to_numpy() for name in ("node", "size", "component", "slack"))
+            possible = may_be_linked(cell["sketch"], size, min_percent) & (component[:, None] != component)
+            if len(at := np.flatnonzero(possible.any(axis=1))):
+                staying = {"node": node[at], "size": size[at], "component": component[at], "slack": slack[at]}
+                yield {"pivot": node[at[_first_reached(possible[np.ix_(at, at)])]], **staying}
+
+    sketches = map_batches(shingles.join(members, "node", "semi"), sketch, "node long, size long, sketch binary")
+    filled = _remaining_cells(members, _load() / _SKETCH_BLOCKS).join(sketches, ["node", "size"])
+    by_cell = filled.repartition(*_CELL).sortWithinPartitions(*_CELL, "size", "node")
+    return map_batches(by_cell, screen, "pivot long, node long, size long, component long, slack long").distinct()
+
+
 def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFrame, min_percent: int) -> Lookup:
     """The ``connected_components`` of the ``known`` links and of all links between members with the same pivot.
 
@@ -167,13 +202,13 @@ def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFram
     cells = crowded.attach(members, ["pivot"]).withColumn("row", deals)
     cells = cells.withColumn("column", F.pmod(F.xxhash64("pivot", "row", "node"), blocks))
     found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
-    if crowded.row_count:
-        unsettled = _unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent)
-        cells = materialize(_remaining_cells(unsettled))
-        if not cells.isEmpty():
-            known = found.table.withColumnRenamed("parent", "root")
-            found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
-    return found
+    if not crowded.row_count:
+        return found
+    unsettled = materialize(_unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent))
+    if unsettled.isEmpty() or (hopeful := materialize(_screened(unsettled, shingles, min_percent))).isEmpty():
+        return found
+    links = _verify(materialize(_remaining_cells(hopeful, _load())), shingles, min_percent)
+    return connected_components(links.unionByName(found.table.withColumnRenamed("parent", "root")))
 
 
 def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_percent: int) -> DataFrame:
