@@ -1,12 +1,14 @@
-"""Exact deduplication, in DataFrame functions only."""
+"""Exact deduplication, in DataFrame functions only. Only a text whose hash is shared is shuffled, and only once."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.frames import unwrapped, wrapped
+from callsieve.llm.staying import StayingRows
 from callsieve.operators.joins import Lookup
+from callsieve.sources.scratch import materialize
 
 
 def md5_bytes(text: Column) -> Column:
@@ -17,25 +19,31 @@ def _text() -> Column:
     return F.coalesce(F.col("row.text").cast("string"), F.lit(""))
 
 
-def _with_group(docs: DataFrame, keep: str, content_hash: Callable[[Column], Column]) -> DataFrame:
-    """The wrapped rows with ``group``: null for a text that occurs once, else ``keep_id`` and ``size``."""
+def _hashed(docs: DataFrame, keep: str, content_hash: Callable[[Column], Column]) -> tuple[StayingRows, Lookup]:
+    """The wrapped rows with the ``hash`` of their text, and the hashes that several have."""
     if keep not in ("smallest", "largest"):
         raise ValueError('keep must be "smallest" or "largest"')
     hashed = wrapped(docs).select("row", "doc_id", content_hash(_text()).alias("hash"))
-    shared = Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    return StayingRows(hashed), Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+
+
+def _with_group(docs: DataFrame, keep: str, content_hash: Callable[[Column], Column]) -> DataFrame:
+    """The wrapped rows with ``group``: null for a text that occurs once, else ``keep_id`` and ``size``."""
+    hashed, shared = _hashed(docs, keep, content_hash)
     # Grouping on the text compares its bytes. Only texts with a shared hash get here, one per group and task.
     choose = F.min if keep == "smallest" else F.max
-    equal = (
-        shared.attach(hashed, ["hash"], "semi")
+    equal = materialize(
+        hashed.join(shared, ["hash"], "semi")
         .groupBy("hash", _text().alias("text"))
         .agg(choose("doc_id").alias("keep_id"), F.count("*").alias("size"))
     )
     # A hash that proved to stand for one text is enough to find it again; after a collision the texts go along.
-    collided = F.count("*").over(Window.partitionBy("hash")) > 1
-    variant = F.struct(F.when(collided, F.col("text")).alias("text"), "keep_id", "size")
-    variants = equal.withColumn("variant", variant).groupBy("hash").agg(F.collect_list("variant").alias("variants"))
+    collisions = Lookup(equal.groupBy("hash").count().where("count > 1"))
+    variant = F.struct(F.when(F.col("count").isNotNull(), F.col("text")).alias("text"), "keep_id", "size")
+    by_hash = StayingRows(equal).join(collisions, ["hash"]).groupBy("hash")
+    variants = by_hash.agg(F.collect_list(variant).alias("variants"))
     own = F.get(F.filter("variants", lambda one: one["text"].isNull() | (one["text"] == _text())), 0)
-    return Lookup(variants).attach(hashed, ["hash"]).withColumn("group", own)
+    return hashed.join(Lookup(variants), ["hash"]).withColumn("group", own)
 
 
 def mark_exact_copies(
@@ -59,7 +67,12 @@ def mark_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Exactly one row per text, as ``mark_exact_copies`` chooses it; of rows equal in id and text, any one."""
-    rows = _with_group(docs, keep, md5_bytes)
-    keepers = rows.where(F.col("group").isNotNull() & F.col("group.keep_id").eqNullSafe(F.col("doc_id")))
-    once = keepers.groupBy(_text()).agg(F.first("row").alias("row"))
-    return unwrapped(rows.where(F.col("group").isNull()).select("row").unionByName(once.select("row")))
+    hashed, shared = _hashed(docs, keep, md5_bytes)
+    # The text travels as the key of its group. In the row there stays only whether it was null.
+    row, doc_id = F.col("row"), F.col("doc_id")
+    without_text = row.withField("text", F.left(row["text"].cast("string"), F.lit(0)))
+    choose, ids_first = (F.min_by, doc_id.isNull()) if keep == "smallest" else (F.max_by, doc_id.isNotNull())
+    groups = hashed.join(shared, ["hash"], "semi").groupBy("hash", _text().alias("text"))
+    chosen = groups.agg(choose(without_text, F.struct(ids_first, doc_id)).alias("row"))
+    keepers = chosen.select(row.withField("text", F.concat(row["text"], "text")).alias("row"))
+    return unwrapped(hashed.join(shared, ["hash"], "anti").select("row").unionByName(keepers))

@@ -44,6 +44,11 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *_key())
 
 
+def wrapped_texts(rows: DataFrame) -> DataFrame:
+    """Rows of ``wrapped`` with only the ``text`` in place of ``row``."""
+    return rows.withColumn("text", whole_text("row.text")).drop("row")
+
+
 def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns inside ``row``, with ``columns`` added or put in the place of those of the same name."""
     row = F.col("row")
@@ -52,13 +57,17 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, and keep their batches of texts small.
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it names a size, to what keeps a Python worker small.
 
-    A batch size that the session names is respected.
+    This is for whole jobs to call. The operators leave the session as they find it.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of all executors, those that join later included."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     # A package that was itself imported from an archive has been shipped by whoever submitted it.
     if context.applicationId in _shipped_to or not package.is_dir():
@@ -67,7 +76,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_path(spark))
+    folder = Folder(spark, scratch_path(spark, scoped=False))
     name = f"{package.name}-{folder.path.rpartition('/')[2]}.zip"
     folder.write_bytes(name, archive.getvalue())
     context.addPyFile(f"{folder.path}/{name}")

@@ -4,8 +4,9 @@ Two Bloom filters record which line hashes were seen once and which again in ano
 Only lines that the second filter suspects are shuffled to be counted exactly.
 
 The filters are blocked: a key sets four bits, one in each quarter of a single 64-bit word. They are
-sized to the corpus and built in segments, so no task holds them whole, and a word of the second
-filter is stored only if it can match a key. What is stored follows the repeats, not the corpus.
+sized to the corpus and built in segments, so no task holds them whole. The lines' keys stay with
+the task that read them, and each segment answers that task with those words of the second filter
+which it touched and which can match a key. The answers follow the repeats, not the corpus.
 """
 
 import hashlib
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import as_lists, as_python, chunks, flat_values, groups, lots, owners, run_starts, split_lines
 from callsieve.llm.frames import DOCUMENT_KEY, map_batches, texts, unwrapped, whole_text, wrapped
+from callsieve.llm.staying import StayingRows
 from callsieve.operators.joins import Lookup, lookup
 from callsieve.sources.scratch import materialize
 
@@ -70,33 +72,45 @@ def _fill_filters(word: np.ndarray, mask: np.ndarray) -> dict:
 
 
 def _partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for lot in lots(batches, _LOT_BYTES):
-        yield _fill_filters(lot["word"].to_numpy(), lot["mask"].to_numpy())
-
-
-def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for parts in groups(batches, "segment"):
+    """Each lot's part of every segment, and again only its places, as the question that the segment is to answer."""
+    for of_origin in groups(batches, "origin"):
+        for lot in lots(of_origin, _LOT_BYTES):
+            parts = _fill_filters(lot["word"].to_numpy(), lot["mask"].to_numpy())
+            nothing, origin = pa.nulls(len(parts["segment"])), lot["origin"][0].as_py()
+            yield {**parts, "origin": np.full(len(nothing), -1)}
+            yield {**parts, "origin": np.full(len(nothing), origin), "once": nothing, "twice": nothing}
+
+
+def _merge_and_answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """For segments whose parts come before their questions: the words asked for that can match a key."""
+    for rows in groups(batches, "segment"):
         once, twice = np.zeros((2, _SEGMENT_WORDS), np.int64)
-        for part in parts:
-            (places, offsets), (part_once, _), (part_twice, _) = map(flat_values, part.columns[1:])
-            for one in map(slice, offsets[:-1], offsets[1:]):
+        for batch in rows:
+            places, offsets = flat_values(batch["place"])
+            part_once, part_twice = (flat_values(batch[name])[0] for name in ("once", "twice"))
+            origins = batch["origin"].to_numpy()
+            n_parts = np.searchsorted(origins, 0)
+            for one in map(slice, offsets[:n_parts], offsets[1:]):
                 twice[places[one]] |= part_twice[one] | (once[places[one]] & part_once[one])
                 once[places[one]] |= part_once[one]
-        can_match = np.flatnonzero(twice.view(np.uint16).reshape(-1, len(_QUARTERS)).all(axis=1))
-        yield {"word": part["segment"][0].as_py() * _SEGMENT_WORDS + can_match, "twice": twice[can_match]}
+            asked, asker = places[offsets[n_parts] :], origins[owners(offsets)][offsets[n_parts] :]
+            can_match = twice[asked].view(np.uint16).reshape(-1, len(_QUARTERS)).all(axis=1)
+            word = batch["segment"][0].as_py() * _SEGMENT_WORDS + asked[can_match].astype(np.int64)
+            yield {"origin": asker[can_match], "word": word, "twice": twice[asked[can_match]]}
 
 
 def suspected_repeats(keys: DataFrame, bits_per_key: float) -> DataFrame:
     """The lines whose key the twice-seen filter holds: all that recur in another document, and a few more."""
-    placed = keys.withColumns(_filter_place(int(keys.count() * bits_per_key / 64) + 1))
+    staying = StayingRows(keys)
+    placed = staying.with_columns(_filter_place(int(staying.stored.count() * bits_per_key / 64) + 1))
     partial = map_batches(
-        placed.where("first").select("word", "mask"),
+        placed.stored.where("first").select("origin", "word", "mask"),
         _partial_filters,
-        "segment long, place array<short>, once array<long>, twice array<long>",
+        "segment long, origin int, place array<short>, once array<long>, twice array<long>",
     )
-    by_segment = partial.repartition("segment").sortWithinPartitions("segment")
-    twice = map_batches(by_segment, _merge_filters, "word long, twice long")
-    return lookup(placed, twice, ["word"], "inner").where("twice & mask = mask").select(*keys.columns)
+    by_segment = partial.repartition("segment").sortWithinPartitions("segment", "origin")
+    answers = map_batches(by_segment, _merge_and_answer, "origin int, word long, twice long")
+    return placed.deliver(answers, ["word"], "inner").where("twice & mask = mask").select(*keys.columns)
 
 
 def drop_repeated_lines(
@@ -114,13 +128,14 @@ def drop_repeated_lines(
     """
     if keep not in ("smallest", "largest") or min_documents < 2:
         raise ValueError('keep must be "smallest" or "largest", and min_documents at least 2')
-    suspects = materialize(suspected_repeats(materialize(_line_keys(docs, min_chars)), bits_per_key))
+    suspects = materialize(suspected_repeats(_line_keys(docs, min_chars), bits_per_key))
     keeper = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
     counted = suspects.groupBy("key").agg(F.count_distinct("doc_id").alias("documents"), keeper.alias("keeper"))
     repeated = counted.where(F.col("documents") >= min_documents).select("key", "keeper")
     lost = lookup(suspects, repeated, ["key"], "inner").where("doc_id != keeper")
     dropped = Lookup(lost.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("dropped")))
-    rows = dropped.attach(wrapped(docs), DOCUMENT_KEY).withColumn("lines", F.split(whole_text("row.text"), "\n"))
+    rows = StayingRows(wrapped(docs)).join(dropped, DOCUMENT_KEY)
+    rows = rows.withColumn("lines", F.split(whole_text("row.text"), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     return unwrapped(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import WordRuns, as_lists, chunks
-from callsieve.llm.frames import map_batches, texts, unwrapped, wrapped
+from callsieve.llm.frames import map_batches, unwrapped, wrapped, wrapped_texts
 from callsieve.llm.linking import group_similar
 from callsieve.llm.minhash import SKETCH_COLUMNS, Banding, shingle_sets, sketch_columns
-from callsieve.operators.joins import Lookup, lookup
+from callsieve.llm.staying import StayingRows
+from callsieve.operators.joins import Lookup
 from callsieve.sources.scratch import materialize
 
 
@@ -29,8 +30,14 @@ def near_copy_groups(
     document and share its verdict. A row without an id has a null component and is kept.
     """
     banding = Banding.tuned(min_percent / 100, miss_chance, max_bands)
-    rows = texts(docs).select(F.col("doc_id").alias("node"), "text")
+    return _groups(_nodes(docs.select("doc_id", "text")), min_percent, shingle_words, banding)
 
+
+def _nodes(docs: DataFrame) -> StayingRows:
+    return StayingRows(wrapped(docs).select(F.col("doc_id").alias("node"), "row"))
+
+
+def _groups(docs: StayingRows, min_percent: int, shingle_words: int, banding: Banding) -> DataFrame:
     def sets_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         runs = WordRuns(chunk["text"])
         return shingle_sets(runs, runs.offsets[:-1], np.diff(runs.offsets), shingle_words)
@@ -45,10 +52,11 @@ def near_copy_groups(
             yield {"node": chunk["node"], "shingles": as_lists(elements.view(np.int64), offsets)}
 
     def load(nodes: Lookup) -> DataFrame:
-        sets = map_batches(nodes.attach(rows, ["node"], "semi"), shingle, "node long, shingles array<long>")
+        chosen = wrapped_texts(docs.join(nodes, ["node"], "semi"))
+        sets = map_batches(chosen, shingle, "node long, shingles array<long>")
         return sets.where(F.size("shingles") > 0).distinct()
 
-    sketches = materialize(map_batches(rows, sketch, f"node long, {SKETCH_COLUMNS}"))
+    sketches = materialize(map_batches(wrapped_texts(docs.rows), sketch, f"node long, {SKETCH_COLUMNS}"))
     return group_similar(sketches, load, min_percent).select(
         F.col("node").alias("doc_id"),
         F.col("size").alias("n_shingles"),
@@ -57,7 +65,10 @@ def near_copy_groups(
     )
 
 
-def drop_near_copies(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, min_percent: int = 80, shingle_words: int = 5, miss_chance: float = 1e-6, max_bands: int = 32
+) -> DataFrame:
     """The unchanged rows that ``near_copy_groups`` keeps: of each group, the document with the smallest id."""
-    lost = near_copy_groups(docs, min_percent, shingle_words).where(~F.col("kept")).select("doc_id").distinct()
-    return unwrapped(lookup(wrapped(docs), lost, ["doc_id"], "anti"))
+    rows, banding = _nodes(docs), Banding.tuned(min_percent / 100, miss_chance, max_bands)
+    lost = _groups(rows, min_percent, shingle_words, banding).where(~F.col("kept")).selectExpr("doc_id AS node")
+    return unwrapped(rows.join(Lookup(lost.distinct()), ["node"], "anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.bpe import encode_texts
 from callsieve.llm.exact_dedup import mark_exact_copies
-from callsieve.llm.frames import whole_text
+from callsieve.llm.frames import use_small_batches, whole_text
 from callsieve.llm.jaccard_join import jaccard_components
 from callsieve.llm.language import LanguageModel
 from callsieve.llm.lexical_search import search_documents
@@ -31,6 +31,8 @@ _RECORD_HEADER_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts, in a session that is set up for them."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.operators.joins import Lookup
@@ -33,7 +33,14 @@ class StayingRows:
         # Only the catalog can tell a scan of its buckets. Once the scan knows, the entry is not needed.
         stored = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
-        return stored
+        # A union would not recognise the partitioning of a column that is qualified with the table's name.
+        return stored.withColumn("origin", F.col("origin"))
+
+    def with_columns(self, columns: dict[str, Column]) -> "StayingRows":
+        """The same stored rows with further, computed columns."""
+        extended = StayingRows(self.rows.withColumns(columns))
+        extended.stored = self.stored.withColumns(columns)
+        return extended
 
     def join(self, findings: Lookup, on: Sequence[str], how: str = "left") -> DataFrame:
         """A left, inner, semi or anti join of the rows with a table of one row per key."""
@@ -50,9 +57,8 @@ class StayingRows:
         key = ["origin", *on]
         added = [name for name in addressed.columns if name not in key]
         parcels = addressed.select(*key, F.struct(F.lit(True).alias("stays"), *added).alias("finding"))
-        both = self.stored.withColumn("stays", F.lit(True)).unionByName(
-            parcels.repartition(self._buckets, "origin"), allowMissingColumns=True
-        )
+        rows = self.stored.withColumn("stays", F.lit(True))
+        both = parcels.repartition(self._buckets, "origin").unionByName(rows, allowMissingColumns=True)
         finding = F.first("finding", ignorenulls=True).over(Window.partitionBy(*key))
         met = both.withColumn("finding", finding).where("stays")
         if how != "left":

@@ -10,11 +10,11 @@ their band, and only the windows that collide are then compared in full.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import (
@@ -29,10 +29,11 @@ from callsieve.llm.arrays import (
     run_starts,
     split_lines,
 )
-from callsieve.llm.frames import DOCUMENT_KEY, map_batches, texts, unwrapped, whole_text, wrapped
+from callsieve.llm.frames import DOCUMENT_KEY, map_batches, unwrapped, whole_text, wrapped, wrapped_texts
 from callsieve.llm.linking import group_similar
 from callsieve.llm.minhash import SKETCH_COLUMNS, Banding, shingle_sets, sketch_columns
-from callsieve.operators.joins import Lookup, lookup
+from callsieve.llm.staying import StayingRows
+from callsieve.operators.joins import SAMPLE_SHARE, Lookup, hot_keys_in_sample, lookup
 from callsieve.sources.scratch import materialize
 
 _PLACE = "doc_id long, version int, start int, length int"
@@ -56,8 +57,17 @@ def _by_document(places: DataFrame, *names: str) -> DataFrame:
     return listed.select(*DOCUMENT_KEY, *[F.col("places")[name].alias(f"{name}s") for name in names])
 
 
+def _all_texts(docs: StayingRows) -> DataFrame:
+    return wrapped_texts(docs.rows).where(F.col("doc_id").isNotNull())
+
+
+def _texts_with(docs: StayingRows, places: DataFrame, *names: str) -> DataFrame:
+    """The texts that have places, each with the lists of ``_by_document``."""
+    return wrapped_texts(docs.join(Lookup(_by_document(places, *names)), DOCUMENT_KEY, "inner"))
+
+
 def _similar_paragraphs(
-    rows: DataFrame, min_words: int, min_percent: int, shingle_words: int, banding: Banding
+    docs: StayingRows, min_words: int, min_percent: int, shingle_words: int, banding: Banding
 ) -> DataFrame:
     """The places, in words, of the paragraphs whose component begins in an earlier document."""
 
@@ -77,10 +87,10 @@ def _similar_paragraphs(
             yield {"node": chunk["nodes"].flatten(), "shingles": as_lists(elements.view(np.int64), offsets)}
 
     def load(nodes: Lookup) -> DataFrame:
-        wanted = _by_document(nodes.attach(sketches, ["node"], "semi"), "start", "length", "node")
-        return map_batches(lookup(rows, wanted, DOCUMENT_KEY, "inner"), shingle, "node long, shingles array<long>")
+        wanted = _texts_with(docs, nodes.attach(sketches, ["node"], "semi"), "start", "length", "node")
+        return map_batches(wanted, shingle, "node long, shingles array<long>")
 
-    sketched = map_batches(rows, sketch, f"{_PLACE}, {SKETCH_COLUMNS}")
+    sketched = map_batches(_all_texts(docs), sketch, f"{_PLACE}, {SKETCH_COLUMNS}")
     sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
     grouped = group_similar(sketches, load, min_percent)
     spread = grouped.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
@@ -112,7 +122,25 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _repeated_windows(rows: DataFrame, width: int) -> DataFrame:
+def _marks_with_holders(texts: DataFrame, mark: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
+    """The marks of some texts, each with the ``first`` and the ``last`` id that has its key.
+
+    A passage that is in nearly every chunk would still be too much for one task. A sample of the
+    texts finds such keys, and their marks stay where they are while an aggregate finds those ids.
+    """
+    holders = {"first": F.min("doc_id"), "last": F.max("doc_id")}
+    windowed = {name: holder.over(Window.partitionBy("key")) for name, holder in holders.items()}
+    marks, sampled = (map_batches(some, mark, _MARKS) for some in (texts, texts.sample(SAMPLE_SHARE, seed=0)))
+    hot = hot_keys_in_sample(sampled.selectExpr("key AS hot_key"))
+    if hot is None:
+        return marks.withColumns(windowed)
+    marks, hot = materialize(marks), F.broadcast(hot.selectExpr("hot_key AS key"))
+    others, of_hot = (marks.join(hot, "key", how) for how in ("anti", "semi"))
+    per_key = of_hot.groupBy("key").agg(*[holder.alias(name) for name, holder in holders.items()])
+    return others.withColumns(windowed).unionByName(lookup(of_hot, per_key, ["key"]))
+
+
+def _repeated_windows(docs: StayingRows, width: int) -> DataFrame:
     """The ``start`` of every run of ``width`` words that an earlier document holds too."""
     band_words = (width + 1) // 2
 
@@ -136,15 +164,10 @@ def _repeated_windows(rows: DataFrame, width: int) -> DataFrame:
             marks = _marks(hashes, chunk["doc_id"].to_numpy()[owner], flag_first=False)
             yield {**_places(chunk, owner, start, np.full(len(start), width)), **marks}
 
-    def where_seen(marks: DataFrame, elsewhere: Column) -> DataFrame:
-        seen = marks.withColumn("seen", F.col("seen_nearby") | elsewhere)
-        return seen.where("seen").select(*DOCUMENT_KEY, "start", "length")
-
-    same_key = Window.partitionBy("key")
-    first, last = F.min("doc_id").over(same_key), F.max("doc_id").over(same_key)
-    colliding = where_seen(map_batches(rows, bands, _MARKS), first != last)
-    suspects = lookup(rows, _by_document(colliding, "start", "length"), DOCUMENT_KEY, "inner")
-    return where_seen(map_batches(suspects, windows, _MARKS), first != F.col("doc_id"))
+    colliding = _marks_with_holders(_all_texts(docs), bands).where("seen_nearby OR first != last")
+    suspects = _texts_with(docs, colliding, "start", "length")
+    repeated = _marks_with_holders(suspects, windows).where("seen_nearby OR first != doc_id")
+    return repeated.select(*DOCUMENT_KEY, "start", "length")
 
 
 def _merge_places(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -193,7 +216,7 @@ def drop_repeated_passages(
     A text without such a passage, a null text included, is returned as it is. Repeats within one
     document stay, and rows that share an id are one document. A row without an id takes no part.
     """
-    rows = texts(docs).where(F.col("doc_id").isNotNull())
+    rows = StayingRows(wrapped(docs))
     banding = Banding.tuned(min_percent / 100, miss_chance, max_bands)
     paragraphs = _similar_paragraphs(rows, min_words, min_percent, shingle_words, banding)
     places = _by_document(paragraphs.unionByName(_repeated_windows(rows, min_words)), "start", "length")
@@ -207,7 +230,7 @@ def drop_repeated_passages(
     affected = F.when(F.col("starts").isNotNull(), whole_text("row.text"))
     # Marked as not deterministic only so that a later filter on the text does not make Spark cut it twice.
     shortened = cut.asNondeterministic()(affected, "starts", "ends")
-    marked = lookup(wrapped(docs), cuts, DOCUMENT_KEY).withColumn("shortened", shortened)
+    marked = rows.join(Lookup(cuts), DOCUMENT_KEY).withColumn("shortened", shortened)
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     removed = F.coalesce(spans, F.array().cast("array<struct<start: int, end: int>>"))
     words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

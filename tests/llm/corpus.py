@@ -23,7 +23,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working and result columns.
-CLASHING_COLUMNS = "row version salt hash key group kept score shard slot lines dropped starts found host".split()
+CLASHING_COLUMNS = (
+    "row version salt hash key group kept score shard slot lines dropped starts found host origin finding stays node"
+).split()
 
 
 def prose(seed, count: int) -> list[str]:

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callsieve.llm import line_dedup, linking, queries, queries_sql
+from callsieve.llm import line_dedup, linking, queries, queries_sql, substring_dedup
 from callsieve.llm.arrays import mix, offsets_of
 from callsieve.llm.components import connected_components
 from callsieve.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from callsieve.llm.line_dedup import drop_repeated_lines
 from callsieve.llm.minhash import Banding, similarity_sketches
 from callsieve.llm.near_dedup import near_copy_groups
+from callsieve.llm.parity import may_be_linked, parity_sketches
 from callsieve.llm.substring_dedup import cut_words, drop_repeated_passages
+from callsieve.operators import joins
 from callsieve.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, lowered, prose, words_of
@@ -33,7 +35,8 @@ def brute_force_groups(texts: dict, percent: int) -> list[tuple]:
     label = {doc_id: doc_id for doc_id in sets}
     for a, first in sets.items():
         for b, second in sets.items():
-            if a < b and first and label[a] != label[b] and 100 * len(first & second) >= percent * len(first | second):
+            shared = len(first & second) if a < b and label[a] != label[b] else 0
+            if shared and 100 * shared >= percent * (len(first) + len(second) - shared):
                 low, high = sorted((label[a], label[b]))
                 label = {doc_id: low if old == high else old for doc_id, old in label.items()}
     return [(doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id in sets]
@@ -61,9 +64,36 @@ def test_exact_copies_are_told_by_their_bytes(spark, content_hash):
     assert_same_rows(marked.collect(), [(*row, row[0] == row[1]) for row in expected])
 
 
+def test_keeping_the_largest_id_equals_plain_python(spark):
+    draw = random.Random(6)
+    lines = [FOOTER, f" {FOOTER.upper()}\t", "short", "", *[" ".join(prose(seed, 6)) for seed in range(60)]]
+    long = "\n".join([FOOTER, *[f"line {number} of a text that is longer than a chunk" for number in range(30_000)]])
+    texts = [long, long, *ODD_TEXTS * 3, *["\n".join(draw.choices(lines, k=draw.randint(1, 3))) for _ in range(90)]]
+    docs, texts = documents(spark, texts), [text or "" for text in texts]
+
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[lowered(line).strip(" \t\r\v\f")].add(doc_id)
+    marked = mark_exact_copies(docs, keep="largest").select("doc_id", "keep_id", "group_size")
+    groups = [[other for other, its_text in enumerate(texts) if its_text == text] for text in texts]
+    assert_same_rows(marked.collect(), [(doc_id, max(group), len(group)) for doc_id, group in enumerate(groups)])
+    assert by_id(drop_exact_copies(docs, keep="largest")).keys() == set(map(max, groups))
+
+    def stays(line: str, doc_id: int) -> bool:
+        key = lowered(line).strip(" \t\r\v\f")
+        return len(key) < 20 or len(holders[key]) < 3 or doc_id == max(holders[key])
+
+    cleaned = dict(drop_repeated_lines(docs, keep="largest").select("doc_id", "text").collect())
+    assert cleaned == {
+        doc_id: "\n".join(line for line in text.split("\n") if stays(line, doc_id)) for doc_id, text in enumerate(texts)
+    }
+
+
 def test_dropping_exact_copies_leaves_one_of_repeated_rows(spark):
-    docs = documents(spark, [(5, "a"), (5, "a"), (6, "a"), (5, "b"), (None, "c"), (None, "c")])
-    assert_same_rows(drop_exact_copies(docs).select("doc_id", "text").collect(), [(5, "a"), (5, "b"), (None, "c")])
+    docs = documents(spark, [(5, "a"), (5, "a"), (6, "a"), (5, "b"), (None, "c"), (None, "c"), (1, None), (2, "")])
+    kept = drop_exact_copies(docs).select("doc_id", "text").collect()
+    assert_same_rows(kept, [(5, "a"), (5, "b"), (None, "c"), (1, None)])
 
 
 def test_exact_dedup_runs_no_python(spark, data_root):
@@ -179,6 +209,31 @@ def test_a_link_right_at_the_bound_is_found_in_a_crowd(spark, verified_cells):
     assert {own_words[row.node] for row in verified_cells[1].collect()} == {0, 40}
 
 
+def test_twice_the_pages_made_of_common_parts_take_about_twice_the_verifying(spark, monkeypatch):
+    verified, verify = [], linking._verify
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(linking, "_verify", lambda cells, *rest: verified.append(cells.count()) or verify(cells, *rest))
+    draw, template, totals = random.Random(2), " ".join(edited(prose("listing", 200), range(20, 200, 20), "{}")), []
+    for count in (1000, 2000):
+        # Nine places of the template are filled from sixty values each.
+        pages = [template.format(*draw.choices(range(60), k=9)) for _ in range(count)]
+        assert near_copy_groups(documents(spark, pages), 85).where("kept").count() == count
+        totals.append(sum(verified) - sum(totals))
+    assert totals[1] < 2.3 * totals[0]
+
+
+def test_parity_sketches_pass_every_linked_pair_and_few_others():
+    draw = np.random.default_rng(7)
+    pool = draw.integers(-(2**63), 2**63, 700)
+    sets = sorted((pool[:size][draw.random(size) < 0.95] for size in draw.integers(20, 700, 300)), key=len)
+    sizes = np.array([len(one) for one in sets])
+    holds = np.array([np.isin(pool, one) for one in sets], float)
+    overlaps = holds @ holds.T
+    similarity = overlaps / (sizes[:, None] + sizes - overlaps)
+    passed = may_be_linked(parity_sketches(np.concatenate(sets), offsets_of(sizes)), sizes, 80)
+    assert passed[similarity >= 0.8].all() and passed[similarity < 0.72].mean() < 0.01
+
+
 def test_near_duplicates_query_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = {row.doc_id: row.text for row in queries.read_documents(spark, folder).collect()}
@@ -224,5 +279,40 @@ def test_no_run_of_fifty_words_from_an_earlier_document_survives(spark, data_roo
     assert any(covered.values()) and len(only_similar) < 0.01 * len(rows)
 
 
+@pytest.mark.parametrize("hot", [False, True], ids=["plain", "hot passages"])
+def test_exactly_the_words_of_brute_force_are_cut(spark, monkeypatch, hot):
+    found, find = [], substring_dedup.hot_keys_in_sample
+    monkeypatch.setattr(substring_dedup, "hot_keys_in_sample", lambda rows: found.append(find(rows)) or found[-1])
+    if hot:
+        monkeypatch.setattr(substring_dedup, "SAMPLE_SHARE", 1.0)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    draw, originals = random.Random(8), [prose(seed, 50 + 3 * seed) for seed in range(40)]
+
+    def paragraph(number: int) -> str:
+        words = draw.choice(originals)
+        words = edited(words, draw.sample(range(len(words)), draw.randint(0, 3)), number)
+        return " ".join(prose(f"lead {number}", draw.choice([0, 0, 4, 60])) + words)
+
+    texts = ["\n".join(paragraph(3 * number + part) for part in range(3)) for number in range(110)]
+    texts.insert(50, f"{' '.join(prose('long', 180_000))} {paragraph(-1)}\n{paragraph(-2)}")
+    paragraphs, seen, expected = [], set(), defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        words, start = words_of(text), 0
+        windows = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
+        expected[doc_id].update(*[range(at, at + 50) for at, window in enumerate(windows) if window in seen])
+        seen.update(windows)
+        for line in text.split("\n"):
+            paragraphs.append((doc_id, range(start, start := start + len(words_of(line))), line))
+    groups = brute_force_groups({number: line for number, (*_, line) in enumerate(paragraphs)}, 80)
+    similar = [one for one, (_, _, first, _) in zip(paragraphs, groups) if paragraphs[first][0] != one[0]]
+    assert sum(not expected[doc_id].issuperset(places) for doc_id, places, _ in similar) > 50
+    for doc_id, places, _ in similar:
+        expected[doc_id].update(places)
+
+    cuts = drop_repeated_passages(documents(spark, texts, 4)).select("doc_id", "removed").collect()
+    assert {doc_id: {word for span in spans for word in range(*span)} for doc_id, spans in cuts} == expected
+    assert [keys is not None for keys in found] == [hot, hot]
+
+
 def test_cutting_keeps_a_line_break():
     assert cut_words(" a b c\nd e  f g ", [0, 2, 6], [1, 3, 7]) == "b\nd e  f"

@@ -25,7 +25,8 @@ def brute_force(pairs, min_percent: int, width: int) -> list[tuple]:
         if shared and 100 * shared >= min_percent * (len(sets[a]) + len(sets[b]) - shared) and b not in group[a]:
             for row in (joined := group[a] | group[b]):
                 group[row] = joined
-    return [(doc_id, len(sets[row]), min(pairs[other][0] for other in group[row])) for row, (doc_id, _) in enumerate(pairs)]
+    ids = [doc_id for doc_id, _ in pairs]
+    return [(doc_id, len(sets[row]), min(ids[other] for other in group[row])) for row, doc_id in enumerate(ids)]
 
 
 @pytest.mark.parametrize("min_percent", [50, 80, 85, 100])
@@ -44,7 +45,8 @@ def test_a_linked_pair_meets_however_the_steps_are_spent(min_percent):
 
         def met(guest_whole, home_whole, found=found, guest=guest, home=home):
             listed = found.key[(found.visit == home) & (found.whole == home_whole)]
-            return set(found.segment[(found.visit == guest) & (found.whole == guest_whole) & np.isin(found.key, listed)])
+            probing = (found.visit == guest) & (found.whole == guest_whole)
+            return set(found.segment[probing & np.isin(found.key, listed)])
 
         equal, one_apart = met(True, True), met(True, False) | met(False, True)
         assert 2 * len(equal) + len(one_apart) > partition.spare_steps(sizes, visits)[guest]

@@ -78,9 +78,9 @@ def test_a_shard_gives_the_exhaustive_answer_and_leaves_most_blocks_packed():
     doc_ids, impacts = draw.permutation(60_000), scoring.impacts(tf, scoring.damping(lengths))
     weights = (1000 * np.log(120_002 / (2 * lists.n_documents + 1))).astype(np.int64)
     headers, offsets = flat_bytes(lists.headers)
-    unpacked = []
+    data, unpacked = flat_bytes(lists.blocks)[0], []
     for size in [1, 2, 3, 5, 8, 20] * 4:
-        shard = Shard(doc_ids, lengths, headers.view(HEADER), offsets // HEADER.itemsize, flat_bytes(lists.blocks)[0], scoring)
+        shard = Shard(doc_ids, lengths, headers.view(HEADER), offsets // HEADER.itemsize, data, scoring)
         asked, heap = draw.choice(45, size, replace=False), Heap(10)
         shard.search(asked, weights[asked], heap)
         scores = weights[asked] @ impacts[asked]
@@ -101,7 +101,8 @@ def corpus():
     texts = [said(draw.randint(1, 80)) for _ in range(900)] + [said(30)] * 60 + ODD_TEXTS + [said(400_000) + " needle"]
     draw.shuffle(texts)
     pairs = [*enumerate(texts), (5, texts[5]), (6, "w299 same-id"), (None, "needle"), (-(2**63), "W299,w298")]
-    asked = [said(draw.randint(1, 30)) for _ in range(12)] + [max(texts, key=texts.count), "Needle!", "absent", *ODD_TEXTS]
+    asked = [said(draw.randint(1, 30)) for _ in range(12)]
+    asked += [max(texts, key=texts.count), "Needle!", "absent", *ODD_TEXTS]
     return pairs, [*enumerate(asked), (0, "w299 w299"), (None, "w1")]
 
 
@@ -126,7 +127,8 @@ def test_a_stored_index_ranks_alike_in_many_shards_and_query_blocks(spark, corpu
 
 @pytest.mark.parametrize(("texts", "asked"), [([], ["word"]), ([None, "?!"], ["word"]), (["word"], [])])
 def test_nothing_is_found_without_terms_on_both_sides(spark, texts, asked):
-    found = search_documents(documents(spark, texts, 1), spark.createDataFrame(list(enumerate(asked)), QUERY).coalesce(1))
+    items = spark.createDataFrame(list(enumerate(asked)), QUERY).coalesce(1)
+    found = search_documents(documents(spark, texts, 1), items)
     assert found.collect() == [] and found.columns == ["item_id", "rank", "doc_id", "score"]
 
 

@@ -9,6 +9,7 @@ import corpus_pipeline
 from callsieve.llm import queries
 from callsieve.llm.bpe import encode_texts
 from callsieve.llm.exact_dedup import mark_exact_copies
+from callsieve.llm.jaccard_join import jaccard_components
 from callsieve.llm.language import LanguageModel
 from callsieve.llm.line_dedup import drop_repeated_lines
 from callsieve.llm.near_dedup import near_copy_groups
@@ -33,6 +34,7 @@ def through_token_files(docs):
 OPERATORS = {
     "token_files": through_token_files,
     "near_dedup": near_copy_groups,
+    "jaccard_join": jaccard_components,
     "line_dedup": drop_repeated_lines,
     "language": lambda docs: LanguageModel.fit(docs).identify(docs),
     "packing": lambda docs: pack_documents(docs, vocabulary_file(queries.TOKENIZER)).where("start = 0"),
@@ -43,6 +45,9 @@ OPERATORS = {
     "bpe": lambda docs: encode_texts(docs, vocabulary_file(queries.MULTILINGUAL_RANKS), decode_again=True),
 }
 
+# The clashing columns that an operator replaces, because its result has one of that name.
+ADDED_COLUMNS = {"language": ["score"], "exact_dedup": ["kept"], "sharding": ["shard", "slot"]}
+
 # The stages that return documents; the last one is the packing operator itself.
 STAGES = {stage.__name__: stage for _, stage in corpus_pipeline.STAGES[:-1]}
 
@@ -85,7 +90,19 @@ def test_operator_keeps_every_unruly_row(results, unruly, name):
     result = results[name, "unruly"].result()
     assert result.select("doc_id").sort("doc_id").collect() == unruly.select("doc_id").sort("doc_id").collect()
     if "salt" in result.columns:
-        assert result.select("row", "version", "salt", "hash", "key", "group").distinct().collect() == [("mine",) * 6]
+        theirs = [column for column in CLASHING_COLUMNS if column not in ADDED_COLUMNS.get(name, ())]
+        assert result.select(*theirs).distinct().collect() == [("mine",) * len(theirs)]
+
+
+def test_a_text_longer_than_a_chunk_is_read_to_its_end(results):
+    def of_long_text(name):
+        return results[name, "unruly"].result().where(F.col("doc_id") == -(2**63)).drop("text").first()
+
+    assert of_long_text("near_dedup").n_shingles == of_long_text("jaccard_join").n_shingles == 20_000
+    assert of_long_text("quality").n_words == of_long_text("quality").n_repeat_words == 26 * 20_000
+    assert of_long_text("bpe").decoded == " ".join(prose("long", 20_000) * 26)
+    assert of_long_text("token_files").n_tokens == of_long_text("packing").doc_tokens > 26 * 20_000
+    assert of_long_text("language").languages == ["en"]
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -95,6 +112,27 @@ def test_stage_keeps_the_columns_of_an_unruly_table(results, unruly, name):
     assert result.select(*CLASHING_COLUMNS).distinct().collect() == [("mine",) * len(CLASHING_COLUMNS)]
 
 
+def test_a_corpus_without_labels_keeps_its_texts_and_says_so(spark, caplog):
+    docs = documents(spark, ["some words", "404", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert list(by_id(corpus_pipeline.identify_language(spark, docs, ""))) == [0]
+    assert "no language is filtered" in caplog.text
+
+
+def test_an_operator_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    before = session.conf.getAll
+    judge_quality(documents(session, ["some words"], 1)).collect()
+    assert session.conf.getAll == before
+
+
+def test_the_pipeline_runs_on_an_empty_table_and_frees_its_scratch_space(spark, tmp_path, monkeypatch):
+    documents(spark, [], 1).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("callsieve.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list(tmp_path.glob("shared/*/*/_SUCCESS"))) == 1
+
+
 def test_passages_are_cut_in_one_pass(spark, capsys):
     corpus_pipeline.remove_repeated_passages(spark, documents(spark, [" ".join(prose("twice", 60))] * 2), "").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -44,7 +44,7 @@ def test_the_queue_keeps_its_order_through_spills_and_leaves_no_file(tmp_path):
     assert queue.runs_written > 5 and not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_width": 5, "queue_entries": 4}], ids=["default", "many tiers, spilling"])
+@pytest.mark.parametrize("limits", [{}, {"shard_width": 5, "queue_entries": 4}], ids=["default", "spilling"])
 def test_nodes_equal_brute_force(spark, configure, limits):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(12)
