@@ -5,43 +5,68 @@ All but the last return the columns of ``documents``. A stage's result is writte
 shared folder and read again, so a lost executor never costs more than the running stage's tasks.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.llm.exact_dedup import drop_exact_copies
+from callsieve.llm.frames import use_small_batches, whole_text
 from callsieve.llm.language import LanguageModel
 from callsieve.llm.near_dedup import drop_near_copies
 from callsieve.llm.packing import pack_documents
 from callsieve.llm.queries import TOKENIZER, read_documents
 from callsieve.llm.substring_dedup import drop_repeated_passages
 from callsieve.llm.tokenizer import vocabulary_file
-from callsieve.sources.scratch import materialize
+from callsieve.sources.folders import Folder
+from callsieve.sources.scratch import scratch_path, scratch_scope
+
+_log = logging.getLogger(__name__)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay, but if
-    none has a label, no language is known and all go.
+    Null texts and texts without a letter go. A document needs no label of its own to stay. If none
+    has a label, nothing can be learned: that is logged as a warning, and every text with a letter stays.
+    Texts of any length are read whole, repeated rows share their verdict, further columns pass
+    through, and an empty table stays empty.
     """
-    return LanguageModel.fit(docs).keep_identified(docs)
+    use_small_batches(spark)
+    model = LanguageModel.fit(docs)
+    if model.languages:
+        return model.keep_identified(docs)
+    _log.warning("no document has both a language label and a letter, so no language is filtered")
+    return docs.where(whole_text().rlike(r"\p{L}"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text, that with the smallest id. Null and empty texts are equal; repeated rows become one."""
+    """Keep one row per text, that with the smallest id.
+
+    Null and empty texts are equal, and repeated rows become one. Texts of any length are compared
+    whole, further columns pass through, and an empty table stays empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 80% similarity. Rows without a word or an id stay."""
+    """Keep the smallest id of each group linked at 80% similarity.
+
+    Rows without a word or an id stay, and rows that share an id share its verdict. Texts of any length
+    are compared whole, further columns pass through, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document holds, and bring ``n_chars`` up to date.
+    """Cut out passages that a document with a smaller id holds, and bring ``n_chars`` up to date.
 
-    A document of which nothing is left goes. All others without such a passage stay as they are.
+    A document of which nothing is left goes. All others without such a passage stay as they are,
+    among them null and empty texts, rows without an id and the repeats of a row. Texts of any length
+    are searched whole, further columns pass through, and an empty table stays empty.
     """
+    use_small_batches(spark)
     cleaned = drop_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("original")))
     row = F.col("original").withField("text", F.col("text"))
     was_cut = F.col("n_removed_words") > 0
@@ -51,7 +76,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a packed sequence, with its token ids. A null or empty text is the end id alone."""
+    """One row per piece of a packed sequence, with its token ids.
+
+    A null or empty text is the end id alone, a text longer than a sequence is cut into pieces, and a
+    repeated row is packed each time. Further columns are left out, and an empty table gives no piece.
+    """
+    use_small_batches(spark)
     return pack_documents(docs, vocabulary_file(TOKENIZER))
 
 
@@ -65,8 +95,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet`` and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``<sf_dir>/documents.parquet`` and return the last one's result.
+
+    When a stage is done, its working tables and the result of the stage before are removed.
+    """
+    docs, superseded = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = Folder(spark, scratch_path(spark))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(output.path)
+        if superseded:
+            superseded.remove()
+        docs, superseded = spark.read.schema(result.schema).parquet(output.path), output
     return docs
