@@ -39,10 +39,10 @@ def _with_group(docs: DataFrame, keep: str, content_hash: Callable[[Column], Col
     )
     # A hash that proved to stand for one text is enough to find it again; after a collision the texts go along.
     collisions = Lookup(equal.groupBy("hash").count().where("count > 1"))
-    variant = F.struct(F.when(F.col("count").isNotNull(), F.col("text")).alias("text"), "keep_id", "size")
+    variant = F.struct(F.when(F.col("count").isNotNull(), F.col("text")).alias("collided"), "keep_id", "size")
     by_hash = StayingRows(equal).join(collisions, ["hash"]).groupBy("hash")
     variants = by_hash.agg(F.collect_list(variant).alias("variants"))
-    own = F.get(F.filter("variants", lambda one: one["text"].isNull() | (one["text"] == _text())), 0)
+    own = F.get(F.filter("variants", lambda one: one["collided"].isNull() | (one["collided"] == _text())), 0)
     return hashed.join(Lookup(variants), ["hash"]).withColumn("group", own)
 
 
