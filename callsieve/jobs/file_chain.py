@@ -28,7 +28,7 @@ class FileChain:
     def __init__(self, spark: SparkSession, home: str, k: int = DEFAULT_K, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.rules = rules
-        self.taken = Table(spark, f"{home}/files")
+        self.ledger = Table(spark, f"{home}/ledger")
         self.quarantine = Table(spark, f"{home}/quarantine")
         self.calls = KeyedTable(spark, f"{home}/calls", landing.RECORD_ORDER, partition_by="ingest_date")
         self.upkeep = Upkeep(self.calls, home, k)
@@ -45,18 +45,18 @@ class FileChain:
         """Finish a stopped load, and then load the new files. A load begins by writing down which files are its own."""
         with scratch_scope(self.spark):
             present, number = landing.list_files(files), 0
-            if self.taken.exists():
-                self._resume(files, self.taken.last_number())
-                present, number = present.join(self.taken.read(), "file_name", "anti"), self.taken.last_number() + 1
+            if self.ledger.exists():
+                self._resume(files, self.ledger.last_number())
+                present, number = present.join(self.ledger.read(), "file_name", "anti"), self.ledger.last_number() + 1
             new = Lookup(present)
             if new.row_count or not number:
-                self.taken.append(new.table.withColumn("load_no", F.lit(number)))
+                self.ledger.append(new.table.withColumn("load_no", F.lit(number)))
                 self._take(files, new, number)
 
     def _resume(self, files: DataFrame, number: int) -> None:
         if self.calls.commits.has(batch_token("load", number)):
             return
-        listed = Lookup(self.taken.read().where(F.col("load_no") == number).drop("load_no"))
+        listed = Lookup(self.ledger.read().where(F.col("load_no") == number).drop("load_no"))
         if gone := listed.table.join(files, "file_name", "anti").first():
             raise FileNotFoundError(f"load {number} was stopped and needs {gone.file_name} to be finished")
         self._take(files, listed, number)

@@ -32,9 +32,7 @@ class Folder:
     def paths_named(self, pattern: str) -> list[str]:
         """The full paths of the entries whose name matches a glob pattern. The others never leave the JVM."""
         entries = self._files.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        return joined.split("\0") if joined else []
+        return [path.toString() for path in self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)]
 
     def size(self) -> int:
         """The bytes of all files below this path."""

@@ -56,27 +56,23 @@ def test_a_large_batch_reads_no_more_of_a_ten_times_denser_history(spark, tmp_pa
         caller, start = "string(id % 50000) AS source_no", f"double({NOON} + id * 7919 % {7 * DAY}) AS start_time"
         return spark.range(*ids).selectExpr("string(id) AS call_id", caller, start, "localtimestamp() AS ingested_at")
 
-    def file_bytes_read() -> int:
-        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
-
     def read_by_batch(size: int) -> tuple[int, int]:
+        """The rows that the batch and its notes take from files, and the entries that they touch in the store."""
         home = tmp_path / str(size)
         feed, table = Feed(spark, home / "inbox"), FlaggedCalls(spark, home / "flagged")
         history = with_start_second(numbered(size)).drop("start_time").withColumn("is_repeated", F.lit("no"))
         table.upsert(table.placed(history))
         with flag_stream(feed.stream(), table, f"{home}/checkpoint").running(4) as (query,):
             query.processAllAvailable()
-            with Unreadable(home / "flagged"):
-                before = file_bytes_read()
+            with Unreadable(home / "flagged"), Unreadable(home / "checkpoint/notes"):
                 feed.table.append(numbered(10**6, 10**6 + 50_000))
                 query.processAllAvailable()
-                from_files = file_bytes_read() - before
             later = [one for one in query.recentProgress if one.batchId > 0 and one.numInputRows]
         assert table.read().count() == size + 50_000
-        return from_files, sum(one.stateOperators[0].customMetrics["rocksdbGetCount"] for one in later)
+        return sum(one.numInputRows for one in later), sum(one.stateOperators[0].numRowsUpdated for one in later)
 
-    sparse, dense = read_by_batch(30_000), read_by_batch(300_000)
-    assert dense[0] < 1.25 * sparse[0] and 0 < dense[1] < 1.05 * sparse[1]
+    sparse, dense = read_by_batch(20_000), read_by_batch(200_000)
+    assert min(sparse) > 50_000 and dense == pytest.approx(sparse, rel=0.05)
 
 
 def test_a_stream_goes_live_on_a_history_and_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
