@@ -2,9 +2,9 @@
 
 Unlike MinHash it misses no link, by chance or otherwise.
 
-1. Every document's segment subsets are counted. One that has more subsets to itself than a partner
+1. Every distinct set's segment subsets are counted. One that has more subsets to itself than a partner
    can differ in has no partner, which settles most of a corpus without a join.
-2. The others, one per distinct set, index their subsets and one-deletion neighbourhoods.
+2. The others index their subsets and one-deletion neighbourhoods.
 3. Each spends its steps where the lists of the index are shortest, so a subset that very many
    documents share, such as the empty one, is passed over for two steps in a rarer segment.
 4. Each is verified against its likeliest candidates. That joins up a mass of near copies at linear cost.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import CHUNK_BYTES, WordRuns, as_lists, chunks, flat_values, offsets_of, slices
 from callsieve.llm.components import connected_components
-from callsieve.llm.frames import map_batches, texts
+from callsieve.llm.frames import DOCUMENT_KEY, map_batches, texts
 from callsieve.llm.linking import link_neighbourhoods, with_component
 from callsieve.llm.minhash import shingle_sets
 from callsieve.llm.pigeonhole import BAND_MASK, Partition
@@ -31,7 +31,7 @@ from callsieve.operators.joins import Lookup, lookup, salted_join
 from callsieve.sources.scratch import materialize
 
 _DIGEST = ["digest_high", "digest_low"]
-_IDENTITY = "doc_id long, size long, digest_high long, digest_low long"
+_IDENTITY = "doc_id long, version int, size long, digest_high long, digest_low long"
 
 # A list of the index holds the sets that have a key as a whole subset, or those that have it after a deletion.
 _LIST = ["key", "whole"]
@@ -43,7 +43,7 @@ class _Corpus:
     """The documents as sets of n-gram hashes, which are made anew by each pass and never stored for all."""
 
     def __init__(self, docs: DataFrame, ngram_words: int, partition: Partition):
-        self.rows = texts(docs).select("doc_id", "text")
+        self.docs = StayingRows(texts(docs))
         self.ngram_words = ngram_words
         self.partition = partition
 
@@ -59,19 +59,21 @@ class _Corpus:
                 listed = {"bands": as_lists(visits.band, by_row), "steps": as_lists(steps, by_row)}
                 yield {**_identities(chunk, tokens, offsets), **listed}
 
-        return materialize(map_batches(self.rows, summarise, f"{_IDENTITY}, bands array<long>, steps array<long>"))
+        schema = f"{_IDENTITY}, bands array<long>, steps array<long>"
+        return materialize(map_batches(self.docs.rows, summarise, schema))
 
-    def private_subsets(self) -> DataFrame:
-        """Per id and band, the ``count`` of segments whose subset no other row has."""
+    def private_subsets(self, left_out: Lookup) -> DataFrame:
+        """Per id and band, the ``count`` of segments whose subset no other row has, but for those left out."""
         ngram_words, partition = self.ngram_words, self.partition
 
         def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for chunk, tokens, offsets in _sets(batches, ngram_words):
                 visits = partition.visits(np.diff(offsets))
-                found = partition.signatures(tokens, offsets, visits, deletions=False)
+                found = partition.signatures(tokens, offsets, visits, whole=True)
                 yield {"key": found.key, "doc_id": chunk["doc_id"].to_numpy()[visits.owner[found.visit]]}
 
-        keys = map_batches(self.rows.where("doc_id IS NOT NULL"), subsets, "key long, doc_id long")
+        rows = self.docs.join(left_out, DOCUMENT_KEY, "anti").where("doc_id IS NOT NULL")
+        keys = map_batches(rows, subsets, "key long, doc_id long")
         holders = keys.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         return holders.where("holders = 1").groupBy("doc_id", F.col("key").bitwiseAND(BAND_MASK).alias("band")).count()
 
@@ -83,7 +85,7 @@ class _Corpus:
             for chunk, tokens, offsets in _sets(batches, ngram_words):
                 yield {**_identities(chunk, tokens, offsets), "shingles": as_lists(tokens.view(np.int64), offsets)}
 
-        chosen = StayingRows(self.rows).join(doc_ids, ["doc_id"], "semi")
+        chosen = self.docs.join(doc_ids, ["doc_id"], "semi")
         sets = map_batches(chosen, load, f"{_IDENTITY}, shingles array<long>").where("size > 0")
         kept = F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
         once = sets.groupBy(*_DIGEST, "size").agg(*kept)
@@ -99,22 +101,21 @@ def _sets(batches: Iterator[pa.RecordBatch], ngram_words: int) -> Iterator[tuple
 def _identities(chunk: pa.RecordBatch, tokens: np.ndarray, offsets: np.ndarray) -> dict:
     sets = map(slice, offsets[:-1].tolist(), offsets[1:].tolist())
     digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(tokens[one]) for one in sets), np.int64)
-    return {"doc_id": chunk["doc_id"], "size": np.diff(offsets), **dict(zip(_DIGEST, (digests[0::2], digests[1::2])))}
+    key = {name: chunk[name] for name in DOCUMENT_KEY}
+    return {**key, "size": np.diff(offsets), **dict(zip(_DIGEST, (digests[0::2], digests[1::2])))}
 
 
-def _may_have_partners(summaries: DataFrame, private: DataFrame) -> Lookup:
-    """The smallest id of each distinct set that its private subsets do not settle. Copies never are."""
-    identified = summaries.where("doc_id IS NOT NULL")
-    visits = identified.selectExpr("doc_id", "inline(arrays_zip(bands, steps)) AS (band, steps)")
+def _may_have_partners(originals: DataFrame, private: DataFrame) -> Lookup:
+    """The ids of the summarised documents that their private subsets do not settle."""
+    visits = originals.selectExpr("doc_id", "inline(arrays_zip(bands, steps)) AS (band, steps)")
     needs = visits.groupBy("doc_id", "band").agg(F.max("steps").alias("steps"), F.count("*").alias("n_rows"))
     # Rows that share an id have their private subsets added up, so the count proves nothing for them.
     unsettled = needs.join(private, ["doc_id", "band"], "left").where("n_rows > 1 OR coalesce(count, 0) < steps")
-    rows = lookup(identified, unsettled.select("doc_id").distinct(), ["doc_id"], "semi")
-    return Lookup(rows.groupBy(*_DIGEST).agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    return Lookup(unsettled.select("doc_id").distinct())
 
 
-def _index(sets: DataFrame, partition: Partition) -> DataFrame:
-    """The stored signatures that could lead from one set to another, with the lengths of their key's two lists."""
+def _signatures(sets: DataFrame, partition: Partition, whole: bool) -> DataFrame:
+    """The keys of the sets' whole subsets, or of their one-deletion neighbourhoods, in every band that they visit."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -122,7 +123,7 @@ def _index(sets: DataFrame, partition: Partition) -> DataFrame:
                 chunk = batch.slice(*part)
                 tokens, offsets = flat_values(chunk["shingles"])
                 visits = partition.visits(np.diff(offsets))
-                found = partition.signatures(tokens.view(np.uint64), offsets, visits, deletions=True)
+                found = partition.signatures(tokens.view(np.uint64), offsets, visits, whole)
                 yield {
                     **found._asdict(),
                     "node": chunk["node"].to_numpy()[visits.owner[found.visit]],
@@ -130,8 +131,19 @@ def _index(sets: DataFrame, partition: Partition) -> DataFrame:
                     "spare_steps": partition.spare_steps(np.diff(offsets), visits)[found.visit],
                 }
 
-    schema = "key long, whole boolean, node long, is_home boolean, segment int, spare_steps int"
-    signatures = map_batches(sets.select("node", "shingles"), sign, schema)
+    schema = "key long, node long, is_home boolean" + ", segment int, spare_steps int" * whole
+    return map_batches(sets.select("node", "shingles"), sign, schema)
+
+
+def _index(sets: DataFrame, partition: Partition) -> DataFrame:
+    """The stored signatures that could lead from one set to another, with the lengths of their key's two lists."""
+    subsets = materialize(_signatures(sets, partition, whole=True))
+    # The many deletions travel once and narrow. One matters only if it gives a subset, which tells its segment.
+    segments = subsets.select("key", "segment").distinct()
+    deletions = materialize(salted_join(_signatures(sets, partition, whole=False), segments, ["key"], "inner"))
+    signatures = subsets.withColumn("whole", F.lit(True)).unionByName(
+        deletions.withColumn("whole", F.lit(False)), allowMissingColumns=True
+    )
     lists = signatures.groupBy("key").agg(
         F.expr("count_if(is_home AND whole) AS n_whole"),
         F.expr("count_if(is_home AND NOT whole) AS n_deleted"),
@@ -159,12 +171,13 @@ def allocate_probes(index: DataFrame) -> DataFrame:
     offers = F.inline(F.when(F.col("whole"), F.array(equal, larger)).otherwise(F.array(smaller)))
     band = F.col("key").bitwiseAND(BAND_MASK).alias("band")
     price = F.sum("cost").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
-    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), F.desc("step"), "segment")
+    of_visit = Window.partitionBy("node", "band")
+    dearest_first = of_visit.orderBy(F.desc("price"), F.desc("step"), "segment")
     return (
         index.select("node", band, "segment", "spare_steps", "key", "first", offers)
         .repartition("node")
         .withColumn("price", price)
-        .withColumn("place", F.dense_rank().over(dearest_first))
+        .withColumns({"place": F.dense_rank().over(dearest_first), "spare_steps": F.max("spare_steps").over(of_visit)})
         .where("place > spare_steps AND cost > 0")
         .select("node", *_LIST, "step", "cost", "first")
     )
@@ -210,7 +223,13 @@ def jaccard_components(docs: DataFrame, min_percent: int = 80, ngram_words: int
     partition = Partition(min_percent)
     corpus = _Corpus(docs, ngram_words, partition)
     summaries = corpus.summaries()
-    sets = corpus.distinct_sets(_may_have_partners(summaries, corpus.private_subsets()))
+    usable = summaries.where("doc_id IS NOT NULL AND size > 0")
+    equal = usable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("component_id"), F.max("doc_id").alias("last"))
+    copied = Lookup(equal.where("component_id != last").drop("last"))
+    later = copied.attach(usable, _DIGEST, "inner").where("doc_id != component_id")
+    copies = Lookup(later.select(*DOCUMENT_KEY).distinct())
+    originals = copies.attach(usable, DOCUMENT_KEY, "anti")
+    sets = corpus.distinct_sets(_may_have_partners(originals, corpus.private_subsets(left_out=copies)))
     index = _index(sets, partition)
     probes = materialize(allocate_probes(index))
     found = connected_components(_likeliest_links(probes, sets, min_percent))
@@ -221,7 +240,8 @@ def jaccard_components(docs: DataFrame, min_percent: int = 80, ngram_words: int
 
     placed = with_component(sets.select("node", "doc_id", *_DIGEST), found)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = lookup(placed, names, ["component"]).select(*_DIGEST, "component_id")
+    either = lookup(placed, names, ["component"]).select(*_DIGEST, "component_id").unionByName(copied.table)
+    named = either.groupBy(*_DIGEST).agg(F.min("component_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return lookup(summaries, named, _DIGEST).select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")

@@ -36,11 +36,10 @@ class Visits(NamedTuple):
 
 
 class Signatures(NamedTuple):
-    """``visit`` points into the ``Visits``. A signature that is not ``whole`` is of a subset with one token deleted."""
+    """Hashes of subsets; ``visit`` points into the ``Visits``."""
 
     visit: np.ndarray
     segment: np.ndarray
-    whole: np.ndarray
     key: np.ndarray
 
 
@@ -80,8 +79,8 @@ class Partition:
         needed = self._distance(size, np.minimum(size, self.largest[visits.band])) + 1
         return 2 * self.segments[visits.band] - needed
 
-    def signatures(self, tokens: np.ndarray, offsets: np.ndarray, visits: Visits, deletions: bool) -> Signatures:
-        """A key for every segment of every visit, an empty one too, and with ``deletions`` for every token."""
+    def signatures(self, tokens: np.ndarray, offsets: np.ndarray, visits: Visits, whole: bool) -> Signatures:
+        """For every visit the key of each segment's ``whole`` subset, an empty one too, or else of each deletion."""
         sizes, n_segments = np.diff(offsets)[visits.owner], self.segments[visits.band]
         first_slots = offsets_of(n_segments)
         visit = owners(first_slots)
@@ -92,8 +91,6 @@ class Partition:
         # A subset is summed up by the sum of its tokens, so deleting one is a subtraction.
         sums = mix((band << 32 | segment + 1).view(np.uint64))
         np.add.at(sums, slot, tokens)
-        at = np.arange(len(sums))
-        if deletions:
-            at, sums = np.append(at, slot), np.append(sums, sums[slot] - tokens)
-        keys = mix(sums).view(np.int64) & ~BAND_MASK | band[at]
-        return Signatures(visit[at], segment[at], np.arange(len(at)) < len(visit), keys)
+        if not whole:
+            visit, segment, band, sums = visit[slot], segment[slot], band[slot], sums[slot] - tokens
+        return Signatures(visit, segment, mix(sums).view(np.int64) & ~BAND_MASK | band)

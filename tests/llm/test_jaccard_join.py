@@ -29,6 +29,10 @@ def brute_force(pairs, min_percent: int, width: int) -> list[tuple]:
     return [(doc_id, len(sets[row]), min(ids[other] for other in group[row])) for row, doc_id in enumerate(ids)]
 
 
+def segments_met(probes, guest: int, listed, home: int) -> set:
+    return set(probes.segment[(probes.visit == guest) & np.isin(probes.key, listed.key[listed.visit == home])])
+
+
 @pytest.mark.parametrize("min_percent", [50, 80, 85, 100])
 def test_a_linked_pair_meets_however_the_steps_are_spent(min_percent):
     partition, draw = Partition(min_percent), np.random.default_rng(min_percent)
@@ -41,14 +45,10 @@ def test_a_linked_pair_meets_however_the_steps_are_spent(min_percent):
         visits = partition.visits(sizes)
         (home,) = np.flatnonzero((visits.owner == 0) & visits.is_home)
         (guest,) = np.flatnonzero((visits.owner == 1) & (visits.band == visits.band[home]))
-        found = partition.signatures(np.concatenate(sets), offsets_of(sizes), visits, deletions=True)
-
-        def met(guest_whole, home_whole, found=found, guest=guest, home=home):
-            listed = found.key[(found.visit == home) & (found.whole == home_whole)]
-            probing = (found.visit == guest) & (found.whole == guest_whole)
-            return set(found.segment[probing & np.isin(found.key, listed)])
-
-        equal, one_apart = met(True, True), met(True, False) | met(False, True)
+        both = np.concatenate(sets), offsets_of(sizes), visits
+        whole, deleted = partition.signatures(*both, whole=True), partition.signatures(*both, whole=False)
+        equal = segments_met(whole, guest, whole, home)
+        one_apart = segments_met(whole, guest, deleted, home) | segments_met(deleted, guest, whole, home)
         assert 2 * len(equal) + len(one_apart) > partition.spare_steps(sizes, visits)[guest]
         unequal = partition.segments[visits.band[home]] - len(equal)
         assert unequal < partition.steps_to_any(sizes, visits)[[home, guest]].min()
