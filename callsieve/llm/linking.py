@@ -8,8 +8,9 @@
 5. The shingles that a member shares with other components bound its similarity to all of them. That
    settles pages of one template without comparing them. Only members that the bound leaves open are
    compared, block by block: never two of the crowd's main component, nor two that both share too little.
-6. That comparison is of parity sketches of a few bits a shingle. Only members that it cannot tell
-   from one of another component have their full sets moved and verified.
+
+Every cell is first filled with parity sketches of a few bits a shingle. Only members that those cannot
+tell from one of another component have their full sets moved and intersected.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import flat_values, groups, owners, run_starts
+from callsieve.llm.arrays import flat_values, groups, lots, owners, run_starts
 from callsieve.llm.components import connected_components
 from callsieve.llm.frames import map_batches
 from callsieve.llm.parity import may_be_linked, parity_sketches
@@ -36,6 +37,7 @@ _SKETCH_BLOCKS = 4
 
 _CELL = ("pivot", "row", "column")
 _SLAB_COLUMNS = 4096
+_LOT_BYTES = 2**17
 
 # A crowd's blocks hold four kinds of member: 0 and 1 are outside its main component, 2 and 3 inside,
 # and only 1 and 2 have slack. By kind, the first and the last kind that it must meet.
@@ -168,27 +170,30 @@ def _remaining_cells(members: DataFrame, load: Column) -> DataFrame:
     )
 
 
-def _screened(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
-    """The members whose sketch allows a link with another component, with new pivots that keep such pairs together."""
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        elements, offsets = flat_values(batch["shingles"])
+        yield {"node": batch["node"], "size": np.diff(offsets), "sketch": parity_sketches(elements, offsets)}
+
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            elements, offsets = flat_values(batch["shingles"])
-            yield {"node": batch["node"], "size": np.diff(offsets), "sketch": parity_sketches(elements, offsets)}
+def _screen(cells: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
+    """The members of cells whose sketch allows a link with another component there. Such pairs share a ``group``."""
+    kept = (*_CELL, "node", "size", "component", "slack")
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in groups(batches, *_CELL):
             cell = pa.concat_batches(list(parts))
-            node, size, component, slack = (cell[name].to_numpy() for name in ("node", "size", "component", "slack"))
+            node, size, component = (cell[name].to_numpy() for name in ("node", "size", "component"))
             possible = may_be_linked(cell["sketch"], size, min_percent) & (component[:, None] != component)
             if len(at := np.flatnonzero(possible.any(axis=1))):
-                staying = {"node": node[at], "size": size[at], "component": component[at], "slack": slack[at]}
-                yield {"pivot": node[at[_first_reached(possible[np.ix_(at, at)])]], **staying}
+                group = node[at[_first_reached(possible[np.ix_(at, at)])]]
+                yield cell.select(kept).take(at).append_column("group", pa.array(group))
 
-    sketches = map_batches(shingles.join(members, "node", "semi"), sketch, "node long, size long, sketch binary")
-    filled = _remaining_cells(members, _load() / _SKETCH_BLOCKS).join(sketches, ["node", "size"])
-    by_cell = filled.repartition(*_CELL).sortWithinPartitions(*_CELL, "size", "node")
-    return map_batches(by_cell, screen, "pivot long, node long, size long, component long, slack long").distinct()
+    def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (dict(zip(lot.schema.names, lot.columns)) for lot in lots(screen(batches), _LOT_BYTES))
+
+    by_cell = cells.join(sketches, ["node", "size"]).repartition(*_CELL).sortWithinPartitions(*_CELL, "size", "node")
+    return materialize(map_batches(by_cell, in_lots, ", ".join(f"{name} long" for name in (*kept, "group"))))
 
 
 def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFrame, min_percent: int) -> Lookup:
@@ -196,18 +201,24 @@ def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFram
 
     Both tables are stored: ``members`` has ``pivot``, ``node`` and ``size``, and ``shingles`` each node's set.
     """
+    sketches = materialize(map_batches(shingles, _sketch, "node long, size long, sketch binary"))
     crowded = Lookup(members.groupBy("pivot").agg(F.ceil(F.sum(_load())).alias("blocks")).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     deals = F.explode(F.sequence(F.lit(0), F.least(blocks - 1, F.lit(1))))
     cells = crowded.attach(members, ["pivot"]).withColumn("row", deals)
-    cells = cells.withColumn("column", F.pmod(F.xxhash64("pivot", "row", "node"), blocks))
-    found = connected_components(_verify(cells, shingles, min_percent).unionByName(known))
+    cells = cells.withColumn("column", F.pmod(F.xxhash64("pivot", "row", "node"), blocks)).drop("blocks")
+    hopeful = _screen(cells.withColumns({"component": F.col("node"), "slack": F.lit(0)}), sketches, min_percent)
+    found = connected_components(_verify(hopeful, shingles, min_percent).unionByName(known))
     if not crowded.row_count:
         return found
     unsettled = materialize(_unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent))
-    if unsettled.isEmpty() or (hopeful := materialize(_screened(unsettled, shingles, min_percent))).isEmpty():
+    if unsettled.isEmpty():
+        return found
+    hopeful = _screen(_remaining_cells(unsettled, _load() / _SKETCH_BLOCKS), sketches, min_percent)
+    if hopeful.isEmpty():
         return found
-    links = _verify(materialize(_remaining_cells(hopeful, _load())), shingles, min_percent)
+    regrouped = materialize(hopeful.drop(*_CELL).withColumnRenamed("group", "pivot").distinct())
+    links = _verify(materialize(_remaining_cells(regrouped, _load())), shingles, min_percent)
     return connected_components(links.unionByName(found.table.withColumnRenamed("parent", "root")))
 
 

@@ -217,7 +217,8 @@ def test_twice_the_pages_made_of_common_parts_take_about_twice_the_verifying(spa
     for count in (1000, 2000):
         # Nine places of the template are filled from sixty values each.
         pages = [template.format(*draw.choices(range(60), k=9)) for _ in range(count)]
-        assert near_copy_groups(documents(spark, pages), 85).where("kept").count() == count
+        copies = [f"{page} again" for page in pages[::20]]
+        assert near_copy_groups(documents(spark, pages + copies), 85).where("kept").count() == count
         totals.append(sum(verified) - sum(totals))
     assert totals[1] < 2.3 * totals[0]
 
