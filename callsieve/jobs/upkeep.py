@@ -68,7 +68,7 @@ class Upkeep:
 
     def report(self) -> DataFrame:
         """The current model's classification report on its own training calls, none of which is read."""
-        tested = self._summary()[0].points.join(self._current_answers(), _POINT)
+        tested = self._current_answers().join(self._summary()[0].points, _POINT)
         return classification_report(tested.agg(*confusion(F.col("scam_flag") == 1)))
 
     def score(self) -> None:

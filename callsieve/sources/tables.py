@@ -79,9 +79,10 @@ class Commits:
     def live(self) -> list[str]:
         """The last replacement or compaction and what follows it. Older commits are not fetched."""
         bases = _in_order(self.folder.find(f"commit=*-{{replace,{_COMPACT}}}-*"))
-        if not bases:
-            return self.names()
-        return [bases[-1], *_in_order(self.folder.find(f"commit={_numbers_from(number_of(bases[-1]) + 1)}*"))]
+        names = _in_order(self.folder.find(f"commit={_numbers_from(number_of(bases[-1]))}*")) if bases else self.names()
+        # A compaction may have been published between the two listings.
+        starts = [at for at, name in enumerate(names) if _kind_of(name) in ("replace", _COMPACT)]
+        return names[max(starts, default=0) :]
 
     def has(self, token: str | None) -> bool:
         """Whether a write with this token has been published, even if it has expired since."""
