@@ -97,7 +97,7 @@ class Slots:
         slot = F.struct(first.alias("first"), opens.alias("opens"), latest_before.alias("latest_before"))
         turns = (was_open != (opens & ~takes_lead)) & ~self._place(newcomer).eqNullSafe(self._place(stored))
         changed = materialize(
-            met.where(F.col("rebuilt") | ~slot.eqNullSafe(F.col("old"))).select(
+            met.where(takes_lead | F.col("rebuilt") | ~slot.eqNullSafe(F.col("old"))).select(
                 "key",
                 slot.alias("slot"),
                 (takes_lead & opens).alias("newcomer_opens"),

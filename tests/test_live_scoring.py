@@ -32,7 +32,7 @@ def test_the_table_equals_a_batch_run_after_every_batch(spark, tmp_path, monkeyp
         for ingested in draw.sample(range(100), draw.choice([1, 1, 2, 3])):
             if draw.random() < 0.3:
                 start, caller = draw.choice(starts), draw.choice([caller, draw.choice(callers)])
-            deliveries.append(delivery(f"c{number}", start, NOON + ingested, caller=caller, duration=ingested))
+            deliveries.append(delivery(f"c{number}", start, NOON + ingested, caller=caller, duration=ingested % 2))
     deliveries = draw.sample(deliveries * 2, len(deliveries))
 
     feed, table = Feed(spark, tmp_path / "inbox"), FlaggedCalls(spark, tmp_path / "flagged")
