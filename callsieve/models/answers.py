@@ -25,27 +25,22 @@ class Answers:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
         self._compactor = Compactor(self.table)
-        self._n_points: int | None = None
+        self._n_points = self.table.read().count() if self.table.exists() else 0
 
     def learn(self, points: DataFrame, model: KnnModel) -> None:
         """Search those of some distinct points that have no answer yet, and store theirs."""
-        if self.table.exists():
-            unknown = Lookup(points.join(self.table.read(), model.point, "anti"))
-            if not unknown.row_count:
-                return
-            points = unknown.table
-        self.table.append(model.votes(points))
-        self._n_points = None
-        self._compactor.after_write()
-        self._compactor.wait()
+        exists = self.table.exists()
+        unknown = Lookup(points.join(self.table.read(), model.point, "anti") if exists else points)
+        if unknown.row_count or not exists:
+            self.table.append(model.votes(unknown.table))
+            self._n_points += unknown.row_count
+            self._compactor.after_write()
+            self._compactor.wait()
 
     def predict(self, calls: DataFrame, model: KnnModel) -> DataFrame:
         """What ``model.predict`` returns for stored calls."""
         self.learn(model.points_of(calls), model)
-        known = self.table.read()
-        if self._n_points is None:
-            self._n_points = known.count()
-        return counted_lookup(calls.drop("scam_votes", "scam_flag"), known, self._n_points, model.point)
+        return counted_lookup(calls.drop("scam_votes", "scam_flag"), self.table.read(), self._n_points, model.point)
 
 
 class RememberingModel:

@@ -34,7 +34,7 @@ def keep_flagged(
     different caller or start. The slots that such a call leaves are then looked up in their week.
     """
     memory = CallMemory(calls, table.slots, checkpoint)
-    if table.exists():
+    if table.exists() and not memory.notes.exists():
         memory.begin_with(table.read())
 
     def merge(batch: DataFrame, token: str) -> None:

@@ -62,10 +62,8 @@ class CallMemory:
         self._arrival_type = dict(calls.dtypes).get("arrival", "int")
 
     def begin_with(self, history: DataFrame) -> None:
-        """Remember stored, flagged calls, unless something is remembered already. No delivery replaces them."""
-        if not self.notes.exists():
-            entries = self.slots.entries(history, self.columns)
-            self._send(history, F.lit(None), entries, "history")
+        """Before the first batch, remember stored, flagged calls. No delivery replaces them."""
+        self._send(history, F.lit(None), self.slots.entries(history, self.columns), "history")
 
     def stream(self) -> DataFrame:
         """The calls and, in each batch, the ``key`` and ``value`` of the entries they touch. For update mode."""
