@@ -24,8 +24,8 @@ def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
 
-def shuffles(rows) -> list[set[str]]:
-    """The names of the columns, and of their fields, in every shuffle of a plan."""
+def shuffles(rows, of_type: str = "") -> list[set[str]]:
+    """The names of the columns and their fields, or of those of one type, in every shuffle of a plan."""
 
     def walk(node):
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -33,7 +33,7 @@ def shuffles(rows) -> list[set[str]]:
         elif node.nodeName().endswith("QueryStage"):
             yield from walk(node.plan())
         elif node.nodeName() == "Exchange":
-            yield set(re.findall(r"(\w+):", node.schema().catalogString()))
+            yield set(re.findall(rf"(\w+):{of_type}", node.schema().catalogString()))
         for at in range(node.children().size()):
             yield from walk(node.children().apply(at))
 
@@ -62,8 +62,12 @@ def test_no_text_is_shuffled_but_once_to_compare_the_bytes_of_copies(spark, monk
     texts = [" ".join(words) for words in (first, first, first, edited(first, [60]), own + first[:60])]
     docs, moved, write = materialize(documents(spark, texts, 2)), [], DataFrameWriter.parquet
 
+    def with_texts(rows) -> list[set[str]]:
+        # That field is null unless two different texts have the same hash.
+        return [columns for columns in shuffles(rows, "string") if columns - {"collided"}]
+
     def noting_shuffles(writer, *arguments):
-        moved.extend(columns for columns in shuffles(writer._df) if "text" in columns)
+        moved.extend(with_texts(writer._df))
         write(writer, *arguments)
 
     def words_left(operator) -> dict:
@@ -77,5 +81,5 @@ def test_no_text_is_shuffled_but_once_to_compare_the_bytes_of_copies(spark, monk
     assert passages == {0: 120, 1: 0, 2: 0, 3: 0, 4: 70} and not moved
     assert words_left(drop_exact_copies).keys() == {0, 3, 4} and len(moved) == 1
     marked = mark_exact_copies(docs)
-    assert not any("text" in columns for columns in shuffles(marked)) and len(moved) == 2
+    assert not with_texts(marked) and len(moved) == 2
     assert dict(marked.select("doc_id", "keep_id").collect()) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}
