@@ -38,10 +38,10 @@ class Chain:
         self.report = Table(spark, f"{home}/report")
         self.predictions = self.upkeep.predictions
 
-    def run(self) -> None:
-        """Run every stage that is not up to date with what has landed."""
+    def run(self, state_partitions: int | None = None) -> None:
+        """Run every stage that is not up to date with what has landed. ``state_partitions`` is as for any stream."""
         self.ingest()
-        self.enrich()
+        self.enrich(state_partitions)
         self.train()
         self.upkeep.score()
         self.upkeep.compact()
@@ -50,12 +50,13 @@ class Chain:
         """Land the messages that have come since the last run, and quarantine those without an identified call."""
         ingest_messages(self.topic.read_stream(), self.landing, f"{self.home}/checkpoint", require_id=True).catch_up()
 
-    def enrich(self) -> None:
+    def enrich(self, state_partitions: int | None = None) -> None:
         """Merge the newly landed records into the calls table, correcting the flags that they upset."""
         records = self.landing.records(streaming=True, maxBytesPerTrigger=BATCH_BYTES)
         calls = with_start_second(records.select("message_id", *CALL_FIELDS)).drop("start_time")
         describe = partial(describe_calls, rules=self.rules)
-        keep_flagged(calls, self.calls, f"{self.home}/enrich_checkpoint", describe, compaction=None).catch_up()
+        job = keep_flagged(calls, self.calls, f"{self.home}/enrich_checkpoint", describe, compaction=None)
+        job.catch_up(state_partitions)
 
     def train(self) -> None:
         """Bring the model of drawn labels up to date, and store its report."""

@@ -33,6 +33,7 @@ from callsieve.sources.inputs import Inputs
 from callsieve.sources.scratch import materialize, scratch_path
 from callsieve.sources.tables import KeyedTable, Table
 from callsieve.sources.topics import FolderTopic
+from callsieve.streaming.replay import state_partitions
 
 _NEIGHBOUR_LIST = ("call_id", "neighbour_rank", "neighbour_id", "distance")
 _VOTES = ("call_id", "scam_votes", "scam_flag")
@@ -49,7 +50,7 @@ def score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from topic messages to the predictions table, with drawn labels."""
     chain = Chain(spark, backlog_topic(Inputs(spark, data_dir)), scratch_path(spark))
-    chain.run()
+    chain.run(state_partitions(spark, chain.topic.read().count()))
     return chain.predictions.read()
 
 
@@ -63,7 +64,7 @@ def chain_rerun_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.timestamp_add("DAY", F.lit(7), "received_at") <= messages.agg(F.max("received_at")).scalar()
     for arrived in (is_early, ~is_early):
         topic.table.append(messages.where(arrived))
-        chain.run()
+        chain.run(state_partitions(spark, topic.read().count()))
     first, second = (chain.predictions.versions().where(F.col("version") == run) for run in (0, 1))
     before = first.selectExpr("message_id", "is_repeated AS was_repeated", "scam_flag AS old_flag")
     cause = F.when(F.col("is_repeated") != F.col("was_repeated"), "late_call").otherwise("model").alias("cause")
