@@ -147,11 +147,10 @@ def _index(sets: DataFrame, partition: Partition) -> DataFrame:
     lists = signatures.groupBy("key").agg(
         F.expr("count_if(is_home AND whole) AS n_whole"),
         F.expr("count_if(is_home AND NOT whole) AS n_deleted"),
-        F.bool_or("whole").alias("is_subset"),
         F.min("node").alias("first"),
         F.max("node").alias("last"),
     )
-    shared = lists.where("is_subset AND first != last AND n_whole + n_deleted > 0").drop("is_subset", "last")
+    shared = lists.where("first != last AND n_whole + n_deleted > 0").drop("last")
     return materialize(lookup(signatures, shared, ["key"], "inner"))
 
 
