@@ -9,16 +9,15 @@ the task that read them, and each segment answers that task with those words of
 which it touched and which can match a key. The answers follow the repeats, not the corpus.
 """
 
-import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import as_lists, as_python, chunks, flat_values, groups, lots, owners, run_starts, split_lines
+from callsieve.llm.arrays import as_lists, flat_values, groups, lots, owners, run_starts
 from callsieve.llm.frames import DOCUMENT_KEY, map_batches, texts, unwrapped, whole_text, wrapped
 from callsieve.llm.staying import StayingRows
 from callsieve.operators.joins import Lookup, lookup
@@ -30,22 +29,16 @@ _LOT_BYTES = 16 * 2**20
 
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Each long enough line's place, the SHA-256 of its key, and whether it is its document's first with that key."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for chunk in chunks(batches):
-            lines, offsets = split_lines(chunk["text"])
-            keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines))
-            at = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
-            owner, encoded = owners(offsets)[at], keys.take(at).dictionary_encode()
-            digests = pa.array([hashlib.sha256(key).digest() for key in as_python(encoded.dictionary)], pa.binary())
-            first = np.zeros(len(at), bool)
-            first[np.unique(owner * len(at) + encoded.indices.to_numpy(), return_index=True)[1]] = True
-            place = {name: chunk[name].take(owner) for name in DOCUMENT_KEY}
-            yield {**place, "line": at - offsets[owner], "key": digests.take(encoded.indices), "first": first}
-
+    """Each long enough line's place and the SHA-256 of its key."""
     rows = texts(docs).where(F.col("doc_id").isNotNull())
-    return map_batches(rows, digest, "doc_id long, version int, line int, key binary, first boolean")
+    lines = rows.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    content = F.btrim("content", F.lit(string.whitespace))
+    # On ASCII the two agree, and lower() is many times faster.
+    lowered = F.when(F.octet_length(content) == F.length(content), F.lower(content)).otherwise(
+        F.translate(content, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    key = F.unhex(F.sha2(lowered, 256)).alias("key")
+    return lines.where(F.length(content) >= min_chars).select(*DOCUMENT_KEY, "line", key)
 
 
 def _filter_place(words: int) -> dict[str, Column]:
@@ -54,10 +47,11 @@ def _filter_place(words: int) -> dict[str, Column]:
     return {"word": F.pmod(F.xxhash64("key"), F.lit(words)), "mask": F.expr(bits)}
 
 
-def _fill_filters(word: np.ndarray, mask: np.ndarray) -> dict:
-    """The touched words of both filters for some keys, one row per segment."""
-    order = np.argsort(word)
-    word, once, twice = word[order], mask[order], np.zeros(len(word), np.int64)
+def _fill_filters(word: np.ndarray, mask: np.ndarray, doc_id: np.ndarray) -> dict:
+    """The touched words of both filters for some keys, one row per segment. A key counts once in a document."""
+    order = np.lexsort((doc_id, mask, word))
+    order = order[run_starts(word[order], mask[order], doc_id[order])]
+    word, once, twice = word[order], mask[order], np.zeros(len(order), np.int64)
     # Each entry absorbs the 1, 2, 4, ... entries of its word before it; the last of a word ends up with all.
     reach = 1
     while (same := word[reach:] == word[:-reach]).any():
@@ -75,7 +69,7 @@ def _partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Each lot's part of every segment, and again only its places, as the question that the segment is to answer."""
     for of_origin in groups(batches, "origin"):
         for lot in lots(of_origin, _LOT_BYTES):
-            parts = _fill_filters(lot["word"].to_numpy(), lot["mask"].to_numpy())
+            parts = _fill_filters(*[lot[name].to_numpy() for name in ("word", "mask", "doc_id")])
             nothing, origin = pa.nulls(len(parts["segment"])), lot["origin"][0].as_py()
             yield {**parts, "origin": np.full(len(nothing), -1)}
             yield {**parts, "origin": np.full(len(nothing), origin), "once": nothing, "twice": nothing}
@@ -104,7 +98,7 @@ def suspected_repeats(keys: DataFrame, bits_per_key: float) -> DataFrame:
     staying = StayingRows(keys)
     placed = staying.with_columns(_filter_place(int(staying.stored.count() * bits_per_key / 64) + 1))
     partial = map_batches(
-        placed.stored.where("first").select("origin", "word", "mask"),
+        placed.stored.select("origin", "word", "mask", "doc_id"),
         _partial_filters,
         "segment long, origin int, place array<short>, once array<long>, twice array<long>",
     )

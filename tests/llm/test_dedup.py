@@ -132,6 +132,13 @@ def test_the_filters_suspect_all_repeats_and_few_other_lines(spark):
     assert sum(row.line == 2000 for row in suspects) == 40 and len(suspects) < 40 + 0.003 * 80_000
 
 
+def test_line_keys_fold_only_ascii_and_a_repeat_within_a_document_is_no_suspect(spark):
+    line = "Über uns und unsere ganze Arbeit"
+    texts = [line, f"\x0b{line.upper()}\x0c", line.lower(), f"{line}\xa0", f"{FOOTER}\n{FOOTER}"]
+    suspects = line_dedup.suspected_repeats(line_dedup._line_keys(documents(spark, texts), 20), 640)
+    assert sorted(row.doc_id for row in suspects.collect()) == [0, 1]
+
+
 @pytest.mark.parametrize(("size", "shared"), [(1, 1), (3, 2), (40, 30), (3000, 1500)])
 def test_sketches_fill_every_bin_and_estimate_the_similarity(size, shared):
     pool = mix(np.arange(200 * 2 * size, dtype=np.uint64)).reshape(200, -1)
