@@ -8,6 +8,9 @@ Shards must stay small even if a third of all conversations begin alike. So node
 the logarithm of their number of conversations, and a shard is a connected piece of one tier. Such a
 piece has fewer than ``shard_width`` branches, because each of them holds a good part of its root's
 conversations. The totals of shard roots are added up by parent and enter the tiers above.
+
+One conversation may also hold a third of all turns. So depths are cut into stretches, and neither a
+window nor a shard reaches beyond one. A second sweep, across the shard roots, carries totals over the cuts.
 """
 
 import hashlib
@@ -24,14 +27,17 @@ from pyspark.sql import functions as F
 from callsieve.llm.arrays import as_lists, as_python, run_starts
 from callsieve.llm.frames import map_batches
 from callsieve.llm.spilling import SpillingQueue
-from callsieve.operators.joins import lookup
+from callsieve.operators.joins import Lookup, lookup
+from callsieve.operators.ordered import with_row_index
 from callsieve.sources.scratch import materialize, scratch_path
 
 # A node is named by its smallest conversation and its depth.
 NODE_KEY = ["conv_id", "depth"]
 
 _HALVES = ["prefix_high", "prefix_low"]
-_TOTALS = ["n_children", "n_leaves", "saved_bytes"]
+_TURN_ORDER = ["is_turn", "turn", "role", "digest"]
+_SUMS = ["n_leaves", "saved_bytes"]
+_TOTALS = ["n_children", *_SUMS]
 _NODES = (
     "conv_id long, depth long, parent_conv_id long, n_convs long, text_bytes long, is_shard_root boolean, "
     "n_children long, n_leaves long, saved_bytes long"
@@ -93,28 +99,57 @@ def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     yield columns(digests)
 
 
-def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _turn_hash(half: str) -> Column:
+    return F.xxhash64(F.lit(half), "depth", "digest")
+
+
+def _short_prefixes(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("member").orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = [F.bit_xor(_turn_hash(name)).over(so_far).alias(name) for name in _HALVES]
+    is_end = F.isnull(F.lead("depth").over(in_order)).alias("is_end")
+    numbered = rows.withColumn("depth", F.row_number().over(in_order).cast("long") - 1)
+    return numbered.select("member", "depth", "text_bytes", is_end, *halves)
+
+
+def _long_prefixes(rows: DataFrame, stretch: Column) -> DataFrame:
+    """The same for conversations of many stretches: they are numbered in ranges, and hashed stretch by stretch."""
+    indexed = materialize(with_row_index(rows, ["member", *_TURN_ORDER]))
+    extents = indexed.groupBy("member").agg(F.min("row_index").alias("first"), F.max("row_index").alias("last"))
+    numbered = (
+        lookup(indexed, extents, ["member"])
+        .selectExpr("member", "row_index - first AS depth", "text_bytes", "row_index = last AS is_end", "digest")
+        .withColumn("stretch", stretch)
+    )
+    earlier = Window.partitionBy("member").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = numbered.groupBy("member", "stretch").agg(*[F.bit_xor(_turn_hash(name)).alias(name) for name in _HALVES])
+    carried = totals.withColumns({name: F.bit_xor(name).over(earlier) for name in _HALVES}).fillna(0, _HALVES)
+    so_far = Window.partitionBy("member", "stretch").orderBy("depth")
+    halves = [F.bit_xor(_turn_hash(name)).over(so_far).bitwiseXOR(F.col(name)).alias(name) for name in _HALVES]
+    return lookup(numbered, carried, ["member", "stretch"]).select("member", "depth", "text_bytes", "is_end", *halves)
+
+
+def _stretch(stretch_turns: int) -> Column:
+    return F.expr(f"depth DIV {stretch_turns}")
+
+
+def _prefixes(turns: DataFrame, conversations: DataFrame | None, stretch_turns: int) -> DataFrame:
     """One row per conversation and depth from 0, with a 128-bit hash of its turns so far. No text is shuffled."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     member = F.col("conv_id").cast("long").alias("member")
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
-    spoken = turns.select(
-        member, "turn", role.alias("role"), digest.alias("digest"), F.octet_length(text).alias("text_bytes")
-    )
+    text_bytes = F.octet_length(text).cast("long").alias("text_bytes")
+    spoken = turns.select(member, "turn", role.alias("role"), digest.alias("digest"), text_bytes)
     members = turns.select(member)
+    long = Lookup(members.dropna().groupBy("member").count().where(F.col("count") >= stretch_turns).drop("count"))
     if conversations is not None:
         members = members.unionByName(conversations.select(member))
     rows = spoken.unionByName(members.distinct(), allowMissingColumns=True).where("member IS NOT NULL")
-    in_order = Window.partitionBy("member").orderBy(F.isnotnull("digest"), "turn", "role", "digest")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), "depth", "digest")).over(so_far).alias(name) for name in _HALVES]
-    return rows.withColumn("depth", F.row_number().over(in_order).cast("long") - 1).select(
-        "member",
-        "depth",
-        F.coalesce("text_bytes", F.lit(0)).cast("long").alias("text_bytes"),
-        F.isnull(F.lead("depth").over(in_order)).alias("is_end"),
-        *halves,
-    )
+    rows = rows.withColumn("is_turn", F.isnotnull("digest")).fillna(0, ["text_bytes"])
+    if not long.row_count:
+        return _short_prefixes(rows)
+    of_long = _long_prefixes(long.attach(rows, ["member"], "semi"), _stretch(stretch_turns))
+    return _short_prefixes(long.attach(rows, ["member"], "anti")).unionByName(of_long)
 
 
 def _tier(n_convs: Column, shard_width: int) -> Column:
@@ -123,19 +158,27 @@ def _tier(n_convs: Column, shard_width: int) -> Column:
     return sum((n_convs >= power).cast("int") for power in powers)
 
 
-def _placed(prefixes: DataFrame, shard_width: int) -> DataFrame:
-    """The rows of ``_prefixes`` that name a node or end a conversation, with the node, its parent, tier and shard."""
+def _placed(prefixes: DataFrame, shard_width: int, stretch_turns: int) -> DataFrame:
+    """The rows of ``_prefixes`` that name a node or end a conversation, with the node, its parent, tier and shard.
+
+    A shard root ``is_cut`` if it is one only because a stretch begins there.
+    """
     counts = F.min("member").alias("conv_id"), F.count("*").alias("n_convs")
     shared = prefixes.groupBy(*_HALVES).agg(*counts).where("n_convs > 1")
-    by_depth = Window.partitionBy("member").orderBy("depth")
-    is_shard_root = ~F.lag("tier").over(by_depth).eqNullSafe(F.col("tier"))
+    # The last row of a stretch is lent to the next, whose first row needs it as its parent.
+    stretches = F.explode(F.sequence(_stretch(stretch_turns), F.expr(f"(depth + 1) DIV {stretch_turns}")))
+    by_depth = Window.partitionBy("member", "stretch").orderBy("depth")
+    stays_in_tier, begins = F.lag("tier").over(by_depth).eqNullSafe(F.col("tier")), F.col("depth") % stretch_turns == 0
     return (
         lookup(prefixes, shared, _HALVES)
         .drop(*_HALVES)
         .withColumns({"conv_id": F.coalesce("conv_id", "member"), "n_convs": F.coalesce("n_convs", F.lit(1))})
         .withColumn("tier", _tier(F.col("n_convs"), shard_width))
-        .withColumns({"parent_conv_id": F.lag("conv_id").over(by_depth), "is_shard_root": is_shard_root})
+        .withColumn("stretch", stretches)
+        .withColumns({"parent_conv_id": F.lag("conv_id").over(by_depth), "stays_in_tier": stays_in_tier})
+        .withColumns({"is_shard_root": begins | ~F.col("stays_in_tier"), "is_cut": begins & F.col("stays_in_tier")})
         .withColumn("shard", F.last(F.when(F.col("is_shard_root"), F.col("conv_id")), ignorenulls=True).over(by_depth))
+        .where(F.col("stretch") == _stretch(stretch_turns))
         .where("member = conv_id OR is_end")
     )
 
@@ -149,33 +192,62 @@ def pass_totals_upwards(batches: Iterator[pa.RecordBatch], queue: SpillingQueue)
             depth, conv_id, parent, is_shard_root, n_convs, text_bytes, children, leaves, saved = node
             for _, _, its_leaves, its_saved in queue.pop_below((-depth, conv_id + 1)):
                 children, leaves, saved = children + 1, leaves + its_leaves, saved + its_saved
-            leaves, saved = max(leaves, 1), saved + (n_convs - 1) * text_bytes
+            leaves, saved = leaves + (children == 0), saved + (n_convs - 1) * text_bytes
             if not is_shard_root:
                 queue.push((1 - depth, parent, leaves, saved))
             totals.append((children, leaves, saved))
         yield {**dict(zip(batch.schema.names, batch.columns)), **dict(zip(_TOTALS, zip(*totals)))}
 
 
-def _sum_tier(nodes: DataFrame, lower_tiers: list[DataFrame], queue_entries: int) -> DataFrame:
-    if lower_tiers:
-        roots = reduce(DataFrame.unionByName, lower_tiers).where("is_shard_root")
+def _sweep(shards: DataFrame, queue_entries: int) -> DataFrame:
+    """Store nodes with their totals completed. All nodes of a shard must be in one partition."""
+    folder = scratch_path(shards.sparkSession)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return pass_totals_upwards(batches, SpillingQueue(queue_entries, folder))
+
+    return materialize(map_batches(shards.sortWithinPartitions(F.desc("depth"), "conv_id"), sweep, _NODES))
+
+
+def _sum_shards(nodes: DataFrame, below: list[DataFrame], queue_entries: int) -> DataFrame:
+    """Some shards' nodes with their totals, given those of the shard roots ``below`` them."""
+    if below:
+        passed = [one.where("is_shard_root").select("parent_conv_id", "depth", *_SUMS) for one in below]
+        roots = reduce(DataFrame.unionByName, passed)
         handed_up = roots.groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(
-            F.count("*").alias("n_children"), *[F.sum(name).alias(name) for name in _TOTALS[1:]]
+            F.count("*").alias("n_children"), *[F.sum(name).alias(name) for name in _SUMS]
         )
         nodes = nodes.join(handed_up, NODE_KEY, "left").fillna(0, _TOTALS)
     else:
         nodes = nodes.withColumns(dict.fromkeys(_TOTALS, F.lit(0)))
-    folder = scratch_path(nodes.sparkSession)
+    return _sweep(nodes.drop("is_cut").repartition("shard", "stretch"), queue_entries)
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return pass_totals_upwards(batches, SpillingQueue(queue_entries, folder))
 
-    deepest_first = nodes.repartition("shard").sortWithinPartitions(F.desc("depth"), "conv_id")
-    return materialize(map_batches(deepest_first, sweep, _NODES))
+def _sum_across_cuts(nodes: DataFrame, below: list[DataFrame], stretch_turns: int, queue_entries: int) -> DataFrame:
+    """The cut shard roots of a tier, with the totals of their whole subtrees.
+
+    Each shard past the first stretch is summed on its own. Their roots form a tree with a level per
+    stretch and at most one node for every ``stretch_turns`` turns, which is swept like a shard.
+    """
+    deep, cuts = nodes.where("stretch > 0"), nodes.where("is_cut")
+    own = _sum_shards(deep, [*below, cuts.withColumns(dict.fromkeys(_SUMS, F.lit(0)))], queue_entries)
+    parents = deep.selectExpr("conv_id AS parent_conv_id", "depth + 1 AS depth", "shard")
+    roots = own.where("is_shard_root").join(
+        parents.where(F.col("depth") % stretch_turns == 0), ["parent_conv_id", "depth"], "left"
+    )
+    linked = {"depth": _stretch(stretch_turns), "parent_conv_id": F.col("shard"), "is_shard_root": F.isnull("shard")}
+    # Each root has counted itself already, so it must now pass as neither a leaf nor shared.
+    tree = roots.withColumns({**linked, "n_convs": F.lit(1), "n_children": F.lit(1)})
+    totals = _sweep(tree.repartition(1), queue_entries).selectExpr("conv_id", "depth AS stretch", *_SUMS)
+    return cuts.join(totals, ["conv_id", "stretch"])
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, shard_width: int = 64, queue_entries: int = 250_000
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    shard_width: int = 64,
+    queue_entries: int = 250_000,
+    stretch_turns: int = 2**16,
 ) -> PrefixTrie:
     """The trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -190,15 +262,18 @@ def build_prefix_trie(
         shard_width: The factor between tiers. It sets how many passes there are, not the result.
         queue_entries: What a task's queue holds in memory. More go to the shared folder, which Arrow
             must then be able to open.
+        stretch_turns: How many turns of one conversation a task takes together. It changes no result.
     """
-    if shard_width < 2 or queue_entries < 1:
-        raise ValueError("shard_width must be at least 2, and queue_entries at least 1")
+    if shard_width < 2 or min(queue_entries, stretch_turns) < 1:
+        raise ValueError("shard_width must be at least 2, and queue_entries and stretch_turns at least 1")
     seen = Observation()
-    placed = _placed(materialize(_prefixes(turns, conversations)), shard_width)
-    placed = materialize(placed.observe(seen, F.collect_set("tier").alias("tiers")))
+    placed = _placed(materialize(_prefixes(turns, conversations, stretch_turns)), shard_width, stretch_turns)
+    cut_tiers = F.collect_set(F.when(F.col("is_cut"), F.col("tier"))).alias("cut_tiers")
+    placed = materialize(placed.observe(seen, F.collect_set("tier").alias("tiers"), cut_tiers))
     summed: list[DataFrame] = []
     for tier in sorted(seen.get["tiers"]) or [0]:
-        nodes = placed.where((F.col("member") == F.col("conv_id")) & (F.col("tier") == tier))
-        summed.append(_sum_tier(nodes.drop("member", "is_end", "tier"), summed, queue_entries))
+        nodes = placed.where(f"member = conv_id AND tier = {tier}").drop("member", "is_end", "tier")
+        cuts = [_sum_across_cuts(nodes, summed, stretch_turns, queue_entries)] if tier in seen.get["cut_tiers"] else []
+        summed.append(_sum_shards(nodes, summed + cuts, queue_entries))
     nodes = reduce(DataFrame.unionByName, summed).drop("is_shard_root")
     return PrefixTrie(nodes, placed.where("is_end").select(*NODE_KEY, "member"))

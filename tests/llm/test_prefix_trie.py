@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from callsieve.llm import prefix_trie
 from callsieve.llm.prefix_trie import build_prefix_trie
 from callsieve.llm.spilling import SpillingQueue
 from tests.compare import assert_same_rows
@@ -44,7 +45,11 @@ def test_the_queue_keeps_its_order_through_spills_and_leaves_no_file(tmp_path):
     assert queue.runs_written > 5 and not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_width": 5, "queue_entries": 4}], ids=["default", "spilling"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"shard_width": 5, "queue_entries": 4}, {"stretch_turns": 2}],
+    ids=["default", "spilling", "in stretches"],
+)
 def test_nodes_equal_brute_force(spark, configure, limits):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(12)
@@ -68,6 +73,24 @@ def test_nodes_equal_brute_force(spark, configure, limits):
     assert dict(trie.ends.select("member", "depth").collect()) == depths
 
 
+def test_one_very_long_conversation_is_spread_over_the_tasks(spark, many_partitions, monkeypatch):
+    sweep, largest = prefix_trie._sweep, []
+
+    def measured(shards, queue_entries):
+        largest.append(shards.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return sweep(shards, queue_entries)
+
+    monkeypatch.setattr(prefix_trie, "_sweep", measured)
+    # All turns tie. Conversation 2 is the first 2,500 of the 40,000 turns of conversation 1.
+    turns = spark.range(42_500).selectExpr("1 + id DIV 40000 AS conv_id", "0 AS turn", "'user' AS role", "'hi' AS text")
+    nodes = build_prefix_trie(turns, stretch_turns=500).nodes.select(*COLUMNS[:-1])
+    expected = [
+        (1, depth, 1 if depth else None, 1 + (depth <= 2500), int(depth < 40_000), 1, 2 * max(2501 - (depth or 1), 0))
+        for depth in range(40_001)
+    ]
+    assert sorted(map(tuple, nodes.collect())) == expected and max(largest) < 12_000
+
+
 def test_rows_that_tie_in_their_turn_are_all_turns_in_one_order(spark):
     tied = [(0, "b", "later"), (0, "a", "twice"), (0, "a", "twice")]
     rows = [(1, *row) for row in tied] + [(2, *row) for row in reversed(tied)]
