@@ -8,6 +8,7 @@
 5. The shingles that a member shares with other components bound its similarity to all of them. That
    settles pages of one template without comparing them. Only members that the bound leaves open are
    compared, block by block: never two of the crowd's main component, nor two that both share too little.
+6. Where a member would meet more blocks than further bands cost, ``crowds`` first breaks its crowd up.
 
 Every cell is first filled with parity sketches of a few bits a shingle. Only members that those cannot
 tell from one of another component have their full sets moved and intersected.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import flat_values, groups, lots, owners, run_starts
 from callsieve.llm.components import connected_components
+from callsieve.llm.crowds import band_again
 from callsieve.llm.frames import map_batches
 from callsieve.llm.parity import may_be_linked, parity_sketches
 from callsieve.operators.joins import Lookup, lookup
@@ -196,10 +198,13 @@ def _screen(cells: DataFrame, sketches: DataFrame, min_percent: int) -> DataFram
     return materialize(map_batches(by_cell, in_lots, ", ".join(f"{name} long" for name in (*kept, "group"))))
 
 
-def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFrame, min_percent: int) -> Lookup:
+def link_neighbourhoods(
+    members: DataFrame, shingles: DataFrame, known: DataFrame, min_percent: int, miss_chance: float = 0
+) -> Lookup:
     """The ``connected_components`` of the ``known`` links and of all links between members with the same pivot.
 
     Both tables are stored: ``members`` has ``pivot``, ``node`` and ``size``, and ``shingles`` each node's set.
+    Large crowds are banded again only if a link in them may be overlooked with some ``miss_chance``.
     """
     sketches = materialize(map_batches(shingles, _sketch, "node long, size long, sketch binary"))
     crowded = Lookup(members.groupBy("pivot").agg(F.ceil(F.sum(_load())).alias("blocks")).where("blocks > 1"))
@@ -214,7 +219,10 @@ def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFram
     unsettled = materialize(_unsettled(crowded.attach(members, ["pivot"], "semi"), shingles, found, min_percent))
     if unsettled.isEmpty():
         return found
-    hopeful = _screen(_remaining_cells(unsettled, _load() / _SKETCH_BLOCKS), sketches, min_percent)
+    sketch_load = _load() / _SKETCH_BLOCKS
+    if miss_chance:
+        unsettled = band_again(unsettled, shingles, sketch_load, min_percent, miss_chance)
+    hopeful = _screen(_remaining_cells(unsettled, sketch_load), sketches, min_percent)
     if hopeful.isEmpty():
         return found
     regrouped = materialize(hopeful.drop(*_CELL).withColumnRenamed("group", "pivot").distinct())
@@ -222,7 +230,9 @@ def link_neighbourhoods(members: DataFrame, shingles: DataFrame, known: DataFram
     return connected_components(links.unionByName(found.table.withColumnRenamed("parent", "root")))
 
 
-def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_percent: int) -> DataFrame:
+def group_similar(
+    sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_percent: int, miss_chance: float
+) -> DataFrame:
     """The rows of a stored table of ``node`` and the sketch columns, with ``component`` in place of the sketch.
 
     ``component`` is the smallest node reachable over links. Empty sets and null nodes are linked
@@ -237,5 +247,5 @@ def group_similar(sketches: DataFrame, load: Callable[[Lookup], DataFrame], min_
     members = _neighbourhoods(named.where("node = first"))
     shingles = materialize(load(Lookup(members.select("node").distinct())))
     copy_links = named.where("node != first").select("node", F.col("first").alias("root"))
-    found = link_neighbourhoods(members, shingles, copy_links, min_percent)
+    found = link_neighbourhoods(members, shingles, copy_links, min_percent, miss_chance)
     return with_component(sketches.drop(*digest, "bands"), found)

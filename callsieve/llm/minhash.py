@@ -19,17 +19,22 @@ class Banding:
     bands: int
     rows: int
 
+    @classmethod
+    def with_rows(cls, rows: int, similarity: float, miss_chance: float) -> "Banding":
+        """The fewest bands of this length that miss a pair of this similarity with at most that chance."""
+        agree = min(similarity**rows, 1 - miss_chance)
+        return cls(math.ceil(math.log(miss_chance) / math.log1p(-agree)), rows)
+
     @classmethod
     def tuned(cls, similarity: float, miss_chance: float, max_bands: int) -> "Banding":
         """The most selective bands that miss a pair of this similarity with at most that chance."""
         if not 0 < similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
         for rows in range(8, 0, -1):
-            agree = min(similarity**rows, 1 - miss_chance)
-            bands = math.ceil(math.log(miss_chance) / math.log1p(-agree))
-            if bands <= max_bands:
+            banding = cls.with_rows(rows, similarity, miss_chance)
+            if banding.bands <= max_bands:
                 break
-        return cls(bands, rows)
+        return banding
 
     def miss_chance(self, similarity: float) -> float:
         return (1 - similarity**self.rows) ** self.bands

@@ -24,20 +24,22 @@ def near_copy_groups(
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z lower-cased, each
     as a 64-bit hash; a shorter text is one shingle. Two are linked if the Jaccard similarity of
     their full sets is at least ``min_percent``. The bands overlook a pair right at the threshold
-    with ``miss_chance``, and more similar pairs far less often.
+    with ``miss_chance``, or up to twice that in a crowd so large that it is banded again, and more
+    similar pairs far less often.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are one
     document and share its verdict. A row without an id has a null component and is kept.
     """
-    banding = Banding.tuned(min_percent / 100, miss_chance, max_bands)
-    return _groups(_nodes(docs.select("doc_id", "text")), min_percent, shingle_words, banding)
+    return _groups(_nodes(docs.select("doc_id", "text")), min_percent, shingle_words, miss_chance, max_bands)
 
 
 def _nodes(docs: DataFrame) -> StayingRows:
     return StayingRows(wrapped(docs).select(F.col("doc_id").alias("node"), "row"))
 
 
-def _groups(docs: StayingRows, min_percent: int, shingle_words: int, banding: Banding) -> DataFrame:
+def _groups(docs: StayingRows, min_percent: int, shingle_words: int, miss_chance: float, max_bands: int) -> DataFrame:
+    banding = Banding.tuned(min_percent / 100, miss_chance, max_bands)
+
     def sets_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         runs = WordRuns(chunk["text"])
         return shingle_sets(runs, runs.offsets[:-1], np.diff(runs.offsets), shingle_words)
@@ -57,7 +59,7 @@ def _groups(docs: StayingRows, min_percent: int, shingle_words: int, banding: Ba
         return sets.where(F.size("shingles") > 0).distinct()
 
     sketches = materialize(map_batches(wrapped_texts(docs.rows), sketch, f"node long, {SKETCH_COLUMNS}"))
-    return group_similar(sketches, load, min_percent).select(
+    return group_similar(sketches, load, min_percent, miss_chance).select(
         F.col("node").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -69,6 +71,7 @@ def drop_near_copies(
     docs: DataFrame, min_percent: int = 80, shingle_words: int = 5, miss_chance: float = 1e-6, max_bands: int = 32
 ) -> DataFrame:
     """The unchanged rows that ``near_copy_groups`` keeps: of each group, the document with the smallest id."""
-    rows, banding = _nodes(docs), Banding.tuned(min_percent / 100, miss_chance, max_bands)
-    lost = _groups(rows, min_percent, shingle_words, banding).where(~F.col("kept")).selectExpr("doc_id AS node")
+    rows = _nodes(docs)
+    groups = _groups(rows, min_percent, shingle_words, miss_chance, max_bands)
+    lost = groups.where(~F.col("kept")).selectExpr("doc_id AS node")
     return unwrapped(rows.join(Lookup(lost.distinct()), ["node"], "anti"))

@@ -92,7 +92,7 @@ def _similar_paragraphs(
 
     sketched = map_batches(_all_texts(docs), sketch, f"{_PLACE}, {SKETCH_COLUMNS}")
     sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
-    grouped = group_similar(sketches, load, min_percent)
+    grouped = group_similar(sketches, load, min_percent, banding.miss_chance(min_percent / 100))
     spread = grouped.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     keepers = spread.where("keeper != last").select("component", "keeper")
     later = lookup(grouped, keepers, ["component"], "inner").where("doc_id != keeper")
