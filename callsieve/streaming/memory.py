@@ -7,7 +7,8 @@ by key, so its cost follows neither the length nor the density of the history.
 Judging a call needs its entries as they were *before* the batch, which a streaming aggregate does not
 give. So here a call only asks for its keys. The batch works out the new entries with ordinary
 DataFrame steps, which reduce a busy caller before any shuffle, and writes them as notes that the
-same stream reads. They enter the store with the next batch, ahead of that batch's questions.
+same stream reads. They enter the store with the next batch, ahead of that batch's questions, and only
+the entries that it asks for come out again.
 """
 
 from dataclasses import dataclass
@@ -73,10 +74,14 @@ class CallMemory:
             seen struct<arrival: {self._arrival_type}, source_no: string, start_second: bigint>"""
         )
         keys = F.array_append(self.slots.keys(), _id_key()) if self.drops_redeliveries else self.slots.keys()
-        touched = self.calls.select(F.explode(keys).alias("key")).unionByName(notes, allowMissingColumns=True)
-        newest = touched.groupBy("key").agg(F.max_by(F.struct("slot", "seen"), "version").alias("value"))
+        # A batch has one time throughout, also when it is replayed. A clock that is set back only lets more out.
+        now = F.unix_millis(F.current_timestamp())
+        questions = self.calls.select(F.explode(keys).alias("key"), now.alias("asked_at"))
+        newest = F.max_by(F.struct("slot", "seen"), "version").alias("value"), F.max("asked_at").alias("asked_at")
+        touched = questions.unionByName(notes, allowMissingColumns=True).groupBy("key").agg(*newest)
+        answers = touched.where(F.col("value").isNotNull() & (F.col("asked_at") >= now)).drop("asked_at")
         rows = self.calls.select(F.struct(*self.calls.columns).alias("call"))
-        return rows.unionByName(newest.where(F.col("value").isNotNull()), allowMissingColumns=True)
+        return rows.unionByName(answers, allowMissingColumns=True)
 
     def recall(self, batch: DataFrame) -> Recalled:
         """Run a batch of ``stream``, which also brings the store up to date."""
