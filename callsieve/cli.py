@@ -68,6 +68,7 @@ _OPTIONS = {
     "rows": {"help": "number of rows to show", "type": int},
     "batch_messages": {"help": "most messages in one batch", "type": int},
     "interval": {"help": "time between batches"},
+    "follow_model": {"help": "score with each new version of the model as soon as it is saved", "action": "store_true"},
     "once": {"help": "process what has arrived and stop", "action": "store_true"},
 }
 
@@ -216,19 +217,30 @@ def rescore(spark, model, predictions) -> None:
     changed.groupBy("old_flag", "new_flag").count().show()
 
 
-def score_live(spark, topic, model, predictions, home, history=None, interval=DEFAULT_INTERVAL, once=False) -> None:
+def score_live(
+    spark, topic, model, predictions, home, history=None, follow_model=False, interval=DEFAULT_INTERVAL, once=False
+) -> None:
     """Follow the topic and keep one prediction per call, revising it when late calls come."""
     stream, table = open_topic(spark, topic).read_stream(), merging.FlaggedCalls(spark, predictions)
-    _run(score_topic(stream, model, table, home, _history(spark, history), prepare=not once), interval, once)
+    job = score_topic(stream, model, table, home, _history(spark, history), prepare=not once, follow_model=follow_model)
+    _run(job, interval, once)
 
 
 def score_arrivals(
-    spark, deliveries, model, predictions, checkpoint, history=None, interval=DEFAULT_INTERVAL, once=False
+    spark,
+    deliveries,
+    model,
+    predictions,
+    checkpoint,
+    history=None,
+    follow_model=False,
+    interval=DEFAULT_INTERVAL,
+    once=False,
 ) -> None:
     """Follow a folder of deliveries and keep one prediction per call, revising it when late calls come."""
     stream = spark.readStream.schema(schemas.DELIVERY).option("maxBytesPerTrigger", BATCH_BYTES).parquet(deliveries)
     table = merging.FlaggedCalls(spark, predictions)
-    _run(score_stream(stream, model, table, checkpoint, _history(spark, history)), interval, once)
+    _run(score_stream(stream, model, table, checkpoint, _history(spark, history), follow_model), interval, once)
 
 
 def alert(

@@ -47,9 +47,15 @@ class RememberingModel:
     """The newest model at ``model_path``, with that version's answers in a table of its own under ``home``."""
 
     def __init__(self, spark: SparkSession, model_path: str, home: str):
-        version = saved_versions(spark, model_path) - 1
-        self.model = KnnModel.load(spark, model_path, version)
-        self.answers = Answers(spark, f"{home}/answers/{version_id(spark, model_path, version)}")
+        self.spark = spark
+        self.model_path = model_path
+        self.home = home
+        self._load(saved_versions(spark, model_path) - 1)
+
+    def _load(self, version: int) -> None:
+        self.version = version
+        self.model = KnnModel.load(self.spark, self.model_path, version)
+        self.answers = Answers(self.spark, f"{self.home}/answers/{version_id(self.spark, self.model_path, version)}")
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``scam_votes`` and ``scam_flag`` to stored calls with features; null where one is missing."""
@@ -58,10 +64,27 @@ class RememberingModel:
     def prepare(self, rules: Rules = DEFAULT_RULES) -> None:
         """Answer ahead of time every call that is no longer than the last duration limit."""
         hour = (F.col("id") % 24).cast("int")
-        grid = self.answers.table.spark.range((rules.duration_categories[-1][0] + 1) * 48).select(
+        grid = self.spark.range((rules.duration_categories[-1][0] + 1) * 48).select(
             F.expr("id DIV 48").alias("call_duration"),
             hour.alias("hour_of_day"),
             F.expr("int(id DIV 24 % 2)").alias("is_repeated_numeric"),
             is_odd_hour(hour, rules).cast("int").alias("is_odd_hour_numeric"),
         )
         self.answers.learn(grid, self.model)
+
+
+class FollowingModel(RememberingModel):
+    """A model that changes over to each version that is saved while it is in use."""
+
+    def predict(self, calls: DataFrame) -> DataFrame:
+        """Score by the newest version, and add its number as ``model_version``.
+
+        A new version first answers every point that the one before was asked, in a single search.
+        So the batches after a changeover search no more than those before it.
+        """
+        if (newest := saved_versions(self.spark, self.model_path) - 1) != self.version:
+            asked, point = self.answers.table, self.model.point
+            self._load(newest)
+            if asked.exists() and point == self.model.point:
+                self.answers.learn(asked.read().select(*point), self.model)
+        return super().predict(calls).withColumn("model_version", F.lit(self.version))

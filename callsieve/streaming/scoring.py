@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.jobs.merging import FlaggedCalls
-from callsieve.models.answers import Answers, RememberingModel
+from callsieve.models.answers import Answers, FollowingModel, RememberingModel
 from callsieve.models.knn import KnnModel
 from callsieve.models.store import saved_versions
 from callsieve.operators.deliveries import distinct_calls, with_start_second
@@ -42,7 +42,13 @@ def _score(
     return keep_flagged(calls, table, checkpoint, lambda flagged: _predictions(flagged, predict, table.rules))
 
 
-def backfill(history: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str) -> None:
+def _open_model(spark: SparkSession, model_path: str, checkpoint: str, follow_model: bool) -> RememberingModel:
+    return (FollowingModel if follow_model else RememberingModel)(spark, model_path, checkpoint)
+
+
+def backfill(
+    history: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str, follow_model: bool = False
+) -> None:
     """Fill a new predictions table from stored deliveries, in one batch job and one write.
 
     The stream that then starts with this checkpoint takes those calls as its past and the model's
@@ -50,7 +56,7 @@ def backfill(history: DataFrame, model_path: str, predictions: FlaggedCalls, che
     """
     if predictions.exists():
         return
-    model, rules = RememberingModel(predictions.spark, model_path, checkpoint), predictions.rules
+    model, rules = _open_model(predictions.spark, model_path, checkpoint, follow_model), predictions.rules
     with scratch_scope(predictions.spark):
         calls = distinct_calls(history, *_SCORED_FIELDS)
         flagged = flag_repeats(calls, rules=rules, stored_like=with_start_second(history))
@@ -58,16 +64,24 @@ def backfill(history: DataFrame, model_path: str, predictions: FlaggedCalls, che
 
 
 def score_stream(
-    deliveries: DataFrame, model_path: str, predictions: FlaggedCalls, checkpoint: str, history: DataFrame | None = None
+    deliveries: DataFrame,
+    model_path: str,
+    predictions: FlaggedCalls,
+    checkpoint: str,
+    history: DataFrame | None = None,
+    follow_model: bool = False,
 ) -> StreamJob:
     """Keep one prediction per call, by the model that is newest when the job is set up.
 
     With ``history``, the table is first filled by ``backfill``. A call of the history is never
     replaced by another delivery, but its prediction is corrected if a late call makes it a repeat.
+
+    With ``follow_model``, a retrained model takes over at the next batch, without a restart. Each row
+    then has the ``model_version`` that last scored it; stored rows are left alone unless their flag changes.
     """
     if history is not None:
-        backfill(history, model_path, predictions, checkpoint)
-    model = RememberingModel(predictions.spark, model_path, checkpoint)
+        backfill(history, model_path, predictions, checkpoint, follow_model)
+    model = _open_model(predictions.spark, model_path, checkpoint, follow_model)
     return _score(deliveries, ["ingested_at"], predictions, checkpoint, model.predict)
 
 
@@ -78,17 +92,18 @@ def score_topic(
     home: str,
     history: DataFrame | None = None,
     prepare: bool = False,
+    follow_model: bool = False,
 ) -> StreamJob:
     """Land a topic under ``<home>/landing``, quarantining what is no identified call, and score what lands.
 
     Of each call id the record that was received first counts, even if the topic brings it later.
-    ``history`` is as for ``score_stream``. With ``prepare``, all common feature points are answered
-    before the first batch.
+    ``history`` and ``follow_model`` are as for ``score_stream``. With ``prepare``, all common feature
+    points are answered before the first batch.
     """
     checkpoint = f"{home}/checkpoint"
     if history is not None:
-        backfill(history, model_path, predictions, checkpoint)
-    model = RememberingModel(predictions.spark, model_path, checkpoint)
+        backfill(history, model_path, predictions, checkpoint, follow_model)
+    model = _open_model(predictions.spark, model_path, checkpoint, follow_model)
     if prepare:
         model.prepare(predictions.rules)
     landing = LandedMessages(predictions.spark, f"{home}/landing")

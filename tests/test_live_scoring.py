@@ -17,6 +17,7 @@ from callsieve.sources.compaction import CompactionPolicy, Compactor
 from callsieve.sources.tables import KeyedTable, batch_token
 from callsieve.streaming import relay, scoring
 from callsieve.streaming.flagging import flag_stream, keep_flagged
+from callsieve.streaming.memory import CallMemory
 from tests.feeds import Feed, Unreadable, fail, repeats, save_repeat_model
 from tests.rows import NOON, by_id, delivery, frame
 
@@ -75,6 +76,43 @@ def test_a_large_batch_reads_no_more_of_a_ten_times_denser_history(spark, tmp_pa
     assert min(sparse) > 50_000 and dense == pytest.approx(sparse, rel=0.05)
 
 
+def test_only_the_entries_that_a_batch_asks_for_leave_the_store(spark, tmp_path, monkeypatch):
+    recall, fetched = CallMemory.recall, []
+
+    def counted(memory, batch):
+        recalled = recall(memory, batch)
+        fetched.append(recalled.entries.count())
+        return recalled
+
+    monkeypatch.setattr(CallMemory, "recall", counted)
+    feed, table = Feed(spark, tmp_path / "inbox"), FlaggedCalls(spark, tmp_path / "flagged")
+    past = "string(id) AS call_id", "string(id) AS source_no", f"{NOON}L AS start_second", "'no' AS is_repeated"
+    table.upsert(table.placed(spark.range(5000).selectExpr(*past)))
+    feed.send(delivery("late", NOON - 1, caller="7"))
+    flag_stream(feed.stream(), table, f"{tmp_path}/checkpoint").catch_up(2)
+    assert fetched == [2, 0]
+    assert by_id(table.versions().where("version > 0"), "is_repeated") == {"late": "no", "7": "yes"}
+
+
+def test_a_running_stream_changes_over_to_a_retrained_model(spark, tmp_path, monkeypatch):
+    save_repeat_model(spark, tmp_path / "model")
+    feed, predictions = Feed(spark, tmp_path / "inbox"), FlaggedCalls(spark, tmp_path / "predictions")
+    history = frame(spark, [delivery("b"), delivery("c", NOON + 9), delivery("x", caller="x", duration=99)])
+    job = scoring.score_stream(
+        feed.stream(), tmp_path / "model", predictions, f"{tmp_path}/checkpoint", history, follow_model=True
+    )
+    with job.running(2) as (query,):
+        save_repeat_model(spark, tmp_path / "model", scam_if_repeated=False)
+        feed.send(delivery("a"))
+        query.processAllAvailable()
+        # Only the first version was asked about a call of 99 seconds, yet the second knows the answer by now.
+        monkeypatch.setattr(KnnModel, "votes", None)
+        feed.send(delivery("y", caller="y", duration=99))
+        query.processAllAvailable()
+    by_first, by_second = {"c": (1, 0), "x": (0, 0)}, {"a": (1, 1), "b": (0, 1), "y": (1, 1)}
+    assert by_id(predictions.read(), "scam_flag", "model_version") == by_first | by_second
+
+
 def test_a_stream_goes_live_on_a_history_and_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     save_repeat_model(spark, tmp_path / "model")
     feed, predictions = Feed(spark, tmp_path / "inbox"), FlaggedCalls(spark, tmp_path / "predictions")
@@ -119,8 +157,9 @@ def test_the_command_scores_a_history_and_then_the_arrivals(spark, tmp_path):
     frame(spark, [delivery("b")]).write.parquet(str(tmp_path / "history"))
     frame(spark, [delivery("a")]).write.parquet(str(tmp_path / "deliveries"))
     names = "history", "deliveries", "model", "predictions", "checkpoint"
-    cli.main(["score-arrivals", "--once", *[f"--{name}={tmp_path / name}" for name in names]], spark)
-    assert by_id(FlaggedCalls(spark, tmp_path / "predictions").read(), "scam_flag") == {"a": 0, "b": 1}
+    cli.main(["score-arrivals", "--once", "--follow-model", *[f"--{name}={tmp_path / name}" for name in names]], spark)
+    scored = FlaggedCalls(spark, tmp_path / "predictions").read()
+    assert by_id(scored, "scam_flag", "model_version") == {"a": (0, 0), "b": (1, 0)}
 
 
 def test_commits_stay_few_over_two_hundred_batches(spark, tmp_path):
