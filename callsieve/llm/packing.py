@@ -29,6 +29,10 @@ _PIECES = (
 # What a row weighs in a pool besides its text, so that a pool of empty texts is bounded too.
 _ROW_BYTES = 256
 
+# A task packs about this much text at most. A smaller corpus still gives each core a few tasks.
+_TASK_BYTES = 96 * 2**20
+_TASKS_PER_CORE = 4
+
 
 class Piece(NamedTuple):
     length: int
@@ -102,6 +106,16 @@ def plan_steps(sequences: list[list[Piece]], contexts: list[int], step_tokens: i
     return steps
 
 
+def _in_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows sorted into pools, which are dealt evenly to as many tasks as the corpus needs."""
+    total = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
+    n_pools, cores = math.ceil(total / pool_bytes), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_pools, max(math.ceil(total / _TASK_BYTES), _TASKS_PER_CORE * cores))
+    pooled = rows.withColumn("pool", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_pools)))
+    dealt = pooled.repartitionById(n_tasks, (F.col("pool") % n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("pool", *DOCUMENT_KEY)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -155,7 +169,4 @@ def pack_documents(
                 used += len(pieces["start"])
                 yield pieces
 
-    rows = texts(docs)
-    total = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(math.ceil(total / pool_bytes))))
-    return map_batches(pooled.repartition("pool").sortWithinPartitions("pool", *DOCUMENT_KEY), pack, _PIECES)
+    return map_batches(_in_pools(texts(docs), pool_bytes), pack, _PIECES)

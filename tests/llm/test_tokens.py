@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from callsieve.llm import bpe, queries
+from callsieve.llm import bpe, packing, queries
 from callsieve.llm.arrays import as_python, offsets_of
 from callsieve.llm.packing import pack_documents, plan_sequences, plan_steps
 from callsieve.llm.token_files import decode_vbyte, encode_vbyte, read_token_files, write_token_files
@@ -186,6 +186,15 @@ def test_packed_pieces_rebuild_the_documents(spark, library_ids):
     assert sorted(pack_documents(documents(spark, TEXTS, 1), JSON_FILE, pool_bytes=80_000).collect()) == sorted(pieces)
 
 
+def test_packing_tasks_follow_the_size_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_TASK_BYTES", 100_000)
+    monkeypatch.setattr(packing, "_TASKS_PER_CORE", 0)
+    for n_documents in (1000, 4000):
+        rows = spark.range(n_documents).selectExpr("id AS doc_id", "0 AS version", "repeat('x', 744) AS text")
+        dealt = packing._in_pools(rows, pool_bytes=25_000).selectExpr("spark_partition_id() AS task", "pool").collect()
+        assert Counter(task for task, _ in set(dealt)) == dict.fromkeys(range(n_documents // 100), 4)
+
+
 def test_ready_made_queries_match_the_libraries(spark, data_root, library_ids, tiktoken_ids):
     folder = str(data_root / "sf0.001")
     files, round_trip = by_id(queries.token_file_digests(spark, folder)), by_id(queries.bpe_round_trip(spark, folder))
