@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.llm.arrays import as_binary, chunks, groups, lots, offsets_of
-from callsieve.llm.frames import DOCUMENT_KEY, map_batches, prepare_workers, texts
-from callsieve.llm.tokenizer import JsonTokenizer
+from callsieve.llm.arrays import CHUNK_BYTES, as_binary, chunks, groups, lots, offsets_of, slices
+from callsieve.llm.frames import DOCUMENT_KEY, map_batches, prepare_workers, release_memory, texts
+from callsieve.llm.tokenizer import ID_TYPE, JsonTokenizer
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -33,6 +34,9 @@ _ROW_BYTES = 256
 _TASK_BYTES = 96 * 2**20
 _TASKS_PER_CORE = 4
 
+# A task holds a whole pool besides its tokeniser, so it encodes little text at a time.
+_ENCODED_BYTES = 2**18
+
 
 class Piece(NamedTuple):
     length: int
@@ -116,6 +120,14 @@ def _in_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
     return dealt.sortWithinPartitions("pool", *DOCUMENT_KEY)
 
 
+def _encoded(lot: pa.RecordBatch, encoder: JsonTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents, and how many each has."""
+    text = lot["text"]
+    stretches = slices(pc.binary_length(text).to_numpy(), _ENCODED_BYTES)
+    parts = [encoder.encode_documents(text.slice(*stretch), end_id) for stretch in stretches]
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([np.diff(offsets) for _, offsets in parts])
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -139,16 +151,14 @@ def pack_documents(
     prepare_workers(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(JsonTokenizer(tokenizer_file))
 
-    def pack_lot(lot: pa.RecordBatch, first_id: int) -> dict:
-        encoded = [tokenizer.value.encode_documents(chunk["text"], end_id) for chunk in chunks([lot])]
-        ids = np.concatenate([part for part, _ in encoded])
-        doc_tokens = np.concatenate([np.diff(offsets) for _, offsets in encoded])
+    def pack_lot(lot: pa.RecordBatch, first_id: int, encoder: JsonTokenizer) -> Iterator[dict]:
+        ids, doc_tokens = _encoded(lot, encoder, end_id)
         sequences = plan_sequences(doc_tokens.tolist(), tiers)
         contexts = [length if length in tiers else max(tiers) for length in map(_length, sequences)]
         length, document, start = np.array([piece for pieces in sequences for piece in pieces]).T
         counts = np.array([len(pieces) for pieces in sequences])
         before, first = offsets_of(length), offsets_of(doc_tokens)[document] + start
-        return {
+        pieces = {
             "doc_id": lot["doc_id"].take(document),
             "start": start,
             "length": length,
@@ -157,16 +167,25 @@ def pack_documents(
             "offset": before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts),
             "context": np.repeat(contexts, counts),
             "step_id": first_id + np.repeat(plan_steps(sequences, contexts, step_tokens), counts),
-            "ids": as_binary(np.concatenate([ids[one] for one in map(slice, first, first + length)]), before),
         }
+        # The ids are gathered and handed on in small batches, so that neither side holds a pool's twice.
+        for begin, count in slices(length * ID_TYPE.itemsize, CHUNK_BYTES):
+            some = slice(begin, begin + count)
+            gathered = np.concatenate([ids[one] for one in map(slice, first[some], first[some] + length[some])])
+            batch = {name: values[some] for name, values in pieces.items()}
+            yield batch | {"ids": as_binary(gathered, offsets_of(length[some]))}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        # Workers are reused. A cache that outlived its task would grow beside every later task's pool.
+        encoder = tokenizer.value.for_one_task()
         for pool in groups(batches, "pool"):
             used = 0
             # A pool is one lot, unless copies of one row have made it far larger than planned.
             for lot in lots(chunks(pool), 3 * pool_bytes):
-                pieces = pack_lot(lot, (lot["pool"][0].as_py() << 32) + used)
-                used += len(pieces["start"])
-                yield pieces
+                for pieces in pack_lot(lot, (lot["pool"][0].as_py() << 32) + used, encoder):
+                    used += len(pieces["start"])
+                    yield pieces
+                del lot
+                release_memory()
 
     return map_batches(_in_pools(texts(docs), pool_bytes), pack, _PIECES)

@@ -8,8 +8,10 @@ cut there into segments, roughly words, and each distinct segment be encoded onc
 import json
 import os
 from abc import ABC, abstractmethod
+from copy import copy
 from functools import cached_property
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,12 @@ class SegmentEncoder(ABC):
     def __init__(self):
         self._known: dict[bytes, bytes] = {}
 
+    def for_one_task(self) -> Self:
+        """A copy with a cache of its own. What it loads or learns is freed with it."""
+        own = copy(self)
+        own._known = {}
+        return own
+
     @abstractmethod
     def encode_segments(self, segments: list[bytes]) -> list[bytes]:
         """The ids of each segment, as bytes of ``ID_TYPE``."""

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -208,3 +209,24 @@ def test_ready_made_queries_match_the_libraries(spark, data_root, library_ids, t
         assert tuple(round_trip[doc_id]) == (doc_id, len(tiktoken_ids(text)), *digests)
     assert sum(piece.length for piece in pieces) == start
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+
+
+def test_packing_hands_on_small_batches_and_leaves_no_cache_in_the_worker(spark, monkeypatch, library_ids):
+    sent = []
+
+    def broadcast(value):
+        sent.append(value)
+        return SimpleNamespace(value=value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    monkeypatch.setattr(packing, "map_batches", lambda rows, function, schema: function)
+    texts = [" ".join(prose(seed, 4000)) for seed in range(200)]
+    pool = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "pool": [0] * len(texts)})
+    batches = list(pack_documents(documents(spark, ["a"], 1), JSON_FILE)(iter([pool])))
+    assert len(batches) > 2 and max(batch["ids"].nbytes for batch in batches) < 1.1 * 2**20
+    assert not sent[0]._known and "_library" not in vars(sent[0])
+    found = defaultdict(bytes)
+    pieces = (zip(batch["doc_id"].to_pylist(), batch["start"], batch["ids"].to_pylist()) for batch in batches)
+    for doc_id, _, ids in sorted(piece for some in pieces for piece in some):
+        found[doc_id] += ids
+    assert found == {doc_id: np.array([*library_ids(text), 0], "<u4").tobytes() for doc_id, text in enumerate(texts)}
