@@ -36,6 +36,7 @@ def keep_flagged(
     memory = CallMemory(calls, table.slots, checkpoint)
     if table.exists() and not memory.notes.exists():
         memory.begin_with(table.read())
+    n_history = table.versions().count() if memory.holds_only_history() else 0
 
     def merge(batch: DataFrame, token: str) -> None:
         recalled = memory.recall(batch)
@@ -48,7 +49,7 @@ def keep_flagged(
         memory.note(recalled.arrivals, revision.entries, token)
         table.upsert(table.placed(finish(revision.calls)), token, withdrawn)
 
-    return to_table(memory.stream(), table, checkpoint, merge, compaction, feeds_itself=True)
+    return to_table(memory.stream(), table, checkpoint, merge, compaction, feeds_itself=True, n_history=n_history)
 
 
 def _without_moved(recalled: Recalled, table: FlaggedCalls, columns: list[str]) -> DataFrame:

@@ -20,6 +20,8 @@ from callsieve.operators.slots import Slots
 from callsieve.sources.scratch import materialize_measured
 from callsieve.streaming.relay import Relay
 
+_HISTORY = "history"
+
 
 @dataclass(frozen=True)
 class Recalled:
@@ -64,7 +66,11 @@ class CallMemory:
 
     def begin_with(self, history: DataFrame) -> None:
         """Before the first batch, remember stored, flagged calls. No delivery replaces them."""
-        self._send(history, F.lit(None), self.slots.entries(history, self.columns), "history")
+        self._send(history, F.lit(None), self.slots.entries(history, self.columns), _HISTORY)
+
+    def holds_only_history(self) -> bool:
+        """Whether the memory began with a history and no batch has added to it."""
+        return self.notes.commits.has(_HISTORY) and self.notes.last_number() == 0
 
     def stream(self) -> DataFrame:
         """The calls and, in each batch, the ``key`` and ``value`` of the entries they touch. For update mode."""

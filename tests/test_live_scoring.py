@@ -15,7 +15,7 @@ from callsieve.operators.deliveries import with_start_second
 from callsieve.schemas import FEATURES
 from callsieve.sources.compaction import CompactionPolicy, Compactor
 from callsieve.sources.tables import KeyedTable, batch_token
-from callsieve.streaming import relay, scoring
+from callsieve.streaming import relay, replay, runner, scoring
 from callsieve.streaming.flagging import flag_stream, keep_flagged
 from callsieve.streaming.memory import CallMemory
 from tests.feeds import Feed, Unreadable, fail, repeats, save_repeat_model
@@ -94,6 +94,26 @@ def test_only_the_entries_that_a_batch_asks_for_leave_the_store(spark, tmp_path,
     assert by_id(table.versions().where("version > 0"), "is_repeated") == {"late": "no", "7": "yes"}
 
 
+@pytest.mark.parametrize("played", [True, False])
+def test_the_state_has_partitions_for_the_history(spark, tmp_path, monkeypatch, configure, played):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for module in (replay, runner):
+        monkeypatch.setattr(module, "ROWS_PER_STATE_PARTITION", 100, raising=False)
+    needed, table = spark.sparkContext.defaultParallelism + 2, FlaggedCalls(spark, tmp_path / "flagged")
+    past = "string(id) AS call_id", "string(id) AS source_no", f"{NOON}L AS start_second", "'no' AS is_repeated"
+    table.upsert(table.placed(spark.range(100 * needed).selectExpr(*past)))
+    feed = replay.Replay(frame(spark, [delivery("late", NOON - 1, caller="7")]), F.lit(0), tmp_path / "inbox", waves=1)
+    # The first job is never started, as if its process had stopped right after noting the history.
+    _, job = (flag_stream(feed.stream(), table, f"{tmp_path}/checkpoint") for _ in range(2))
+    if played:
+        replay.play(job, feed)
+    else:
+        feed.deliver(0)
+        job.catch_up()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == needed
+    assert by_id(table.versions().where("version > 0"), "is_repeated") == {"late": "no", "7": "yes"}
+
+
 def test_a_running_stream_changes_over_to_a_retrained_model(spark, tmp_path, monkeypatch):
     save_repeat_model(spark, tmp_path / "model")
     feed, predictions = Feed(spark, tmp_path / "inbox"), FlaggedCalls(spark, tmp_path / "predictions")
