@@ -1,8 +1,8 @@
 """Redials: the same call placed again within minutes, with about the same duration.
 
-Calls are never paired up. An original is offered under each duration that would match it, and a
-call takes the latest offer made under its own duration. Equal calls are collapsed to one point
-first, and points are grouped by hour and band of durations, which bounds the size of every window.
+Calls are never paired up. An original is offered under each duration that would match it and that a
+call nearby has, and a call takes the latest offer made under its own duration. Equal calls are collapsed
+to one point first, and points are grouped by hour and band of durations, which bounds the size of every window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from callsieve.sources.scratch import materialize
 _POINT = ["source_no", "destination_number", "start_second", "call_duration"]
 _CELL = ["source_no", "destination_number", "band", "hour"]
 
-# A band spans 2 ** _BAND_BITS durations.
+# A band spans 2 ** _BAND_BITS durations, one for each bit of a long.
 _BAND_BITS = 6
 
 
@@ -23,6 +23,10 @@ def _band(duration: Column) -> Column:
     return F.shiftright(duration, _BAND_BITS)
 
 
+def _place_in_band(duration: Column) -> Column:
+    return duration.bitwiseAND(2**_BAND_BITS - 1).cast("int")
+
+
 def _each_of(*values: Column) -> Column:
     return F.explode(F.array_distinct(F.array_compact(F.array(*values))))
 
@@ -42,6 +46,14 @@ def _points_in_cells(calls: DataFrame, longest_gap: int, tolerance: int) -> Data
     )
 
 
+def _with_wanted_durations(points: DataFrame) -> DataFrame:
+    """Add ``wanted``, which has a bit for each duration under which a point of the cell looks for its original."""
+    duration = F.col("call_duration")
+    at_home = (_band(duration) == F.col("band")) & (period(F.col("start_second"), HOUR) == F.col("hour"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_band(duration))
+    return points.withColumn("wanted", F.bit_or(F.when(at_home, bit)).over(Window.partitionBy(*_CELL)))
+
+
 def link_redials(calls: DataFrame, gap: tuple[int, int] = (30, 300), tolerance: int = 10) -> DataFrame:
     """Link each redial among calls with unique ids to the latest call it repeats; ties go to the lower id.
 
@@ -58,11 +70,14 @@ def link_redials(calls: DataFrame, gap: tuple[int, int] = (30, 300), tolerance:
     shifts = F.array_append(F.sequence(F.lit(-tolerance), F.lit(tolerance)), F.lit(None).cast("int"))
     asks = F.col("shift").isNull()
     events = (
-        _points_in_cells(known, longest_gap, tolerance)
+        _with_wanted_durations(_points_in_cells(known, longest_gap, tolerance))
         .withColumn("shift", F.explode(shifts))
         .withColumn("matches", F.when(asks, duration).otherwise(F.try_add(duration, "shift")))
         .withColumn("due", F.when(asks, second).otherwise(second + shortest_gap))
         .where(_band(F.col("matches")) == F.col("band"))
+        .where(F.bit_get("wanted", _place_in_band(F.col("matches"))) == 1)
+        # Dealt out anew, the offers go to tasks that are sized for them and not for the far fewer points.
+        .repartition(*_CELL, "matches")
     )
     latest_offer = F.min_by(F.struct(second, "lowest_id"), F.when(~asks, F.struct(-second, "lowest_id")))
     links = (

@@ -6,6 +6,7 @@ from collections import namedtuple
 import pytest
 
 from callsieve.functions.times import DAY
+from callsieve.operators import redials
 from callsieve.operators.callers import count_overlaps, measure_velocity
 from callsieve.operators.redials import link_redials
 from callsieve.rules import Rules
@@ -49,6 +50,19 @@ def test_redials(spark, gap, tolerance):
     assert expected and by_id(found, "gap_seconds", "original_call_id") == expected
 
 
+def test_redials_sort_only_wanted_offers_in_tasks_of_their_own(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(redials, "lookup", lambda calls, links, *_: searches.append(links) or calls.join(links))
+    calls = [Call(f"{pair}-{turn}", "a", str(pair), MIDNIGHT + 60 * turn, 30) for pair in range(50) for turn in (1, 2)]
+    link_redials(frame(spark, calls, SCHEMA))
+    assert len(searches[0].collect()) == 50
+    plan = searches[0]._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    while plan.nodeName() != "ShuffleQueryStage":
+        plan = plan.plan() if plan.nodeName().endswith("QueryStage") else plan.children().head()
+    assert "matches" in plan.plan().outputPartitioning().toString()
+    assert plan.plan().metrics().apply("shuffleRecordsWritten").value() == 2 * len(calls)
+
+
 @pytest.mark.parametrize("limit", [0, 60, 7200, 2 * DAY])
 def test_velocity(spark, limit):
     calls = machine_calls(span=limit * 3 + 5)
