@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsieve.functions.calls import yes_no
 from callsieve.functions.times import WEEK, period
 from callsieve.jobs.scoring import with_predictions
 from callsieve.models.knn import KnnModel
-from callsieve.operators.deliveries import first_deliveries, missing_from, with_start_second
+from callsieve.operators.deliveries import first_deliveries, first_stored_deliveries, missing_from, with_start_second
 from callsieve.operators.enrich import describe_calls
 from callsieve.operators.joins import lookup
 from callsieve.operators.repeats import flag_repeats
@@ -55,6 +56,15 @@ class FlaggedCalls(KeyedTable):
         action = F.when(F.col("was_repeated").isNull(), "insert").otherwise("update")
         return self.placed(self.slots.admit(arrivals, entries).calls).withColumn("action", action).drop("was_repeated")
 
+    def judged(self, arrivals: DataFrame) -> DataFrame:
+        """The inserts among the ``changes`` of a table that exists. Of its rows, only what orders them is shuffled."""
+        order = dict.fromkeys(["start_second", "call_id", *self.slots.tie_breakers])
+        entries = self.slots.entries(self.around(arrivals), list(order), self.slots.keys_of(arrivals))
+        following = self.slots.with_stored_predecessor(arrivals, entries, "follows_stored")
+        flagged = flag_repeats(following, self.slots.tie_breakers, rules=self.rules, stored_like=arrivals)
+        repeated = yes_no(F.col("follows_stored") | (F.col("is_repeated") == "yes"))
+        return self.placed(flagged.select(*arrivals.columns, repeated.alias("is_repeated")))
+
     def around(self, calls: DataFrame, without: DataFrame | None = None) -> DataFrame:
         """At least the versions in the slots of some calls and beside them, less those withdrawn or ``without``."""
         second, reach = F.col("start_second"), 2 * (self.rules.repeat_seconds + 1)
@@ -68,21 +78,33 @@ class FlaggedCalls(KeyedTable):
         return versions.where("withdrawn IS NULL").drop("withdrawn", "valid_from")
 
 
+def _first_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
+    """The flagged calls of a new table, still without the columns that follow from the others."""
+    calls, timed = with_start_second(first_stored_deliveries(deliveries)), with_start_second(deliveries)
+    flagged = flag_repeats(calls, table.slots.tie_breakers, rules=table.rules, stored_like=timed)
+    # The start is stored as text made from its second, so the sender's number need not travel.
+    return flagged.withColumn("start_time", F.lit(None).cast("string"))
+
+
+def _described(flagged: DataFrame, table: FlaggedCalls) -> DataFrame:
+    described = describe_calls(flagged, table.rules)
+    return table.placed(described.select(*described.drop("is_repeated").columns, "is_repeated"))
+
+
 def _unseen_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
     calls = materialize(describe_calls(with_start_second(first_deliveries(deliveries)), table.rules))
-    return materialize(missing_from(calls, table.stored_rows(calls))) if table.exists() else calls
+    return materialize(missing_from(calls, table.stored_rows(calls)))
 
 
 def merge_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
     """Enrich and add the calls that the table lacks, and correct the stored flags they upset, in one write.
 
-    Returns the inserted and updated rows with their ``action``.
+    Returns the inserted and updated rows with their ``action``. A new table reads ``deliveries`` several times.
     """
-    changes = table.changes(_unseen_calls(deliveries, table))
     if not table.exists():
-        table.upsert(changes.drop("action"))
+        table.upsert(_described(_first_calls(deliveries, table), table))
         return table.read().withColumn("action", F.lit("insert"))
-    changes = materialize(changes)
+    changes = materialize(table.changes(_unseen_calls(deliveries, table)))
     table.upsert(changes.drop("action"))
     return changes
 
@@ -90,9 +112,13 @@ def merge_calls(deliveries: DataFrame, table: FlaggedCalls) -> DataFrame:
 def score_unscored(deliveries: DataFrame, model_path: str, predictions: FlaggedCalls) -> DataFrame:
     """Score and append the calls that the predictions table lacks, and return them.
 
-    The table serves as the callers' history, but its rows are left as they are.
+    The table serves as the callers' history, but its rows are left as they are. A new table reads
+    ``deliveries`` several times.
     """
-    added = predictions.changes(_unseen_calls(deliveries, predictions)).where("action = 'insert'").drop("action")
-    scored = with_predictions(materialize(added), KnnModel.load(predictions.spark, model_path))
+    if predictions.exists():
+        added = materialize(predictions.judged(_unseen_calls(deliveries, predictions)))
+    else:
+        added = _described(materialize(_first_calls(deliveries, predictions)), predictions)
+    scored = with_predictions(added, KnnModel.load(predictions.spark, model_path))
     predictions.upsert(scored)
     return scored

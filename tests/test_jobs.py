@@ -4,6 +4,7 @@ from callsieve import cli, schemas
 from callsieve.jobs import loading, merging
 from callsieve.jobs.chain import Chain
 from callsieve.models.knn import TooFewCallsError
+from callsieve.operators import joins
 from callsieve.operators.quality import with_broken_rules
 from callsieve.plans import scoring_sql
 from callsieve.plans.shared import saved_model
@@ -44,6 +45,29 @@ def test_scoring_the_unscored_leaves_stored_rows_and_is_done_after_one_run(spark
     assert by_id(predictions.read(), "is_repeated") == {"before": "no", "stored": "no", "after": "yes"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_scoring_the_unscored_stages_calls_once_and_narrow(spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes):
+    model, predictions = saved_model(Inputs(spark, awkward_dir)), merging.FlaggedCalls(spark, tmp_path)
+    staged, remembered, materialize, entries = [], [], merging.materialize, merging.Slots.entries
+
+    def noted_entries(slots, flagged, columns, wanted):
+        remembered.extend(columns)
+        return entries(slots, flagged, columns, wanted)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(merging, "materialize", lambda rows: staged.append(rows.columns) or materialize(rows))
+    monkeypatch.setattr(merging.Slots, "entries", noted_entries)
+    past = [delivery("b"), delivery("b", NOON + 9, NOON + 1, duration=2), delivery("d", NOON + 1), delivery(None)]
+    merging.score_unscored(frame(spark, [*past, past[0]]), model, predictions)
+    assert len(staged) == 1 and "call_duration_category" not in staged[0]
+    starts = {"a": NOON, "c": NOON, "e": NOON + 7201, "f": NOON + 14_402, "g": NOON + 14_403, "h": None}
+    merging.score_unscored(frame(spark, [delivery(*one) for one in starts.items()]), model, predictions)
+    assert remembered == ["start_second", "call_id"]
+    assert by_id(predictions.read(), "is_repeated", "call_duration") == {
+        call_id: ("yes" if call_id in "cdeg" else "no", 60) for call_id in "abcdefgh"
+    }
+
+
 def test_every_row_is_either_valid_or_quarantined(spark, awkward_dir, tmp_path):
     raw = Inputs(spark, awkward_dir).raw_calls()
     valid, quarantine = Table(spark, tmp_path / "valid"), Table(spark, tmp_path / "quarantine")
